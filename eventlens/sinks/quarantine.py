@@ -1,0 +1,33 @@
+"""Keeping the records that a parser refused."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from eventlens.sinks.tables import AppendTable
+from eventlens.sources.records import REASON, accepted, refused
+from eventlens.streaming.microbatch import MicroBatch
+
+QUARANTINE = "quarantine"
+LINE_EVIDENCE = ("file_name", "seq", "line")
+
+
+class InvalidRecordError(ValueError):
+    """A strict load met a record that it cannot parse."""
+
+
+def screen(batch: MicroBatch, evidence: Sequence[str] = LINE_EVIDENCE, strict: bool = False) -> DataFrame:
+    """Return the valid records of a parsed batch and append the others to the job's quarantine table.
+
+    The table gets the reason and those ``evidence`` columns that the feed has. With ``strict``, an invalid record
+    fails the batch before anything of it is written.
+    """
+    kept = [name for name in evidence if name in batch.rows.columns]
+    invalid = refused(batch.rows).select(*kept, REASON)
+    if strict and (example := invalid.first()) is not None:
+        raise InvalidRecordError(f"invalid record: {example.asDict()}")
+    if not batch.ends_input:
+        AppendTable(batch.output / QUARANTINE).append(invalid, batch.id)
+    return accepted(batch.rows)
