@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import floor_div
-from eventlens.operators.measures import Measures, combine, contributions, row_count, stack
+from eventlens.operators.measures import Measures, combine, contributions, row_count
 from eventlens.operators.ordered import with_row_number
+from eventlens.operators.rows import stack
 
 ROW_NO = "row_no"
 WINDOW_NO = "window_no"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
 from eventlens.operators.joins import SaltedSide, salted_join
-from eventlens.operators.measures import stack
+from eventlens.operators.rows import stack
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:

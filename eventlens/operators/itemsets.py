@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
 from eventlens.operators.joins import salted_join
-from eventlens.operators.measures import stack
+from eventlens.operators.rows import stack
 from eventlens.session import shuffle_partitions
 
 

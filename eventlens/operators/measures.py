@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,9 +52,3 @@ def combine(parts: DataFrame, keys: Sequence[str | Column], measures: Measures)
     if not measures:
         return parts.select(*keys).distinct()
     return parts.groupBy(*keys).agg(*[measure.combine(name).alias(name) for name, measure in measures.items()])
-
-
-def stack(*parts: DataFrame | None) -> DataFrame:
-    """All rows of the parts that are present, matched by column name; a column that a part lacks is null there."""
-    present = [part for part in parts if part is not None]
-    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), present)

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventlens.operators.measures import Measures, combine, contributions, greatest, row_count, stack
+from eventlens.operators.measures import Measures, combine, contributions, greatest, row_count
+from eventlens.operators.rows import stack
 from eventlens.operators.skew import Spread, key_hash, measure_spread, with_bucket
 
 PREVIOUS = "previous"

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.measures import stack
+from eventlens.operators.rows import stack
 
 SLICE_NO = "slice_no"
 

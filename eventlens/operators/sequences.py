@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.joins import salted_join
-from eventlens.operators.measures import greatest, stack
+from eventlens.operators.measures import greatest
 from eventlens.operators.ordered import PREVIOUS, running, with_previous
+from eventlens.operators.rows import stack, with_values
 
 MATCH = "match"
 
@@ -21,7 +22,7 @@ def funnel(rows: DataFrame, group: str, actor: str, time: str, stages: Mapping[s
     earliest such row at or after the stage before.
     """
     keys = [group, actor]
-    rows = rows.dropna(subset=[*keys, time])
+    rows = with_values(rows, *keys, time)
     reached, arrivals = None, []
     for name, condition in stages.items():
         steps = rows.where(condition).select(*keys, time)
@@ -43,8 +44,9 @@ def match_as_of(
     timeline = stack(
         events.select(*keys, time, F.lit(True).alias("_is_event")),
         candidates.select(*keys, time, F.struct(time, *columns).alias("_candidate")),
-    ).dropna(subset=[*keys, time])
-    moments = timeline.groupBy(*keys, time).agg(*[F.max(name).alias(name) for name in ("_is_event", "_candidate")])
+    )
+    merged = [F.max(name).alias(name) for name in ("_is_event", "_candidate")]
+    moments = with_values(timeline, *keys, time).groupBy(*keys, time).agg(*merged)
     scanned = running(moments, keys, [time], {MATCH: greatest(F.col("_candidate"))})
     in_reach = F.col(time) - F.col(MATCH)[time] <= within
     return scanned.where(F.col("_is_event")).select(*keys, time, F.when(in_reach, F.col(MATCH)).alias(MATCH))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
 from eventlens.functions.time import duration_ms, seconds_to_ms
+from eventlens.operators.rows import with_values
 from eventlens.operators.watermark import with_earlier_max
 from eventlens.operators.windows import HOURS, WINDOW_END, Windows
 from eventlens.sinks.tables import KeyedTable
 from eventlens.sources.clicks import CLICK_DELAY, is_view
-from eventlens.sources.records import with_values
 from eventlens.streaming.microbatch import CATCH_UP, Trigger
 from eventlens.streaming.native import aggregate_windows, keep_current
 

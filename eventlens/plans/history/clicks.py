@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
-from eventlens.operators.measures import stack
 from eventlens.operators.partitioning import union_feeds
+from eventlens.operators.rows import stack
 from eventlens.sinks.quarantine import screen
 from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.sources.clicks import CLICK_FIELDS, parse_click_lines
+from eventlens.sources.records import accepted
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 
 EVENT_KEY = ("user_id", "item_id", "behavior", "epoch_s")
@@ -25,6 +26,15 @@ def append_feeds(feeds: Mapping[str, DataFrame], output: Folder, *, trigger: Tri
     return merged
 
 
+def append_click_feeds(
+    clicks: DataFrame, lines: DataFrame, output: Folder, *, trigger: Trigger = CATCH_UP
+) -> AppendTable:
+    """Append a stream of typed clicks and the valid ones of a stream of numbered click lines to ``merged``."""
+    feeds = {"user_behavior": clicks, "behavior_lines": accepted(parse_click_lines(lines))}
+    same_columns = {name: rows.select("seq", *CLICK_FIELDS) for name, rows in feeds.items()}
+    return append_feeds(same_columns, output, trigger=trigger)
+
+
 def drop_resent_clicks(clicks: DataFrame, output: Folder, *, trigger: Trigger = CATCH_UP) -> AppendTable:
     """Append the first copy of each click to the table ``clicks``, however much later its other copies come.
 
@@ -37,7 +47,7 @@ def drop_resent_clicks(clicks: DataFrame, output: Folder, *, trigger: Trigger =
         table.append(first_copies.select(F.col("first_seq").alias("seq"), *CLICK_FIELDS), batch.id)
 
     copies = clicks.groupBy(*CLICK_FIELDS).agg(F.min("seq").alias("first_seq"), F.max("seq").alias("seq"))
-    run_stream(copies, output, handle, trigger, mode="update", in_seq_order=True)
+    run_stream(copies, output, handle, trigger, stateful=True, in_seq_order=True)
     return table
 
 

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.folders import scratch_folder
 from eventlens.plans.history import clicks, summaries
-from eventlens.sources.clicks import CLICK_FIELDS, parse_click_lines
-from eventlens.sources.records import accepted
 from eventlens.sources.tables import read_table, stream_table
 
 
 def behavior_feed_union(spark: SparkSession, tables: str) -> DataFrame:
     """The stored clicks and the valid click lines in one table, duplicates included."""
-    stored = stream_table(spark, tables, "user_behavior").select("seq", *CLICK_FIELDS)
-    landed = accepted(parse_click_lines(stream_table(spark, tables, "behavior_lines"))).select("seq", *CLICK_FIELDS)
-    return clicks.append_feeds({"user_behavior": stored, "behavior_lines": landed}, scratch_folder(spark)).read()
+    stored, lines = stream_table(spark, tables, "user_behavior"), stream_table(spark, tables, "behavior_lines")
+    return clicks.append_click_feeds(stored, lines, scratch_folder(spark)).read()
 
 
 def behavior_history_merge(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import Folder, scratch_folder
 from eventlens.functions.time import DAY_MS, floor_div, seconds_to_ms, utc_date
+from eventlens.operators.rows import with_values
 from eventlens.sinks.tables import KeyedTable, write_once
 from eventlens.sources.clicks import BEHAVIOR_COUNTS, count_behaviors
-from eventlens.sources.records import with_values
 from eventlens.streaming.microbatch import CATCH_UP, Trigger
 from eventlens.streaming.native import keep_current
 

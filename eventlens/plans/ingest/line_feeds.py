@@ -15,6 +15,7 @@ from eventlens.sinks.tables import AppendTable, write_once
 from eventlens.sources.access_log import REQUEST_FIELDS, parse_access_log
 from eventlens.sources.clicks import CLICK_FIELDS, parse_click_lines
 from eventlens.sources.records import REASON, refused
+from eventlens.sources.text import number_lines
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 
 
@@ -42,7 +43,10 @@ def validate_line_feeds(click_lines: DataFrame, log_lines: DataFrame, output: Fo
     ``line_counts`` gets the number of lines per feed and verdict: ``accepted``, or the reason for refusing them.
     """
     parsers = {"behavior_lines": (click_lines, parse_click_lines), "access_log": (log_lines, parse_access_log)}
-    invalid = {feed: refused(parse(lines)).select("seq", REASON, "line") for feed, (lines, parse) in parsers.items()}
+    invalid = {
+        feed: refused(parse(number_lines(lines))).select("seq", REASON, "line")
+        for feed, (lines, parse) in parsers.items()
+    }
     quarantine = write_once(union_feeds(invalid), output / QUARANTINE)
     # Accepted lines are all lines less the refused ones, which spares a second parse of both feeds.
     every_line = union_feeds({feed: lines.select(F.lit(1).alias("lines")) for feed, (lines, _) in parsers.items()})

@@ -34,7 +34,7 @@ def load_sensor_topic(
         readings.append(valid.select(*_POSITION, *READING_FIELDS), batch.id)
 
     once = messages.where(F.col("topic") == topic).select(*_POSITION, "payload").dropDuplicates(list(_POSITION))
-    run_stream(parse_sensor_payloads(once), output, handle, trigger)
+    run_stream(parse_sensor_payloads(once), output, handle, trigger, stateful=True)
     return readings
 
 

@@ -11,9 +11,9 @@ from eventlens.folders import materialize
 from eventlens.functions.time import DAY_S, duration_s, floor_div
 from eventlens.operators.itemsets import frequent_itemsets
 from eventlens.operators.ranking import RANK, top_n
+from eventlens.operators.rows import with_values
 from eventlens.operators.sequences import funnel, moves
 from eventlens.sources.clicks import is_buy, is_view, views_with
-from eventlens.sources.records import with_values
 
 
 def view_to_purchase_funnel(clicks: DataFrame) -> DataFrame:

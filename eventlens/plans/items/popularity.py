@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import HOUR_MS, seconds_to_ms, utc_date
 from eventlens.operators.joins import salted_join
 from eventlens.operators.ranking import RANK, top_n
+from eventlens.operators.rows import with_values
 from eventlens.operators.windows import HOURS, WINDOW_END, count_per_window
 from eventlens.sources.clicks import views_with
 from eventlens.sources.collection import from_collection
-from eventlens.sources.records import with_values
 
 BEHAVIOR_WEIGHTS = (("pv", 1), ("fav", 2), ("cart", 3), ("buy", 4))
 MAX_BROADCAST_WEIGHTS = 10_000

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
 from eventlens.functions.time import duration_s, seconds_to_ms, utc_date
+from eventlens.operators.rows import with_values
 from eventlens.operators.sequences import MATCH, match_as_of
 from eventlens.operators.windows import WINDOW_END, Windows
 from eventlens.sinks.tables import KeyedTable
 from eventlens.sources.clicks import is_buy
-from eventlens.sources.records import with_values
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 from eventlens.streaming.native import aggregate_windows, keep_current
 

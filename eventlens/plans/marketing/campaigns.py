@@ -9,11 +9,11 @@ from eventlens.folders import Folder, materialize
 from eventlens.functions.time import duration_ms
 from eventlens.operators.measures import row_count
 from eventlens.operators.ordered import with_row_number
+from eventlens.operators.rows import with_values
 from eventlens.operators.sequences import MATCH, funnel, match_as_of
 from eventlens.operators.watermark import Lateness
 from eventlens.operators.windows import Windows, count_spans
 from eventlens.sinks.tables import AppendTable
-from eventlens.sources.records import with_values
 from eventlens.streaming.event_time import WindowStep
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 

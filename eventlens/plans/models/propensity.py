@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
 from eventlens.functions.time import DAY_S, HOUR_S, floor_div
+from eventlens.operators.rows import with_values
 from eventlens.sources.clicks import BEHAVIOR_COUNTS
-from eventlens.sources.records import with_values
 
 
 def predict_purchases(clicks: DataFrame, cutoff_s: int, training_days: int = 2) -> DataFrame:

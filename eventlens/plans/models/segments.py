@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
+from eventlens.operators.rows import with_values
 from eventlens.sources.clicks import BEHAVIOR_COUNTS, count_behaviors
-from eventlens.sources.records import with_values
 
 _ATTEMPTS = 5
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
 from eventlens.functions.time import duration_ms
-from eventlens.operators.measures import row_count, stack
+from eventlens.operators.measures import row_count
 from eventlens.operators.ordered import running
 from eventlens.operators.ranking import RANK, rank_spans, top_n
 from eventlens.operators.reports import ranking_reports
+from eventlens.operators.rows import stack
 from eventlens.operators.watermark import FRONTIER, Lateness, on_time, revising
 from eventlens.operators.windows import WINDOW_END, Windows, counts_at, each_window
 from eventlens.sinks.quarantine import screen

@@ -9,10 +9,9 @@ from eventlens.folders import Folder, materialize
 from eventlens.functions.time import duration_s
 from eventlens.operators.graph import connected_components
 from eventlens.operators.joins import salted_join
-from eventlens.operators.measures import stack
 from eventlens.operators.ordered import PREVIOUS, with_previous
+from eventlens.operators.rows import stack, with_values
 from eventlens.sinks.tables import KeyedTable
-from eventlens.sources.records import with_values
 from eventlens.streaming.keyed import earlier_neighbours
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 

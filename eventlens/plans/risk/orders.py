@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from eventlens.folders import Folder
 from eventlens.functions.time import duration_s
 from eventlens.operators.joins import lacking_key_in
+from eventlens.operators.rows import with_values
 from eventlens.operators.watermark import AFTER_ALL_TIME, BEFORE_ALL_TIME
 from eventlens.sinks.tables import KeyedTable
-from eventlens.sources.records import with_values
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 
 CREATE, PAY = "create", "pay"
@@ -48,7 +48,7 @@ def track_order_payments(
         F.min(F.when(kind == PAY, time)).alias("paid_epoch_s"),
         F.max(time).alias("latest_s"),
     )
-    run_stream(earliest, output, handle, trigger, mode="update", waits_for_time=True)
+    run_stream(earliest, output, handle, trigger, stateful=True, waits_for_time=True)
     return orders
 
 

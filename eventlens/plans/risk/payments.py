@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.folders import Folder
 from eventlens.functions.time import duration_s, floor_div
 from eventlens.operators.changelog import IS_ADD, changes
-from eventlens.operators.measures import stack
+from eventlens.operators.rows import stack
 from eventlens.plans.risk.orders import PAY
 from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.streaming.keyed import earlier_neighbours
@@ -66,7 +66,7 @@ def reconcile_payments(
         payments.withColumn("is_payment", F.lit(True)),
         receipts.select("tx_id", "pay_channel", "epoch_s").withColumn("is_payment", F.lit(False)),
     )
-    run_stream(both.dropDuplicates(), output, handle, trigger)
+    run_stream(both.dropDuplicates(), output, handle, trigger, stateful=True)
     return tables
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from eventlens.folders import Folder
 from eventlens.functions.time import duration_s
 from eventlens.operators.ordered import PREVIOUS, latest_row
+from eventlens.operators.rows import with_values
 from eventlens.plans.sensors.silence import BURST_SCHEMA, SilenceWatch, condense
 from eventlens.plans.sensors.temperature import usable
 from eventlens.sinks.tables import AppendTable, KeyedTable
-from eventlens.sources.records import with_values
 from eventlens.streaming.keyed import continue_running
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 from eventlens.streaming.timers import process_by_key
@@ -46,5 +46,5 @@ def alert_on_silence(
     times = with_values(readings, "sensor_id", "epoch_s").select("sensor_id", "epoch_s")
     bursts = times.mapInPandas(lambda chunks: (condense(chunk, limit_s) for chunk in chunks), BURST_SCHEMA)
     changelog = process_by_key(bursts, ["sensor_id"], F.timestamp_seconds("last_s"), SilenceWatch(limit_s))
-    run_stream(changelog, output, lambda batch: alerts.apply(batch.rows, batch.id), trigger, mode="update")
+    run_stream(changelog, output, lambda batch: alerts.apply(batch.rows, batch.id), trigger, stateful=True)
     return alerts

@@ -9,10 +9,10 @@ from eventlens.folders import Folder
 from eventlens.functions.time import duration_ms
 from eventlens.operators.count_windows import WINDOW_NO, CountWindows
 from eventlens.operators.measures import greatest, least, row_count
+from eventlens.operators.rows import with_values
 from eventlens.operators.windows import WINDOW_END, Windows
 from eventlens.plans.sensors.temperature import finite_temperature, mean_of_parts, mean_parts
 from eventlens.sinks.tables import AppendTable, KeyedTable
-from eventlens.sources.records import with_values
 from eventlens.streaming.keyed import continue_count_windows
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 from eventlens.streaming.native import aggregate_windows, keep_current

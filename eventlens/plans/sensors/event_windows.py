@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
 from eventlens.functions.time import seconds_to_ms
 from eventlens.operators.changelog import as_additions
 from eventlens.operators.measures import row_count
+from eventlens.operators.rows import with_values
 from eventlens.operators.watermark import Lateness
 from eventlens.operators.window_functions import COPIES, WindowFunction, apply_to_spans, exact_median
 from eventlens.operators.windows import WINDOW_END, Windows, each_window
 from eventlens.plans.sensors.temperature import mean_of_parts, mean_parts, usable
 from eventlens.sinks.quarantine import screen
 from eventlens.sinks.tables import AppendTable, KeyedTable
-from eventlens.sources.records import accepted, with_values
+from eventlens.sources.records import accepted
 from eventlens.sources.sensors import READING_FIELDS, parse_sensor_lines
 from eventlens.sources.views import expose
 from eventlens.streaming.event_time import WindowStep

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import finite_or_null, is_finite
 from eventlens.operators.measures import Measures, row_count, total
-from eventlens.sources.records import with_values
+from eventlens.operators.rows import with_values
 
 
 def finite_temperature() -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.folders import scratch_folder
-from eventlens.operators.measures import stack
+from eventlens.operators.rows import stack
 from eventlens.plans.students import classes, wall_clock
 from eventlens.sources.tables import read_table, stream_table
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
 from eventlens.functions.time import duration_ms
-from eventlens.operators.measures import Measures, combine, contributions, row_count, stack, total
+from eventlens.operators.measures import Measures, combine, contributions, row_count, total
+from eventlens.operators.rows import stack
 from eventlens.operators.sessions import FIRST_TIME, LAST_TIME, sessionize
 from eventlens.operators.windows import WINDOW_END, Windows, each_window, with_span
 from eventlens.sinks.tables import KeyedTable

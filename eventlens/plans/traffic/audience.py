@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import seconds_to_ms, utc_date
+from eventlens.operators.rows import with_values
 from eventlens.operators.windows import WINDOW_END, Windows, count_per_window, distinct_per_window
 from eventlens.sources.clicks import is_buy, is_view, views_with
-from eventlens.sources.records import with_values
 
 TRAILING_DAYS = 7
 

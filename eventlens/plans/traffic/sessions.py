@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from eventlens.folders import Folder
 from eventlens.functions.time import duration_ms, seconds_to_ms
 from eventlens.operators.measures import row_count
+from eventlens.operators.rows import with_values
 from eventlens.sources.clicks import is_buy, is_view
-from eventlens.sources.records import with_values
 from eventlens.streaming.microbatch import CATCH_UP, Trigger, run_stream
 from eventlens.streaming.sessions import SessionTable
 

@@ -12,11 +12,10 @@ from eventlens.folders import Folder
 from eventlens.functions.hashing import bitmap_offset
 from eventlens.functions.time import seconds_to_ms, utc_date
 from eventlens.operators.bloom import build_filter, probe_filter
-from eventlens.operators.measures import stack
+from eventlens.operators.rows import stack, with_values
 from eventlens.operators.windows import HOURS, WINDOW_END
 from eventlens.sinks.tables import write_once
 from eventlens.sources.clicks import is_view, views_with
-from eventlens.sources.records import with_values
 
 CANDIDATE_SIZES_LOG2 = (6, 12, 18, 24, 29)
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from eventlens.functions.urls import is_static_asset
-from eventlens.sources.records import accepted, evaluate_once, field, with_fields, with_reason
+from eventlens.operators.rows import evaluate_once
+from eventlens.sources.records import accepted, field, with_fields, with_reason
 
 REQUEST_FIELDS = ("ip", "user_id", "event_ms", "http_method", "url")
 

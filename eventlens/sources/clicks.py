@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import parse_epoch_seconds, parse_integer
-from eventlens.sources.records import evaluate_once, field, with_fields, with_reason, with_values
+from eventlens.operators.rows import evaluate_once, with_values
+from eventlens.sources.records import field, with_fields, with_reason
 
 CLICK_FIELDS = ("user_id", "item_id", "category_id", "behavior", "epoch_s")
 # How far the watermark of the click feed trails its greatest event time.

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.rows import evaluate_once
+
 REASON = "reason"
 FIELDS = "_fields"
 
@@ -23,12 +25,6 @@ def field(number: int) -> Column:
     return F.get(FIELDS, number - 1)
 
 
-def evaluate_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns behind a one-row generator, so that later filters read them instead of recomputing them."""
-    record = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(record)))
-
-
 def with_reason(rows: DataFrame, checks: dict[str, Column], raw: str) -> DataFrame:
     """Name the first of the ``checks`` that is true. Only invalid records keep their ``raw`` column, as evidence."""
     reason = F.coalesce(*[F.when(failed, name) for name, failed in checks.items()])
@@ -41,10 +37,3 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def refused(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col(REASON).isNotNull())
-
-
-def with_values(rows: DataFrame, *required: str) -> DataFrame:
-    """The rows in which none of the ``required`` columns is null. Unlike ``dropna``, this reaches the file scan."""
-    for name in required:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import parse_decimal, parse_epoch_seconds
-from eventlens.sources.records import evaluate_once, field, with_fields, with_reason
+from eventlens.operators.rows import evaluate_once
+from eventlens.sources.records import field, with_fields, with_reason
 
 READING_FIELDS = ("sensor_id", "epoch_s", "temperature")
 

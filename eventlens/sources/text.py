@@ -10,10 +10,9 @@ from eventlens.sources.tables import file_or_folder
 ORIGIN = "line_origin"
 
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """The ``file_name`` and ``line`` of every line. ``numbered`` adds ``seq``, at the cost of a second pass."""
-    lines = _with_origin(spark.read.text(path))
-    return number_lines(lines) if numbered else lines.drop(ORIGIN)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``line`` of every line, and the origin from which :func:`number_lines` makes a ``seq``."""
+    return _with_origin(spark.read.text(path))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,8 +27,10 @@ def number_lines(lines: DataFrame, first_seq: int = 1) -> DataFrame:
     """Replace the origin of unshuffled lines by ``seq``: older files first, then by path, then top to bottom.
 
     A task reads a file split from top to bottom, so a line's place in its split is the same on every attempt. Only
-    the sizes of the splits, one row each, are put in order.
+    the sizes of the splits, one row each, are put in order. Lines that already have a ``seq`` keep it.
     """
+    if "seq" in lines.columns:
+        return lines
     tagged = lines.withColumn("_row", F.monotonically_increasing_id())
     splits = tagged.groupBy(ORIGIN).agg(F.min("_row").alias("_first_row"), F.count("*").alias("_size"))
     lines_before = F.sum("_size").over(Window.orderBy(ORIGIN)) - F.col("_size")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.measures import Measures, combine, contributions, stack
+from eventlens.operators.measures import Measures, combine, contributions
+from eventlens.operators.rows import stack
 from eventlens.operators.watermark import AFTER_ALL_TIME, BEFORE_ALL_TIME, FRONTIER, Lateness, revising, with_open_span
 from eventlens.operators.windows import SPAN, WINDOW_END, Windows, clip, each_window, has_windows
 from eventlens.streaming.microbatch import MicroBatch

@@ -15,8 +15,9 @@ from eventlens.functions.time import floor_div
 from eventlens.operators.count_windows import ROW_NO, WINDOW_ROWS, CountWindows
 from eventlens.operators.folds import Fold, fold_by_key
 from eventlens.operators.joins import having_key_in
-from eventlens.operators.measures import Measures, combine, contributions, row_count, stack
+from eventlens.operators.measures import Measures, combine, contributions, row_count
 from eventlens.operators.ordered import running
+from eventlens.operators.rows import stack
 from eventlens.sinks.tables import AppendTable
 from eventlens.streaming.microbatch import MicroBatch
 

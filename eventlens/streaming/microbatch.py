@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from eventlens.folders import BatchFolders, Folder
 from eventlens.session import setting
 from eventlens.sinks.tables import AppendTable, KeyedTable
+from eventlens.sources.records import REASON
 from eventlens.sources.text import ORIGIN, number_lines
 
 
@@ -113,14 +114,15 @@ def run_stream(
     handle: Callable[[MicroBatch], None],
     trigger: Trigger,
     *,
-    mode: str = "append",
+    stateful: bool = False,
     in_seq_order: bool = False,
     waits_for_time: bool = False,
 ) -> None:
     """Call ``handle`` once for each micro-batch of a stream, resuming where the last run on ``output`` stopped.
 
-    ``in_seq_order`` makes it an error for a batch to reach back before the previous one. A job that
-    ``waits_for_time`` holds results back, and gets a last, empty batch when the input ends.
+    A ``stateful`` stream uses Spark's state store, and its batches hold the rows that changed. ``in_seq_order`` makes
+    it an error for a batch to reach back before the previous one. A job that ``waits_for_time`` holds results back,
+    and gets a last, empty batch when the input ends.
     """
     state = JobState(output / "_state")
     failures: list[Exception] = []
@@ -136,9 +138,10 @@ def run_stream(
             # Spark turns adaptive execution off for a stateful stream, but the work on a batch is plain batch work.
             cleanup.enter_context(setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"))
             batch = MicroBatch(batch_id, rows, ends_input, output, state, progress, cleanup, progress.get("last_seq"))
-            replayed = batch_id in done
-            _take_in(batch, check_order=in_seq_order and not replayed)
-            if not replayed:
+            _take_in(batch, stateful)
+            if batch_id not in done:
+                if in_seq_order and not ends_input:
+                    _check_order(batch)
                 handle(batch)
                 state.commit(batch_id, {**progress, "input_ended": ends_input})
 
@@ -149,9 +152,9 @@ def run_stream(
             failures.append(failure)
             raise
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_checkpoint")
+    writer = stream.writeStream.outputMode("update" if stateful else "append")
     writer = writer.trigger(processingTime=trigger.interval) if trigger.interval else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(process_and_keep_failure).start()
+    query = writer.foreachBatch(process_and_keep_failure).start(checkpointLocation=f"{output}/_checkpoint")
     try:
         query.awaitTermination()
     except StreamingQueryException as wrapped:
@@ -163,23 +166,28 @@ def run_stream(
         process(no_rows, max(state.progress.ids(), default=-1) + 1, ends_input=True)
 
 
-def _take_in(batch: MicroBatch, check_order: bool) -> None:
-    """Read a batch once, number its lines if they come from plain files, and check that it follows the last one.
+def _take_in(batch: MicroBatch, stateful: bool) -> None:
+    """Cache a batch that was costly to make, and number its lines if they come from plain files.
 
-    A replayed batch is read too, because stateful operators upstream commit their state only when they are drained.
+    Stored columns are cheaper to scan again than to cache. A stateful batch is drained even when it is a replay with
+    nothing left to do, because Spark commits its state only then.
     """
-    if not batch.ends_input:
+    columns = batch.rows.columns
+    if not batch.ends_input and (stateful or REASON in columns or ORIGIN in columns):
         # After a sort-based aggregate, Spark 4.1 can cache a batch only behind a projection.
         batch.rows = batch.cache(batch.rows.withColumn("_batch", F.lit(batch.id))).drop("_batch")
-    rows_before = batch.progress.get("rows", 0)
-    if ORIGIN in batch.rows.columns:
-        batch.rows = number_lines(batch.rows, first_seq=rows_before + 1)
-    if batch.ends_input:
+    if ORIGIN in columns:
+        lines_before = batch.progress.get("lines", 0)
+        batch.progress["lines"] = lines_before + batch.rows.count()
+        batch.rows = number_lines(batch.rows, first_seq=lines_before + 1)
+    elif stateful and not batch.ends_input:
+        batch.rows.count()
+
+
+def _check_order(batch: MicroBatch) -> None:
+    first_seq, last_seq = batch.rows.agg(F.min("seq"), F.max("seq")).first()
+    if first_seq is None:
         return
-    seq = F.col("seq") if check_order else F.lit(None).cast("long")
-    size, first_seq, last_seq = batch.rows.agg(F.count("*"), F.min(seq), F.max(seq)).first()
-    batch.progress["rows"] = rows_before + size
-    if first_seq is not None:
-        if batch.seq_before is not None and first_seq <= batch.seq_before:
-            raise FeedOrderError(f"batch {batch.id} starts at seq {first_seq}, but {batch.seq_before} was already read")
-        batch.progress["last_seq"] = last_seq
+    if batch.seq_before is not None and first_seq <= batch.seq_before:
+        raise FeedOrderError(f"batch {batch.id} starts at seq {first_seq}, but {batch.seq_before} was already read")
+    batch.progress["last_seq"] = last_seq

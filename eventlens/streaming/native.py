@@ -37,7 +37,7 @@ def aggregate_windows(
 def keep_current(updates: DataFrame, output: Folder, name: str, keys: Sequence[str], trigger: Trigger) -> KeyedTable:
     """Run a streaming aggregate and upsert the rows that each batch changes into the table ``name``."""
     table = KeyedTable(output / name, keys)
-    run_stream(updates, output, lambda batch: table.upsert(batch.rows, batch.id), trigger, mode="update")
+    run_stream(updates, output, lambda batch: table.upsert(batch.rows, batch.id), trigger, stateful=True)
     return table
 
 
