@@ -9,24 +9,27 @@ from pyspark.sql import functions as F
 HASH_BASE = 61
 BITMAP_SIZE_LOG2 = 29
 
-_LONGEST_ID = len(str(-(2**63)))
+_MAX_DIGITS = len(str(2**63))
 _MAX_SIZE_LOG2 = 48
 
 
-def bitmap_offset(identifier: Column, size_log2: int = BITMAP_SIZE_LOG2) -> Column:
-    """Bit position of an integer id: its decimal characters read as a base-61 number, modulo the bitmap size.
+def bitmap_offset(column: str, size_log2: int = BITMAP_SIZE_LOG2) -> Column:
+    """Bit position of a non-null integer id: its decimal characters read as a base-61 number, modulo the bitmap size.
 
-    The polynomial is a flat sum with reduced coefficients, so it cannot overflow and stays in generated code.
+    The characters are found by division and the coefficients are reduced beforehand, so the polynomial is one flat sum
+    that cannot overflow and builds no strings.
     """
     if not 0 < size_log2 <= _MAX_SIZE_LOG2:
         raise ValueError(f"size_log2 must be between 1 and {_MAX_SIZE_LOG2}, got {size_log2}")
     size = 1 << size_log2
-    backwards = F.reverse(identifier.cast("string"))
-    terms = [
-        F.ascii(F.substring(backwards, place + 1, 1)).cast("long") * pow(HASH_BASE, place, size)
-        for place in range(_LONGEST_ID)
-    ]
-    return sum(terms[1:], terms[0]) % size
+    digits, signs = [], []
+    for place in range(_MAX_DIGITS):
+        rest = f"(`{column}` div {10**place}L)"
+        term = f"(abs({rest} % 10) + {ord('0')}) * {pow(HASH_BASE, place, size)}L"
+        digits.append(f"if({rest} = 0, 0L, {term})" if place else term)
+        signs.append(f"WHEN {rest} > -10 THEN {ord('-') * pow(HASH_BASE, place + 1, size)}L")
+    minus_sign = f"CASE WHEN `{column}` >= 0 THEN 0L {' '.join(signs)} END"
+    return F.expr(f"({' + '.join(digits)} + {minus_sign}) % {size}L")
 
 
 def single_bit(position: Column) -> Column:

@@ -22,6 +22,7 @@ from eventlens.operators.ordered import with_row_number
 ship_with_tasks(__name__)
 
 Record = dict[str, Any]
+Keep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -44,11 +45,16 @@ class Fold:
             raise ValueError("the warm-up must fit into one block")
 
 
-def fold_by_key(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], fold: Fold) -> DataFrame:
-    """Replace the ``fields`` of each row by the fold of its key's records up to it, in ``seq`` order."""
+def fold_by_key(
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], fold: Fold, keep: Keep = materialize
+) -> DataFrame:
+    """Replace the ``fields`` of each row by the fold of its key's records up to it, in ``seq`` order.
+
+    ``keep`` holds the folded blocks of hot keys while they are checked.
+    """
     records = rows.withColumn("_record", F.struct(*fields))
     if fold.warm_up_rows and not rows.groupBy(*keys).count().where(F.col("count") > fold.block_rows).isEmpty():
-        folded = _fold_in_blocks(records, keys, fold)
+        folded = _fold_in_blocks(records, keys, fold, keep)
     else:
         folded = _fold_groups(records, keys, fold)
     return folded.select(*[F.col("_record")[name].alias(name) if name in fields else name for name in rows.columns])
@@ -76,7 +82,7 @@ def _fold_groups(records: DataFrame, groups: Sequence[str], fold: Fold) -> DataF
     return marked.sortWithinPartitions(*groups, "seq").mapInArrow(run, marked.schema.toNullable()).drop("_starts")
 
 
-def _fold_in_blocks(records: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
+def _fold_in_blocks(records: DataFrame, keys: Sequence[str], fold: Fold, keep: Keep) -> DataFrame:
     """Fold blocks independently, then prove the result.
 
     A block's warm-up ends on the last row of the block before. If the two agree on that row, every later step is the
@@ -87,7 +93,7 @@ def _fold_in_blocks(records: DataFrame, keys: Sequence[str], fold: Fold) -> Data
     warms_next = place >= fold.block_rows - fold.warm_up_rows
     blocks = F.when(warms_next, F.array(own_block, own_block + fold.block_rows)).otherwise(F.array(own_block))
     copies = with_row_number(records, keys, ["seq"], "_row_no").withColumn("_block", F.explode(blocks))
-    folded = materialize(_fold_groups(copies, [*keys, "_block"], fold))
+    folded = keep(_fold_groups(copies, [*keys, "_block"], fold))
     seams = folded.where(place == fold.block_rows - 1).groupBy(*keys, "seq")
     unproven = seams.agg(F.count_distinct("_record").alias("_versions")).where(F.col("_versions") > 1)
     steps = folded.where(F.col("_block") == own_block).select(*records.columns)

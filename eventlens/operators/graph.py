@@ -5,58 +5,76 @@ Edges have the columns ``source`` and ``target``, and nodes the column ``node``.
 
 from __future__ import annotations
 
+from itertools import cycle
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.folders import materialize
+from eventlens.folders import BatchFolders, materialize, scratch_folder
 from eventlens.operators.joins import SaltedSide, salted_join
 from eventlens.operators.rows import stack
 
+_STEPS_PER_PASS = 6
+
+
+class _Passes:
+    """Scratch space for a loop, which holds only the results of its last two passes."""
+
+    def __init__(self, spark: SparkSession):
+        self._folders = BatchFolders(scratch_folder(spark))
+        self._count = 0
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        self._count += 1
+        self._folders.publish(self._count, rows.write.parquet)
+        self._folders.release(before=self._count - 1)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._folders[self._count].path)
+
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Each node's stationary probability, as ``score``, within a relative error of ``tolerance``.
 
     The walk follows an edge with probability ``damping`` times its ``share``, and otherwise jumps to any node. The
-    exact scores solve a linear system whose inverse has no negative entries. So once no score moves by more than a
-    fraction of what each node gains from jumps, every score is that close to exact, however small it is.
+    exact scores solve a linear system whose inverse has no negative entries. So once the gains from jumps that the
+    scores imply are equal to within a fraction, every score is that close to exact, however small it is.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     links = SaltedSide(materialize(edges.select(F.col("source").alias("node"), "target", "share")), ["node"])
-    state, found = _save(nodes.select("node", F.lit(0.0).alias("inflow")), size=F.count("*"))
-    size = max(found["size"], 1)
-    jump = 1 / size
-    while True:
-        scores = state.select("node", (F.col("inflow") + jump).alias("score"))
+    jumps = materialize(nodes.select("node", F.lit(1.0).alias("score")))
+    if jumps.isEmpty():
+        return jumps
+
+    def flows(scores: DataFrame) -> DataFrame:
         sent = damping * F.col("share") * F.col("score")
-        flows = links.join(scores).select(F.col("target").alias("node"), sent.alias("inflow"))
-        merged = stack(flows, scores.withColumn("inflow", F.lit(0.0))).groupBy("node")
-        gain = F.col("inflow") - F.col("score")
-        state, found = _save(
-            merged.agg(F.sum("inflow").alias("inflow"), F.max("score").alias("score")),
-            followed=F.sum("inflow"),
-            lowest=F.min(gain),
-            highest=F.max(gain),
-        )
-        if found["followed"] is None:
-            return scores
-        jump = (1 - found["followed"]) / size
-        if max(abs(found["lowest"] + jump), abs(found["highest"] + jump)) <= tolerance * jump / 2:
-            return state.select("node", (F.col("inflow") + jump).alias("score"))
+        return links.join(scores).select(F.col("target").alias("node"), sent.alias("score"))
+
+    # Scores are scaled so that every node gains 1 from jumps. Each pass restores that scale, which speeds it up.
+    scores, passes = jumps, _Passes(nodes.sparkSession)
+    while True:
+        for _ in range(_STEPS_PER_PASS):
+            scores = stack(flows(scores), jumps).groupBy("node").agg(F.sum("score").alias("score"))
+        scores = passes.save(scores)
+        balance = stack(scores.withColumn("own", F.col("score")), flows(scores).withColumn("score", -F.col("score")))
+        implied = balance.groupBy("node").agg(F.sum("score").alias("jump"), F.sum("own").alias("own"))
+        lowest, mean, highest, total = implied.agg(F.min("jump"), F.avg("jump"), F.max("jump"), F.sum("own")).first()
+        if highest - lowest <= tolerance * lowest:
+            return scores.withColumn("score", F.col("score") / total)
+        scores = scores.withColumn("score", F.col("score") / mean)
 
 
 def hops_from(nodes: DataFrame, edges: DataFrame, start: Any) -> DataFrame:
     """The fewest ``hops`` from ``start`` to each node, by breadth-first search; null where no path leads."""
     links = SaltedSide(materialize(edges.select(F.col("source").alias("node"), "target").distinct()), ["node"])
     state = nodes.select("node", F.when(F.col("node") == start, 0).alias("hops"))
-    depth = 0
+    depth, passes = 0, _Passes(nodes.sparkSession)
     while True:
-        state, found = _save(state, frontier=F.count_if(F.col("hops") == depth))
-        if not found["frontier"]:
+        state = passes.save(state)
+        frontier = state.where(F.col("hops") == depth).select("node")
+        if frontier.isEmpty():
             return state
-        reached = links.join(state.where(F.col("hops") == depth).select("node"))
+        reached = links.join(frontier)
         depth += 1
         offers = stack(state, reached.select(F.col("target").alias("node"), F.lit(depth).alias("hops")))
         state = offers.groupBy("node").agg(F.min("hops").alias("hops"))
@@ -69,41 +87,31 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     chain in a number of passes that grows with the logarithm of its length.
     """
     ends = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    links = materialize(ends.where(F.col("high") != F.col("low")).distinct())
-    while True:
-        links, moved_up = _large_star(links)
-        links, moved_down = _small_star(links)
-        if not moved_up and not moved_down:
-            break
+    passes = _Passes(nodes.sparkSession)
+    links = passes.save(ends.where(F.col("high") != F.col("low")).distinct())
+    idle_steps, steps = 0, cycle([_large_star, _small_star])
+    while idle_steps < 2:
+        relinked = passes.save(next(steps)(links))
+        idle_steps = idle_steps + 1 if relinked.where("moved").isEmpty() else 0
+        links = relinked.drop("moved")
     labelled = nodes.join(links.withColumnRenamed("high", "node"), "node", "left")
     return labelled.select("node", F.coalesce("low", "node").alias("component"))
 
 
-def _large_star(links: DataFrame) -> tuple[DataFrame, int]:
+def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     smallest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
     joined = salted_join(links, smallest, ["low"], "left")
     return _relink(joined, F.col("high"), F.coalesce("smallest", "low"), moved=F.col("smallest").isNotNull())
 
 
-def _small_star(links: DataFrame) -> tuple[DataFrame, int]:
+def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
     joined = salted_join(links, links.groupBy("high").agg(F.min("low").alias("smallest")), ["high"])
     moved = F.col("low") != F.col("smallest")
     return _relink(joined, F.when(moved, F.col("low")).otherwise(F.col("high")), F.col("smallest"), moved)
 
 
-def _relink(joined: DataFrame, high: Column, low: Column, moved: Column) -> tuple[DataFrame, int]:
-    """The distinct new links, and how many of them come from a link that moved."""
-    links = joined.groupBy(high.alias("high"), low.alias("low")).agg(F.max(moved).alias("moved"))
-    saved, found = _save(links, moved=F.count_if("moved"))
-    return saved.drop("moved"), found["moved"]
-
-
-def _save(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize rows and compute some aggregates over them.
-
-    An ``Observation`` would spare the second job, but in Spark 4.1 it leaves the session unable to ship MLlib models.
-    """
-    saved = materialize(rows)
-    return saved, saved.agg(*[metric.alias(name) for name, metric in metrics.items()]).first().asDict()
+def _relink(joined: DataFrame, high: Column, low: Column, moved: Column) -> DataFrame:
+    """The distinct new links, each with whether it comes from a link that ``moved``."""
+    return joined.groupBy(high.alias("high"), low.alias("low")).agg(F.max(moved).alias("moved"))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
 from eventlens.operators.joins import salted_join
-from eventlens.operators.rows import stack
-from eventlens.session import shuffle_partitions
+from eventlens.operators.rows import spread_out, stack
 
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -46,7 +45,5 @@ def _extend(survivors: DataFrame, size: int) -> DataFrame:
         F.array_append("prefix", F.col("head")).alias("items"),
         F.slice("endings", F.col("at") + 2, F.size("endings")).alias("tail"),
     )
-    # Spread before unfolding, so that the combinations of one large basket are shared by all tasks.
-    spread_out = tails.repartition(shuffle_partitions(survivors.sparkSession), "basket", "items")
-    longer = spread_out.select("basket", "items", F.explode("tail").alias("next"))
+    longer = spread_out(tails, "basket", "items").select("basket", "items", F.explode("tail").alias("next"))
     return longer.select("basket", F.array_append("items", F.col("next")).alias("items"))

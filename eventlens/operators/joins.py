@@ -26,9 +26,10 @@ class SaltedSide:
         self._hot = measure_spread(rows, [key_hash(keys)])[0].hot
 
     def join(self, one: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to a side that has at most one row per key, in key columns of the same types."""
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a salted join cannot keep the unmatched rows of its copied side, as {how!r} would")
+        """Join to a side that has at most one row per key, in key columns of the same types.
+
+        A right or full join also returns the copies of a hot partner that met no row, so aggregate its result.
+        """
         if not self._hot:
             return self._rows.join(one, self._keys, how)
         salts = F.when(key_hash(self._keys).isin(self._hot), shuffle_partitions(one.sparkSession)).otherwise(1)

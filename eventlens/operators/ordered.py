@@ -33,8 +33,8 @@ def running(
 ) -> DataFrame:
     """Add each measure over the key's rows up to this one, or, without ``inclusive``, over those before it.
 
-    ``order`` names non-null integer columns. ``seed`` holds one row of measures per key and stands for everything
-    that came before ``rows``. With no keys, all rows form one sequence.
+    ``order`` names non-null integer columns, of which the last may also be a finite double. ``seed`` holds one row of
+    measures per key and stands for everything that came before ``rows``. With no keys, all rows form one sequence.
     """
     key_spread, *order_spreads = measure_spread(rows, [key_hash(keys), *map(F.col, order)])
     values = contributions(rows, ["*", F.lit(True).alias(_IS_ROW)], measures)

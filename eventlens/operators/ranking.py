@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.windows import WINDOW_END, Windows, count_spans
+from eventlens.operators.rows import spread_out
+from eventlens.operators.windows import SPAN, WINDOW_END, Windows, each_window, steady_counts
 
 RANK = "rank_no"
 
@@ -24,6 +25,11 @@ def top_n(rows: DataFrame, groups: Sequence[str], score: str, key: str, n: int)
 
 
 def rank_spans(spans: DataFrame, key: str, windows: Windows, n: int) -> DataFrame:
-    """The ``n`` keys with the highest total ``cnt`` in each window."""
-    ranked = top_n(count_spans(spans, [key], windows), [WINDOW_END], "cnt", key, n)
+    """The ``n`` keys with the highest total ``cnt`` in each window, from tallied spans.
+
+    A key that ``n`` others beat over the very same windows is ranked in none of them. That removes the long tail of
+    rare keys before the windows are unfolded.
+    """
+    contenders = top_n(steady_counts(spans, [key], windows), SPAN, "cnt", key, n).drop(RANK)
+    ranked = top_n(each_window(spread_out(contenders, *SPAN), windows), [WINDOW_END], "cnt", key, n)
     return ranked.select(WINDOW_END, RANK, key, "cnt")

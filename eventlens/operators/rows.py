@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import shuffle_partitions
+
 
 def with_values(rows: DataFrame, *required: str) -> DataFrame:
     """The rows in which none of the ``required`` columns is null. Unlike ``dropna``, this reaches the file scan."""
@@ -25,3 +27,8 @@ def stack(*parts: DataFrame | None) -> DataFrame:
     """All rows of the parts that are present, matched by column name; a column that a part lacks is null there."""
     present = [part for part in parts if part is not None]
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), present)
+
+
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows over all tasks before they unfold into many; adaptive execution would pack them into a few."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

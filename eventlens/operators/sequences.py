@@ -23,14 +23,13 @@ def funnel(rows: DataFrame, group: str, actor: str, time: str, stages: Mapping[s
     """
     keys = [group, actor]
     rows = with_values(rows, *keys, time)
-    reached, arrivals = None, []
-    for name, condition in stages.items():
-        steps = rows.where(condition).select(*keys, time)
-        if reached is not None:
-            steps = salted_join(steps.distinct(), reached, keys).where(F.col(time) >= F.col("_since"))
-        reached = steps.groupBy(*keys).agg(F.min(time).alias("_since"))
-        arrivals.append(reached.select(group, F.col("_since").alias(name)))
-    return stack(*arrivals).groupBy(group).agg(*[F.count(name).alias(name) for name in stages])
+    (previous, first_condition), *later_stages = stages.items()
+    reached = rows.where(first_condition).groupBy(*keys).agg(F.min(time).alias(previous))
+    for name, condition in later_stages:
+        steps = salted_join(rows.where(condition).select(*keys, time).distinct(), reached, keys, "right")
+        in_time = F.when(F.col(time) >= F.col(previous), F.col(time))
+        reached, previous = steps.groupBy(*reached.columns).agg(F.min(in_time).alias(name)), name
+    return reached.groupBy(group).agg(*[F.count(name).alias(name) for name in stages])
 
 
 def match_as_of(

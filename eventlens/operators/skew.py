@@ -14,12 +14,14 @@ from eventlens.session import shuffle_partitions
 
 BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 4096
-EXACT_DOUBLE_LIMIT = 2**53
+
+_EXACT_DOUBLE_LIMIT = 2**53
+_MERGE_GROUPS = 256
 
 
 @dataclass(frozen=True)
 class Spread:
-    """How an integer column is spread over the rows. Neither list is longer than ``MAX_BLOCKS``.
+    """How a numeric column is spread over the rows. Neither list is longer than ``MAX_BLOCKS``.
 
     ``cuts`` divide the rows into blocks of about equal size, and ``hot`` values fill about a block or more alone.
     """
@@ -29,14 +31,22 @@ class Spread:
 
 
 def measure_spread(rows: DataFrame, columns: Sequence[Column]) -> list[Spread]:
-    """Sketch the quantiles of some integer columns in one pass. A value that is several quantiles at once is hot."""
+    """Sketch the quantiles of some numeric columns in one pass. A value that is several quantiles at once is hot."""
     blocks = min(MAX_BLOCKS, BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession))
-    values = rows.select(*[column.alias(f"value_{index}") for index, column in enumerate(columns)])
-    quantiles = values.approxQuantile(values.columns, [step / blocks for step in range(blocks + 1)], 0.25 / blocks)
+    names = [f"sketch_{index}" for index in range(len(columns))]
+    accuracy = max(200, 8 * blocks)
+    sketches = [F.kll_sketch_agg_double(column.cast("double"), accuracy) for column in columns]
+    # Merged in two levels, so that no task receives a sketch from every other one.
+    merged = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(*sketches).toDF("group", *names)
+    merged = merged.agg(*[F.kll_merge_agg_double(name, accuracy).alias(name) for name in names])
+    ranks = F.expr(f"array({', '.join(f'{step / blocks}D' for step in range(blocks + 1))})")
+    quantiles = merged.select(
+        *[F.when(F.kll_sketch_get_n_double(name) > 0, F.kll_sketch_get_quantile_double(name, ranks)) for name in names]
+    ).first()
     return [
         Spread(
             cuts=sorted(found),
-            hot=[int(value) for value, times in found.items() if times > 1 and abs(value) < EXACT_DOUBLE_LIMIT],
+            hot=[int(value) for value, times in found.items() if times > 1 and abs(value) < _EXACT_DOUBLE_LIMIT],
         )
         for found in map(Counter, quantiles)
     ]

@@ -47,11 +47,10 @@ def exact_median(column: str, name: str) -> WindowFunction:
     """A window's ``cnt`` and the median of a finite column. No task holds a whole hot window."""
 
     def median(rows: DataFrame, groups: list[str]) -> DataFrame:
-        values = rows.groupBy(*groups, column).agg(F.sum(COPIES).alias(COPIES))
         sizes = rows.groupBy(*groups).agg(F.sum(COPIES).alias("cnt"))
-        ranked = salted_join(running(values, groups, [column], {"_through": total(F.col(COPIES))}), sizes, groups)
+        ranked = salted_join(running(rows, groups, [column], {"_through": total(F.col(COPIES))}), sizes, groups)
         holds_middle = F.col("cnt").between(2 * (F.col("_through") - F.col(COPIES)), 2 * F.col("_through"))
-        return ranked.where(holds_middle).groupBy(*groups).agg(F.max("cnt").alias("cnt"), F.avg(column).alias(name))
+        return ranked.where(holds_middle).groupBy(*groups, "cnt").agg(F.avg(column).alias(name))
 
     return median
 

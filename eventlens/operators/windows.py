@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_ms, floor_to
 from eventlens.operators.joins import having_key_in
-from eventlens.session import shuffle_partitions
+from eventlens.operators.rows import spread_out
 
 WINDOW_END = "window_end_ms"
 FIRST_END = "first_end_ms"
@@ -85,8 +85,13 @@ def each_window(spans: DataFrame, windows: Windows) -> DataFrame:
     return spans.withColumn(WINDOW_END, end).drop(*SPAN)
 
 
+def tally(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of rows, as ``cnt``, per key and span."""
+    return spans.groupBy(*keys, *SPAN).agg(F.count("*").alias("cnt"))
+
+
 def steady_counts(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
-    """Turn overlapping spans with a ``cnt`` into disjoint ones, over each of which a key's total stays the same.
+    """Turn tallied spans, which overlap, into disjoint ones over each of which a key's total ``cnt`` stays the same.
 
     A span raises the total where it begins and lowers it where it ends, so a running sum of those steps gives every
     window. Time is cut into stretches with a fixed number of windows, which bounds the steps that one task sorts for
@@ -101,22 +106,16 @@ def steady_counts(spans: DataFrame, keys: Sequence[str], windows: Windows) -> Da
     rise = F.struct(F.greatest(FIRST_END, _STRETCH).alias(FIRST_END), F.col("cnt").alias("step"))
     fall_at = F.least(F.col(LAST_END) + windows.slide_ms, F.col(_STRETCH) + stretch_ms)
     fall = F.struct(fall_at.alias(FIRST_END), (-F.col("cnt")).alias("step"))
-    steps = (
-        spans.withColumn(_STRETCH, stretches)
-        .select(*keys, _STRETCH, F.inline(F.array(rise, fall)))
-        .groupBy(*keys, _STRETCH, FIRST_END)
-        .agg(F.sum("step").alias("step"))
-    )
+    steps = spans.withColumn(_STRETCH, stretches).select(*keys, _STRETCH, F.inline(F.array(rise, fall)))
     in_order = Window.partitionBy(*keys, _STRETCH).orderBy(FIRST_END)
     level = F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     until = F.lead(FIRST_END).over(in_order) - windows.slide_ms
-    # The steps are few but unfold into many windows, so adaptive execution must not merge these partitions.
-    spread_out = steps.repartition(shuffle_partitions(spans.sparkSession), *keys, _STRETCH)
-    return spread_out.select(*keys, FIRST_END, until.alias(LAST_END), level.alias("cnt")).where(F.col("cnt") > 0)
+    levels = spread_out(steps, *keys, _STRETCH).select(*keys, FIRST_END, until.alias(LAST_END), level.alias("cnt"))
+    return levels.where(has_windows() & (F.col("cnt") > 0))
 
 
 def count_spans(spans: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
-    """Add up the ``cnt`` of spans per key and window."""
+    """Add up the ``cnt`` of tallied spans per key and window."""
     if windows.tumbling:
         return each_window(spans, windows).groupBy(*keys, WINDOW_END).agg(F.sum("cnt").alias("cnt"))
     return each_window(steady_counts(spans, keys, windows), windows).select(*keys, WINDOW_END, "cnt")
@@ -127,6 +126,7 @@ def counts_at(spans: DataFrame, wanted: DataFrame, keys: Sequence[str], windows:
 
     An empty span at each wanted window makes a steady span begin there.
     """
+    wanted = wanted.select(*keys, WINDOW_END).distinct()
     markers = wanted.select(*keys, *[F.col(WINDOW_END).alias(end) for end in SPAN], F.lit(0).alias("cnt"))
     steady = steady_counts(spans.select(*keys, *SPAN, "cnt").unionByName(markers), keys, windows)
     return having_key_in(steady.select(*keys, F.col(FIRST_END).alias(WINDOW_END), "cnt"), wanted, [*keys, WINDOW_END])
@@ -134,7 +134,9 @@ def counts_at(spans: DataFrame, wanted: DataFrame, keys: Sequence[str], windows:
 
 def count_per_window(rows: DataFrame, keys: Sequence[str], time_ms: Column, windows: Windows) -> DataFrame:
     """Count rows per key and window. Windows without rows give nothing."""
-    return count_spans(with_span(rows, time_ms, windows).withColumn("cnt", F.lit(1)), keys, windows)
+    spans = tally(with_span(rows, time_ms, windows), keys)
+    steady = spans if windows.tumbling else steady_counts(spans, keys, windows)
+    return each_window(steady, windows).select(*keys, WINDOW_END, "cnt")
 
 
 def distinct_per_window(rows: DataFrame, column: str, time_ms: Column, windows: Windows) -> DataFrame:
@@ -147,4 +149,4 @@ def distinct_per_window(rows: DataFrame, column: str, time_ms: Column, windows:
     if not windows.tumbling:
         reached = F.lag(LAST_END).over(Window.partitionBy(column).orderBy(LAST_END, FIRST_END))
         spans = spans.withColumn(FIRST_END, F.greatest(FIRST_END, reached + windows.slide_ms)).where(has_windows())
-    return count_spans(spans.withColumn("cnt", F.lit(1)), [], windows)
+    return count_spans(tally(spans, []), [], windows)

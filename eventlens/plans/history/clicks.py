@@ -56,28 +56,26 @@ def merge_into_history(
 ) -> KeyedTable:
     """Upsert a stream of click lines into the table ``events``, which starts as the stored history.
 
-    An event's category comes from its latest line, or failing that from its latest history row, and ``seq`` tells
-    which one that was. ``origin`` says whether the event came from the history, the feed or both.
+    An event's category comes from its latest line, numbered in ``line_seq``, or failing that from its latest history
+    row. ``origin`` says whether the event came from the history, the feed or both.
     """
     events = KeyedTable(output / "events", EVENT_KEY)
-    events.upsert(_one_row_per_event(_sightings(history, "history")), batch_id=0)
+    known = history.groupBy(*EVENT_KEY).agg(F.max_by("category_id", "seq").alias("category_id"))
+    events.upsert(known.withColumns({"origin": F.lit("history"), "line_seq": F.lit(None).cast("long")}), batch_id=0)
 
     def handle(batch: MicroBatch) -> None:
-        landed, batch_id = _sightings(screen(batch), "feed"), batch.id + 1
-        stored = events.lookup(landed, EVENT_KEY, before=batch_id)
-        events.upsert(_one_row_per_event(stack(landed, stored)), batch_id)
+        landed = screen(batch).select(*CLICK_FIELDS, F.col("seq").alias("line_seq"))
+        stored = events.lookup(landed, EVENT_KEY, before=batch.id + 1)
+        merged = (
+            stack(landed, stored)
+            .groupBy(*EVENT_KEY)
+            .agg(
+                F.max_by("category_id", "line_seq").alias("category_id"),
+                F.when(F.bool_or(F.col("origin") != "feed"), "both").otherwise("feed").alias("origin"),
+                F.max("line_seq").alias("line_seq"),
+            )
+        )
+        events.upsert(merged, batch.id + 1)
 
     run_stream(parse_click_lines(lines), output, handle, trigger)
     return events
-
-
-def _sightings(clicks: DataFrame, origin: str) -> DataFrame:
-    return clicks.select(*EVENT_KEY, "category_id", F.lit(origin).alias("origin"), "seq")
-
-
-def _one_row_per_event(sightings: DataFrame) -> DataFrame:
-    winner = F.max(F.struct((F.col("origin") != "history").alias("from_feed"), "seq", "category_id"))
-    origin = F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise("both")
-    return sightings.groupBy(*EVENT_KEY).agg(
-        winner["category_id"].alias("category_id"), origin.alias("origin"), winner["seq"].alias("seq")
-    )

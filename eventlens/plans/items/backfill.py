@@ -11,7 +11,7 @@ from eventlens.operators.changelog import changes
 from eventlens.operators.ranking import RANK, rank_spans
 from eventlens.operators.reports import ranking_reports
 from eventlens.operators.watermark import Lateness, with_open_span
-from eventlens.operators.windows import WINDOW_END, Windows, count_per_window, has_windows, with_span
+from eventlens.operators.windows import WINDOW_END, Windows, count_per_window, has_windows, tally, with_span
 from eventlens.plans.items.live import SLIDE, TOP, WINDOW
 from eventlens.sinks.tables import AppendTable, KeyedTable, write_once
 from eventlens.sinks.text import TextFolder
@@ -22,20 +22,26 @@ HOT_WINDOWS = Windows.of(WINDOW, SLIDE)
 RANKING_KEY = (WINDOW_END, RANK)
 CLICKS_VIEW = "item_clicks"
 
-# Views are counted per five-minute pane first, so the sliding window copies counts rather than clicks.
+# An item's count rises by a pane's views when the pane ends and falls by them one window later. Summing those steps
+# is several times cheaper than window(ts, size, slide), which copies every view into each of its twelve windows.
 RANK_HOT_ITEMS = f"""
 WITH panes AS (
-    SELECT item_id, window.start AS pane_start, count(*) AS views
+    SELECT item_id, unix_millis(window.end) AS end_ms, count(*) AS views
     FROM {CLICKS_VIEW}
     WHERE behavior = 'pv' AND item_id IS NOT NULL
     GROUP BY item_id, window(ts, '{SLIDE}')
+), steps AS (
+    SELECT item_id, stack(2, end_ms, views, end_ms + {HOT_WINDOWS.size_ms}, -views) AS (from_ms, step) FROM panes
+), levels AS (
+    SELECT item_id, from_ms, lead(from_ms) OVER in_order AS until_ms, sum(step) OVER in_order AS cnt
+    FROM steps
+    WINDOW in_order AS (PARTITION BY item_id ORDER BY from_ms)
 ), counts AS (
-    SELECT item_id, sum(views) AS cnt, unix_millis(window.end) AS window_end_ms
-    FROM panes
-    GROUP BY item_id, window(pane_start, '{WINDOW}', '{SLIDE}')
+    SELECT item_id, cnt, explode(sequence(from_ms, until_ms - 1, {HOT_WINDOWS.slide_ms})) AS window_end_ms
+    FROM levels
+    WHERE cnt > 0 AND from_ms < until_ms
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, item_id) AS row_num
-    FROM counts
+    SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, item_id) AS row_num FROM counts
 )
 SELECT * FROM ranked WHERE row_num <= :top
 """
@@ -49,7 +55,7 @@ def count_item_views(clicks: DataFrame, windows: Windows = HOT_WINDOWS) -> DataF
 def rank_items(clicks: DataFrame, windows: Windows = HOT_WINDOWS, top: int = TOP) -> DataFrame:
     """The most viewed items of each window, counting every view."""
     spans = with_span(views_with(clicks, "item_id"), seconds_to_ms(), windows)
-    return rank_spans(spans.withColumn("cnt", F.lit(1)), "item_id", windows, top)
+    return rank_spans(tally(spans, ["item_id"]), "item_id", windows, top)
 
 
 def rank_items_as_live(
@@ -58,7 +64,7 @@ def rank_items_as_live(
     """The rankings that the live job publishes, which lack the views that came after their window had closed."""
     stamped, _ = with_open_span(clicks, seconds_to_ms(), windows, Lateness.of(delay))
     spans = views_with(stamped, "item_id").where(has_windows())
-    return rank_spans(spans.withColumn("cnt", F.lit(1)), "item_id", windows, top)
+    return rank_spans(tally(spans, ["item_id"]), "item_id", windows, top)
 
 
 def rank_items_in_sql(clicks: DataFrame, top: int = TOP) -> DataFrame:

@@ -17,7 +17,7 @@ from eventlens.operators.ranking import RANK, rank_spans, top_n
 from eventlens.operators.reports import ranking_reports
 from eventlens.operators.rows import stack
 from eventlens.operators.watermark import FRONTIER, Lateness, on_time, revising
-from eventlens.operators.windows import WINDOW_END, Windows, counts_at, each_window
+from eventlens.operators.windows import WINDOW_END, Windows, counts_at, each_window, tally
 from eventlens.sinks.quarantine import screen
 from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.sinks.text import TextFolder
@@ -112,7 +112,7 @@ def publish_count_revisions(
         spans = step.accumulate(views, ["url"], {"cnt": row_count()})
         late = batch.cache(revising(views, windows))
         # A window takes nothing but revisions once it has fired, so without this batch's it is where they begin.
-        unrevised = stack(spans, late.withColumn("cnt", F.lit(-1)))
+        unrevised = stack(spans, tally(late, ["url"]).withColumn("cnt", -F.col("cnt")))
         requests = each_window(late, windows).select("seq", *page_window)
         before = counts_at(unrevised, requests, ["url"], windows)
         revisions.append(running(requests, page_window, ["seq"], {"cnt": row_count()}, seed=before), batch.id)

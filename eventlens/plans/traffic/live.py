@@ -102,12 +102,13 @@ def count_visitors_in_bitmap(
     """
     windows, lateness = Windows.of(window), Lateness.of(delay)
     totals = KeyedTable(output / "visitors", [WINDOW_END])
-    offset = bitmap_offset(F.col("user_id"), size_log2)
+    offset = bitmap_offset("user_id", size_log2)
 
     def handle(batch: MicroBatch) -> None:
         step = WindowStep(batch, screen(batch), seconds_to_ms(), windows, lateness)
-        views = step.accepted.where(is_view()).withColumn("offset", offset).withColumn("word", F.shiftright("offset", 6))
-        words = step.accumulate(views, ["word"], {"bits": Measure(single_bit(F.col("offset")), F.bit_or)})
+        views = step.accepted.where(is_view()).withColumn("offset", offset)
+        bits = {"bits": Measure(single_bit(F.col("offset")), F.bit_or)}
+        words = step.accumulate(views.withColumn("word", F.shiftright("offset", 6)), ["word"], bits)
         totals.upsert(_window_totals(words.withColumn("cnt", F.bit_count("bits")), windows, "uv"), batch.id)
 
     run_stream(parse_click_lines(lines), output, handle, trigger, in_seq_order=True)
@@ -126,7 +127,7 @@ def trace_visitor_count(
     """Append a window's new bitmap count to ``visitor_counts`` for each view that sets one more bit."""
     windows, lateness = Windows.of(window), Lateness.of(delay)
     trace = AppendTable(output / "visitor_counts")
-    offset = bitmap_offset(F.col("user_id"), size_log2)
+    offset = bitmap_offset("user_id", size_log2)
 
     def handle(batch: MicroBatch) -> None:
         step = WindowStep(batch, batch.rows, seconds_to_ms(), windows, lateness)

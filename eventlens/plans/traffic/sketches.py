@@ -25,7 +25,7 @@ def compare_bitmap_sizes(clicks: DataFrame, sizes_log2: Sequence[int] = CANDIDAT
     hour = HOURS.first_end(seconds_to_ms()).alias(WINDOW_END)
     visitors = views_with(clicks, "user_id", "epoch_s").select(hour, "user_id").distinct()
     # The offset in a smaller bitmap is the low bits of the offset in a larger one.
-    hashed = visitors.withColumn("widest", bitmap_offset(F.col("user_id"), max(sizes_log2)))
+    hashed = visitors.withColumn("widest", bitmap_offset("user_id", max(sizes_log2)))
     sized = [F.struct(F.lit(size).alias("size_log2"), (F.col("widest") % 2**size).alias("bit")) for size in sizes_log2]
     bits = hashed.select(WINDOW_END, F.inline(F.array(*sized))).groupBy(WINDOW_END, "size_log2", "bit").count()
     return bits.groupBy(WINDOW_END, "size_log2").agg(

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from eventlens.folders import BatchFolders, Folder
 from eventlens.operators.changelog import IS_ADD, as_additions, changes
-from eventlens.operators.joins import having_key_in
+from eventlens.operators.joins import having_key_in, lacking_key_in
 
 BATCH_ID = "batch_id"
 _LAYOUT = "_layout.json"
@@ -93,12 +93,15 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a given batch."""
         snapshot, later = self._parts(before)
-        versions = self._changes.read_batches(later)
         if snapshot:
-            versions = versions.unionByName(self._snapshots.read_batches(snapshot))
-        if len(snapshot) + len(later) > 1:
-            versions = self._first_per_key(versions, F.desc(BATCH_ID))
-        return versions.where(F.col(IS_ADD)).drop(IS_ADD, BATCH_ID)
+            rows = self._snapshots.read_batches(snapshot)
+        else:
+            rows, later = self._changes.read_batches(later[:1]), later[1:]
+        if later:
+            versions = self._changes.read_batches(later)
+            unchanged = lacking_key_in(rows, versions, self.keys)
+            rows = unchanged.unionByName(self._first_per_key(versions, F.desc(BATCH_ID)) if later[1:] else versions)
+        return rows.where(F.col(IS_ADD)).drop(IS_ADD, BATCH_ID)
 
     def lookup(self, wanted: DataFrame, keys: Sequence[str], before: int) -> DataFrame | None:
         """Stored rows that agree with a row of ``wanted`` in ``keys``; None if no batch precedes ``before``."""

@@ -53,7 +53,7 @@ def continue_fold(
     """The steps of a fold for this batch's rows. A key's last step from before goes in as its first record."""
     last_steps = batch.state.keyed("last_steps", keys)
     records = stack(rows.withColumn("_is_new", F.lit(True)), last_steps.lookup(rows, keys, before=batch.id))
-    steps = batch.cache(fold_by_key(records, keys, fields, fold).where(F.col("_is_new")).drop("_is_new"))
+    steps = batch.cache(fold_by_key(records, keys, fields, fold, batch.cache).where("_is_new").drop("_is_new"))
     latest = steps.groupBy(*keys).agg(F.max_by(F.struct(*steps.columns), "seq").alias("step"))
     last_steps.upsert(latest.select("step.*"), batch.id)
     return steps
