@@ -65,6 +65,7 @@ ORDER_EVENTS = Input("order_log")
 
 JOBS: Mapping[str, Job] = {
     "hot-items": Job(items.publish_hot_items, lines=CLICK_LINES),
+    "hot-items-unordered": Job(items.append_hot_items, clicks=CLICKS),
     "hot-item-changes": Job(items.publish_hot_item_changes, clicks=CLICKS),
     "hot-item-reports": Job(backfill.write_ranking_reports, clicks=CLICKS.stored),
     "hot-pages": Job(pages.publish_hot_pages, lines=LOG_LINES),
@@ -74,6 +75,7 @@ JOBS: Mapping[str, Job] = {
     "page-views": Job(traffic.count_page_views, lines=CLICK_LINES),
     "page-view-reports": Job(traffic.report_page_views, clicks=CLICKS),
     "visitors": Job(traffic.count_visitors, lines=CLICK_LINES),
+    "visitors-unordered": Job(traffic.append_visitor_counts, clicks=CLICKS),
     "bitmap-visitors": Job(traffic.count_visitors_in_bitmap, lines=CLICK_LINES),
     "running-visitors": Job(traffic.trace_visitor_count, clicks=CLICKS),
     "user-sessions": Job(sessions.track_user_sessions, clicks=CLICKS),

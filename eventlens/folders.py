@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -10,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 class Folder:
     """A path together with the Hadoop file system that serves it."""
@@ -42,6 +45,7 @@ class Folder:
         attempt that dies midway leaves nothing in the way of the next one.
         """
         if self.exists():
+            _log.info("%s is already published and stays as it is", self.path)
             return False
         draft = Folder(self.spark, self._path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
         write(draft.path)

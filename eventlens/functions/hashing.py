@@ -16,20 +16,21 @@ _MAX_SIZE_LOG2 = 48
 def bitmap_offset(column: str, size_log2: int = BITMAP_SIZE_LOG2) -> Column:
     """Bit position of a non-null integer id: its decimal characters read as a base-61 number, modulo the bitmap size.
 
-    The characters are found by division and the coefficients are reduced beforehand, so the polynomial is one flat sum
-    that cannot overflow and builds no strings.
+    A digit's code is that of ``0`` plus its value, so the hash is that of as many zeros plus a weighted sum of the
+    digits. With reduced weights that sum cannot overflow, and it is far cheaper than a loop over the characters.
     """
     if not 0 < size_log2 <= _MAX_SIZE_LOG2:
         raise ValueError(f"size_log2 must be between 1 and {_MAX_SIZE_LOG2}, got {size_log2}")
-    size = 1 << size_log2
-    digits, signs = [], []
-    for place in range(_MAX_DIGITS):
-        rest = f"(`{column}` div {10**place}L)"
-        term = f"(abs({rest} % 10) + {ord('0')}) * {pow(HASH_BASE, place, size)}L"
-        digits.append(f"if({rest} = 0, 0L, {term})" if place else term)
-        signs.append(f"WHEN {rest} > -10 THEN {ord('-') * pow(HASH_BASE, place + 1, size)}L")
-    minus_sign = f"CASE WHEN `{column}` >= 0 THEN 0L {' '.join(signs)} END"
-    return F.expr(f"({' + '.join(digits)} + {minus_sign}) % {size}L")
+    size, number = 1 << size_log2, f"`{column}`"
+    weights = [pow(HASH_BASE, place, size) for place in range(_MAX_DIGITS + 1)]
+    digit_sum = " + ".join(f"{number} div {10**place}L % 10 * {weights[place]}L" for place in range(_MAX_DIGITS))
+
+    def zeros_after(first: str) -> str:
+        by_length = [ord(first) * weight + ord("0") * sum(weights[:place]) for place, weight in enumerate(weights)]
+        return f"array({', '.join(f'{value}L' for value in by_length)})"
+
+    zeros = f"element_at(if({number} < 0, {zeros_after('-')}, {zeros_after('0')}), length(string({number})))"
+    return F.expr(f"({zeros} + abs({digit_sum})) % {size}L")
 
 
 def single_bit(position: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
+from eventlens.functions.time import seconds_to_ms, utc_date
 from eventlens.operators.partitioning import union_feeds
 from eventlens.operators.rows import stack
 from eventlens.sinks.quarantine import screen
@@ -16,7 +17,7 @@ from eventlens.sources.clicks import CLICK_FIELDS, parse_click_lines
 from eventlens.sources.records import accepted
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 
-EVENT_KEY = ("user_id", "item_id", "behavior", "epoch_s")
+EVENT_KEY = ("event_date", "user_id", "item_id", "behavior", "epoch_s")
 
 
 def append_feeds(feeds: Mapping[str, DataFrame], output: Folder, *, trigger: Trigger = CATCH_UP) -> AppendTable:
@@ -54,17 +55,18 @@ def drop_resent_clicks(clicks: DataFrame, output: Folder, *, trigger: Trigger =
 def merge_into_history(
     history: DataFrame, lines: DataFrame, output: Folder, *, trigger: Trigger = CATCH_UP
 ) -> KeyedTable:
-    """Upsert a stream of click lines into the table ``events``, which starts as the stored history.
+    """Upsert a stream of click lines into the table ``events``, which is split by day and starts as the history.
 
     An event's category comes from its latest line, numbered in ``line_seq``, or failing that from its latest history
     row. ``origin`` says whether the event came from the history, the feed or both.
     """
-    events = KeyedTable(output / "events", EVENT_KEY)
-    known = history.groupBy(*EVENT_KEY).agg(F.max_by("category_id", "seq").alias("category_id"))
+    events = KeyedTable(output / "events", EVENT_KEY, partition_by=["event_date"])
+    dated = {"event_date": utc_date(seconds_to_ms())}
+    known = history.withColumns(dated).groupBy(*EVENT_KEY).agg(F.max_by("category_id", "seq").alias("category_id"))
     events.upsert(known.withColumns({"origin": F.lit("history"), "line_seq": F.lit(None).cast("long")}), batch_id=0)
 
     def handle(batch: MicroBatch) -> None:
-        landed = screen(batch).select(*CLICK_FIELDS, F.col("seq").alias("line_seq"))
+        landed = screen(batch).select(*CLICK_FIELDS, F.col("seq").alias("line_seq")).withColumns(dated)
         stored = events.lookup(landed, EVENT_KEY, before=batch.id + 1)
         merged = (
             stack(landed, stored)

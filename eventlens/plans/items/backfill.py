@@ -97,7 +97,7 @@ def correct_rankings(clicks: DataFrame, published: KeyedTable, log: AppendTable,
     """
     batch_id = max(published.batch_ids()) + 1
     log.append(changes(published.read(), rank_items(clicks, top=top)), batch_id)
-    corrections = log.read_batches([batch_id]).drop("batch_id")
+    corrections = log.read(batch_id)
     published.apply(corrections, batch_id)
     return corrections
 

@@ -20,6 +20,7 @@ from eventlens.sources.clicks import CLICK_DELAY, is_view, parse_click_lines, vi
 from eventlens.sources.views import expose
 from eventlens.streaming.event_time import WindowStep
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
+from eventlens.streaming.native import append_closed, rank_per_window
 
 WINDOW = "1 hour"
 SLIDE = "5 minutes"
@@ -60,7 +61,7 @@ def publish_hot_items(
         step = WindowStep(batch, screen(batch), seconds_to_ms(), windows, lateness)
         spans = step.accumulate(step.accepted.where(is_view()), ["item_id"], {"cnt": row_count()})
         rankings.append(rank_spans(step.newly_fired(spans), "item_id", windows, top), batch.id)
-        reports.append_reports(ranking_reports(rankings.read_batches([batch.id]), "item_id", "item"), batch.id)
+        reports.append_reports(ranking_reports(rankings.read(batch.id), "item_id", "item"), batch.id)
 
     run_stream(parse_click_lines(lines), output, handle, trigger, in_seq_order=True, waits_for_time=True)
     return rankings
@@ -95,3 +96,22 @@ def publish_hot_item_changes(
     stream = expose(clicks, CLICK_STREAM_VIEW, ["seq", "item_id", "behavior"])
     run_stream(stream, output, handle, trigger, in_seq_order=True)
     return changelog
+
+
+def append_hot_items(
+    clicks: DataFrame,
+    output: Folder,
+    *,
+    window: str = WINDOW,
+    slide: str = SLIDE,
+    top: int = TOP,
+    delay: str = CLICK_DELAY,
+    trigger: Trigger = CATCH_UP,
+) -> DataFrame:
+    """Append each closed window's ranking to ``rankings`` on Spark's own watermark, for a feed without arrival order.
+
+    Which late clicks still count then depends on how the batches are cut.
+    """
+    views, time = views_with(clicks, "item_id"), F.timestamp_seconds("epoch_s")
+    ranking = rank_per_window(views, "item_id", time, Windows.of(window, slide), delay, top)
+    return append_closed(ranking, output, "rankings", trigger)

@@ -24,6 +24,11 @@ def hot_items_changelog(spark: SparkSession, tables: str) -> DataFrame:
     return replay(live.publish_hot_item_changes(clicks, scratch_folder(spark)).read())
 
 
+def hot_items_closed_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """The hot item rankings of the windows that Spark's own watermark has closed."""
+    return live.append_hot_items(stream_table(spark, tables, "user_behavior"), scratch_folder(spark))
+
+
 def item_view_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Every item's views over the last hour, every five minutes."""
     return backfill.count_item_views(read_table(spark, tables, "user_behavior"))

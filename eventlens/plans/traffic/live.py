@@ -19,6 +19,7 @@ from eventlens.sinks.text import TextFolder
 from eventlens.sources.clicks import CLICK_DELAY, is_view, parse_click_lines, views_with
 from eventlens.streaming.event_time import WindowStep
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
+from eventlens.streaming.native import append_closed, count_distinct_per_window
 
 WINDOW = "1 hour"
 
@@ -63,7 +64,7 @@ def report_page_views(
         closed = step.newly_fired(step.accumulate(salted, ["salt"], {"cnt": row_count()}))
         block = report_block(F.format_string("%s: %d\n", F.lit(total_label), "pv"), window_label)
         totals.append(_window_totals(closed, windows, "pv").withColumn("report", block), batch.id)
-        reports.append_reports(totals.read_batches([batch.id]), batch.id)
+        reports.append_reports(totals.read(batch.id), batch.id)
 
     stream = clicks.select("seq", "behavior", "epoch_s")
     run_stream(stream, output, handle, trigger, in_seq_order=True, waits_for_time=True)
@@ -86,6 +87,18 @@ def count_visitors(
     return totals
 
 
+def append_visitor_counts(
+    clicks: DataFrame, output: Folder, *, window: str = WINDOW, delay: str = CLICK_DELAY, trigger: Trigger = CATCH_UP
+) -> DataFrame:
+    """Append each closed window's distinct viewers to ``visitors`` on Spark's own watermark, which needs no ``seq``.
+
+    Which late clicks still count then depends on how the batches are cut.
+    """
+    time = F.timestamp_seconds("epoch_s")
+    counts = count_distinct_per_window(clicks.where(is_view()), "user_id", time, Windows.of(window), delay)
+    return append_closed(counts.withColumnRenamed("cnt", "uv"), output, "visitors", trigger)
+
+
 def count_visitors_in_bitmap(
     lines: DataFrame,
     output: Folder,

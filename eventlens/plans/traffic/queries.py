@@ -28,6 +28,11 @@ def hourly_uv(spark: SparkSession, tables: str) -> DataFrame:
     return live.count_visitors(lines, scratch_folder(spark), trigger=TO_THE_END).read()
 
 
+def hourly_uv_closed_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """The exact unique visitors of the hours that Spark's own watermark has closed."""
+    return live.append_visitor_counts(stream_table(spark, tables, "user_behavior"), scratch_folder(spark))
+
+
 def hourly_uv_bitmap(spark: SparkSession, tables: str) -> DataFrame:
     """Each hour's unique visitors as counted by a one-hash bitmap."""
     return live.count_visitors_in_bitmap(stream_table(spark, tables, "behavior_lines"), scratch_folder(spark)).read()

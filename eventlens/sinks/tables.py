@@ -13,6 +13,8 @@ from eventlens.operators.changelog import IS_ADD, as_additions, changes
 from eventlens.operators.joins import having_key_in, lacking_key_in
 
 BATCH_ID = "batch_id"
+MAX_LISTED_PARTITIONS = 1000
+
 _LAYOUT = "_layout.json"
 
 
@@ -38,8 +40,9 @@ class AppendTable:
         self.declare(rows)
         self.batches.publish(batch_id, rows.write.partitionBy(*self.partition_by).parquet)
 
-    def read(self) -> DataFrame:
-        return self.read_batches().drop(BATCH_ID)
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """All rows, or those of one batch."""
+        return self.read_batches(None if batch_id is None else [batch_id]).drop(BATCH_ID)
 
     def read_batches(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, or of all, each with its ``batch_id``."""
@@ -104,10 +107,19 @@ class KeyedTable:
         return rows.where(F.col(IS_ADD)).drop(IS_ADD, BATCH_ID)
 
     def lookup(self, wanted: DataFrame, keys: Sequence[str], before: int) -> DataFrame | None:
-        """Stored rows that agree with a row of ``wanted`` in ``keys``; None if no batch precedes ``before``."""
+        """Stored rows that agree with a row of ``wanted`` in ``keys``; None if no batch precedes ``before``.
+
+        Where a key is a partition column, only the wanted partitions are read.
+        """
         if not self._changes.batches.ids(before):
             return None
-        return having_key_in(self.read(before), wanted, keys)
+        stored = self.read(before)
+        for name in set(keys).intersection(self._changes.partition_by):
+            partition = F.concat_ws("", F.col(name).cast("string"))
+            touched = wanted.select(partition).distinct().take(MAX_LISTED_PARTITIONS + 1)
+            if len(touched) <= MAX_LISTED_PARTITIONS:
+                stored = stored.where(partition.isin([row[0] for row in touched]))
+        return having_key_in(stored, wanted, keys)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the batches after it."""

@@ -18,7 +18,7 @@ from eventlens.operators.joins import having_key_in
 from eventlens.operators.measures import Measures, combine, contributions, row_count
 from eventlens.operators.ordered import running
 from eventlens.operators.rows import stack
-from eventlens.sinks.tables import AppendTable
+from eventlens.sinks.tables import BATCH_ID, AppendTable
 from eventlens.streaming.microbatch import MicroBatch
 
 
@@ -79,6 +79,6 @@ def earlier_neighbours(
         return None
     # A plain range on the time column lets Parquet skip the rest of the history by its statistics.
     in_range = F.col(time).between((first_cell - 1) * width, (last_cell + 2) * width - 1)
-    earlier = history.read_batches().where((F.col("batch_id") < batch.id) & in_range)
+    earlier = history.read_batches().where((F.col(BATCH_ID) < batch.id) & in_range)
     wanted = rows.select(*keys, F.explode(F.sequence(cell - 1, cell + 1)).alias("_cell"))
     return having_key_in(earlier.withColumn("_cell", cell), wanted, [*keys, "_cell"]).select(*rows.columns)

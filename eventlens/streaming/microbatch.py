@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from eventlens.folders import BatchFolders, Folder
 from eventlens.session import setting
@@ -38,6 +39,15 @@ class Trigger:
         if self.interval and self.ends_input:
             raise ValueError("a job that keeps polling never reaches the end of its input")
 
+    def run(self, writer: DataStreamWriter, output: Folder) -> None:
+        """Run a query until it stops. Its checkpoint lies inside ``output``, so the two cannot be mismatched."""
+        when = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        query = writer.trigger(**when).start(checkpointLocation=f"{output}/_checkpoint")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
 
 CATCH_UP = Trigger()
 TO_THE_END = Trigger(ends_input=True)
@@ -60,9 +70,9 @@ class JobState:
         """A table whose latest batch replaces the earlier ones."""
         return self._carried.setdefault(name, AppendTable(self.folder / name))
 
-    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed(self, name: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> KeyedTable:
         """A table with a row per key, for state that outlives any window."""
-        return self._keyed.setdefault(name, KeyedTable(self.folder / name, keys))
+        return self._keyed.setdefault(name, KeyedTable(self.folder / name, keys, partition_by))
 
     def commit(self, batch_id: int, progress: dict[str, Any]) -> None:
         """Mark a batch as done and let go of the state that only a replay of it would have needed."""
@@ -99,11 +109,10 @@ class MicroBatch:
     def carried(self, name: str) -> DataFrame | None:
         """The rows that the previous batch carried forward, or None in the first batch."""
         table = self.state.carried(name)
-        latest = table.batches.ids(before=self.id)[-1:]
-        return table.read_batches(latest).drop("batch_id") if latest else None
+        return table.read(self.id - 1) if self.id else None
 
     def carry(self, name: str, rows: DataFrame) -> None:
-        """Hand rows to the next batch. Whatever is not carried is released."""
+        """Hand rows to the next batch, in place of those received. A job that does so must do so in every batch."""
         if not self.ends_input:
             self.state.carried(name).append(rows, self.id)
 
@@ -153,14 +162,12 @@ def run_stream(
             raise
 
     writer = stream.writeStream.outputMode("update" if stateful else "append")
-    writer = writer.trigger(processingTime=trigger.interval) if trigger.interval else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(process_and_keep_failure).start(checkpointLocation=f"{output}/_checkpoint")
     try:
-        query.awaitTermination()
-    except StreamingQueryException as wrapped:
-        raise failures[0] if failures else wrapped from None
-    finally:
-        query.stop()
+        trigger.run(writer.foreachBatch(process_and_keep_failure), output)
+    except StreamingQueryException:
+        if failures:
+            raise failures[0] from None
+        raise
     if waits_for_time and trigger.ends_input:
         no_rows = stream.sparkSession.createDataFrame([], stream.schema).limit(0)
         process(no_rows, max(state.progress.ids(), default=-1) + 1, ends_input=True)

@@ -13,10 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
+from eventlens.operators.ranking import RANK
+from eventlens.operators.rows import with_values
 from eventlens.operators.windows import WINDOW_END, Windows
+from eventlens.session import shuffle_partitions
 from eventlens.sinks.tables import KeyedTable
 from eventlens.streaming.microbatch import Trigger, run_stream
 
+_BUCKETS_PER_TASK = 4
+
 
 def aggregate_windows(
     stream: DataFrame,
@@ -27,11 +32,46 @@ def aggregate_windows(
     keep_for: str | None = None,
 ) -> DataFrame:
     """Aggregates per key and window of a timestamp. ``keep_for`` is the watermark delay; None keeps all windows."""
-    timed = stream.withColumn("_time", time)
-    if keep_for is not None:
-        timed = timed.withWatermark("_time", keep_for)
-    grouped = timed.groupBy(*keys, _window(windows)).agg(*aggregates)
-    return grouped.withColumn("window", F.unix_millis("window.end")).withColumnRenamed("window", WINDOW_END)
+    grouped = _timed(stream, time, keep_for).groupBy(*keys, _window(windows)).agg(*aggregates)
+    return _with_window_end(grouped)
+
+
+def count_distinct_per_window(stream: DataFrame, column: str, time: Column, windows: Windows, delay: str) -> DataFrame:
+    """The number of distinct non-null values per window, as ``cnt``. Streams have no distinct aggregate."""
+    windowed = _timed(with_values(stream, column), time, delay).select(_window(windows), column)
+    return _with_window_end(windowed.dropDuplicates().groupBy("window").agg(F.count("*").alias("cnt")))
+
+
+def rank_per_window(stream: DataFrame, key: str, time: Column, windows: Windows, delay: str, n: int) -> DataFrame:
+    """The ``n`` most frequent keys of each window, as chained aggregations because streams have no ``row_number``.
+
+    The best of each hash bucket of keys are picked first, so no task gathers all keys of a window.
+    """
+
+    def best(entries: Column) -> Column:
+        return F.slice(F.sort_array(entries), 1, n).alias("best")
+
+    buckets = _BUCKETS_PER_TASK * shuffle_partitions(stream.sparkSession)
+    counts = _timed(stream, time, delay).groupBy(_window(windows), key).count()
+    entry = F.struct((-F.col("count")).alias("minus_count"), key)
+    per_bucket = counts.groupBy("window", F.pmod(F.xxhash64(key), F.lit(buckets))).agg(best(F.collect_list(entry)))
+    per_window = per_bucket.groupBy("window").agg(best(F.flatten(F.collect_list("best"))))
+    places = per_window.select("window", F.posexplode("best").alias("index", "entry"))
+    return _with_window_end(places).select(
+        WINDOW_END, (F.col("index") + 1).alias(RANK), f"entry.{key}", (-F.col("entry.minus_count")).alias("cnt")
+    )
+
+
+def append_closed(results: DataFrame, output: Folder, name: str, trigger: Trigger) -> DataFrame:
+    """Append each window's results to the Parquet table ``name`` once the watermark has passed it, and read it back.
+
+    Spark's watermark knows no end of input, so the latest windows stay open until later rows come.
+    """
+    if trigger.ends_input:
+        raise ValueError("a job on Spark's own watermark cannot close its windows at the end of the input")
+    table = (output / name).path
+    trigger.run(results.writeStream.format("parquet").outputMode("append").option("path", table), output)
+    return output.spark.read.schema(results.schema).parquet(table)
 
 
 def keep_current(updates: DataFrame, output: Folder, name: str, keys: Sequence[str], trigger: Trigger) -> KeyedTable:
@@ -41,5 +81,14 @@ def keep_current(updates: DataFrame, output: Folder, name: str, keys: Sequence[s
     return table
 
 
+def _timed(stream: DataFrame, time: Column, delay: str | None) -> DataFrame:
+    timed = stream.withColumn("_time", time)
+    return timed if delay is None else timed.withWatermark("_time", delay)
+
+
+def _with_window_end(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("window", F.unix_millis("window.end")).withColumnRenamed("window", WINDOW_END)
+
+
 def _window(windows: Windows) -> Column:
     return F.window("_time", f"{windows.size_ms} milliseconds", f"{windows.slide_ms} milliseconds")

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from eventlens.folders import Folder
 from eventlens.session import build_session
+from eventlens.sources.tables import SCHEMAS
 from tests.odd_feeds import odd_feeds
 from tests.support import Landing
 
@@ -49,6 +50,14 @@ def odd_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return landing.folder
 
 
+@pytest.fixture(scope="session")
+def empty_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    landing = Landing(spark, tmp_path_factory.mktemp("empty"))
+    for feed in SCHEMAS:
+        landing.add(feed, [])
+    return landing.folder
+
+
 @pytest.fixture
 def landing(spark: SparkSession, tmp_path: Path) -> Landing:
     return Landing(spark, tmp_path / "landing")
