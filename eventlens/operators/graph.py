@@ -45,10 +45,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     jumps = materialize(nodes.select("node", F.lit(1.0).alias("score")))
     if jumps.isEmpty():
         return jumps
+    sent = F.col("target").alias("node"), (damping * F.col("share") * F.col("score")).alias("score")
 
     def flows(scores: DataFrame) -> DataFrame:
-        sent = damping * F.col("share") * F.col("score")
-        return links.join(scores).select(F.col("target").alias("node"), sent.alias("score"))
+        return links.join(scores).select(*sent)
 
     # Scores are scaled so that every node gains 1 from jumps. Each pass restores that scale, which speeds it up.
     scores, passes = jumps, _Passes(nodes.sparkSession)

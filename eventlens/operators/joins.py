@@ -21,21 +21,21 @@ class SaltedSide:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows = rows
-        self._keys = list(keys)
-        self._hot = measure_spread(rows, [key_hash(keys)])[0].hot
+        self._rows, self._keys, self._every_salt = rows, list(keys), None
+        [spread] = measure_spread(rows, [key_hash(keys)])
+        if spread.hot:
+            salts = F.when(key_hash(keys).isin(spread.hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+            self._rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+            self._every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
     def join(self, one: DataFrame, how: str = "inner") -> DataFrame:
         """Join to a side that has at most one row per key, in key columns of the same types.
 
         A right or full join also returns the copies of a hot partner that met no row, so aggregate its result.
         """
-        if not self._hot:
+        if self._every_salt is None:
             return self._rows.join(one, self._keys, how)
-        salts = F.when(key_hash(self._keys).isin(self._hot), shuffle_partitions(one.sparkSession)).otherwise(1)
-        spread_out = self._rows.withColumn(_SALT, F.pmod(F.xxhash64(*self._rows.columns), salts).cast("int"))
-        copied = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread_out.join(copied, [*self._keys, _SALT], how).drop(_SALT)
+        return self._rows.join(one.withColumn(_SALT, self._every_salt), [*self._keys, _SALT], how).drop(_SALT)
 
 
 def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -39,8 +39,10 @@ class Landing:
         self._files += 1
         path = self.folder / f"{feed}.parquet" / f"{self._files:04}.parquet"
         path.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, path)
-        os.utime(path, (self._files, self._files))
+        draft = path.with_name(f".{path.name}")
+        pq.write_table(table, draft)
+        os.utime(draft, (self._files, self._files))
+        draft.rename(path)
 
     def table(self, feed: str) -> DataFrame:
         return read_table(self.spark, str(self.folder), feed)
