@@ -76,6 +76,8 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
         place = "file, folder or Kafka bootstrap servers" if "kafka" in source.formats else "file or folder"
         parser.add_argument(_flag(name), required=True, help=f"{place} with the {source.feed} feed")
         parser.add_argument(f"{_flag(name)}-format", choices=source.formats, default=source.formats[0])
+        if "kafka" in source.formats:
+            parser.add_argument("--starting-offsets", default="latest", help="where a new subscription begins")
     parser.add_argument("--output", required=True, help="folder for the job's tables; use the same one to resume")
     for name, option in _options(job).items():
         parser.add_argument(_flag(name), help="default: %(default)s", **option)
@@ -89,7 +91,7 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
 def _open(spark: SparkSession, name: str, source: Input, arguments: dict[str, Any]) -> DataFrame:
     place, data_format = arguments[name], arguments[f"{name}_format"]
     if data_format == "kafka":
-        return stream_topic(spark, place, arguments["topic"])
+        return stream_topic(spark, place, arguments["topic"], arguments["starting_offsets"])
     if not source.streamed:
         return read_lines(spark, place) if data_format == "text" else read_feed(spark, place, source.feed)
     if data_format == "text":

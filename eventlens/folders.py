@@ -7,6 +7,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -36,7 +35,10 @@ class Folder:
         """Names of the entries directly inside; none if the folder does not exist yet."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # Fetched as one "{path,path}" string, because a call per entry is slow once a job has run many batches.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:] if len(paths) else []
 
     def publish(self, write: Callable[[str], None]) -> bool:
         """Create this path with ``write`` unless it exists, and tell whether it was created.
@@ -72,6 +74,17 @@ class Folder:
         finally:
             stream.close()
 
+    @cached_property
+    def _path(self) -> Any:
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self) -> Any:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
+
 
 class BatchFolders:
     """The ``batch_id=N`` entries of a folder, each published once."""

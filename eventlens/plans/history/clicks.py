@@ -11,11 +11,11 @@ from eventlens.folders import Folder
 from eventlens.functions.time import seconds_to_ms, utc_date
 from eventlens.operators.partitioning import union_feeds
 from eventlens.operators.rows import stack
-from eventlens.sinks.quarantine import screen
 from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.sources.clicks import CLICK_FIELDS, parse_click_lines
 from eventlens.sources.records import accepted
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
+from eventlens.streaming.quarantine import screen
 
 EVENT_KEY = ("event_date", "user_id", "item_id", "behavior", "epoch_s")
 
@@ -44,8 +44,8 @@ def drop_resent_clicks(clicks: DataFrame, output: Folder, *, trigger: Trigger =
     table = AppendTable(output / "clicks")
 
     def handle(batch: MicroBatch) -> None:
-        first_copies = batch.rows.where(batch.is_new(F.col("first_seq")))
-        table.append(first_copies.select(F.col("first_seq").alias("seq"), *CLICK_FIELDS), batch.id)
+        originals = batch.rows.where(batch.is_new(F.col("first_seq")))
+        table.append(originals.select(F.col("first_seq").alias("seq"), *CLICK_FIELDS), batch.id)
 
     copies = clicks.groupBy(*CLICK_FIELDS).agg(F.min("seq").alias("first_seq"), F.max("seq").alias("seq"))
     run_stream(copies, output, handle, trigger, stateful=True, in_seq_order=True)

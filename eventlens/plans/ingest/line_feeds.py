@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from eventlens.folders import Folder
 from eventlens.functions.time import seconds_to_ms, utc_date
 from eventlens.operators.partitioning import union_feeds
-from eventlens.sinks.quarantine import QUARANTINE, screen
 from eventlens.sinks.tables import AppendTable, write_once
 from eventlens.sources.access_log import REQUEST_FIELDS, parse_access_log
 from eventlens.sources.clicks import CLICK_FIELDS, parse_click_lines
 from eventlens.sources.records import REASON, refused
 from eventlens.sources.text import number_lines
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
+from eventlens.streaming.quarantine import QUARANTINE, screen
 
 
 def load_clicks(lines: DataFrame, output: Folder, *, strict: bool = False, trigger: Trigger = CATCH_UP) -> AppendTable:

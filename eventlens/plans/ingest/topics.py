@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import Folder, materialize
 from eventlens.operators.ordered import PREVIOUS, with_previous
-from eventlens.sinks.quarantine import screen
 from eventlens.sinks.tables import AppendTable
 from eventlens.sinks.text import TextFolder
 from eventlens.sources.sensors import READING_FIELDS, parse_sensor_payloads
 from eventlens.streaming.export import export_text
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
+from eventlens.streaming.native import first_copies
+from eventlens.streaming.quarantine import screen
 
 SENSOR_TOPIC = "sensor"
 
@@ -33,7 +34,7 @@ def load_sensor_topic(
         valid = screen(batch, evidence=[*_POSITION, "payload"])
         readings.append(valid.select(*_POSITION, *READING_FIELDS), batch.id)
 
-    once = messages.where(F.col("topic") == topic).select(*_POSITION, "payload").dropDuplicates(list(_POSITION))
+    once = first_copies(messages.where(F.col("topic") == topic).select(*_POSITION, "payload"))
     run_stream(parse_sensor_payloads(once), output, handle, trigger, stateful=True)
     return readings
 

@@ -13,7 +13,6 @@ from eventlens.operators.ranking import rank_spans
 from eventlens.operators.reports import ranking_reports
 from eventlens.operators.watermark import Lateness
 from eventlens.operators.windows import WINDOW_END, Windows, count_spans
-from eventlens.sinks.quarantine import screen
 from eventlens.sinks.tables import AppendTable
 from eventlens.sinks.text import TextFolder
 from eventlens.sources.clicks import CLICK_DELAY, is_view, parse_click_lines, views_with
@@ -21,6 +20,7 @@ from eventlens.sources.views import expose
 from eventlens.streaming.event_time import WindowStep
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 from eventlens.streaming.native import append_closed, rank_per_window
+from eventlens.streaming.quarantine import screen
 
 WINDOW = "1 hour"
 SLIDE = "5 minutes"

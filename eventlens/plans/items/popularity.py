@@ -61,7 +61,7 @@ def daily_heavy_hitters(clicks: DataFrame, min_share: float = 0.005, error: floa
 
     Estimates are off by less than ``error`` times the day's views, and no item below ``min_share - error`` is listed.
     """
-    # A sketch with m counters is off by at most 3.5 / m of the total; it gets half of the error, the threshold the rest.
+    # A sketch with m counters is off by at most 3.5 / m of the total. It is allowed half of the error.
     counters, threshold = math.ceil(7 / error), min_share - error / 2
     places = min(counters, math.ceil(1 / (min_share - error)))
     heaviest = F.call_function("approx_top_k", F.col("item_id"), F.lit(places), F.lit(counters))

@@ -100,7 +100,8 @@ WITH viewed AS (
     SELECT *, min(epoch_s) FILTER (behavior = 'pv') OVER (PARTITION BY user_id, item_id) AS v
     FROM user_behavior WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND epoch_s IS NOT NULL
 ), wished AS (
-    SELECT *, min(epoch_s) FILTER (behavior IN ('cart', 'fav') AND epoch_s >= v) OVER (PARTITION BY user_id, item_id) AS w
+    SELECT *,
+           min(epoch_s) FILTER (behavior IN ('cart', 'fav') AND epoch_s >= v) OVER (PARTITION BY user_id, item_id) AS w
     FROM viewed WHERE v IS NOT NULL
 )
 SELECT item_id, count(DISTINCT user_id) AS viewers, count(DISTINCT user_id) FILTER (w IS NOT NULL) AS interested,

@@ -41,7 +41,8 @@ def forecast_views(clicks: DataFrame, cutoff_s: int) -> DataFrame:
 
     age_days = LOOKBACK_DAYS - 1 - floor_div(F.col("slot"), HOURS_AHEAD)
     weighted = F.when(F.col("slot") >= 0, F.col("count") * F.pow(F.lit(DAILY_DECAY), age_days)).otherwise(0.0)
-    hourly = [F.sum(F.when(F.col("slot") % HOURS_AHEAD == hour, weighted).otherwise(0.0)) for hour in range(HOURS_AHEAD)]
+    hour_of_day = F.col("slot") % HOURS_AHEAD
+    hourly = [F.sum(F.when(hour_of_day == hour, weighted).otherwise(0.0)) for hour in range(HOURS_AHEAD)]
     categories = history.groupBy("category_id").agg(F.sum(weighted).alias("total"), F.array(*hourly).alias("hourly"))
     hours = categories.select("category_id", "total", F.posexplode("hourly").alias("hour", "own"))
 

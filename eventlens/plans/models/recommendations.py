@@ -4,7 +4,7 @@ The score is the chance that the user's next item is this one: the user's share
 shop's as a whole, times the item's share of the category's viewers.
 
 The best items are found without scoring all of them. Within a *shelf*, which is one category or the whole shop, every
-user prefers items in the same order, so the best unseen ones lie no deeper than the number seen plus the number wanted.
+user prefers items in the same order, so only the first unseen places of the shelves that a user knows can be ranked.
 """
 
 from __future__ import annotations
@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
+from eventlens.functions.time import floor_div
 from eventlens.operators.joins import salted_join
 from eventlens.operators.ordered import with_row_number
 from eventlens.operators.ranking import RANK, top_n
-from eventlens.session import shuffle_partitions
+from eventlens.operators.rows import spread_out
 from eventlens.sources.clicks import views_with
 
 _WHOLE_SHOP = "all"
-_PLACES_PER_ROW = 1024
+_PLACES_PER_RUN = 1024
 
 
 def recommend_items(clicks: DataFrame, cutoff_s: int, top: int = 10, prior_views: float = 20.0) -> DataFrame:
@@ -30,41 +31,55 @@ def recommend_items(clicks: DataFrame, cutoff_s: int, top: int = 10, prior_views
     """
     views = views_with(clicks, "user_id", "item_id").where(F.col("epoch_s") < cutoff_s)
     seen = materialize(views.select("user_id", "item_id").distinct())
-    stock = materialize(_stock(views, seen))
-    places = with_row_number(stock.withColumn("order", -F.col("viewers")), ["shelf"], ["order", "item_id"], "place")
-    interests = _interests(seen, stock, prior_views)
-    offers = salted_join(_places_to_try(interests, top), places, ["shelf", "place"])
-    scored = offers.groupBy("user_id", "item_id").agg(F.max(F.col("viewers") * F.col("weight")).alias("score"))
-    unseen = scored.join(seen, ["user_id", "item_id"], "left_anti")
-    return top_n(unseen, ["user_id"], "score", "item_id", top).select("user_id", RANK, "item_id", "score")
+    shelves = materialize(_shelves(views, seen))
+    offers = salted_join(_unseen_places(seen, shelves, top), shelves, ["shelf", "place"])
+    own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("seen_on_shelf") / F.col("shelf_viewers")).otherwise(0.0)
+    general_taste = prior_views / max(seen.count(), 1)
+    score = F.col("viewers") * (own_taste + general_taste) / (F.col("seen_in_all") + prior_views)
+    # An item is offered from at most two shelves, and its category's shelf gives it the higher, true score.
+    best = top_n(offers.select("user_id", "item_id", score.alias("score")), ["user_id"], "score", "item_id", 2 * top)
+    distinct = best.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
+    return top_n(distinct, ["user_id"], "score", "item_id", top).select("user_id", RANK, "item_id", "score")
 
 
-def _stock(views: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each item's viewers, once on the shelf of the category that it is mostly viewed under and once on the shop's."""
+def _shelves(views: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each item's ``place`` by viewers, on the shop's shelf and on that of the category it is mostly viewed under."""
     listings = views.groupBy("item_id", "category_id").count()
     usual = listings.groupBy("item_id").agg(F.max(F.struct("count", "category_id"))["category_id"].alias("category"))
-    shelves = F.array(F.coalesce(F.col("category").cast("string"), F.lit("none")), F.lit(_WHOLE_SHOP))
+    shelf = F.explode(F.array(F.coalesce(F.col("category").cast("string"), F.lit("none")), F.lit(_WHOLE_SHOP)))
     viewers = seen.groupBy("item_id").agg(F.count("*").alias("viewers"))
-    return viewers.join(usual, "item_id").select("item_id", "viewers", F.explode(shelves).alias("shelf"))
+    stock = materialize(viewers.join(usual, "item_id").select("item_id", "viewers", shelf.alias("shelf")))
+    placed = with_row_number(stock.withColumn("order", -F.col("viewers")), ["shelf"], ["order", "item_id"], "place")
+    sizes = stock.groupBy("shelf").agg(F.sum("viewers").alias("shelf_viewers"))
+    return salted_join(placed.drop("order"), sizes, ["shelf"])
 
 
-def _interests(seen: DataFrame, stock: DataFrame, prior_views: float) -> DataFrame:
-    """Per user and shelf that they know, the items ``seen`` there and the score ``weight`` of one viewer of an item."""
-    shelved = salted_join(seen, stock.where(F.col("shelf") != _WHOLE_SHOP), ["item_id"])
-    both_shelves = shelved.select("user_id", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))).alias("shelf"))
-    counts = both_shelves.groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
-    # A user has one row per category that they know, so this window is as small as the list of categories.
-    known = materialize(counts.withColumn("seen_in_all", F.max("seen").over(Window.partitionBy("user_id"))))
-    sizes = stock.groupBy("shelf").agg(F.sum("viewers").alias("shelf_viewers"), F.count("*").alias("shelf_items"))
-    own = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("seen") / F.col("shelf_viewers")).otherwise(0.0)
-    weight = (own + prior_views / max(seen.count(), 1)) / (F.col("seen_in_all") + prior_views)
-    return salted_join(known, sizes, ["shelf"]).select("user_id", "shelf", "seen", "shelf_items", weight.alias("weight"))
+def _unseen_places(seen: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """For each user and shelf that they know, places that include the first ``top`` which they have not seen.
 
+    Those lie no deeper than the number seen plus ``top``. Shelves are cut into runs of places, so that no list grows
+    with what a crawler has seen.
+    """
+    item_places = shelves.groupBy("item_id").agg(F.collect_list(F.struct("shelf", "place")).alias("places"))
+    visited = salted_join(seen, item_places, ["item_id"]).select("user_id", F.inline("places"))
+    run = floor_div(F.col("place") - 1, _PLACES_PER_RUN).alias("run")
+    runs = visited.groupBy("user_id", "shelf", run).agg(F.collect_list("place").alias("taken"))
 
-def _places_to_try(interests: DataFrame, top: int) -> DataFrame:
-    """Every place of a shelf that can hold one of a user's best items, unfolded in two steps for the sake of crawlers."""
-    deepest = interests.withColumn("depth", F.least(F.col("seen") + top, F.col("shelf_items")))
-    runs = deepest.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW))))
-    spread_out = runs.repartition(shuffle_partitions(interests.sparkSession), "user_id", "shelf", "first")
-    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, F.col("depth")))
-    return materialize(spread_out).select("user_id", "shelf", "weight", F.explode(places).alias("place"))
+    user, shelf = Window.partitionBy("user_id"), Window.partitionBy("user_id", "shelf")
+    counted = spread_out(runs, "user_id").withColumns(
+        {
+            "seen_on_shelf": F.sum(F.size("taken")).over(shelf),
+            "seen_in_all": F.sum(F.when(F.col("shelf") == _WHOLE_SHOP, F.size("taken"))).over(user),
+            "previous_run": F.lag("run").over(shelf.orderBy("run")),
+            "next_run": F.lead("run").over(shelf.orderBy("run")),
+        }
+    )
+    # A visited run also stands for the unvisited ones after it, and the first for those before it.
+    first = F.when(F.col("previous_run").isNull(), 0).otherwise(F.col("run"))
+    last = F.least(F.col("next_run") - 1, floor_div(F.col("seen_on_shelf") + top - 1, _PLACES_PER_RUN))
+    in_reach = counted.where(first <= last).withColumn("run", F.explode(F.sequence(first, last)))
+    start = F.col("run") * _PLACES_PER_RUN
+    places = F.sequence(start + 1, F.least(start + _PLACES_PER_RUN, F.col("seen_on_shelf") + top))
+    unseen = F.slice(F.array_except(places, "taken"), 1, top).alias("unseen")
+    lists = materialize(in_reach.select("user_id", "shelf", "seen_on_shelf", "seen_in_all", unseen))
+    return lists.withColumn("place", F.explode("unseen")).drop("unseen")

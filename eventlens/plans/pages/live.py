@@ -18,12 +18,12 @@ from eventlens.operators.reports import ranking_reports
 from eventlens.operators.rows import stack
 from eventlens.operators.watermark import FRONTIER, Lateness, on_time, revising
 from eventlens.operators.windows import WINDOW_END, Windows, counts_at, each_window, tally
-from eventlens.sinks.quarantine import screen
 from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.sinks.text import TextFolder
 from eventlens.sources.access_log import REQUEST_FIELDS, is_page_view, parse_access_log
 from eventlens.streaming.event_time import WindowStep
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
+from eventlens.streaming.quarantine import screen
 
 WINDOW = "10 minutes"
 SLIDE = "5 seconds"

@@ -14,7 +14,8 @@ steps AS (
     SELECT *, lag(url) OVER visitor AS from_url, event_ms - lag(event_ms) OVER visitor AS pause_ms
     FROM page_views WINDOW visitor AS (PARTITION BY ip ORDER BY event_ms, seq)
 ), links AS (
-    SELECT from_url, url AS to_url, count(*) AS moves FROM steps WHERE pause_ms <= 600000 AND from_url <> url GROUP BY ALL
+    SELECT from_url, url AS to_url, count(*) AS moves
+    FROM steps WHERE pause_ms <= 600000 AND from_url <> url GROUP BY ALL
 )"""
 
 HOT_PAGES = f"""
@@ -38,8 +39,9 @@ FROM windowed QUALIFY behind_ms BETWEEN 1000 AND 5000
 
 HOT_PAGES_LIVE_RANKINGS = f"""
 WITH {_WINDOWED},
-taken AS (SELECT window_end_ms, url, window_end_ms + greatest(behind_ms, 0) AS due FROM windowed WHERE behind_ms < 6000),
-counts AS (
+taken AS (
+    SELECT window_end_ms, url, window_end_ms + greatest(behind_ms, 0) AS due FROM windowed WHERE behind_ms < 6000
+), counts AS (
     SELECT window_end_ms, as_of_ms, url, count(*) AS cnt
     FROM taken JOIN (SELECT DISTINCT window_end_ms, due AS as_of_ms FROM taken) USING (window_end_ms)
     WHERE due <= as_of_ms GROUP BY ALL
@@ -63,7 +65,8 @@ WITH {_MOVES},
 numbered AS (
     SELECT *, count(*) FILTER (pause_ms > 600000) OVER (PARTITION BY ip ORDER BY event_ms, seq) AS visit FROM steps
 ), visits AS (
-    SELECT first(url ORDER BY event_ms, seq) AS landing_url, count(*) AS size, max(event_ms) - min(event_ms) AS length_ms
+    SELECT first(url ORDER BY event_ms, seq) AS landing_url, count(*) AS size,
+           max(event_ms) - min(event_ms) AS length_ms
     FROM numbered GROUP BY ip, visit
 )
 SELECT landing_url, count(*) AS visits, count(*) FILTER (size = 1) AS bounces, sum(size)::BIGINT AS views,
@@ -83,5 +86,6 @@ levels(click_depth, frontier, seen) AS (
     GROUP BY click_depth, seen
 )
 SELECT url, click_depth
-FROM (SELECT DISTINCT url FROM page_views) LEFT JOIN (SELECT click_depth, unnest(frontier) AS url FROM levels) USING (url)
+FROM (SELECT DISTINCT url FROM page_views)
+LEFT JOIN (SELECT click_depth, unnest(frontier) AS url FROM levels) USING (url)
 """

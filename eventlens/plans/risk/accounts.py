@@ -28,7 +28,7 @@ def alert_on_failed_logins(
     alerts = KeyedTable(output / "alerts", ["first_seq"])
 
     def handle(batch: MicroBatch) -> None:
-        nearby = earlier_neighbours(batch, batch.rows, ["user_id"], "epoch_s", within_s)
+        nearby = earlier_neighbours(batch, batch.rows, ["user_id"], within_s)
         known = None if nearby is None else _consecutive_failures(nearby, within_s)
         alerts.replace(known, _consecutive_failures(stack(batch.rows, nearby), within_s), batch.id)
 

@@ -15,6 +15,7 @@ from eventlens.plans.risk.orders import PAY
 from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.streaming.keyed import earlier_neighbours
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
+from eventlens.streaming.native import first_copies
 
 MATCHED, NO_RECEIPT, NO_PAYMENT = "matched", "no_receipt", "no_payment"
 
@@ -54,7 +55,7 @@ def reconcile_payments(
     )
 
     def handle(batch: MicroBatch) -> None:
-        nearby = earlier_neighbours(batch, batch.rows.where(_can_match("epoch_s")), ["tx_id"], "epoch_s", within_s)
+        nearby = earlier_neighbours(batch, batch.rows.where(_can_match("epoch_s")), ["tx_id"], within_s)
         known = None if nearby is None else _reconcile(nearby, within_s)
         news = batch.cache(changes(known, _reconcile(stack(batch.rows, nearby), within_s)))
         tables.matches.append(news.where(F.col("outcome") == MATCHED).drop(IS_ADD), batch.id)
@@ -66,7 +67,7 @@ def reconcile_payments(
         payments.withColumn("is_payment", F.lit(True)),
         receipts.select("tx_id", "pay_channel", "epoch_s").withColumn("is_payment", F.lit(False)),
     )
-    run_stream(both.dropDuplicates(), output, handle, trigger, stateful=True)
+    run_stream(first_copies(both), output, handle, trigger, stateful=True)
     return tables
 
 

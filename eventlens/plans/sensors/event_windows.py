@@ -15,13 +15,13 @@ from eventlens.operators.watermark import Lateness
 from eventlens.operators.window_functions import COPIES, WindowFunction, apply_to_spans, exact_median
 from eventlens.operators.windows import WINDOW_END, Windows, each_window
 from eventlens.plans.sensors.temperature import mean_of_parts, mean_parts, usable
-from eventlens.sinks.quarantine import screen
 from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.sources.records import accepted
 from eventlens.sources.sensors import READING_FIELDS, parse_sensor_lines
 from eventlens.sources.views import expose
 from eventlens.streaming.event_time import WindowStep
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
+from eventlens.streaming.quarantine import screen
 
 WINDOW = "10 seconds"
 DELAY = "2 seconds"

@@ -18,12 +18,14 @@ from eventlens.streaming.timers import KeyedProcess
 ship_with_tasks(__name__)
 
 BURST_SCHEMA = "sensor_id string, first_s bigint, last_s bigint"
+# Spark has no timers before 1970, so their clock runs ahead of event time by this much.
+CLOCK_SHIFT_S = 10**11
 
 Alert = tuple[int, int | None]
 
 
 def condense(readings: pd.DataFrame, limit_s: int) -> pd.DataFrame:
-    """The bursts within one chunk of readings, so that a busy sensor sends few rows to the task that holds its state."""
+    """The bursts within one chunk of readings, so that a busy sensor sends few rows to its state."""
     ordered = readings.sort_values(["sensor_id", "epoch_s"])
     sensors, times = ordered["sensor_id"].to_numpy(), ordered["epoch_s"].to_numpy()
     opens = np.ones(len(times), dtype=bool)
@@ -45,10 +47,10 @@ class SilenceWatch(KeyedProcess):
         old = _alerts(firsts, lasts, silent_now)
         for chunk in chunks:
             firsts, lasts = self._merge([*firsts, *chunk["first_s"]], [*lasts, *chunk["last_s"]])
-        deadline_ms = (lasts[-1] + self.limit_s) * 1000
-        silent_now = state.getCurrentWatermarkMs() > max(deadline_ms, 0)
+        deadline_ms = (CLOCK_SHIFT_S + lasts[-1] + self.limit_s) * 1000
+        silent_now = state.getCurrentWatermarkMs() > deadline_ms
         if not silent_now:
-            state.setTimeoutTimestamp(max(deadline_ms, 1))
+            state.setTimeoutTimestamp(deadline_ms)
         state.update((firsts, lasts, silent_now))
         yield _changelog(key, old, _alerts(firsts, lasts, silent_now))
 

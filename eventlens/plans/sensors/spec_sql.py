@@ -67,7 +67,8 @@ FROM {_READINGS} WHERE degrees IS NOT NULL QUALIFY abs(temperature - prev_temper
 """
 
 SENSOR_SILENCE_ALERTS = f"""
-SELECT sensor_id, epoch_s AS last_epoch_s, lead(epoch_s) OVER (PARTITION BY sensor_id ORDER BY epoch_s) AS resumed_epoch_s
+SELECT sensor_id, epoch_s AS last_epoch_s,
+       lead(epoch_s) OVER (PARTITION BY sensor_id ORDER BY epoch_s) AS resumed_epoch_s
 FROM (SELECT DISTINCT sensor_id, epoch_s FROM {_READINGS} WHERE epoch_s IS NOT NULL)
 QUALIFY coalesce(resumed_epoch_s, max(epoch_s) OVER ()) > epoch_s + 60
 """

@@ -13,13 +13,13 @@ from eventlens.operators.ordered import running
 from eventlens.operators.reports import report_block
 from eventlens.operators.watermark import Lateness
 from eventlens.operators.windows import WINDOW_END, Windows, count_spans, each_window
-from eventlens.sinks.quarantine import screen
 from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.sinks.text import TextFolder
 from eventlens.sources.clicks import CLICK_DELAY, is_view, parse_click_lines, views_with
 from eventlens.streaming.event_time import WindowStep
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 from eventlens.streaming.native import append_closed, count_distinct_per_window
+from eventlens.streaming.quarantine import screen
 
 WINDOW = "1 hour"
 

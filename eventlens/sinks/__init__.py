@@ -1 +1 @@
-"""Outputs that can be written twice without harm: Parquet tables, text files and quarantines."""
+"""Outputs that can be written twice without harm: Parquet tables and text files."""

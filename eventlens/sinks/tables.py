@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.folders import BatchFolders, Folder
 from eventlens.operators.changelog import IS_ADD, as_additions, changes
 from eventlens.operators.joins import having_key_in, lacking_key_in
+from eventlens.operators.rows import stack
 
 BATCH_ID = "batch_id"
 MAX_LISTED_PARTITIONS = 1000
 
 _LAYOUT = "_layout.json"
+_KEYS = "_keys.json"
+_MERGE_TIERS = 3
 
 
 def write_once(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -57,21 +61,28 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table with one current row per key.
+    """A table with one current row per key, which plain Parquet does not offer.
 
-    A batch writes only the rows that it changes, and readers take each key's latest version. Every
-    ``snapshot_every`` batches the current rows are saved whole, which bounds the versions that a reader must merge.
+    A batch writes only the rows that it changes, and readers take each key's latest version. So that they need not
+    open every batch, each ``merge_every`` batches are also saved merged into one, and so are those in turn.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], partition_by: Sequence[str] = (), snapshot_every: int = 20):
+    def __init__(self, folder: Folder, keys: Sequence[str], partition_by: Sequence[str] = (), merge_every: int = 20):
         self.folder = folder
         self.keys = list(keys)
         self._changes = AppendTable(folder, partition_by)
-        self._snapshots = AppendTable(folder / "_snapshots", partition_by)
-        self._snapshot_every = snapshot_every
+        merged = [AppendTable(folder / f"_merged_{tier}", partition_by) for tier in range(1, _MERGE_TIERS + 1)]
+        self._tiers = [self._changes, *merged]
+        self._merge_every = merge_every
+
+    @staticmethod
+    def open(folder: Folder) -> KeyedTable:
+        """An existing table, for reading."""
+        return KeyedTable(folder, (folder / _KEYS).read_json())
 
     def declare(self, like: DataFrame) -> None:
-        """Record the columns, so that the table can be read before its first batch."""
+        """Record the keys and columns, so that the table can be read before its first batch."""
+        (self.folder / _KEYS).publish_json(self.keys)
         self._changes.declare(as_additions(like))
 
     def batch_ids(self) -> list[int]:
@@ -84,7 +95,7 @@ class KeyedTable:
 
     def apply(self, changelog: DataFrame, batch_id: int) -> None:
         """Apply flagged changes: an addition replaces its key's row, and a retraction without one deletes it."""
-        self._write(self._first_per_key(changelog, F.desc(IS_ADD)), batch_id)
+        self._write(self._greatest_per_key(changelog, IS_ADD), batch_id)
 
     def replace(self, old: DataFrame | None, new: DataFrame, batch_id: int) -> None:
         """Put ``new`` rows in the place of ``old`` ones, if there were any, writing only the difference."""
@@ -93,48 +104,54 @@ class KeyedTable:
         else:
             self.apply(changes(old, new), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a given batch."""
-        snapshot, later = self._parts(before)
-        if snapshot:
-            rows = self._snapshots.read_batches(snapshot)
-        else:
-            rows, later = self._changes.read_batches(later[:1]), later[1:]
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a given batch.
+
+        ``narrow`` picks rows by their key before the versions are merged. The oldest batch, which is usually a large
+        backfill, is only checked against the keys of the later ones.
+        """
+        narrow = narrow or (lambda rows: rows)
+        (tier, batch_ids), *newer = self._parts(before) or [(self._changes, [])]
+        rows = narrow(tier.read_batches(batch_ids[:1]))
+        later = [table.read_batches(ids) for table, ids in [(tier, batch_ids[1:]), *newer] if ids]
         if later:
-            versions = self._changes.read_batches(later)
-            unchanged = lacking_key_in(rows, versions, self.keys)
-            rows = unchanged.unionByName(self._first_per_key(versions, F.desc(BATCH_ID)) if later[1:] else versions)
+            versions = narrow(stack(*later))
+            rows = lacking_key_in(rows, versions, self.keys).unionByName(self._greatest_per_key(versions, BATCH_ID))
         return rows.where(F.col(IS_ADD)).drop(IS_ADD, BATCH_ID)
 
     def lookup(self, wanted: DataFrame, keys: Sequence[str], before: int) -> DataFrame | None:
-        """Stored rows that agree with a row of ``wanted`` in ``keys``; None if no batch precedes ``before``.
+        """Stored rows that agree with a row of ``wanted`` in some ``keys``; None if no batch precedes ``before``.
 
         Where a key is a partition column, only the wanted partitions are read.
         """
         if not self._changes.batches.ids(before):
             return None
-        stored = self.read(before)
+        in_wanted_partitions = F.lit(True)
         for name in set(keys).intersection(self._changes.partition_by):
             partition = F.concat_ws("", F.col(name).cast("string"))
             touched = wanted.select(partition).distinct().take(MAX_LISTED_PARTITIONS + 1)
             if len(touched) <= MAX_LISTED_PARTITIONS:
-                stored = stored.where(partition.isin([row[0] for row in touched]))
-        return having_key_in(stored, wanted, keys)
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the batches after it."""
-        snapshot = self._snapshots.batches.ids(before)[-1:]
-        batch_ids = self._changes.batches.ids(before)
-        return snapshot, [batch_id for batch_id in batch_ids if not snapshot or batch_id > snapshot[0]]
-
-    def _first_per_key(self, rows: DataFrame, order: Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(order))
+                in_wanted_partitions &= partition.isin([row[0] for row in touched])
+        return self.read(before, lambda rows: having_key_in(rows.where(in_wanted_partitions), wanted, keys))
+
+    def _parts(self, before: int | None) -> list[tuple[AppendTable, list[int]]]:
+        """The fewest stored batches that hold all changes, oldest first. A merged one has the id of its last."""
+        parts, covered = [], float("-inf")
+        for tier in reversed(self._tiers):
+            if batch_ids := [batch_id for batch_id in tier.batches.ids(before) if batch_id > covered]:
+                parts.append((tier, batch_ids))
+                covered = batch_ids[-1]
+        return parts
+
+    def _greatest_per_key(self, rows: DataFrame, column: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(column)))
         return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
     def _write(self, changelog: DataFrame, batch_id: int) -> None:
+        (self.folder / _KEYS).publish_json(self.keys)
         self._changes.append(changelog, batch_id)
-        if len(self._parts(batch_id + 1)[1]) >= self._snapshot_every:
-            previous = self._snapshots.batches.ids()
-            self._snapshots.append(as_additions(self.read(batch_id + 1)), batch_id)
-            if previous:
-                self._snapshots.batches.release(before=previous[-1])
+        for tier, next_tier in pairwise(self._tiers):
+            unmerged = dict(self._parts(batch_id + 1)).get(tier, [])
+            if len(unmerged) < self._merge_every:
+                break
+            next_tier.append(self._greatest_per_key(tier.read_batches(unmerged), BATCH_ID).drop(BATCH_ID), batch_id)

@@ -20,7 +20,13 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     """Type the fields of each ``line``, on a table or a stream. The zone field is ignored and times are UTC."""
     typed = evaluate_once(
         with_fields(lines, F.col("line"), " ", _FIELD_COUNT),
-        {"ip": field(1), "user_id": field(2), "event_ms": _epoch_ms(field(4)), "http_method": field(6), "url": field(7)},
+        {
+            "ip": field(1),
+            "user_id": field(2),
+            "event_ms": _epoch_ms(field(4)),
+            "http_method": field(6),
+            "url": field(7),
+        },
     )
     checks = {
         "blank": F.trim("line") == "",

@@ -63,7 +63,7 @@ class WindowStep:
         return clip(spans, self.windows, through=self.after)
 
     def fired_or_revised(self, results: DataFrame, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """Of the results of fired windows, those that are news: the window just fired, or one of ``rows`` revised it."""
+        """The results of fired windows that are news: the window has just fired, or one of ``rows`` revised it."""
         if self.before == BEFORE_ALL_TIME:
             return results
         groups = [*keys, WINDOW_END]

@@ -11,14 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import floor_div
+from eventlens.functions.time import DAY_S, floor_div, floor_to
 from eventlens.operators.count_windows import ROW_NO, WINDOW_ROWS, CountWindows
 from eventlens.operators.folds import Fold, fold_by_key
-from eventlens.operators.joins import having_key_in
 from eventlens.operators.measures import Measures, combine, contributions, row_count
 from eventlens.operators.ordered import running
 from eventlens.operators.rows import stack
-from eventlens.sinks.tables import BATCH_ID, AppendTable
 from eventlens.streaming.microbatch import MicroBatch
 
 
@@ -59,26 +57,17 @@ def continue_fold(
     return steps
 
 
-def earlier_neighbours(
-    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], time: str, reach: int
-) -> DataFrame | None:
-    """Add rows to the job's history, and return the earlier rows of their keys that lie near them in time.
+def earlier_neighbours(batch: MicroBatch, rows: DataFrame, keys: Sequence[str], reach_s: int) -> DataFrame | None:
+    """Add distinct rows to the job's history, and return the earlier rows of their keys that are near in ``epoch_s``.
 
-    The result holds every earlier row within ``reach`` of a new one. It is made of whole cells of time wider than the
+    The result holds every earlier row within reach of a new one. It is made of whole cells of time wider than the
     reach, so nothing is missing between two returned rows that are within reach of each other. A result that depends
     only on such neighbours can therefore be kept current by comparing it with and without the new rows.
     """
-    history = AppendTable(batch.state.folder / "history")
-    history.append(rows, batch.id)
-    if not history.batches.ids(before=batch.id):
-        return None
-    width = reach + 1
-    cell = floor_div(F.col(time), width)
-    first_cell, last_cell = rows.agg(F.min(cell), F.max(cell)).first()
-    if first_cell is None:
-        return None
-    # A plain range on the time column lets Parquet skip the rest of the history by its statistics.
-    in_range = F.col(time).between((first_cell - 1) * width, (last_cell + 2) * width - 1)
-    earlier = history.read_batches().where((F.col(BATCH_ID) < batch.id) & in_range)
-    wanted = rows.select(*keys, F.explode(F.sequence(cell - 1, cell + 1)).alias("_cell"))
-    return having_key_in(earlier.withColumn("_cell", cell), wanted, [*keys, "_cell"]).select(*rows.columns)
+    history = batch.state.keyed("history", ["day", "cell", *rows.columns], partition_by=["day"])
+    width = reach_s + 1
+    cell, day = floor_to(F.col("epoch_s"), width), floor_div(F.col("cell"), DAY_S)
+    history.upsert(rows.withColumn("cell", cell).withColumn("day", day), batch.id)
+    around = rows.select(*keys, F.explode(F.array(cell - width, cell, cell + width)).alias("cell"))
+    earlier = history.lookup(around.withColumn("day", day), ["day", "cell", *keys], before=batch.id)
+    return None if earlier is None else earlier.select(*rows.columns)

@@ -1,4 +1,4 @@
-"""Windows on Spark's own streaming state.
+"""Windows and deduplication on Spark's own streaming state.
 
 Without a watermark these aggregates are exact for rows of any age. With one, Spark evicts old windows and ignores
 their late rows. That watermark moves once per micro-batch, so use it where the cheapest live result is wanted, and
@@ -38,8 +38,8 @@ def aggregate_windows(
 
 def count_distinct_per_window(stream: DataFrame, column: str, time: Column, windows: Windows, delay: str) -> DataFrame:
     """The number of distinct non-null values per window, as ``cnt``. Streams have no distinct aggregate."""
-    windowed = _timed(with_values(stream, column), time, delay).select(_window(windows), column)
-    return _with_window_end(windowed.dropDuplicates().groupBy("window").agg(F.count("*").alias("cnt")))
+    values = _timed(with_values(stream, column), time, delay).groupBy(_window(windows), column).count()
+    return _with_window_end(values.groupBy("window").agg(F.count_if(F.col("count") > 0).alias("cnt")))
 
 
 def rank_per_window(stream: DataFrame, key: str, time: Column, windows: Windows, delay: str, n: int) -> DataFrame:
@@ -62,6 +62,16 @@ def rank_per_window(stream: DataFrame, key: str, time: Column, windows: Windows,
     )
 
 
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream in the batch that first brings it, for a stateful job.
+
+    ``dropDuplicates`` sends all copies of a row to one task, whereas an aggregate merges them before the shuffle. All
+    rows of a batch see the same current time, so a row is new as long as it has seen only one.
+    """
+    sightings = stream.withColumn("_seen", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def append_closed(results: DataFrame, output: Folder, name: str, trigger: Trigger) -> DataFrame:
     """Append each window's results to the Parquet table ``name`` once the watermark has passed it, and read it back.
 

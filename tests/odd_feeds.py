@@ -186,7 +186,8 @@ class _Maker:
         for user, count, start in ((20, 100, 1000), (21, 101, 1000), (22, 330, -20)):
             rows = self.mixed_in(rows, [(user, 1, "south", "c", MIDNIGHT + start + n // 7) for n in range(count)])
         purchases = [row for row in history if row[4] == "buy" and row[5] is not None][:12]
-        near = [(row[1], row[2], "east", "c", row[5] - lead) for row, lead in zip(purchases, [0, -1, 86_400, 86_401] * 3)]
+        leads = [0, -1, 86_400, 86_401] * 3
+        near = [(row[1], row[2], "east", "c", row[5] - lead) for row, lead in zip(purchases, leads)]
         return self.mixed_in(rows, near)
 
     def login_log(self) -> list[tuple]:

@@ -53,7 +53,7 @@ def test_python_line_transforms_on_a_table_and_a_stream(spark, odd_tables, outpu
 
 
 def test_computed_key(spark):
-    views = spark.createDataFrame([("a", 1, "/x"), ("a", 2, "/y"), ("b", 3, "/long")], "ip string, event_ms long, url string")
+    views = spark.createDataFrame([("a", 1, "/x"), ("a", 2, "/y"), ("b", 3, "/long")], ["ip", "event_ms", "url"])
     assert rows_of(section_traffic(views, F.length, "1 second")) == [(2, 1000, 2, 1), (5, 1000, 1, 1)]
 
 
@@ -110,7 +110,8 @@ def test_keyed_process_keeps_state_and_timers_across_a_restart(landing, output):
 
     def arrive(*attempts):
         landing.add("login_log", [(0, user, None, None, time) for user, time in attempts])
-        stream = process_by_key(landing.stream("login_log"), ["user_id"], F.timestamp_seconds("epoch_s"), CountUntilQuiet())
+        clock = F.timestamp_seconds("epoch_s")
+        stream = process_by_key(landing.stream("login_log"), ["user_id"], clock, CountUntilQuiet())
         run_stream(stream, output, lambda batch: counts.append(batch.rows, batch.id), CATCH_UP, stateful=True)
         return rows_of(counts.read())
 

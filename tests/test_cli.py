@@ -9,8 +9,8 @@ import pytest
 
 from eventlens.catalog import JOBS
 from eventlens.cli import build_parser, main
-from eventlens.sinks.quarantine import QUARANTINE, InvalidRecordError
 from eventlens.sinks.tables import AppendTable
+from eventlens.streaming.quarantine import QUARANTINE, InvalidRecordError
 from tests.support import rows_of
 
 
@@ -65,7 +65,8 @@ def test_sensor_stats_from_csv_files_as_rows_and_as_a_changelog(tmp_path, output
 
 
 def test_a_strict_load_fails_before_writing_and_can_be_rerun_leniently(tmp_path, output):
-    arguments = ["load-clicks", "--lines", land(tmp_path / "in", "1,2,3,pv,86400\n1,2,x,pv,0\n"), "--output", output.path]
+    folder = land(tmp_path / "in", "1,2,3,pv,86400\n1,2,x,pv,0\n")
+    arguments = ["load-clicks", "--lines", folder, "--output", output.path]
     with pytest.raises(InvalidRecordError, match="bad_id"):
         main([*arguments, "--strict"])
     assert not (output / "clicks").exists()

@@ -38,7 +38,8 @@ def test_visitor_estimates(spark, tables):
         WHERE user_id IS NOT NULL AND category_id IS NOT NULL GROUP BY category_id, ROLLUP (day)""",
         tables,
     )
-    for (*group, estimate), (*true_group, visitors) in zip(estimates("approx_uv_rollup", spark, tables), truth, strict=True):
+    found = estimates("approx_uv_rollup", spark, tables)
+    for (*group, estimate), (*true_group, visitors) in zip(found, truth, strict=True):
         assert group == true_group
         assert estimate >= 1 and abs(estimate - visitors) <= max(2, 0.05 * visitors)
 
@@ -75,7 +76,8 @@ def test_heavy_hitters_among_more_items_than_counters(spark):
 
 def test_delay_quantiles(spark, tables):
     truth = exact(
-        """SELECT (epoch_ms(arrived_at) // 3600000 + 1) * 3600000, list_sort(list(epoch_us(arrived_at) // 1000 - epoch_s * 1000))
+        """SELECT (epoch_ms(arrived_at) // 3600000 + 1) * 3600000,
+        list_sort(list(epoch_us(arrived_at) // 1000 - epoch_s * 1000))
         FROM user_behavior WHERE epoch_s IS NOT NULL GROUP BY 1""",
         tables,
     )

@@ -14,7 +14,8 @@ from eventlens.functions.urls import is_static_asset
 
 
 def evaluate(spark, expression, values, data_type):
-    return [row[0] for row in spark.createDataFrame([(v,) for v in values], f"v {data_type}").select(expression).collect()]
+    rows = spark.createDataFrame([(value,) for value in values], f"v {data_type}")
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 def test_tokens_keep_leading_and_inner_empty_ones(spark):
@@ -23,8 +24,8 @@ def test_tokens_keep_leading_and_inner_empty_ones(spark):
 
 
 def test_static_assets_are_known_by_their_exact_ending(spark):
-    expected = {"/a.css": True, "/x.ico": True, "/a.css?v=1": False, "/a.CSS": False, "/a.json": False, "/a.js\n": False}
-    assert evaluate(spark, is_static_asset(F.col("v")), expected, "string") == list(expected.values())
+    assets, pages = ["/a.css", "/x.ico"], ["/a.css?v=1", "/a.CSS", "/a.json", "/a.js\n"]
+    assert evaluate(spark, is_static_asset(F.col("v")), assets + pages, "string") == [True] * 2 + [False] * 4
 
 
 def test_times_are_written_in_utc(spark):

@@ -24,13 +24,13 @@ from eventlens.plans.sensors.alerts import alert_on_silence
 from eventlens.plans.sensors.event_windows import publish_window_results, window_stats_in_sql
 from eventlens.plans.students.wall_clock import track_class_activity
 from eventlens.plans.text.words import trace_word_counts
-from eventlens.sinks.quarantine import QUARANTINE
 from eventlens.sinks.tables import BATCH_ID, AppendTable, KeyedTable
 from eventlens.sinks.text import TextFolder
 from eventlens.sources.tables import read_table, stream_feed
 from eventlens.streaming.event_time import OPEN_WINDOWS
 from eventlens.streaming.microbatch import CATCH_UP, TO_THE_END, FeedOrderError, Trigger
 from eventlens.streaming.native import append_closed
+from eventlens.streaming.quarantine import QUARANTINE
 from tests.support import QUERIES, rows_of
 
 
@@ -118,7 +118,7 @@ def test_an_order_is_pending_then_overdue_then_cleared_by_a_late_event(landing,
     def arrive(*events):
         landing.add("order_log", [(order, kind, "", at) for order, kind, at in events])
         orders = track_order_payments(landing.stream("order_log"), output)
-        problems = KeyedTable(output / "problem_orders", ["order_id"])
+        problems = KeyedTable.open(output / "problem_orders")
         return [dict(rows_of(table.read().select("order_id", "outcome"))) for table in (orders, problems)]
 
     assert arrive((1, "create", 0), (2, "pay", 900)) == [{1: "pending", 2: "no_create"}, {2: "no_create"}]
@@ -150,7 +150,8 @@ def test_an_arrival_day_is_loaded_once_and_touches_only_its_own_days(landing, ou
     def load(arrival_day, *event_days):
         arrived = datetime(1970, 1, 1 + arrival_day, tzinfo=UTC)
         landing.add("user_behavior", [(0, 1, 7, 1, "pv", day * 86_400, arrived) for day in event_days])
-        return rows_of(load_daily_item_counts(landing.table("user_behavior"), output).read().select("event_date", "views"))
+        counts = load_daily_item_counts(landing.table("user_behavior"), output)
+        return rows_of(counts.read().select("event_date", "views"))
 
     load(2, 1, 2)
     assert load(4, 2) == load(4) == [(date(1970, 1, 2), 1), (date(1970, 1, 3), 2)]

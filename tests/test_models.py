@@ -14,6 +14,7 @@ from eventlens.plans.models.forecast import forecast_views
 from eventlens.plans.models.propensity import predict_purchases
 from eventlens.plans.models.queries import CUTOFF_S
 from eventlens.plans.models.recommendations import recommend_items
+from eventlens.plans.spec_sql import HOUR_END
 from eventlens.sources.clicks import BEHAVIOR_COUNTS
 from eventlens.sources.tables import read_table
 from tests.support import rows_of, run_sql
@@ -71,7 +72,8 @@ def test_purchase_probabilities_beat_activity_and_are_calibrated(spark, large_ta
     sql = f"""SELECT user_id, count(*) FILTER (epoch_s < {CUTOFF_S}) AS past_events,
     count(*) FILTER (behavior = 'buy' AND epoch_s - {CUTOFF_S} BETWEEN 0 AND 86399) > 0 AS bought
     FROM user_behavior WHERE user_id IS NOT NULL GROUP BY 1 HAVING past_events > 0"""
-    truth, found = run_sql(sql, large_tables).to_pandas(), queries.purchase_propensity(spark, str(large_tables)).toPandas()
+    truth = run_sql(sql, large_tables).to_pandas()
+    found = queries.purchase_propensity(spark, str(large_tables)).toPandas()
     users = found.merge(truth, on=["user_id", "past_events"])
     assert len(users) == len(found) == len(truth) and users.buy_probability.between(0, 1).all()
     assert area_under_curve(users.buy_probability, users.bought) > area_under_curve(users.past_events, users.bought)
@@ -79,7 +81,7 @@ def test_purchase_probabilities_beat_activity_and_are_calibrated(spark, large_ta
 
 
 def test_forecast_beats_repeating_yesterday(spark, large_tables):
-    sql = "SELECT category_id, (epoch_s // 3600 + 1) * 3600000, count(*) FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL"
+    sql = f"SELECT category_id, {HOUR_END}, count(*) FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL"
     views = Counter({(category, end): count for category, end, count in rows_of(run_sql(sql, large_tables))})
     found = rows_of(queries.hourly_pv_forecast(spark, str(large_tables)))
     assert len(found) == 24 * len({category for category, _ in views if category is not None})

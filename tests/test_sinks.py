@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -41,8 +42,8 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert Path(scratch_folder(spark).path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_keyed_table_through_upserts_deletes_and_snapshots(spark, output):
-    table = KeyedTable(output, ["key"], partition_by=["part"], snapshot_every=2)
+def test_keyed_table_through_upserts_deletes_and_merges(spark, output):
+    table = KeyedTable(output, ["key"], partition_by=["part"], merge_every=2)
     versions = [{1: "a", None: "b"}, {1: "c", None: "b", 2: "d"}, {2: "d"}, {}, {None: "e", 2: "f"}, {2: "f"}, {3: "g"}]
     old = None
     for batch_id, version in enumerate(versions):
@@ -52,7 +53,8 @@ def test_keyed_table_through_upserts_deletes_and_snapshots(spark, output):
         assert dict(rows_of(table.read().drop("part"))) == version
         old = new
     assert dict(rows_of(table.read(before=2).drop("part"))) == versions[1]
-    assert all("batch_id=5" in path or "batch_id=6" in path for path in table.read().inputFiles())
+    opened = {re.search(r"[^/]+/batch_id=\d+", path)[0] for path in table.read().inputFiles()}
+    assert opened == {"_merged_2/batch_id=3", "_merged_1/batch_id=5", "output/batch_id=6"}
 
 
 def test_text_export_of_a_stream_is_not_doubled_by_a_rerun(landing, output):
@@ -89,5 +91,5 @@ def test_slices_hold_every_record_and_whole_classes(spark, large_tables):
 
 def test_slices_by_a_composite_key(spark, odd_tables, output):
     sliced = write_slices(read_table(spark, str(odd_tables), "students"), output, keys=["classes", "age"], slices=3)
-    assert sliced.select("classes", "age", SLICE_NO).distinct().count() == sliced.select("classes", "age").distinct().count()
+    assert (sliced.toPandas().groupby(["classes", "age"])[SLICE_NO].nunique() == 1).all()
     assert {f"slice_no={number}" for number in range(3)} <= set((output / "slices").names())

@@ -51,8 +51,8 @@ def test_collections_of_scalars_tuples_and_records_keep_their_order(spark):
 
 
 def test_kafka_records_take_the_shape_of_stored_messages(spark):
-    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
-    records = spark.createDataFrame([(None, b"p,1,2.5", "sensor", 3, 2**40, datetime.now(UTC), 0)], layout)
+    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    records = spark.createDataFrame([(None, b"p,1,2.5", "sensor", 3, 2**40, datetime.now(UTC))], layout)
     messages = as_messages(records)
     assert messages.schema == StructType.fromDDL(SCHEMAS["sensor_messages"])
     readings = accepted(parse_sensor_payloads(messages)).select("shard", "msg_offset", *READING_FIELDS)
