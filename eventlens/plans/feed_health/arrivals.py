@@ -31,7 +31,7 @@ def track_throughput(
 ) -> KeyedTable:
     """Keep the number of rows per behavior and window of arrival time in the table ``throughput``."""
     count = [F.count("*").alias("cnt")]
-    counts = aggregate_windows(clicks, ["behavior"], F.col("arrived_at"), Windows.of(window), count, keep_for)
+    counts = aggregate_windows(clicks, ["behavior"], F.unix_millis("arrived_at"), Windows.of(window), count, keep_for)
     return keep_current(counts, output, "throughput", ["behavior", WINDOW_END], trigger)
 
 

@@ -112,6 +112,6 @@ def append_hot_items(
 
     Which late clicks still count then depends on how the batches are cut.
     """
-    views, time = views_with(clicks, "item_id"), F.timestamp_seconds("epoch_s")
-    ranking = rank_per_window(views, "item_id", time, Windows.of(window, slide), delay, top)
+    views = views_with(clicks, "item_id")
+    ranking = rank_per_window(views, "item_id", seconds_to_ms(), Windows.of(window, slide), delay, top)
     return append_closed(ranking, output, "rankings", trigger)

@@ -28,8 +28,8 @@ def count_by_province(
     trigger: Trigger = CATCH_UP,
 ) -> KeyedTable:
     """Keep the ad clicks per province and window in ``province_counts``; a late click corrects its windows."""
-    time, count = F.timestamp_seconds("epoch_s"), [F.count("*").alias("cnt")]
-    counts = aggregate_windows(ad_clicks, ["province"], time, Windows.of(window, slide), count, keep_for)
+    windows, count = Windows.of(window, slide), F.count("*").alias("cnt")
+    counts = aggregate_windows(ad_clicks, ["province"], seconds_to_ms(), windows, [count], keep_for)
     return keep_current(counts, output, "province_counts", ["province", WINDOW_END], trigger)
 
 

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
-from eventlens.functions.time import duration_s
+from eventlens.functions.time import duration_s, seconds_to_ms
 from eventlens.operators.ordered import PREVIOUS, latest_row
 from eventlens.operators.rows import with_values
-from eventlens.plans.sensors.silence import BURST_SCHEMA, CLOCK_SHIFT_S, SilenceWatch, condense
+from eventlens.plans.sensors.silence import BURST_SCHEMA, SilenceWatch, condense
 from eventlens.plans.sensors.temperature import usable
 from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.streaming.keyed import continue_running
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
+from eventlens.streaming.native import shifted_clock
 from eventlens.streaming.timers import process_by_key
 
 
@@ -45,7 +46,6 @@ def alert_on_silence(
     alerts = KeyedTable(output / "alerts", ["sensor_id", "last_epoch_s"])
     times = with_values(readings, "sensor_id", "epoch_s").select("sensor_id", "epoch_s")
     bursts = times.mapInPandas(lambda chunks: (condense(chunk, limit_s) for chunk in chunks), BURST_SCHEMA)
-    clock = F.timestamp_seconds(F.col("last_s") + CLOCK_SHIFT_S)
-    changelog = process_by_key(bursts, ["sensor_id"], clock, SilenceWatch(limit_s))
+    changelog = process_by_key(bursts, ["sensor_id"], shifted_clock(seconds_to_ms("last_s")), SilenceWatch(limit_s))
     run_stream(changelog, output, lambda batch: alerts.apply(batch.rows, batch.id), trigger, stateful=True)
     return alerts

@@ -31,7 +31,7 @@ def track_recent_stats(
     """Keep each sensor's count and mean temperature per sliding window of arrival time in the table ``stats``."""
     known, windows = with_values(readings, "sensor_id"), Windows.of(window, slide)
     aggregates = [F.count("*").alias("cnt"), F.avg(finite_temperature()).alias("avg_temperature")]
-    stats = aggregate_windows(known, ["sensor_id"], F.col("arrived_at"), windows, aggregates, keep_for)
+    stats = aggregate_windows(known, ["sensor_id"], F.unix_millis("arrived_at"), windows, aggregates, keep_for)
     return keep_current(stats, output, "stats", ["sensor_id", WINDOW_END], trigger)
 
 

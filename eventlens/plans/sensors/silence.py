@@ -12,14 +12,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
+from eventlens.functions.time import SECOND_MS
 from eventlens.operators.callbacks import ship_with_tasks
+from eventlens.streaming.native import CLOCK_SHIFT_MS
 from eventlens.streaming.timers import KeyedProcess
 
 ship_with_tasks(__name__)
 
 BURST_SCHEMA = "sensor_id string, first_s bigint, last_s bigint"
-# Spark has no timers before 1970, so their clock runs ahead of event time by this much.
-CLOCK_SHIFT_S = 10**11
 
 Alert = tuple[int, int | None]
 
@@ -47,7 +47,7 @@ class SilenceWatch(KeyedProcess):
         old = _alerts(firsts, lasts, silent_now)
         for chunk in chunks:
             firsts, lasts = self._merge([*firsts, *chunk["first_s"]], [*lasts, *chunk["last_s"]])
-        deadline_ms = (CLOCK_SHIFT_S + lasts[-1] + self.limit_s) * 1000
+        deadline_ms = CLOCK_SHIFT_MS + (lasts[-1] + self.limit_s) * SECOND_MS
         silent_now = state.getCurrentWatermarkMs() > deadline_ms
         if not silent_now:
             state.setTimeoutTimestamp(deadline_ms)

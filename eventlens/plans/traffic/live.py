@@ -94,8 +94,7 @@ def append_visitor_counts(
 
     Which late clicks still count then depends on how the batches are cut.
     """
-    time = F.timestamp_seconds("epoch_s")
-    counts = count_distinct_per_window(clicks.where(is_view()), "user_id", time, Windows.of(window), delay)
+    counts = count_distinct_per_window(clicks.where(is_view()), "user_id", seconds_to_ms(), Windows.of(window), delay)
     return append_closed(counts.withColumnRenamed("cnt", "uv"), output, "visitors", trigger)
 
 

@@ -23,6 +23,11 @@ from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.sources.records import REASON
 from eventlens.sources.text import ORIGIN, number_lines
 
+# The work on a batch is plain batch work. Spark turns the first of these off for stateful streams, and without the
+# second a cached result would be written as one small file per shuffle partition.
+_ADAPTIVE_EXECUTION = ("spark.sql.adaptive.enabled", "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
+_CHANGED_ROWS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Trigger:
@@ -144,8 +149,8 @@ def run_stream(
                 return
             raise FeedOrderError(f"the input of {output} has ended; use a new output for further rows")
         with ExitStack() as cleanup:
-            # Spark turns adaptive execution off for a stateful stream, but the work on a batch is plain batch work.
-            cleanup.enter_context(setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"))
+            for switch in _ADAPTIVE_EXECUTION:
+                cleanup.enter_context(setting(rows.sparkSession, switch, "true"))
             batch = MicroBatch(batch_id, rows, ends_input, output, state, progress, cleanup, progress.get("last_seq"))
             _take_in(batch, stateful)
             if batch_id not in done:
@@ -188,7 +193,7 @@ def _take_in(batch: MicroBatch, stateful: bool) -> None:
         batch.progress["lines"] = lines_before + batch.rows.count()
         batch.rows = number_lines(batch.rows, first_seq=lines_before + 1)
     elif stateful and not batch.ends_input:
-        batch.rows.count()
+        batch.rows = batch.rows.coalesce(1 + batch.rows.count() // _CHANGED_ROWS_PER_TASK)
 
 
 def _check_order(batch: MicroBatch) -> None:

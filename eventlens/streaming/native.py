@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
@@ -20,29 +20,38 @@ from eventlens.session import shuffle_partitions
 from eventlens.sinks.tables import KeyedTable
 from eventlens.streaming.microbatch import Trigger, run_stream
 
+# Spark's watermark starts at 1970 and so drops rows from clocks that were reset. Its clock runs ahead by this much.
+CLOCK_SHIFT_MS = 10**14
+
 _BUCKETS_PER_TASK = 4
 
 
+def shifted_clock(time_ms: Column) -> Column:
+    """Epoch milliseconds as the timestamp to give to Spark's watermark."""
+    return F.timestamp_millis(time_ms + CLOCK_SHIFT_MS)
+
+
 def aggregate_windows(
     stream: DataFrame,
     keys: Sequence[str],
-    time: Column,
+    time_ms: Column,
     windows: Windows,
     aggregates: Sequence[Column],
     keep_for: str | None = None,
 ) -> DataFrame:
-    """Aggregates per key and window of a timestamp. ``keep_for`` is the watermark delay; None keeps all windows."""
-    grouped = _timed(stream, time, keep_for).groupBy(*keys, _window(windows)).agg(*aggregates)
-    return _with_window_end(grouped)
+    """Aggregates per key and window. ``keep_for`` is the watermark delay; None keeps all windows."""
+    return _with_window_end(_by_window(stream, keys, time_ms, windows, keep_for).agg(*aggregates))
 
 
-def count_distinct_per_window(stream: DataFrame, column: str, time: Column, windows: Windows, delay: str) -> DataFrame:
+def count_distinct_per_window(
+    stream: DataFrame, column: str, time_ms: Column, windows: Windows, delay: str
+) -> DataFrame:
     """The number of distinct non-null values per window, as ``cnt``. Streams have no distinct aggregate."""
-    values = _timed(with_values(stream, column), time, delay).groupBy(_window(windows), column).count()
+    values = _by_window(with_values(stream, column), [column], time_ms, windows, delay).count()
     return _with_window_end(values.groupBy("window").agg(F.count_if(F.col("count") > 0).alias("cnt")))
 
 
-def rank_per_window(stream: DataFrame, key: str, time: Column, windows: Windows, delay: str, n: int) -> DataFrame:
+def rank_per_window(stream: DataFrame, key: str, time_ms: Column, windows: Windows, delay: str, n: int) -> DataFrame:
     """The ``n`` most frequent keys of each window, as chained aggregations because streams have no ``row_number``.
 
     The best of each hash bucket of keys are picked first, so no task gathers all keys of a window.
@@ -52,7 +61,7 @@ def rank_per_window(stream: DataFrame, key: str, time: Column, windows: Windows,
         return F.slice(F.sort_array(entries), 1, n).alias("best")
 
     buckets = _BUCKETS_PER_TASK * shuffle_partitions(stream.sparkSession)
-    counts = _timed(stream, time, delay).groupBy(_window(windows), key).count()
+    counts = _by_window(stream, [key], time_ms, windows, delay).count()
     entry = F.struct((-F.col("count")).alias("minus_count"), key)
     per_bucket = counts.groupBy("window", F.pmod(F.xxhash64(key), F.lit(buckets))).agg(best(F.collect_list(entry)))
     per_window = per_bucket.groupBy("window").agg(best(F.flatten(F.collect_list("best"))))
@@ -91,14 +100,16 @@ def keep_current(updates: DataFrame, output: Folder, name: str, keys: Sequence[s
     return table
 
 
-def _timed(stream: DataFrame, time: Column, delay: str | None) -> DataFrame:
-    timed = stream.withColumn("_time", time)
-    return timed if delay is None else timed.withWatermark("_time", delay)
+def _by_window(
+    stream: DataFrame, keys: Sequence[str], time_ms: Column, windows: Windows, delay: str | None
+) -> GroupedData:
+    timed = stream.withColumn("_time", shifted_clock(time_ms))
+    if delay is not None:
+        timed = timed.withWatermark("_time", delay)
+    size, slide, offset = windows.size_ms, windows.slide_ms, CLOCK_SHIFT_MS % windows.slide_ms
+    return timed.groupBy(*keys, F.window("_time", *[f"{length} milliseconds" for length in (size, slide, offset)]))
 
 
 def _with_window_end(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("window", F.unix_millis("window.end")).withColumnRenamed("window", WINDOW_END)
-
-
-def _window(windows: Windows) -> Column:
-    return F.window("_time", f"{windows.size_ms} milliseconds", f"{windows.slide_ms} milliseconds")
+    end_ms = F.unix_millis("window.end") - CLOCK_SHIFT_MS
+    return rows.withColumn("window", end_ms).withColumnRenamed("window", WINDOW_END)
