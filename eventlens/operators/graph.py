@@ -16,6 +16,7 @@ from eventlens.operators.joins import SaltedSide, salted_join
 from eventlens.operators.rows import stack
 
 _STEPS_PER_PASS = 6
+_MAX_PASSES = 500
 
 
 class _Passes:
@@ -52,7 +53,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
     # Scores are scaled so that every node gains 1 from jumps. Each pass restores that scale, which speeds it up.
     scores, passes = jumps, _Passes(nodes.sparkSession)
-    while True:
+    for _ in range(_MAX_PASSES):
         for _ in range(_STEPS_PER_PASS):
             scores = stack(flows(scores), jumps).groupBy("node").agg(F.sum("score").alias("score"))
         scores = passes.save(scores)
@@ -62,6 +63,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         if highest - lowest <= tolerance * lowest:
             return scores.withColumn("score", F.col("score") / total)
         scores = scores.withColumn("score", F.col("score") / mean)
+    raise ArithmeticError("the scores do not converge; do the shares that leave each node add up to at most 1?")
 
 
 def hops_from(nodes: DataFrame, edges: DataFrame, start: Any) -> DataFrame:

@@ -16,7 +16,7 @@ from eventlens.plans.items.live import SLIDE, TOP, WINDOW
 from eventlens.sinks.tables import AppendTable, KeyedTable, write_once
 from eventlens.sinks.text import TextFolder
 from eventlens.sources.clicks import CLICK_DELAY, views_with
-from eventlens.sources.views import expose
+from eventlens.sources.views import expose, run_over_view
 
 HOT_WINDOWS = Windows.of(WINDOW, SLIDE)
 RANKING_KEY = (WINDOW_END, RANK)
@@ -69,8 +69,7 @@ def rank_items_as_live(
 
 def rank_items_in_sql(clicks: DataFrame, top: int = TOP) -> DataFrame:
     """The same ranking as one SQL statement over the view ``item_clicks``, which stays registered for analysts."""
-    expose(clicks, CLICKS_VIEW, ["item_id", "behavior"])
-    return clicks.sparkSession.sql(RANK_HOT_ITEMS, args={"top": top})
+    return run_over_view(RANK_HOT_ITEMS, CLICKS_VIEW, expose(clicks, CLICKS_VIEW, ["item_id", "behavior"]), top=top)
 
 
 def write_ranking_reports(

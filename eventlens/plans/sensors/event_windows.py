@@ -18,7 +18,7 @@ from eventlens.plans.sensors.temperature import mean_of_parts, mean_parts, usabl
 from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.sources.records import accepted
 from eventlens.sources.sensors import READING_FIELDS, parse_sensor_lines
-from eventlens.sources.views import expose
+from eventlens.sources.views import expose, run_over_view
 from eventlens.streaming.event_time import WindowStep
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 from eventlens.streaming.quarantine import screen
@@ -64,8 +64,8 @@ def publish_window_stats(
 
 def window_stats_in_sql(readings: DataFrame, window: str = WINDOW, delay: str = DELAY) -> DataFrame:
     """The same statistics by one SQL statement. A table counts every reading; a stream uses Spark's own watermark."""
-    expose(readings, READINGS_VIEW, ["sensor_id", "temperature"], delay)
-    return readings.sparkSession.sql(SUMMARIZE_READINGS, args={"window": window})
+    view = expose(readings, READINGS_VIEW, ["sensor_id", "temperature"], delay)
+    return run_over_view(SUMMARIZE_READINGS, READINGS_VIEW, view, window=window)
 
 
 def publish_window_results(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,3 +19,9 @@ def expose(rows: DataFrame, name: str, columns: Sequence[str], watermark_delay:
         view = view.withWatermark("ts", watermark_delay)
     view.createOrReplaceTempView(name)
     return view
+
+
+def run_over_view(statement: str, name: str, view: DataFrame, **parameters: Any) -> DataFrame:
+    """Run a statement with ``name`` bound to this very view, even if another job has since registered its own."""
+    bound = f"WITH {name} AS (SELECT * FROM {{view}}) SELECT * FROM ({statement})"
+    return view.sparkSession.sql(bound, args=parameters, view=view)

@@ -11,7 +11,7 @@ from eventlens.catalog import JOBS
 from eventlens.cli import build_parser, main
 from eventlens.sinks.tables import AppendTable
 from eventlens.streaming.quarantine import QUARANTINE, InvalidRecordError
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of, run_sql, spec_of
 
 
 def land(folder: Path, *files: str) -> str:
@@ -53,6 +53,13 @@ def test_hot_items_from_one_csv_file(tmp_path, output):
     assert [row[2:] for row in rankings if row[0] == 600_000] == [(1715, 3), (2244074, 2), (3611281, 2), (1256540, 1)]
 
 
+def test_the_sample_feed_as_csv_files_gives_the_same_rankings(tmp_path, sample_tables, output):
+    lines = [f"{line}\n" for _, line in rows_of(run_sql("SELECT seq, line FROM behavior_lines", sample_tables))]
+    folder = land(tmp_path / "in", *["".join(lines[start : start + 1000]) for start in range(0, len(lines), 1000)])
+    main(["hot-items", "--lines", folder, "--output", output.path, "--files-per-batch", "6", "--end-of-input"])
+    assert_matches_sql(AppendTable(output / "rankings").read(), spec_of("hot_items"), sample_tables)
+
+
 def test_sensor_stats_from_csv_files_as_rows_and_as_a_changelog(tmp_path, output):
     folder = land(tmp_path / "in", "s1,15,35.8\ns6,21,15.4\ns1,24,34.5\n", "s1,25,34.6\nwarm\ns1,35,37.1\ns1,26,0\n")
     arguments = ["--readings", folder, "--readings-format", "text", "--files-per-batch", "1", "--end-of-input"]
