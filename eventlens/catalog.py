@@ -68,6 +68,7 @@ JOBS: Mapping[str, Job] = {
     "hot-items-unordered": Job(items.append_hot_items, clicks=CLICKS),
     "hot-item-changes": Job(items.publish_hot_item_changes, clicks=CLICKS),
     "hot-item-reports": Job(backfill.write_ranking_reports, clicks=CLICKS.stored),
+    "hot-item-repair": Job(backfill.repair_hot_items, clicks=CLICKS.stored),
     "hot-pages": Job(pages.publish_hot_pages, lines=LOG_LINES),
     "hot-page-board": Job(pages.publish_live_board, lines=LOG_LINES),
     "late-requests": Job(pages.collect_late_requests, lines=LOG_LINES),

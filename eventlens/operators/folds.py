@@ -38,7 +38,7 @@ class Fold:
     set_up: Callable[[], None] = lambda: None
     tear_down: Callable[[], None] = lambda: None
     warm_up_rows: int = 0
-    block_rows: int = 50_000
+    block_rows: int = 20_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.warm_up_rows <= self.block_rows:

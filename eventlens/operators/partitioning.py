@@ -27,10 +27,10 @@ def union_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def slice_by_key(rows: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
-    """Add a ``slice_no`` that depends on the key alone, and arrange the rows for a write partitioned by it.
+    """Add a ``slice_no`` that depends on the key alone, for a write partitioned by it.
 
-    The rebalance lets Spark write a large slice with many tasks, so a hot key makes more files rather than a long task.
+    Every task adds its own rows to each slice's folder, so nothing is shuffled and a hot key slows no task down.
     """
     if slices < 1:
         raise ValueError(f"there must be at least one slice, got {slices}")
-    return rows.withColumn(SLICE_NO, F.pmod(F.xxhash64(*keys), F.lit(slices)).cast("int")).hint("rebalance", SLICE_NO)
+    return rows.withColumn(SLICE_NO, F.pmod(F.xxhash64(*keys), F.lit(slices)).cast("int"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,9 @@ def report_block(body: Column, window_label: str) -> Column:
     return F.concat(heading, body, F.lit(CLOSING_RULE))
 
 
-def ranking_reports(
-    ranking: DataFrame, key: str, key_label: str, count_label: str = "views", window_label: str = "window end"
-) -> DataFrame:
-    """One ``report`` per window of a top-N ranking, with a line per place."""
+def ranking_reports(ranking: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
+    """One ``report`` per window of a ranking, with a line per place. ``labels`` name the window, key and count."""
+    window_label, key_label, count_label = labels
     line = F.format_string(RANKING_LINE, RANK, F.lit(key_label), F.col(key).cast("string"), F.lit(count_label), "cnt")
     places = ranking.groupBy(WINDOW_END).agg(F.collect_list(F.struct(RANK, line.alias("line"))).alias("places"))
     body = F.array_join(F.sort_array("places")["line"], "")

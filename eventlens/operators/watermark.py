@@ -10,22 +10,16 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_ms, floor_to
-from eventlens.operators.measures import greatest
-from eventlens.operators.ordered import running
-from eventlens.operators.rows import evaluate_once
+from eventlens.operators.high_water import with_high_water
 from eventlens.operators.windows import FIRST_END, LAST_END, Windows, has_windows, with_span
 
 FRONTIER = "frontier_ms"
 BEFORE_ALL_TIME = -(2**62)
 AFTER_ALL_TIME = 2**62
-MAX_TICKS = 200_000
-MAX_STEPS_PER_CELL = 128
 
 
 @dataclass(frozen=True)
@@ -40,11 +34,6 @@ class Lateness:
         return cls(duration_ms(delay), duration_ms(allowed))
 
 
-def with_earlier_max(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add the greatest ``value`` among all rows with a smaller ``seq``, or null if there is none."""
-    return running(rows, [], ["seq"], {name: greatest(value)}, inclusive=False)
-
-
 def with_open_span(
     rows: DataFrame,
     time_ms: Column,
@@ -63,7 +52,7 @@ def with_open_span(
     """
     step_ms = math.gcd(windows.size_ms, windows.slide_ms, lateness.allowed_ms, tick_ms)
     tick = floor_to(time_ms - (lateness.delay_ms - 1), step_ms)
-    stamped, reached = _with_frontier(with_span(rows, time_ms, windows), tick, start)
+    stamped, reached = with_high_water(with_span(rows, time_ms, windows), tick, FRONTIER, start)
     first_open = windows.first_end(F.col(FRONTIER) - lateness.allowed_ms)
     return stamped.withColumn(FIRST_END, F.greatest(FIRST_END, first_open)), reached
 
@@ -77,52 +66,3 @@ def revising(stamped: DataFrame, windows: Windows) -> DataFrame:
     """Narrow each row's open span to the windows that had already fired, whose results it therefore revises."""
     last_fired = windows.first_end(F.col(FRONTIER)) - windows.slide_ms
     return stamped.withColumn(LAST_END, F.least(LAST_END, last_fired)).where(has_windows())
-
-
-def _with_frontier(rows: DataFrame, tick: Column, start: int) -> tuple[DataFrame, int]:
-    """Add the greatest earlier ``tick``, without shuffling the rows if possible.
-
-    The frontier is a staircase over ``seq`` with at most one step per distinct tick, so its size depends on the time
-    that the rows cover and not on their number. Up to ``MAX_TICKS`` it is broadcast, and each row looks itself up.
-    Beyond that the rows go through a distributed running maximum.
-    """
-    first_seen = rows.where(tick > start).groupBy(tick.alias("tick")).agg(F.min("seq").alias("seq"))
-    ticks = first_seen.orderBy(F.desc("tick")).limit(MAX_TICKS + 1).toArrow()
-    if not ticks.num_rows:
-        return rows.withColumn(FRONTIER, F.lit(start).cast("long")), start
-    heights, seqs = ticks["tick"].to_numpy(), ticks["seq"].to_numpy()
-    is_step = seqs == np.minimum.accumulate(seqs)
-    stamped = None
-    if ticks.num_rows <= MAX_TICKS:
-        stamped = _climb(rows, seqs[is_step][::-1], np.concatenate([[start], heights[is_step][::-1]]))
-    if stamped is None:
-        stamped = with_earlier_max(rows, tick, FRONTIER).withColumn(FRONTIER, F.greatest(FRONTIER, F.lit(start)))
-    return stamped, int(heights[0])
-
-
-def _climb(rows: DataFrame, steps: np.ndarray, heights: np.ndarray) -> DataFrame | None:
-    """Give a row with ``n`` of the ascending ``steps`` below its ``seq`` the frontier ``heights[n]``.
-
-    The range of ``seq`` is cut into equal cells, so that a hash join leaves each row only a few steps to search.
-    Returns None if the steps are too crowded for that.
-    """
-    lowest, highest = int(steps[0]), int(steps[-1])
-    shift = min(63, ((highest - lowest) // len(steps)).bit_length())
-    cells = np.arange(lowest >> shift, (highest >> shift) + 1)
-    bounds = np.append(np.searchsorted(steps >> shift, cells), len(steps))
-    if np.diff(bounds).max() > MAX_STEPS_PER_CELL:
-        return None
-    staircase = pa.table(
-        {
-            "_cell": cells,
-            "_floor": heights[bounds[:-1]],
-            "_steps": pa.ListArray.from_arrays(bounds, steps),
-            "_heights": pa.ListArray.from_arrays(bounds, heights[1:]),
-        }
-    )
-    cell = F.shiftright(F.least(F.greatest("seq", F.lit(lowest)), F.lit(highest)).cast("long"), shift)
-    lookup = F.broadcast(rows.sparkSession.createDataFrame(staircase))
-    placed = rows.withColumn("_cell", cell).join(lookup, "_cell", "left")
-    passed = F.array_position(F.sort_array(F.array_append("_steps", F.col("seq"))), F.col("seq")) - 1
-    frontier = F.coalesce(F.get("_heights", passed.cast("int") - 1), "_floor")
-    return evaluate_once(placed, {FRONTIER: frontier}).select(*rows.columns, FRONTIER)

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
-from eventlens.functions.time import duration_ms, seconds_to_ms
+from eventlens.functions.time import HOUR_MS, duration_ms, floor_to, seconds_to_ms
+from eventlens.operators.high_water import with_high_water
+from eventlens.operators.measures import greatest
+from eventlens.operators.ordered import running
 from eventlens.operators.rows import with_values
-from eventlens.operators.watermark import with_earlier_max
+from eventlens.operators.watermark import BEFORE_ALL_TIME
 from eventlens.operators.windows import HOURS, WINDOW_END, Windows
 from eventlens.sinks.tables import KeyedTable
 from eventlens.sources.clicks import CLICK_DELAY, is_view
@@ -37,7 +40,8 @@ def track_throughput(
 
 def trace_watermark(clicks: DataFrame, delay: str = CLICK_DELAY) -> DataFrame:
     """The watermark that each click met on arrival, and how far the click was behind it."""
-    stamped = with_earlier_max(clicks.select("seq", "epoch_s"), seconds_to_ms(), "latest_ms")
+    latest = {"latest_ms": greatest(seconds_to_ms())}
+    stamped = running(clicks.select("seq", "epoch_s"), [], ["seq"], latest, inclusive=False)
     watermark = F.col("latest_ms") - duration_ms(delay)
     lag = watermark - seconds_to_ms()
     return stamped.select(
@@ -51,10 +55,12 @@ def trace_watermark(clicks: DataFrame, delay: str = CLICK_DELAY) -> DataFrame:
 def loss_by_delay(clicks: DataFrame, delays_ms: Sequence[int] = CANDIDATE_DELAYS_MS) -> DataFrame:
     """For each candidate watermark delay, the views that hourly counts would lose and the hours that lose any."""
     timed = with_values(clicks, "epoch_s").select("seq", "epoch_s", is_view().alias("is_view"))
-    views = with_earlier_max(timed, seconds_to_ms(), "latest_ms").where("is_view")
+    # Only the moments at which some delay closes an hour matter, so times are rounded down to the latest of those.
+    closings = [floor_to(seconds_to_ms() - (delay - 1), HOUR_MS) + (delay - 1) for delay in delays_ms]
+    stamped, _ = with_high_water(timed, F.array_max(F.array(*closings)), "latest_ms", BEFORE_ALL_TIME)
     end = HOURS.first_end(seconds_to_ms())
     losses = {f"lost_{index}": delay for index, delay in enumerate(delays_ms)}
-    hours = views.groupBy(end).agg(
+    hours = stamped.where("is_view").groupBy(end).agg(
         F.count("*").alias("views"),
         *[F.count_if(F.col("latest_ms") - delay >= end - 1).alias(lost) for lost, delay in losses.items()],
     )

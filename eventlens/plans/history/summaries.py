@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder, scratch_folder
 from eventlens.functions.time import DAY_MS, floor_div, seconds_to_ms, utc_date
-from eventlens.operators.rows import with_values
+from eventlens.operators.rows import stack, with_values
 from eventlens.sinks.tables import KeyedTable, write_once
 from eventlens.sources.clicks import BEHAVIOR_COUNTS, count_behaviors
 from eventlens.streaming.microbatch import CATCH_UP, Trigger
@@ -31,26 +33,34 @@ def track_users(clicks: DataFrame, output: Folder, *, trigger: Trigger = CATCH_U
     return keep_current(users, output, "users", ["user_id"], trigger)
 
 
-def load_daily_item_counts(clicks: DataFrame, output: Folder) -> KeyedTable:
+def load_daily_item_counts(clicks: DataFrame, output: Folder, *, until: str | None = None) -> KeyedTable:
     """Add each whole arrival day that is not loaded yet to the table ``item_days``, which is split by event date.
 
     The arrival day is the batch id, so a day counts once and a rerun resumes with the first unfinished one. Late
-    clicks correct the days on which they happened; other days are neither read nor written.
+    clicks correct the days on which they happened; other days are neither read nor written. If clicks are still
+    arriving, pass today's date as ``until`` to leave that day for a later run.
     """
+    if until is not None:
+        clicks = clicks.where(utc_date(F.unix_millis("arrived_at")) < date.fromisoformat(until))
     table = KeyedTable(output / "item_days", _ITEM_DAY, partition_by=["event_date"])
     loaded = table.batch_ids()
     dated = with_values(clicks, "item_id", "epoch_s").withColumns(
         {"arrival_day": floor_div(F.unix_millis("arrived_at"), DAY_MS), "event_date": utc_date(seconds_to_ms())}
     )
     pending = count_behaviors(dated.where(~F.col("arrival_day").isin(loaded)), ["arrival_day", *_ITEM_DAY])
-    increments = write_once(pending, scratch_folder(output.spark) / "increments", partition_by=["arrival_day"])
+    stored = table.lookup(pending, _ITEM_DAY, before=loaded[-1] + 1) if loaded else None
+    staging = scratch_folder(output.spark) / "increments"
+    increments = write_once(_totals_after_each_day(pending, stored), staging, partition_by=["arrival_day"])
     table.declare(increments.drop("arrival_day"))
-    calendar = increments.groupBy("arrival_day").agg(F.collect_set(F.unix_date("event_date")))
-    for day, event_days in sorted(calendar.collect()):
+    for (day,) in sorted(increments.select("arrival_day").distinct().collect()):
         if loaded and day < loaded[-1]:
             raise ValueError(f"arrival day {day} was skipped: the table has already loaded day {loaded[-1]}")
-        increment = increments.where(F.col("arrival_day") == day).alias("new")
-        stored = table.read(before=day).where(F.unix_date("event_date").isin(event_days)).alias("old")
-        sums = [(F.col(f"new.{name}") + F.zeroifnull(f"old.{name}")).alias(name) for name in BEHAVIOR_COUNTS]
-        table.upsert(increment.join(stored, _ITEM_DAY, "left").select(*_ITEM_DAY, *sums), day)
+        table.upsert(increments.where(F.col("arrival_day") == day).drop("arrival_day"), day)
     return table
+
+
+def _totals_after_each_day(pending: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows that each arrival day upserts, worked out for a whole backlog in one pass."""
+    so_far = Window.partitionBy(*_ITEM_DAY).orderBy(F.asc_nulls_first("arrival_day"))
+    totals = stack(pending, stored).withColumns({name: F.sum(name).over(so_far) for name in BEHAVIOR_COUNTS})
+    return with_values(totals, "arrival_day")

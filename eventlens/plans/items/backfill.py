@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from eventlens.operators.ranking import RANK, rank_spans
 from eventlens.operators.reports import ranking_reports
 from eventlens.operators.watermark import Lateness, with_open_span
 from eventlens.operators.windows import WINDOW_END, Windows, count_per_window, has_windows, tally, with_span
-from eventlens.plans.items.live import SLIDE, TOP, WINDOW
+from eventlens.plans.items.live import LABELS, SLIDE, TOP, WINDOW
 from eventlens.sinks.tables import AppendTable, KeyedTable, write_once
 from eventlens.sinks.text import TextFolder
 from eventlens.sources.clicks import CLICK_DELAY, views_with
@@ -73,21 +75,29 @@ def rank_items_in_sql(clicks: DataFrame, top: int = TOP) -> DataFrame:
 
 
 def write_ranking_reports(
-    clicks: DataFrame,
-    output: Folder,
-    *,
-    top: int = TOP,
-    key_label: str = "item",
-    count_label: str = "views",
-    window_label: str = "window end",
+    clicks: DataFrame, output: Folder, *, top: int = TOP, labels: Sequence[str] = LABELS
 ) -> DataFrame:
-    """Render each window's ranking as a text block, in the table ``blocks`` and in window order in ``reports``."""
-    rendered = ranking_reports(rank_items(clicks, top=top), "item_id", key_label, count_label, window_label)
-    blocks = write_once(rendered, output / "blocks")
+    """Render each window's ranking as a text block, in the table ``blocks`` and in window order in ``reports``.
+
+    ``labels`` name the window, the item and the count.
+    """
+    blocks = write_once(ranking_reports(rank_items(clicks, top=top), "item_id", labels), output / "blocks")
     TextFolder(output / "reports").append_reports(blocks, batch_id=0)
     return blocks
 
 
+def repair_hot_items(clicks: DataFrame, output: Folder, *, live: DataFrame | None = None, top: int = TOP) -> DataFrame:
+    """Repair the live hot item rankings with the clicks that came too late, and log the changes in ``corrections``.
+
+    The table ``rankings`` starts as the ``live`` rankings, which are recomputed from the clicks unless they are given.
+    Each run corrects it by whatever has arrived since the last.
+    """
+    published = KeyedTable(output / "rankings", RANKING_KEY)
+    if not published.batch_ids():
+        published.upsert(rank_items_as_live(clicks, top=top) if live is None else live, batch_id=0)
+    return correct_rankings(clicks, published, AppendTable(output / "corrections"), top)
+
+
 def correct_rankings(clicks: DataFrame, published: KeyedTable, log: AppendTable, top: int = TOP) -> DataFrame:
     """Bring published rankings in line with all clicks, and return the corrections.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from eventlens.streaming.quarantine import screen
 WINDOW = "1 hour"
 SLIDE = "5 minutes"
 TOP = 5
+LABELS = ("window end", "item", "views")
 
 CLICK_STREAM_VIEW = "click_stream"
 WINDOW_COUNTS_VIEW = "item_window_counts"
@@ -47,12 +50,13 @@ def publish_hot_items(
     slide: str = SLIDE,
     top: int = TOP,
     delay: str = CLICK_DELAY,
+    labels: Sequence[str] = LABELS,
     trigger: Trigger = CATCH_UP,
 ) -> AppendTable:
     """Rank the most viewed items of each window from a stream of raw click lines.
 
-    When a window closes, its ranking is appended to ``rankings`` and written as text to ``reports``. Invalid lines go
-    to ``quarantine``.
+    When a window closes, its ranking is appended to ``rankings`` and written as text to ``reports``, with ``labels``
+    for the window, the item and the count. Invalid lines go to ``quarantine``.
     """
     windows, lateness = Windows.of(window, slide), Lateness.of(delay)
     rankings, reports = AppendTable(output / "rankings"), TextFolder(output / "reports")
@@ -61,7 +65,7 @@ def publish_hot_items(
         step = WindowStep(batch, screen(batch), seconds_to_ms(), windows, lateness)
         spans = step.accumulate(step.accepted.where(is_view()), ["item_id"], {"cnt": row_count()})
         rankings.append(rank_spans(step.newly_fired(spans), "item_id", windows, top), batch.id)
-        reports.append_reports(ranking_reports(rankings.read(batch.id), "item_id", "item"), batch.id)
+        reports.append_reports(ranking_reports(rankings.read(batch.id), "item_id", labels), batch.id)
 
     run_stream(parse_click_lines(lines), output, handle, trigger, in_seq_order=True, waits_for_time=True)
     return rankings

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.folders import scratch_folder
 from eventlens.operators.changelog import replay
 from eventlens.plans.items import backfill, journeys, live, popularity
-from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.sources.tables import read_table, stream_table
 from eventlens.streaming.microbatch import TO_THE_END
 
@@ -46,10 +45,7 @@ def hot_items_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def hot_items_late_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """The retractions and additions that repair the live rankings with the clicks that came too late for them."""
-    clicks, output = read_table(spark, tables, "user_behavior"), scratch_folder(spark)
-    published = KeyedTable(output / "rankings", backfill.RANKING_KEY)
-    published.upsert(backfill.rank_items_as_live(clicks), batch_id=0)
-    return backfill.correct_rankings(clicks, published, AppendTable(output / "corrections"))
+    return backfill.repair_hot_items(read_table(spark, tables, "user_behavior"), scratch_folder(spark))
 
 
 def hot_item_streaks(spark: SparkSession, tables: str) -> DataFrame:

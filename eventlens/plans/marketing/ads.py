@@ -43,6 +43,7 @@ def blacklist_clickers(
     blacklist = KeyedTable(output / "blacklist", _CLICKER_DAY)
 
     def handle(batch: MicroBatch) -> None:
+        batch.pin(limit=limit)
         state = batch.state.keyed("tallies", _CLICKER_DAY, partition_by=["event_date"])
         clicks = batch.rows.withColumn("clicks", F.lit(1))
         if (stored := state.lookup(clicks, _CLICKER_DAY, before=batch.id)) is not None:

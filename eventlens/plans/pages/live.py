@@ -6,6 +6,8 @@ allowed lateness, each of which revises its result. A request that comes after a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ SLIDE = "5 seconds"
 DELAY = "1 second"
 LATENESS = "5 seconds"
 TOP = 5
+LABELS = ("window end", "url", "views")
 
 LATE_REQUESTS = "late_requests"
 AS_OF = "as_of_ms"
@@ -44,6 +47,7 @@ def publish_hot_pages(
     delay: str = DELAY,
     lateness: str = LATENESS,
     top: int = TOP,
+    labels: Sequence[str] = LABELS,
     trigger: Trigger = CATCH_UP,
 ) -> KeyedTable:
     """Rank the most requested pages of each window from a stream of raw log lines.
@@ -64,7 +68,7 @@ def publish_hot_pages(
         # Counts only grow, so a revised ranking has a row for every place of the one that it replaces.
         ranking = batch.cache(step.fired_or_revised(rank_spans(step.fired(spans), "url", windows, top), views))
         rankings.upsert(ranking, batch.id)
-        reports.append_reports(ranking_reports(ranking, "url", "url"), batch.id)
+        reports.append_reports(ranking_reports(ranking, "url", labels), batch.id)
 
     run_stream(parse_access_log(lines), output, handle, trigger, in_seq_order=True, waits_for_time=True)
     return rankings

@@ -29,6 +29,7 @@ def track_order_payments(
     orders, problems = KeyedTable(output / "orders", ["order_id"]), KeyedTable(output / "problem_orders", ["order_id"])
 
     def handle(batch: MicroBatch) -> None:
+        batch.pin(deadline_s=deadline_s)
         candidates = batch.rows.drop("latest_s").withColumn("has_news", F.lit(True))
         if (waiting := batch.carried("pending")) is not None:
             quiet = lacking_key_in(waiting, candidates, ["order_id"]).withColumn("has_news", F.lit(False))

@@ -43,6 +43,7 @@ def trace_age_extreme(
     tables = {variant: AppendTable(output / variant) for variant in extreme.variants}
 
     def handle(batch: MicroBatch) -> None:
+        batch.pin(kind=kind)
         scanned = continue_running(batch, batch.rows, CLASS, ["seq"], extreme.measures())
         emitted = batch.cache(extreme.emit(scanned, CLASS).select("seq", "variant", *STUDENT_FIELDS))
         for variant, table in tables.items():

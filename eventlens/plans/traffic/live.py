@@ -117,6 +117,7 @@ def count_visitors_in_bitmap(
     offset = bitmap_offset("user_id", size_log2)
 
     def handle(batch: MicroBatch) -> None:
+        batch.pin(size_log2=size_log2)
         step = WindowStep(batch, screen(batch), seconds_to_ms(), windows, lateness)
         views = step.accepted.where(is_view()).withColumn("offset", offset)
         bits = {"bits": Measure(single_bit(F.col("offset")), F.bit_or)}
@@ -142,6 +143,7 @@ def trace_visitor_count(
     offset = bitmap_offset("user_id", size_log2)
 
     def handle(batch: MicroBatch) -> None:
+        batch.pin(size_log2=size_log2)
         step = WindowStep(batch, batch.rows, seconds_to_ms(), windows, lateness)
         views = views_with(step.accepted, "user_id").withColumn("offset", offset)
         bits = each_window(step.accumulate(views, ["offset"], {"seq": least(F.col("seq"))}), windows)

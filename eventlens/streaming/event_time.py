@@ -32,6 +32,7 @@ class WindowStep:
         lateness: Lateness,
         tick_ms: int = 0,
     ):
+        batch.pin(windows=windows, lateness=lateness, tick_ms=tick_ms)
         self.batch = batch
         self.windows = windows
         self.lateness = lateness
@@ -46,6 +47,7 @@ class WindowStep:
 
         Only the part that can still change is carried to the next batch, so expired windows leave no state.
         """
+        self.batch.pin(keys=list(keys))
         groups = [*keys, *SPAN]
         parts = stack(contributions(rows, groups, measures), self.batch.carried(OPEN_WINDOWS))
         spans = combine(parts, groups, measures)

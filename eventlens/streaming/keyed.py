@@ -39,6 +39,7 @@ def continue_count_windows(
     batch: MicroBatch, rows: DataFrame, keys: Sequence[str], windows: CountWindows, measures: Measures
 ) -> DataFrame:
     """The count windows that this batch's rows complete. Unfinished ones wait for the next batch."""
+    batch.pin(windows=windows)
     numbered = continue_running(batch, rows, keys, ["seq"], {ROW_NO: row_count()})
     filled = batch.cache(windows.fill(numbered, keys, measures, batch.carried("unfinished_windows")))
     batch.carry("unfinished_windows", filled.where(~windows.is_full()))
@@ -64,6 +65,7 @@ def earlier_neighbours(batch: MicroBatch, rows: DataFrame, keys: Sequence[str],
     reach, so nothing is missing between two returned rows that are within reach of each other. A result that depends
     only on such neighbours can therefore be kept current by comparing it with and without the new rows.
     """
+    batch.pin(reach_s=reach_s)
     history = batch.state.keyed("history", ["day", "cell", *rows.columns], partition_by=["day"])
     width = reach_s + 1
     cell, day = floor_to(F.col("epoch_s"), width), floor_div(F.col("cell"), DAY_S)

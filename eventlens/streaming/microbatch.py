@@ -106,6 +106,13 @@ class MicroBatch:
         """Whether a ``seq`` belongs to this batch rather than an earlier one, in a job that runs in ``seq`` order."""
         return F.lit(True) if self.seq_before is None else seq > self.seq_before
 
+    def pin(self, **settings: Any) -> None:
+        """Refuse to go on if settings that give the state its meaning differ from those of the earlier batches."""
+        pinned = self.progress.setdefault("settings", {})
+        for name, value in settings.items():
+            if pinned.setdefault(name, repr(value)) != repr(value):
+                raise ValueError(f"{self.output} was built with {name} {pinned[name]}; use a new output for {value!r}")
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several outputs need until the batch is done."""
         self.cleanup.callback(rows.unpersist)

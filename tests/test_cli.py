@@ -11,7 +11,7 @@ from eventlens.catalog import JOBS
 from eventlens.cli import build_parser, main
 from eventlens.sinks.tables import AppendTable
 from eventlens.streaming.quarantine import QUARANTINE, InvalidRecordError
-from tests.support import assert_matches_sql, rows_of, run_sql, spec_of
+from tests.support import QUERIES, assert_matches_sql, rows_of, run_sql, spec_of
 
 
 def land(folder: Path, *files: str) -> str:
@@ -31,6 +31,11 @@ def test_every_job_needs_only_its_inputs_and_an_output():
     assert "hot-items" in parser.format_help()
 
 
+def test_every_query_and_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert not [name for name in (*QUERIES, *JOBS) if f"`{name}`" not in documented]
+
+
 def test_word_count_of_a_text_file(spark, tmp_path, output):
     main(["word-count", "--lines", land(tmp_path / "in", "hello world\nhello spark\n"), "--output", output.path])
     assert rows_of(spark.read.parquet(f"{output}/word_counts")) == [("hello", 2), ("spark", 1), ("world", 1)]

@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import HOUR_MS
 from eventlens.operators.changelog import IS_ADD
 from eventlens.operators.windows import FIRST_END, WINDOW_END
 from eventlens.plans.history.clicks import merge_into_history
@@ -24,6 +25,7 @@ from eventlens.plans.sensors.alerts import alert_on_silence
 from eventlens.plans.sensors.event_windows import publish_window_results, window_stats_in_sql
 from eventlens.plans.students.wall_clock import track_class_activity
 from eventlens.plans.text.words import trace_word_counts
+from eventlens.plans.traffic.live import count_visitors
 from eventlens.sinks.tables import BATCH_ID, AppendTable, KeyedTable
 from eventlens.sinks.text import TextFolder
 from eventlens.sources.tables import read_table, stream_feed
@@ -68,6 +70,16 @@ def test_a_batch_that_reaches_back_is_refused(landing, output):
         trace_word_counts(lines, output)
 
 
+def test_a_job_does_not_resume_with_other_windows(landing, output):
+    landing.add("behavior_lines", [(1, "clicks.csv", "1,7,1,pv,9")])
+    count_visitors(landing.stream("behavior_lines"), output)
+    landing.add("behavior_lines", [(2, "clicks.csv", "2,7,1,pv,9")])
+    with pytest.raises(ValueError, match="windows"):
+        count_visitors(landing.stream("behavior_lines"), output, window="2 hours")
+    visitors = count_visitors(landing.stream("behavior_lines"), output, trigger=TO_THE_END)
+    assert rows_of(visitors.read()) == [(HOUR_MS, 2)]
+
+
 def test_late_requests_revise_a_ranking_until_its_window_expires(landing, output):
     def arrive(*lines):
         landing.add("access_log", [request_line(*line) for line in lines])
@@ -147,13 +159,14 @@ def test_merging_the_same_lines_again_changes_nothing(landing, output):
 
 
 def test_an_arrival_day_is_loaded_once_and_touches_only_its_own_days(landing, output):
-    def load(arrival_day, *event_days):
+    def load(arrival_day, *event_days, until=None):
         arrived = datetime(1970, 1, 1 + arrival_day, tzinfo=UTC)
         landing.add("user_behavior", [(0, 1, 7, 1, "pv", day * 86_400, arrived) for day in event_days])
-        counts = load_daily_item_counts(landing.table("user_behavior"), output)
+        counts = load_daily_item_counts(landing.table("user_behavior"), output, until=until)
         return rows_of(counts.read().select("event_date", "views"))
 
-    load(2, 1, 2)
+    assert load(2, 1, until="1970-01-03") == []
+    load(2, 2)
     assert load(4, 2) == load(4) == [(date(1970, 1, 2), 1), (date(1970, 1, 3), 2)]
     assert [name for name in (output / "item_days/batch_id=4").names() if "=" in name] == ["event_date=1970-01-03"]
     with pytest.raises(ValueError, match="skipped"):

@@ -10,9 +10,9 @@ from eventlens.catalog import JOBS
 from eventlens.folders import Folder
 from eventlens.operators.changelog import replay
 from eventlens.operators.rows import stack
-from eventlens.streaming.microbatch import CATCH_UP, TO_THE_END
+from eventlens.streaming.microbatch import CATCH_UP, TO_THE_END, MicroBatch
 from tests.odd_feeds import odd_feeds
-from tests.support import Landing, assert_matches_sql, run_ahead, run_sql, spec_of
+from tests.support import QUERIES, Landing, assert_matches_sql, run_ahead, run_sql, spec_of
 
 # For each query: the job that computes it, and the options that differ from the job's defaults.
 CASES = {
@@ -129,3 +129,9 @@ def outcomes(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("case", CASES)
 def test_batches_and_outages_do_not_change_the_result(outcomes, case):
     outcomes[case].result()
+
+
+@pytest.mark.parametrize("name", ["ingest_sensor_topic", "order_pay_timeouts"])
+def test_a_stateful_batch_can_be_recomputed_when_its_cached_blocks_are_lost(spark, odd_tables, monkeypatch, name):
+    monkeypatch.setattr(MicroBatch, "cache", lambda batch, rows: rows)
+    assert_matches_sql(QUERIES[name](spark, str(odd_tables)), spec_of(name), odd_tables)

@@ -75,7 +75,7 @@ def test_text_export_of_a_table_is_not_doubled_by_a_rerun(spark, output):
 def test_reports_are_written_in_window_order_with_any_labels(spark, output):
     ranking = [(5000 * window, rank, f"/{rank}", 9 - rank) for window in (3, 1, 2) for rank in (2, 1)]
     rows = spark.createDataFrame(ranking, "window_end_ms long, rank_no int, url string, cnt long")
-    TextFolder(output).append_reports(ranking_reports(rows, "url", "page", "100%", "until"), 0)
+    TextFolder(output).append_reports(ranking_reports(rows, "url", ["until", "page", "100%"]), 0)
     text = "".join(path.read_text() for path in sorted(Path(output.path).glob("*/part-*")))
     body = "No 1: page = /1 100% = 8\nNo 2: page = /2 100% = 7\n"
     assert text == "".join(f"{'=' * 23}\nuntil 1970-01-01 00:00:{s:02}.0\n{body}{'=' * 22}\n\n" for s in (5, 10, 15))

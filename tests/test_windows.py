@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_ms
-from eventlens.operators import watermark
+from eventlens.operators import high_water
 from eventlens.operators.ranking import rank_spans
 from eventlens.operators.watermark import Lateness, revising, with_open_span
 from eventlens.operators.windows import (
@@ -64,10 +64,10 @@ SEQ_LAYOUTS = {
 
 
 @pytest.mark.parametrize(
-    "layout, max_ticks", [*((layout, watermark.MAX_TICKS) for layout in SEQ_LAYOUTS), ("dense", 10)]
+    "layout, max_values", [*((layout, high_water.MAX_VALUES) for layout in SEQ_LAYOUTS), ("dense", 10)]
 )
-def test_each_row_meets_the_watermark_of_the_rows_before_it(spark, monkeypatch, layout, max_ticks):
-    monkeypatch.setattr(watermark, "MAX_TICKS", max_ticks)
+def test_each_row_meets_the_watermark_of_the_rows_before_it(spark, monkeypatch, layout, max_values):
+    monkeypatch.setattr(high_water, "MAX_VALUES", max_values)
     windows, lateness, draw = Windows(12, 4), Lateness(delay_ms=3, allowed_ms=6), random.Random(5)
     arrivals = [(SEQ_LAYOUTS[layout](index), 3 * index - 200 - draw.choice([0, 0, 5, 11, 30])) for index in range(500)]
 
