@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
-from eventlens.functions.time import seconds_to_ms, utc_date
+from eventlens.functions.time import DAY_S, floor_div
 from eventlens.operators.partitioning import union_feeds
 from eventlens.operators.rows import stack
 from eventlens.sinks.tables import AppendTable, KeyedTable
@@ -17,7 +17,7 @@ from eventlens.sources.records import accepted
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 from eventlens.streaming.quarantine import screen
 
-EVENT_KEY = ("event_date", "user_id", "item_id", "behavior", "epoch_s")
+EVENT_KEY = ("epoch_day", "user_id", "item_id", "behavior", "epoch_s")
 
 
 def append_feeds(feeds: Mapping[str, DataFrame], output: Folder, *, trigger: Trigger = CATCH_UP) -> AppendTable:
@@ -60,8 +60,8 @@ def merge_into_history(
     An event's category comes from its latest line, numbered in ``line_seq``, or failing that from its latest history
     row. ``origin`` says whether the event came from the history, the feed or both.
     """
-    events = KeyedTable(output / "events", EVENT_KEY, partition_by=["event_date"])
-    dated = {"event_date": utc_date(seconds_to_ms())}
+    events = KeyedTable(output / "events", EVENT_KEY, partition_by=["epoch_day"])
+    dated = {"epoch_day": floor_div(F.col("epoch_s"), DAY_S)}
     known = history.withColumns(dated).groupBy(*EVENT_KEY).agg(F.max_by("category_id", "seq").alias("category_id"))
     events.upsert(known.withColumns({"origin": F.lit("history"), "line_seq": F.lit(None).cast("long")}), batch_id=0)
 

@@ -18,7 +18,7 @@ def behavior_feed_union(spark: SparkSession, tables: str) -> DataFrame:
 def behavior_history_merge(spark: SparkSession, tables: str) -> DataFrame:
     """The history with the landed click lines merged in, one row per event."""
     history, lines = read_table(spark, tables, "user_behavior"), stream_table(spark, tables, "behavior_lines")
-    return clicks.merge_into_history(history, lines, scratch_folder(spark)).read().drop("event_date", "line_seq")
+    return clicks.merge_into_history(history, lines, scratch_folder(spark)).read().drop("epoch_day", "line_seq")
 
 
 def behavior_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:

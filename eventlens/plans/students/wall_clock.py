@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
 from eventlens.functions.time import duration_ms
-from eventlens.operators.measures import Measures, combine, contributions, row_count, total
+from eventlens.operators.measures import combine, contributions, row_count, total
 from eventlens.operators.rows import stack
-from eventlens.operators.sessions import FIRST_TIME, LAST_TIME, sessionize
 from eventlens.operators.windows import WINDOW_END, Windows, each_window, with_span
 from eventlens.sinks.tables import KeyedTable
+from eventlens.streaming.event_time import OPEN_WINDOWS
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
+from eventlens.streaming.sessions import SessionTable
 
-KIND = "window_kind"
-WINDOW_START = "window_start_ms"
-SESSION = "session"
-
+_WINDOW_KEY = ["window_kind", "classes", "window_start_ms", WINDOW_END]
 _NOW = "now_ms"
 
 
+class ClassActivity(NamedTuple):
+    """The records and grade totals of each class, in fixed windows and in sessions."""
+
+    windows: KeyedTable
+    sessions: SessionTable
+
+    def read(self) -> DataFrame:
+        """Both tables as one, with the ``window_kind`` tumbling, sliding or session."""
+        return self.windows.read().union(self.sessions.read().select(F.lit("session"), "*"))
+
+
 def track_class_activity(
     students: DataFrame,
     output: Folder,
@@ -30,42 +41,32 @@ def track_class_activity(
     gap: str = "10 minutes",
     clock: Column | None = None,
     trigger: Trigger = CATCH_UP,
-) -> KeyedTable:
-    """Keep each class's records and grade total per tumbling, sliding and session window in the table ``activity``.
+) -> ClassActivity:
+    """Keep each class's records and grade total per tumbling and sliding window in ``windows``, and in ``sessions``.
 
     A record's time is that of its micro-batch, which Spark logs and reuses on a replay. Such a clock never runs
-    back, so only windows that it has not passed are kept as state. ``clock`` replaces it by another such timestamp.
+    back, so a window that it has passed leaves no state. ``clock`` replaces it by another such timestamp.
     """
     kinds = {"tumbling": Windows.of(window), "sliding": Windows.of(window, slide)}
     measures = {"cnt": row_count(), "grade_total": total(F.col("grade"))}
-    activity = KeyedTable(output / "activity", [KIND, "classes", WINDOW_START])
-    gap_ms = duration_ms(gap)
+    activity = ClassActivity(
+        KeyedTable(output / "windows", _WINDOW_KEY),
+        SessionTable(output / "sessions", ["classes"], duration_ms(gap), "ms", measures),
+    )
 
     def handle(batch: MicroBatch) -> None:
-        parts = stack(*[_window_parts(batch.rows, kind, windows, measures) for kind, windows in kinds.items()])
-        still_open = stack(parts.limit(0), batch.carried("open_windows"))
-        is_session = F.col(KIND) == SESSION
-        identity = [KIND, "classes", WINDOW_START, WINDOW_END]
-        fixed = combine(stack(parts, still_open.where(~is_session)), identity, measures)
-        current = batch.cache(stack(fixed, _sessions(batch.rows, still_open.where(is_session), gap_ms, measures)))
-        activity.upsert(current, batch.id)
+        activity.sessions.add(batch.rows, F.col(_NOW), batch.id)
+        parts = [contributions(_in_windows(batch.rows, *kind), _WINDOW_KEY, measures) for kind in kinds.items()]
+        current = batch.cache(combine(stack(*parts, batch.carried(OPEN_WINDOWS)), _WINDOW_KEY, measures))
+        activity.windows.upsert(current, batch.id)
         [now] = batch.rows.agg(F.max(_NOW)).first()
-        batch.carry("open_windows", current if now is None else current.where(F.col(WINDOW_END) >= now))
+        batch.carry(OPEN_WINDOWS, current if now is None else current.where(F.col(WINDOW_END) > now))
 
     stamp = F.unix_millis(F.current_timestamp() if clock is None else clock)
     run_stream(students.select("classes", "grade", stamp.alias(_NOW)), output, handle, trigger)
     return activity
 
 
-def _window_parts(rows: DataFrame, kind: str, windows: Windows, measures: Measures) -> DataFrame:
-    start = (F.col(WINDOW_END) - windows.size_ms).alias(WINDOW_START)
+def _in_windows(rows: DataFrame, kind: str, windows: Windows) -> DataFrame:
     windowed = each_window(with_span(rows, F.col(_NOW), windows), windows)
-    return contributions(windowed, [F.lit(kind).alias(KIND), "classes", start, WINDOW_END], measures)
-
-
-def _sessions(rows: DataFrame, still_open: DataFrame, gap_ms: int, measures: Measures) -> DataFrame:
-    times = F.col(WINDOW_START).alias(FIRST_TIME), (F.col(WINDOW_END) - gap_ms).alias(LAST_TIME)
-    earlier = still_open.select("classes", *times, *measures)
-    bounds = F.col(FIRST_TIME).alias(WINDOW_START), (F.col(LAST_TIME) + gap_ms).alias(WINDOW_END)
-    sessions = sessionize(rows, ["classes"], F.col(_NOW), gap_ms, measures, earlier)
-    return sessions.select(F.lit(SESSION).alias(KIND), "classes", *bounds, *measures)
+    return windowed.withColumns({"window_kind": F.lit(kind), "window_start_ms": F.col(WINDOW_END) - windows.size_ms})
