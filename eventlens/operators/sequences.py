@@ -16,19 +16,25 @@ MATCH = "match"
 
 
 def funnel(rows: DataFrame, group: str, actor: str, time: str, stages: Mapping[str, Column]) -> DataFrame:
-    """Per group, the number of actors who reach each stage.
+    """Per group, the number of actors who reach each of two or more stages.
 
     An actor reaches the first stage with their earliest row that meets its condition, and each further one with their
-    earliest such row at or after the stage before.
+    earliest such row at or after the stage before. For the final stage only their latest row needs to be known.
     """
-    keys = [group, actor]
+    keys, when = [group, actor], F.col(time)
     rows = with_values(rows, *keys, time)
-    (previous, first_condition), *later_stages = stages.items()
-    reached = rows.where(first_condition).groupBy(*keys).agg(F.min(time).alias(previous))
-    for name, condition in later_stages:
+    (previous, begins), *middle_stages, (final, ends) = stages.items()
+    reached = (
+        rows.where(begins | ends)
+        .groupBy(*keys)
+        .agg(F.min(F.when(begins, when)).alias(previous), F.max(F.when(ends, when)).alias(final))
+        .where(F.col(previous).isNotNull())
+    )
+    for name, condition in middle_stages:
         steps = salted_join(rows.where(condition).select(*keys, time).distinct(), reached, keys, "right")
-        in_time = F.when(F.col(time) >= F.col(previous), F.col(time))
-        reached, previous = steps.groupBy(*reached.columns).agg(F.min(in_time).alias(name)), name
+        reached = steps.groupBy(*reached.columns).agg(F.min(F.when(when >= F.col(previous), when)).alias(name))
+        previous = name
+    reached = reached.withColumn(final, F.when(F.col(final) >= F.col(previous), F.col(final)))
     return reached.groupBy(group).agg(*[F.count(name).alias(name) for name in stages])
 
 

@@ -23,9 +23,14 @@ from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.sources.records import REASON
 from eventlens.sources.text import ORIGIN, number_lines
 
-# The work on a batch is plain batch work. Spark turns the first of these off for stateful streams, and without the
-# second a cached result would be written as one small file per shuffle partition.
-_ADAPTIVE_EXECUTION = ("spark.sql.adaptive.enabled", "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
+_BATCH_SETTINGS = {
+    # Spark turns this off for a stateful stream, but the work on one batch is plain batch work.
+    "spark.sql.adaptive.enabled": "true",
+    # Otherwise a cached result is written as one small file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A cache that lives for one batch does not repay the time spent on compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 _CHANGED_ROWS_PER_TASK = 50_000
 
 
@@ -156,8 +161,8 @@ def run_stream(
                 return
             raise FeedOrderError(f"the input of {output} has ended; use a new output for further rows")
         with ExitStack() as cleanup:
-            for switch in _ADAPTIVE_EXECUTION:
-                cleanup.enter_context(setting(rows.sparkSession, switch, "true"))
+            for key, value in _BATCH_SETTINGS.items():
+                cleanup.enter_context(setting(rows.sparkSession, key, value))
             batch = MicroBatch(batch_id, rows, ends_input, output, state, progress, cleanup, progress.get("last_seq"))
             _take_in(batch, stateful)
             if batch_id not in done:
