@@ -47,7 +47,7 @@ class Folder:
         attempt that dies midway leaves nothing in the way of the next one.
         """
         if self.exists():
-            _log.info("%s is already published and stays as it is", self.path)
+            _log.warning("%s was written earlier and stays as it is", self.path)
             return False
         draft = Folder(self.spark, self._path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
         write(draft.path)
@@ -56,7 +56,7 @@ class Folder:
         return True
 
     def publish_json(self, value: Any) -> bool:
-        """Publish this path as a small JSON file."""
+        """Publish this path as a small JSON file, unless it exists."""
 
         def write(path: str) -> None:
             stream = self._files.create(Folder(self.spark, path)._path, False)
@@ -65,7 +65,7 @@ class Folder:
             finally:
                 stream.close()
 
-        return self.publish(write)
+        return not self.exists() and self.publish(write)
 
     def read_json(self) -> Any:
         stream = self._files.open(self._path)

@@ -5,7 +5,7 @@ Edges have the columns ``source`` and ``target``, and nodes the column ``node``.
 
 from __future__ import annotations
 
-from itertools import cycle
+from itertools import count, cycle
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from eventlens.operators.rows import stack
 
 _STEPS_PER_PASS = 6
 _MAX_PASSES = 500
+_LEVELS_BEFORE_LEAPS = 16
 
 
 class _Passes:
@@ -67,19 +68,52 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
 
 def hops_from(nodes: DataFrame, edges: DataFrame, start: Any) -> DataFrame:
-    """The fewest ``hops`` from ``start`` to each node, by breadth-first search; null where no path leads."""
-    links = SaltedSide(materialize(edges.select(F.col("source").alias("node"), "target").distinct()), ["node"])
-    state = nodes.select("node", F.when(F.col("node") == start, 0).alias("hops"))
-    depth, passes = 0, _Passes(nodes.sparkSession)
-    while True:
+    """The fewest ``hops`` from ``start`` to each node; null where no path leads.
+
+    Each pass follows the edges of the nodes that the last one improved. If that goes on for long, as behind a crawler
+    that walks a million pages nobody else links to, edges are replaced by leaps over such chains.
+    """
+    edges = materialize(edges.select(F.col("source").alias("node"), "target").distinct())
+    links = SaltedSide(edges.withColumn("length", F.lit(1)), ["node"])
+    state = nodes.select("node", F.when(F.col("node") == start, 0).alias("hops"), F.lit(True).alias("improved"))
+    passes = _Passes(nodes.sparkSession)
+    for level in count():
         state = passes.save(state)
-        frontier = state.where(F.col("hops") == depth).select("node")
+        reached = state.where(F.col("hops").isNotNull())
+        frontier = reached.where("improved")
         if frontier.isEmpty():
-            return state
-        reached = links.join(frontier)
-        depth += 1
-        offers = stack(state, reached.select(F.col("target").alias("node"), F.lit(depth).alias("hops")))
-        state = offers.groupBy("node").agg(F.min("hops").alias("hops"))
+            break
+        if level == _LEVELS_BEFORE_LEAPS:
+            links, frontier = SaltedSide(materialize(_leaps(edges, start)), ["node"]), reached
+        offers = links.join(frontier).selectExpr("target AS node", "hops + length AS offer")
+        best = F.least(F.min("hops"), F.min("offer"))
+        improved = ~best.eqNullSafe(F.min("hops"))
+        state = stack(state, offers).groupBy("node").agg(best.alias("hops"), improved.alias("improved"))
+    return state.select("node", F.col("hops").cast("int"))
+
+
+def _leaps(edges: DataFrame, start: Any) -> DataFrame:
+    """Let each edge begin at the head of the chain that leads to it, with the ``length`` of the whole way.
+
+    A node with a single predecessor is reached only through it, so this changes no distance. Every pass doubles how
+    far back such nodes look, until those that still move are on cycles, which nothing reaches.
+    """
+    entries = edges.groupBy("target").agg(F.count("*").alias("entries"), F.min("node").alias("head"))
+    chained = entries.where((F.col("entries") == 1) & (F.col("target") != start))
+    chains = chained.selectExpr("target AS node", "head", "1L AS length", "true AS moved")
+    passes, moving_before = _Passes(edges.sparkSession), None
+    while True:
+        chains = passes.save(chains)
+        moving = chains.where("moved").count()
+        if moving in (0, moving_before):
+            break
+        moving_before = moving
+        onward = chains.selectExpr("node AS head", "head AS next_head", "length AS extra")
+        chains = salted_join(chains, onward, ["head"], "left").selectExpr(
+            "node", "coalesce(next_head, head) AS head", "length + zeroifnull(extra) AS length", "extra > 0 AS moved"
+        )
+    joined = salted_join(edges, chains, ["node"], "left")
+    return joined.selectExpr("coalesce(head, node) AS node", "target", "zeroifnull(length) + 1 AS length")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

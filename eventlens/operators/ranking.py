@@ -16,7 +16,8 @@ RANK = "rank_no"
 def top_n(rows: DataFrame, groups: Sequence[str], score: str, key: str, n: int) -> DataFrame:
     """The ``n`` rows of each group with the highest score, numbered in ``rank_no``; ties go to the smaller key.
 
-    Spark plans this as a group limit on both sides of the shuffle, so each task sends at most ``n`` rows per group.
+    For ``n`` up to 1,000 Spark plans a group limit on both sides of the shuffle, so each task sends at most ``n`` rows
+    per group, however large the group is.
     """
     if n < 1:
         raise ValueError(f"a ranking needs at least one place, got {n}")

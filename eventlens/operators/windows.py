@@ -124,7 +124,7 @@ def count_spans(spans: DataFrame, keys: Sequence[str], windows: Windows) -> Data
 def counts_at(spans: DataFrame, wanted: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
     """Like :func:`count_spans`, but only for the keys and windows in ``wanted``, without unfolding the others.
 
-    An empty span at each wanted window makes a steady span begin there.
+    A span that counts nothing at each wanted window makes a steady span begin there.
     """
     wanted = wanted.select(*keys, WINDOW_END).distinct()
     markers = wanted.select(*keys, *[F.col(WINDOW_END).alias(end) for end in SPAN], F.lit(0).alias("cnt"))

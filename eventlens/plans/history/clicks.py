@@ -61,12 +61,12 @@ def merge_into_history(
     row. ``origin`` says whether the event came from the history, the feed or both.
     """
     events = KeyedTable(output / "events", EVENT_KEY, partition_by=["epoch_day"])
-    dated = {"epoch_day": floor_div(F.col("epoch_s"), DAY_S)}
-    known = history.withColumns(dated).groupBy(*EVENT_KEY).agg(F.max_by("category_id", "seq").alias("category_id"))
-    events.upsert(known.withColumns({"origin": F.lit("history"), "line_seq": F.lit(None).cast("long")}), batch_id=0)
+    if not events.batch_ids():
+        known = _with_day(history).groupBy(*EVENT_KEY).agg(F.max_by("category_id", "seq").alias("category_id"))
+        events.upsert(known.withColumns({"origin": F.lit("history"), "line_seq": F.lit(None).cast("long")}), 0)
 
     def handle(batch: MicroBatch) -> None:
-        landed = screen(batch).select(*CLICK_FIELDS, F.col("seq").alias("line_seq")).withColumns(dated)
+        landed = _with_day(screen(batch).select(*CLICK_FIELDS, F.col("seq").alias("line_seq")))
         stored = events.lookup(landed, EVENT_KEY, before=batch.id + 1)
         merged = (
             stack(landed, stored)
@@ -81,3 +81,7 @@ def merge_into_history(
 
     run_stream(parse_click_lines(lines), output, handle, trigger)
     return events
+
+
+def _with_day(clicks: DataFrame) -> DataFrame:
+    return clicks.withColumn("epoch_day", floor_div(F.col("epoch_s"), DAY_S))

@@ -26,6 +26,7 @@ from eventlens.streaming.quarantine import screen
 WINDOW = "10 seconds"
 DELAY = "2 seconds"
 READINGS_VIEW = "sensor_feed"
+MEDIAN = exact_median("temperature", "median_temperature")
 
 SUMMARIZE_READINGS = f"""
 SELECT sensor_id, unix_millis(window.end) AS window_end_ms, count(*) AS cnt,
@@ -72,7 +73,7 @@ def publish_window_results(
     readings: DataFrame,
     output: Folder,
     *,
-    function: WindowFunction = exact_median("temperature", "median_temperature"),
+    function: WindowFunction = MEDIAN,
     keys: Sequence[str] = ("sensor_id",),
     window: str = WINDOW,
     slide: str = "5 seconds",

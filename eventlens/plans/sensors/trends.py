@@ -4,20 +4,41 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import HOUR_S, floor_to, seconds_to_ms
 from eventlens.operators.aggregates import Aggregate, aggregate_groups
+from eventlens.operators.callbacks import ship_with_tasks
 from eventlens.operators.windows import HOURS, WINDOW_END, Windows, each_window, with_span
 from eventlens.plans.sensors.temperature import usable
 
-# The accumulator is (count, sum, least, greatest).
+ship_with_tasks(__name__)
+
+# The count, sum, least and greatest of some temperatures.
+Summary = tuple[int, float, float, float]
+
+
+def _merge(one: Summary, other: Summary) -> Summary:
+    counts, sums, minimums, maximums = zip(one, other)
+    return sum(counts), sum(sums), min(minimums), max(maximums)
+
+
+def _add(summary: Summary, values: np.ndarray) -> Summary:
+    return _merge(summary, (len(values), float(values.sum()), float(values.min()), float(values.max())))
+
+
+def _result(summary: Summary) -> Summary:
+    count, degrees, minimum, maximum = summary
+    return count, degrees / count, minimum, maximum
+
+
 COUNT_MEAN_AND_RANGE = Aggregate(
     start=lambda: (0, 0.0, math.inf, -math.inf),
-    add=lambda a, values: (a[0] + len(values), a[1] + values.sum(), min(a[2], values.min()), max(a[3], values.max())),
-    merge=lambda a, b: (a[0] + b[0], a[1] + b[1], min(a[2], b[2]), max(a[3], b[3])),
-    result=lambda a: (a[0], a[1] / a[0], a[2], a[3]),
+    add=_add,
+    merge=_merge,
+    result=_result,
     schema="cnt bigint, avg_temperature double, min_temperature double, max_temperature double",
 )
 

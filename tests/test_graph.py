@@ -8,6 +8,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 
+from eventlens.operators import graph
 from eventlens.operators.graph import connected_components, hops_from, page_rank
 from eventlens.operators.itemsets import frequent_itemsets
 from eventlens.plans.pages.queries import page_importance
@@ -48,6 +49,18 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     assert rows_of(labels) == sorted(expected.items())
 
 
+def test_hops_along_long_chains_that_branch_rejoin_and_loop(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_LEVELS_BEFORE_LEAPS", 2)
+    walks = [range(300), [40, *range(1000, 1020), 250], [299, 0], [7, 2000, 2001], [3000, 3001, 3002, 3000, 3003]]
+    edges = [edge for walk in walks for edge in pairwise(walk)]
+    expected, level = dict.fromkeys(sorted({node for edge in edges for node in edge})), {0}
+    for depth in range(len(expected)):
+        expected.update(dict.fromkeys(level, depth))
+        level = {target for source, target in edges if source in level and expected[target] is None}
+    nodes = spark.createDataFrame([(node,) for node in expected], ["node"])
+    assert dict(rows_of(hops_from(nodes, spark.createDataFrame(edges, ["source", "target"]), start=0))) == expected
+
+
 def test_nothing_is_reached_from_a_missing_start(spark):
     hops = hops_from(spark.range(2).toDF("node"), spark.createDataFrame([(0, 1)], ["source", "target"]), start=9)
     assert rows_of(hops) == [(0, None), (1, None)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -42,6 +43,12 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert Path(scratch_folder(spark).path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
 def test_keyed_table_through_upserts_deletes_and_merges(spark, output):
     table = KeyedTable(output, ["key"], partition_by=["part"], merge_every=2)
     versions = [{1: "a", None: "b"}, {1: "c", None: "b", 2: "d"}, {2: "d"}, {}, {None: "e", 2: "f"}, {2: "f"}, {3: "g"}]
