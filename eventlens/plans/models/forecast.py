@@ -1,7 +1,8 @@
 """The next day's page views per category and hour.
 
 A category's forecast is the site's, times the category's share of that hour. The site's hours are learned from days
-of the same kind, working day or weekend, and the shares from all days, with recent days weighing more in both.
+of the same kind, working day or weekend, grown by the site's trend. The shares are learned from all days. Recent days
+weigh more in both.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from eventlens.sources.clicks import views_with
 HOURS_AHEAD = 24
 LOOKBACK_DAYS = 28
 DAILY_DECAY = 0.85
+TYPICAL_DAILY_GROWTH = 0.02
 # A category's own hourly pattern counts as much as the site's once it has this many views in that hour of the day.
 PATTERN_PRIOR_VIEWS = 200
 
@@ -64,4 +66,19 @@ def _site_model(site: np.ndarray, cutoff_s: int) -> tuple[np.ndarray, np.ndarray
     recency = DAILY_DECAY ** np.arange(LOOKBACK_DAYS - 1, -1, -1)[:, np.newaxis]
     feed_had_begun = (site.cumsum() > 0).reshape(days.shape)
     weights = recency * feed_had_begun * np.where(is_weekend[:-1] == is_weekend[-1], 1.0, _OTHER_KIND_WEIGHT)
-    return (weights * days).sum(axis=0) / np.maximum(weights.sum(axis=0), 1e-12), (recency * days).sum(axis=0)
+    whole_days = feed_had_begun.all(axis=1) & days.any(axis=1)
+    growth = _daily_growth(days.sum(axis=1), is_weekend[:-1].mean(axis=1), whole_days)
+    as_of_today = days * np.exp(growth * np.arange(LOOKBACK_DAYS, 0, -1))[:, np.newaxis]
+    return (weights * as_of_today).sum(axis=0) / np.maximum(weights.sum(axis=0), 1e-12), (recency * days).sum(axis=0)
+
+
+def _daily_growth(totals: np.ndarray, weekend_share: np.ndarray, usable: np.ndarray) -> float:
+    """The slope of the logarithm of the daily totals, apart from weekends, shrunk towards 0 as far as it is unsure."""
+    design = np.column_stack([np.arange(len(totals)), np.ones(len(totals)), weekend_share])[usable]
+    spare_days = len(design) - design.shape[1]
+    if spare_days < 1:
+        return 0.0
+    levels, solver = np.log(totals[usable]), np.linalg.pinv(design)
+    coefficients = solver @ levels
+    slope_variance = np.sum((levels - design @ coefficients) ** 2) / spare_days * np.sum(solver[0] ** 2)
+    return coefficients[0] * TYPICAL_DAILY_GROWTH**2 / (TYPICAL_DAILY_GROWTH**2 + slope_variance)

@@ -90,6 +90,19 @@ def test_forecast_beats_repeating_yesterday(spark, large_tables):
     assert error < 0.8 * naive_error
 
 
+def test_forecast_follows_growth_weekends_and_each_categorys_hours(spark):
+    def views(category: int, hour: int) -> float:
+        weekend = 1.3 if hour // 24 in (-3, -2) else 1.0
+        return 1000 * category * 1.02 ** (hour // 24) * weekend * (2 + np.sin(2 * np.pi * hour / 24 + category))
+
+    cells = [(category, hour, int(views(category, hour))) for category in (1, 2) for hour in range(-8 * 24, 0)]
+    clicks = spark.createDataFrame(cells, ["category_id", "hour", "n"]).selectExpr(
+        "category_id", f"{CUTOFF_S} + 3600 * hour AS epoch_s", "explode(array_repeat('pv', int(n))) AS behavior"
+    )
+    forecasts = [forecast for _, _, forecast in rows_of(forecast_views(clicks, CUTOFF_S))]
+    np.testing.assert_allclose(forecasts, [views(category, hour) for category in (1, 2) for hour in range(24)], 0.03)
+
+
 def test_a_category_seen_only_long_ago_is_forecast_as_idle(spark):
     clicks = spark.createDataFrame([("pv", 1, 0)], "behavior string, category_id long, epoch_s long")
     assert [forecast for _, _, forecast in rows_of(forecast_views(clicks, CUTOFF_S))] == [0.0] * 24
