@@ -70,6 +70,18 @@ URLS += ["/s.css", "/s.js", "/s.png", "/s.ico", "/s.css?v=1", "/s.CSS", "/s.json
 USERS = [-1, 1, 2, 3, 4, 5, 6, 1386072, 3000800, 2**63 - 1]
 WORDS = ["the", "", "The", "a", "b\tc", "\xe9", "e\u0301", "\xa0", "\U0001f600", "scala", "Scala", "xscala"]
 
+# These come last in their feeds and sit on, and one unit to each side of, the limits that the jobs apply.
+LATER = MIDNIGHT + 60 * 86_400
+EDGE_CLICKS = [
+    *[(31 + n, 1, 1, "pv", LATER + at) for n, at in enumerate([-7 * 86_400, -6 * 86_400, 0, -1, 1, -2])],
+    *[(40, 2, 1, behavior, LATER + 5) for behavior in ("buy", "cart", "pv")],
+]
+EDGE_CAMPAIGN_EVENTS = [
+    *[(50, "CLICK", "edge", LATER * 1000 + at) for at in (198, -1, 199, -2)],
+    *[(51, behavior, "edge", LATER * 1000) for behavior in ("UNINSTALL", "INSTALL", "DOWNLOAD", "CLICK")],
+    *[(51, "INSTALL", "edge", LATER * 1000 + at) for at in (3_600_000, 3_600_001)],
+]
+
 
 class _Maker:
     def __init__(self, seed: int):
@@ -118,15 +130,18 @@ class _Maker:
         times = self.times(500, MIDNIGHT - 3 * 86_400, steps, [1, 300, 301, 3600, 3601, 90_000])
         rows = self.feed(times, lambda clock, time: (*self.click(time, 0.04), _instant(clock, 999)))
         ancient = [(1, 1, 1, "pv", time, rows[0][-1]) for time in (-1, 0, 3600)]
-        return self.numbered(self.mixed_in(rows, ancient))
+        edges = [(*click, _instant(LATER, 0)) for click in EDGE_CLICKS]
+        return self.numbered(self.mixed_in(rows, ancient) + edges)
 
     def behavior_lines(self, history: list[tuple]) -> list[tuple]:
+        history = history[: -len(EDGE_CLICKS)]
         start = max(row[5] or 0 for row in history) // 300 * 300
         times = self.times(400, start, [0, 0, 0, 1, 29, 30, 60, 150], [1, 299, 300, 301, 3600, 3601])
         rows = self.feed(times, lambda _, time: (",".join(map(str, self.click(time, 0))),))
         resent = [f"{user},{item},9,{behavior},{time}" for _, user, item, _, behavior, time, _ in history[-30:]]
         extra = [(line.format(t=start),) for line in BROKEN_CLICK_LINES + STRANGE_CLICK_LINES + resent]
-        return self.numbered([("clicks.csv", *row) for row in self.mixed_in(rows, extra)])
+        edges = [(",".join(map(str, click)),) for click in EDGE_CLICKS]
+        return self.numbered([("clicks.csv", *row) for row in self.mixed_in(rows, extra) + edges])
 
     def access_log(self) -> list[tuple]:
         def request(_: int, time: int) -> tuple:
@@ -136,7 +151,9 @@ class _Maker:
         steps, delays = [0, 0, 1, 1, 1, 2, 5] * 20 + [600, 601], [1, 2, 4, 5, 6, 7, 11, 600, 605, 606, 611]
         rows = self.feed(self.times(500, MIDNIGHT - 400, steps, delays), request)
         extra = [(line.format(t=_log_time(MIDNIGHT + 86_400)),) for line in BROKEN_LOG_LINES]
-        return self.numbered(self.mixed_in(rows, [*extra, ("10.0.0.9 ann - 29/02/2000:00:00:00 +0000 GET /island",)]))
+        extra.append(("10.0.0.9 ann - 29/02/2000:00:00:00 +0000 GET /island",))
+        edges = [(f"10.0.0.8 - - {_log_time(LATER + at)} +0000 GET /{at}",) for at in (0, 600, 1201)]
+        return self.numbered(self.mixed_in(rows, extra) + edges)
 
     def marketing_events(self) -> list[tuple]:
         def event(_: int, time: int) -> tuple:
@@ -144,7 +161,7 @@ class _Maker:
             return self.pick(range(25)), behavior, self.pick(["store", "Store", "", "a\r\nb"]), self.pick([time])
 
         steps, delays = [0, 1, 198, 199, 4602, 5000] * 12 + [3_600_000], [1, 199, 200, 5000, 3_600_000, 3_700_000]
-        return self.numbered(self.feed(self.times(300, MIDNIGHT * 1000, steps, delays), event))
+        return self.numbered(self.feed(self.times(300, MIDNIGHT * 1000, steps, delays), event) + EDGE_CAMPAIGN_EVENTS)
 
     def sensor_readings(self) -> list[tuple]:
         def reading(clock: int, time: int) -> tuple:
@@ -153,7 +170,9 @@ class _Maker:
             return sensor, self.pick([time]), degrees, _instant(clock, self.pick([0, 1], 0))
 
         steps, delays = [0, 0, 1, 1, 2, 5] * 15 + [60, 61, 600], [1, 2, 3, 12, 61, 62, 66, 67, 72, 700]
-        return self.numbered(self.feed(self.times(500, MIDNIGHT, steps, delays), reading))
+        pauses = [(0, 0, 0), (60, 600, 0), (121, 1200, 1)]
+        edges = [("edge", LATER + at, 1.0, _instant(LATER + arrival, micros)) for at, arrival, micros in pauses]
+        return self.numbered(self.feed(self.times(500, MIDNIGHT, steps, delays), reading) + edges)
 
     def sensor_messages(self) -> list[tuple]:
         payloads = [b"p,1,-2.5", b"p,1,+3,more", "\xe9 ,0000000001,07".encode(), b"", b"p,1", b",1,2", b"p,1,NaN"]
