@@ -41,7 +41,7 @@ def track_connections(
     """Keep each sensor's connected periods in ``sessions``; one ends when nothing arrives for longer than ``gap``."""
     sessions = SessionTable(output / "sessions", ["sensor_id"], 1000 * duration_ms(gap), "us", {"cnt": row_count()})
     stream = with_values(readings, "sensor_id").select("sensor_id", "arrived_at")
-    run_stream(stream, output, lambda batch: sessions.add(batch.rows, F.unix_micros("arrived_at"), batch.id), trigger)
+    run_stream(stream, output, lambda batch: sessions.add(batch, F.unix_micros("arrived_at")), trigger)
     return sessions
 
 

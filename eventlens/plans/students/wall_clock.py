@@ -55,7 +55,8 @@ def track_class_activity(
     )
 
     def handle(batch: MicroBatch) -> None:
-        activity.sessions.add(batch.rows, F.col(_NOW), batch.id)
+        batch.pin(windows=kinds)
+        activity.sessions.add(batch, F.col(_NOW))
         parts = [contributions(_in_windows(batch.rows, *kind), _WINDOW_KEY, measures) for kind in kinds.items()]
         current = batch.cache(combine(stack(*parts, batch.carried(OPEN_WINDOWS)), _WINDOW_KEY, measures))
         activity.windows.upsert(current, batch.id)

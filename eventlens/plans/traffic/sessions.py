@@ -20,5 +20,5 @@ def track_user_sessions(
     measures = {"event_count": row_count(), "views": row_count(is_view()), "buys": row_count(is_buy())}
     sessions = SessionTable(output / "sessions", ["user_id"], duration_ms(gap), "ms", measures)
     stream = with_values(clicks, "user_id", "epoch_s").select("user_id", "epoch_s", "behavior")
-    run_stream(stream, output, lambda batch: sessions.add(batch.rows, seconds_to_ms(), batch.id), trigger)
+    run_stream(stream, output, lambda batch: sessions.add(batch, seconds_to_ms()), trigger)
     return sessions

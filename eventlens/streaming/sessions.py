@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
 from eventlens.operators.measures import Measures
 from eventlens.operators.sessions import FIRST_TIME, LAST_TIME, sessionize
 from eventlens.sinks.tables import KeyedTable
+from eventlens.streaming.microbatch import MicroBatch
 
 
 class SessionTable(KeyedTable):
@@ -27,13 +28,14 @@ class SessionTable(KeyedTable):
         self._measures = measures
         super().__init__(folder, [*owners, self._start])
 
-    def add(self, rows: DataFrame, time: Column, batch_id: int) -> None:
+    def add(self, batch: MicroBatch, time: Column) -> None:
         """Merge a batch of rows into the sessions of their keys, writing only the sessions that change."""
-        stored = self.lookup(rows, self._owners, before=batch_id)
+        batch.pin(gap=self._gap)
+        stored = self.lookup(batch.rows, self._owners, before=batch.id)
         earlier = None
         if stored is not None:
             bounds = F.col(self._start).alias(FIRST_TIME), (F.col(self._end) - self._gap).alias(LAST_TIME)
             earlier = stored.select(*self._owners, *bounds, *self._measures)
-        merged = sessionize(rows, self._owners, time, self._gap, self._measures, earlier)
+        merged = sessionize(batch.rows, self._owners, time, self._gap, self._measures, earlier)
         bounds = F.col(FIRST_TIME).alias(self._start), (F.col(LAST_TIME) + self._gap).alias(self._end)
-        self.replace(stored, merged.select(*self._owners, *bounds, *self._measures), batch_id)
+        self.replace(stored, merged.select(*self._owners, *bounds, *self._measures), batch.id)
