@@ -4,28 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.folders import materialize
+from eventlens.operators.rows import unused_name
 from eventlens.operators.skew import key_hash, measure_spread
 from eventlens.session import shuffle_partitions
 
-_SALT = "_salt"
+MAX_BROADCAST_BYTES = 32 << 20
+
+_ROW_BYTES = 96
 
 
 class SaltedSide:
     """The large side of many-to-one joins, with its hot keys spread over all tasks.
 
     The rows, which should be distinct, are read once to find those keys. A row of a hot key gets a salt from its own
-    content, so a retried task repeats it, and only the partners of hot keys are copied to every salt.
+    content, or from its ``spread_by`` columns, so a retried task repeats it, and only the partners of hot keys are
+    copied to every salt.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()):
         self._rows, self._keys, self._every_salt = rows, list(keys), None
+        self._salt = unused_name(rows, "_salt")
         [spread] = measure_spread(rows, [key_hash(keys)])
         if spread.hot:
             salts = F.when(key_hash(keys).isin(spread.hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
-            self._rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+            self._rows = rows.withColumn(self._salt, F.pmod(F.xxhash64(*spread_by or rows.columns), salts).cast("int"))
             self._every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
     def join(self, one: DataFrame, how: str = "inner") -> DataFrame:
@@ -35,7 +41,8 @@ class SaltedSide:
         """
         if self._every_salt is None:
             return self._rows.join(one, self._keys, how)
-        return self._rows.join(one.withColumn(_SALT, self._every_salt), [*self._keys, _SALT], how).drop(_SALT)
+        copies = one.withColumn(self._salt, self._every_salt)
+        return self._rows.join(copies, [*self._keys, self._salt], how).drop(self._salt)
 
 
 def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,6 +50,24 @@ def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str =
     return SaltedSide(many, keys).join(one, how)
 
 
+class Lookup:
+    """The smaller side of inner and left joins, saved to scratch space and weighed.
+
+    It is broadcast if its rows, with their ``extra_bytes`` of text or lists, take at most ``MAX_BROADCAST_BYTES``.
+    Otherwise both sides are shuffled, with the hot keys of the larger one spread over all tasks.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], extra_bytes: Column | int = 0):
+        self.rows, self._keys = materialize(rows), list(keys)
+        self.count, size = self.rows.agg(F.count("*"), F.sum(F.lit(_ROW_BYTES).cast("long") + extra_bytes)).first()
+        self._fits = (size or 0) <= MAX_BROADCAST_BYTES
+
+    def join(self, many: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
+        if self._fits:
+            return many.join(F.broadcast(self.rows), self._keys, how)
+        return SaltedSide(many, self._keys, spread_by).join(self.rows, how)
+
+
 def _join_on_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys]).distinct()
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], how)

@@ -32,3 +32,11 @@ def stack(*parts: DataFrame | None) -> DataFrame:
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows over all tasks before they unfold into many; adaptive execution would pack them into a few."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of the rows has it in any letter case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
