@@ -1,8 +1,8 @@
 """The next day's page views per category and hour.
 
 A category's forecast is the site's, times the category's share of that hour. The site's hours are learned from days
-of the same kind, working day or weekend, grown by the site's trend. The shares are learned from all days. Recent days
-weigh more in both.
+of the same kind, working day or weekend, grown by the site's trend. The shares are learned from all days. The whole
+history counts in both, recent days more.
 """
 
 from __future__ import annotations
@@ -17,33 +17,39 @@ from eventlens.operators.windows import WINDOW_END
 from eventlens.sources.clicks import views_with
 
 HOURS_AHEAD = 24
-LOOKBACK_DAYS = 28
+# The start of the year 2000. Earlier times come from clocks that were reset.
+EARLIEST_PLAUSIBLE_S = 946_684_800
 DAILY_DECAY = 0.85
 TYPICAL_DAILY_GROWTH = 0.02
 # A category's own hourly pattern counts as much as the site's once it has this many views in that hour of the day.
 PATTERN_PRIOR_VIEWS = 200
 
-_LOOKBACK_HOURS = LOOKBACK_DAYS * HOURS_AHEAD
+# Until this share of all views has come, the feed has not begun and an hour without views says nothing.
+_STRAY_SHARE = 1e-3
+# Growth stays well below the decay, so that older days always weigh less.
+_MAX_DAILY_GROWTH = 0.1
 _OTHER_KIND_WEIGHT = 1e-3
 _EPOCH_WEEKDAY = 3
 
 
-def forecast_views(clicks: DataFrame, cutoff_s: int) -> DataFrame:
-    """``pv_forecast`` for each category viewed before ``cutoff_s`` and each of the 24 hours from then on."""
+def forecast_views(clicks: DataFrame, cutoff_s: int, earliest_s: int = EARLIEST_PLAUSIBLE_S) -> DataFrame:
+    """``pv_forecast`` for each category viewed before ``cutoff_s`` and each of the 24 hours from then on.
+
+    Views before ``earliest_s`` only list their category. The site's total of each hour since then is collected.
+    """
     views = views_with(clicks, "category_id").where(F.col("epoch_s") < cutoff_s)
-    # Slots count the hours of the lookback from 0. Older views fall into slot -1, which only lists their category.
-    slot = F.greatest(floor_div(F.col("epoch_s") - cutoff_s, HOUR_S) + _LOOKBACK_HOURS, F.lit(-1))
+    # Slots are hours, and the last one before the cutoff is -1.
+    slot = F.when(F.col("epoch_s") >= earliest_s, floor_div(F.col("epoch_s") - cutoff_s, HOUR_S))
     history = materialize(views.groupBy("category_id", slot.alias("slot")).count())
-    recent = history.where(F.col("slot") >= 0)
 
-    site = np.zeros(_LOOKBACK_HOURS)
-    for hour, count in recent.groupBy("slot").sum("count").collect():
-        site[hour] = count
+    totals = dict(history.where(F.col("slot").isNotNull()).groupBy("slot").sum("count").collect())
+    site = np.zeros(-(min(totals, default=-1) // HOURS_AHEAD) * HOURS_AHEAD)
+    site[list(totals)] = list(totals.values())
     expected, usual = _site_model(site, cutoff_s)
 
-    age_days = LOOKBACK_DAYS - 1 - floor_div(F.col("slot"), HOURS_AHEAD)
-    weighted = F.when(F.col("slot") >= 0, F.col("count") * F.pow(F.lit(DAILY_DECAY), age_days)).otherwise(0.0)
-    hour_of_day = F.col("slot") % HOURS_AHEAD
+    age_days = -1 - floor_div(F.col("slot"), HOURS_AHEAD)
+    weighted = F.coalesce(F.col("count") * F.pow(F.lit(DAILY_DECAY), age_days), F.lit(0.0))
+    hour_of_day = F.pmod("slot", F.lit(HOURS_AHEAD))
     hourly = [F.sum(F.when(hour_of_day == hour, weighted).otherwise(0.0)) for hour in range(HOURS_AHEAD)]
     categories = history.groupBy("category_id").agg(F.sum(weighted).alias("total"), F.array(*hourly).alias("hourly"))
     hours = categories.select("category_id", "total", F.posexplode("hourly").alias("hour", "own"))
@@ -60,25 +66,28 @@ def forecast_views(clicks: DataFrame, cutoff_s: int) -> DataFrame:
 
 def _site_model(site: np.ndarray, cutoff_s: int) -> tuple[np.ndarray, np.ndarray]:
     """From the site's views per slot: its expected views in each coming hour, and its weighted past views in each."""
-    starts_s = cutoff_s + HOUR_S * np.arange(-_LOOKBACK_HOURS, HOURS_AHEAD)
+    starts_s = cutoff_s + HOUR_S * np.arange(-len(site), HOURS_AHEAD)
     is_weekend = ((starts_s // DAY_S + _EPOCH_WEEKDAY) % 7 >= 5).reshape(-1, HOURS_AHEAD)
     days = site.reshape(-1, HOURS_AHEAD)
-    recency = DAILY_DECAY ** np.arange(LOOKBACK_DAYS - 1, -1, -1)[:, np.newaxis]
-    feed_had_begun = (site.cumsum() > 0).reshape(days.shape)
-    weights = recency * feed_had_begun * np.where(is_weekend[:-1] == is_weekend[-1], 1.0, _OTHER_KIND_WEIGHT)
-    whole_days = feed_had_begun.all(axis=1) & days.any(axis=1)
-    growth = _daily_growth(days.sum(axis=1), is_weekend[:-1].mean(axis=1), whole_days)
-    as_of_today = days * np.exp(growth * np.arange(LOOKBACK_DAYS, 0, -1))[:, np.newaxis]
-    return (weights * as_of_today).sum(axis=0) / np.maximum(weights.sum(axis=0), 1e-12), (recency * days).sum(axis=0)
+    days_ago = np.arange(len(days), 0, -1)[:, np.newaxis]
+    recency = DAILY_DECAY ** (days_ago - 1)
+    observed = ((site > 0) | (site.cumsum() > _STRAY_SHARE * site.sum())).reshape(days.shape)
+    weights = recency * observed * np.where(is_weekend[:-1] == is_weekend[-1], 1.0, _OTHER_KIND_WEIGHT)
+    whole_days = observed.all(axis=1) & days.any(axis=1)
+    growth = _daily_growth(days.sum(axis=1), is_weekend[:-1].mean(axis=1), whole_days * recency[:, 0])
+    grown = weights * np.exp(growth * days_ago * (weights > 0)) * days
+    return grown.sum(axis=0) / np.maximum(weights.sum(axis=0), 1e-12), (recency * days).sum(axis=0)
 
 
-def _daily_growth(totals: np.ndarray, weekend_share: np.ndarray, usable: np.ndarray) -> float:
+def _daily_growth(totals: np.ndarray, weekend_share: np.ndarray, weights: np.ndarray) -> float:
     """The slope of the logarithm of the daily totals, apart from weekends, shrunk towards 0 as far as it is unsure."""
-    design = np.column_stack([np.arange(len(totals)), np.ones(len(totals)), weekend_share])[usable]
+    usable, scale = weights > 0, np.sqrt(weights)
+    design = np.column_stack([np.arange(-len(totals), 0) * scale, scale, weekend_share * scale])[usable]
     spare_days = len(design) - design.shape[1]
     if spare_days < 1:
         return 0.0
-    levels, solver = np.log(totals[usable]), np.linalg.pinv(design)
+    levels, solver = np.log(totals[usable]) * scale[usable], np.linalg.pinv(design)
     coefficients = solver @ levels
     slope_variance = np.sum((levels - design @ coefficients) ** 2) / spare_days * np.sum(solver[0] ** 2)
-    return coefficients[0] * TYPICAL_DAILY_GROWTH**2 / (TYPICAL_DAILY_GROWTH**2 + slope_variance)
+    slope = coefficients[0] * TYPICAL_DAILY_GROWTH**2 / (TYPICAL_DAILY_GROWTH**2 + slope_variance)
+    return float(np.clip(slope, -_MAX_DAILY_GROWTH, _MAX_DAILY_GROWTH))

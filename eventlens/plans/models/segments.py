@@ -37,5 +37,5 @@ def _fit(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
     for attempt in range(_ATTEMPTS):
         model = k_means.setSeed(seed + attempt).fit(profiles)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise ArithmeticError(f"one of {segments} segments stayed empty in {_ATTEMPTS} attempts; ask for fewer")

@@ -103,6 +103,12 @@ def test_forecast_follows_growth_weekends_and_each_categorys_hours(spark):
     np.testing.assert_allclose(forecasts, [views(category, hour) for category in (1, 2) for hour in range(24)], 0.03)
 
 
+def test_views_from_forty_days_back_count_towards_the_forecast(spark):
+    clicks = spark.range(2400).selectExpr("'pv' AS behavior", "1L AS category_id", f"{CUTOFF_S} + 36 * id AS epoch_s")
+    forecasts = rows_of(forecast_views(clicks.withColumn("epoch_s", F.col("epoch_s") - 40 * 86_400), CUTOFF_S))
+    assert len(forecasts) == 24 and all(0 < forecast < 1 for _, _, forecast in forecasts)
+
+
 def test_a_category_seen_only_long_ago_is_forecast_as_idle(spark):
     clicks = spark.createDataFrame([("pv", 1, 0)], "behavior string, category_id long, epoch_s long")
     assert [forecast for _, _, forecast in rows_of(forecast_views(clicks, CUTOFF_S))] == [0.0] * 24
