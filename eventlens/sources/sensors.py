@@ -13,27 +13,36 @@ READING_FIELDS = ("sensor_id", "epoch_s", "temperature")
 
 
 def parse_sensor_lines(lines: DataFrame) -> DataFrame:
-    """Type the three fields of each ``line``, on a table or a stream."""
-    return _parse(lines, F.col("line"), {"blank": F.trim("line") == ""}, raw="line")
+    """Type the three fields of each ``line``, on a table or a stream.
+
+    A line can say all that a typed reading can: an empty field is null, and NaN and infinity are temperatures.
+    """
+    typed = _typed(lines, F.col("line"), F.nullif(field(1), F.lit("")), field(3).try_cast("double"))
+    checks = {
+        "blank": F.trim("line") == "",
+        "too_few_fields": field(3).isNull(),
+        "bad_time": F.isnull("epoch_s") & (field(2) != ""),
+        "bad_temperature": F.isnull("temperature") & (field(3) != ""),
+    }
+    return with_reason(typed, checks, raw="line")
 
 
 def parse_sensor_payloads(messages: DataFrame) -> DataFrame:
-    """Decode the UTF-8 ``payload`` of each message and type its three fields."""
+    """Decode the UTF-8 ``payload`` of each message, which needs an id, a time and a plain decimal temperature."""
     text = F.col("payload").cast("string")
-    checks = {"no_payload": text.isNull(), "not_utf8": ~F.is_valid_utf8(text)}
-    return _parse(messages, text, checks, raw="payload")
-
-
-def _parse(rows: DataFrame, text: Column, first_checks: dict[str, Column], raw: str) -> DataFrame:
-    typed = evaluate_once(
-        with_fields(rows, text, ",", len(READING_FIELDS)),
-        {"sensor_id": field(1), "epoch_s": parse_epoch_seconds(field(2)), "temperature": parse_decimal(field(3))},
-    )
     checks = {
-        **first_checks,
+        "no_payload": text.isNull(),
+        "not_utf8": ~F.is_valid_utf8(text),
         "too_few_fields": field(3).isNull(),
         "empty_id": F.col("sensor_id") == "",
         "bad_time": F.isnull("epoch_s"),
         "bad_temperature": F.isnull("temperature"),
     }
-    return with_reason(typed, checks, raw)
+    return with_reason(_typed(messages, text, field(1), parse_decimal(field(3))), checks, raw="payload")
+
+
+def _typed(rows: DataFrame, text: Column, sensor_id: Column, temperature: Column) -> DataFrame:
+    return evaluate_once(
+        with_fields(rows, text, ",", len(READING_FIELDS)),
+        {"sensor_id": sensor_id, "epoch_s": parse_epoch_seconds(field(2)), "temperature": temperature},
+    )
