@@ -34,15 +34,20 @@ class SaltedSide:
             self._rows = rows.withColumn(self._salt, F.pmod(F.xxhash64(*spread_by or rows.columns), salts).cast("int"))
             self._every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
-    def join(self, one: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to a side that has at most one row per key, in key columns of the same types.
+    def join(self, one: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
+        """Join to a side that has one row per key, or few, in key columns of the same types.
 
-        A right or full join also returns the copies of a hot partner that met no row, so aggregate its result.
+        A right or full join also returns the copies of a hot partner that met no row, so aggregate its result. The
+        other kinds of join may have a further ``condition``.
         """
-        if self._every_salt is None:
-            return self._rows.join(one, self._keys, how)
-        copies = one.withColumn(self._salt, self._every_salt)
-        return self._rows.join(copies, [*self._keys, self._salt], how).drop(self._salt)
+        keys = self._keys
+        if self._every_salt is not None:
+            one, keys = one.withColumn(self._salt, self._every_salt), [*keys, self._salt]
+        if condition is None:
+            return self._rows.join(one, keys, how).drop(self._salt)
+        renamed = {key: f"_partner_{key}" for key in keys}
+        conditions = [condition, *[F.col(key) == F.col(other) for key, other in renamed.items()]]
+        return self._rows.join(one.withColumnsRenamed(renamed), conditions, how).drop(self._salt, *renamed.values())
 
 
 def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -67,6 +72,12 @@ class Lookup:
             return many.join(F.broadcast(self.rows), self._keys, how)
         return SaltedSide(many, self._keys, spread_by).join(self.rows, how)
 
+    def count_matches(self, many: DataFrame) -> DataFrame:
+        """The rows, one per key, that occur in ``many``, with that ``count``. Only counts are shuffled."""
+        if self._fits:
+            return self.join(many.select(*self._keys)).groupBy(*self.rows.columns).count()
+        return self.rows.join(many.groupBy(*self._keys).count(), self._keys)
+
 
 def _join_on_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys]).distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.folders import Folder
 from eventlens.functions.time import duration_s, floor_div
 from eventlens.operators.changelog import IS_ADD, changes
+from eventlens.operators.joins import SaltedSide
 from eventlens.operators.rows import stack
 from eventlens.plans.risk.orders import PAY
 from eventlens.sinks.tables import AppendTable, KeyedTable
@@ -56,8 +57,8 @@ def reconcile_payments(
 
     def handle(batch: MicroBatch) -> None:
         nearby = earlier_neighbours(batch, batch.rows.where(_can_match("epoch_s")), ["tx_id"], within_s)
-        known = None if nearby is None else _reconcile(nearby, within_s)
-        news = batch.cache(changes(known, _reconcile(stack(batch.rows, nearby), within_s)))
+        known = None if nearby is None else match_records(nearby, within_s)
+        news = batch.cache(changes(known, match_records(stack(batch.rows, nearby), within_s)))
         tables.matches.append(news.where(F.col("outcome") == MATCHED).drop(IS_ADD), batch.id)
         tables.unmatched_payments.apply(news.where(F.col("outcome") == NO_RECEIPT), batch.id)
         tables.unmatched_receipts.apply(news.where(F.col("outcome") == NO_PAYMENT), batch.id)
@@ -71,7 +72,7 @@ def reconcile_payments(
     return tables
 
 
-def _reconcile(records: DataFrame, within_s: int) -> DataFrame:
+def match_records(records: DataFrame, within_s: int) -> DataFrame:
     """Match distinct payments and receipts, and list those of either side that have no partner."""
     payments = records.where("is_payment").select("tx_id", "order_id", "epoch_s").toDF(*_PAYMENT)
     receipts = records.where(~F.col("is_payment")).select("tx_id", "pay_channel", "epoch_s").toDF(*_RECEIPT)
@@ -88,17 +89,18 @@ def _reconcile(records: DataFrame, within_s: int) -> DataFrame:
 def _join_nearby(
     rows: DataFrame, time: str, partners: DataFrame, partner_time: str, within_s: int, how: str
 ) -> DataFrame:
-    """Join on the transaction and a cell of time, so that a placeholder id shared by many rows is spread over time."""
+    """Join on the transaction and a cell of time, so that a placeholder id shared by many rows is spread over time.
+
+    A cell that is still hot is salted, and rows that cannot match go around the join.
+    """
     width = 2 * within_s + 1
     first, last = (floor_div(F.col(partner_time) + shift, width) for shift in (-within_s, within_s))
     reach = partners.where(_can_match(partner_time)).withColumn("cell", F.explode(F.sequence(first, last)))
-    conditions = [
-        F.col("tx_id") == F.col("partner_tx_id"),
-        floor_div(F.col(time), width) == F.col("cell"),
-        F.abs(F.col(time) - F.col(partner_time)) <= within_s,
-    ]
-    return rows.join(reach.withColumnRenamed("tx_id", "partner_tx_id"), conditions, how)
+    placed = rows.where(_can_match(time)).withColumn("cell", floor_div(F.col(time), width))
+    is_near = F.abs(F.col(time) - F.col(partner_time)) <= within_s
+    joined = SaltedSide(placed, ["tx_id", "cell"]).join(reach, how, is_near).drop("cell")
+    return stack(joined, rows.where(~_can_match(time)))
 
 
 def _can_match(time: str) -> Column:
-    return (F.col("tx_id") != "") & F.col(time).isNotNull()
+    return F.col("tx_id").isNotNull() & (F.col("tx_id") != "") & F.col(time).isNotNull()
