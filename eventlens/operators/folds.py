@@ -10,20 +10,25 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
 from eventlens.operators.callbacks import ship_with_tasks
-from eventlens.operators.joins import having_key_in, lacking_key_in
+from eventlens.operators.joins import Lookup
 from eventlens.operators.ordered import with_row_number
+from eventlens.operators.rows import stack
 
 ship_with_tasks(__name__)
 
 Record = dict[str, Any]
+Scan = Callable[[pa.StructArray, np.ndarray], pa.StructArray]
 Keep = Callable[[DataFrame], DataFrame]
 
+_PARALLEL_PASSES = 4
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -32,6 +37,9 @@ class Fold:
     ``set_up`` and ``tear_down`` run once per task. A key with more than ``block_rows`` rows is folded in parallel
     blocks, each of which first replays the ``warm_up_rows`` before it. Set that to the number of steps after which the
     fold has forgotten where it began, or to 0 if it never does. It affects speed only.
+
+    ``scan`` is an optional faster form of ``step``. It maps an array of records, and flags for those at which the fold
+    starts afresh, to the array of results. The first record is always flagged.
     """
 
     step: Callable[[Record, Record], Record]
@@ -39,11 +47,20 @@ class Fold:
     tear_down: Callable[[], None] = lambda: None
     warm_up_rows: int = 0
     block_rows: int = 20_000
+    scan: Scan | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.warm_up_rows <= self.block_rows:
             raise ValueError("the warm-up must fit into one block")
 
+    def results(self, records: pa.StructArray, starts: np.ndarray) -> pa.StructArray:
+        if self.scan:
+            return self.scan(records, starts).cast(records.type)
+        steps: list[Record] = []
+        for is_start, record in zip(starts, records.to_pylist()):
+            steps.append(record if is_start else self.step(dict(steps[-1]), record))
+        return pa.array(steps, records.type)
+
 
 def fold_by_key(
     rows: DataFrame, keys: Sequence[str], fields: Sequence[str], fold: Fold, keep: Keep = materialize
@@ -68,14 +85,13 @@ def _fold_groups(records: DataFrame, groups: Sequence[str], fold: Fold) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fold.set_up()
         try:
-            result: Record = {}
+            carry: list[pa.StructArray] = []
             for batch in batches:
-                steps = []
-                for starts, record in zip(batch["_starts"].to_pylist(), batch["_record"].to_pylist()):
-                    result = record if starts else fold.step(dict(result), record)
-                    steps.append(result)
                 layout = pa.struct([field.with_nullable(True) for field in batch["_record"].type])
-                yield batch.set_column(position, "_record", pa.array(steps, layout))
+                starts = np.append(np.ones(len(carry), bool), batch["_starts"].to_numpy(zero_copy_only=False))
+                steps = fold.results(pa.concat_arrays([*carry, batch["_record"].cast(layout)]), starts)
+                yield batch.set_column(position, "_record", steps[len(carry) :])
+                carry = [steps[-1:]]
         finally:
             fold.tear_down()
 
@@ -86,18 +102,30 @@ def _fold_in_blocks(records: DataFrame, keys: Sequence[str], fold: Fold, keep: K
     """Fold blocks independently, then prove the result.
 
     A block's warm-up ends on the last row of the block before. If the two agree on that row, every later step is the
-    same as in one pass. Keys with a seam that disagrees are folded again in one pass.
+    same as in one pass. Behind a key's first seam that disagrees, all blocks are folded again, each from the proven
+    result at that seam. This settles a value that is never forgotten, such as NaN. Only what is still unproven after
+    a few such passes is folded in one piece.
     """
     place = (F.col("_row_no") - 1) % fold.block_rows
     own_block = F.col("_row_no") - 1 - place
+    is_own, is_proven = F.col("_block") == own_block, F.col("_row_no") <= F.col("_seam")
     warms_next = place >= fold.block_rows - fold.warm_up_rows
     blocks = F.when(warms_next, F.array(own_block, own_block + fold.block_rows)).otherwise(F.array(own_block))
-    copies = with_row_number(records, keys, ["seq"], "_row_no").withColumn("_block", F.explode(blocks))
-    folded = keep(_fold_groups(copies, [*keys, "_block"], fold))
-    seams = folded.where(place == fold.block_rows - 1).groupBy(*keys, "seq")
-    unproven = seams.agg(F.count_distinct("_record").alias("_versions")).where(F.col("_versions") > 1)
-    steps = folded.where(F.col("_block") == own_block).select(*records.columns)
-    if unproven.isEmpty():
-        return steps
-    refolded = _fold_groups(having_key_in(records, unproven, keys), keys, fold)
-    return lacking_key_in(steps, unproven, keys).unionByName(refolded)
+    numbered = with_row_number(records, keys, ["seq"], "_row_no").withColumn("_key", F.struct(*keys))
+    pending = copies = numbered.withColumn("_block", F.explode(blocks))
+    proven = []
+    for _ in range(_PARALLEL_PASSES):
+        folded = keep(_fold_groups(pending, ["_key", "_block"], fold))
+        seams = folded.where(place == fold.block_rows - 1).groupBy("_key", "_row_no")
+        seams = seams.agg(F.count_distinct("_record").alias("_versions"), F.max_by("_record", is_own).alias("_carry"))
+        broken = seams.where(F.col("_versions") > 1)
+        if broken.isEmpty():
+            return stack(*proven, folded.where(is_own)).select(*records.columns)
+        first_break = F.min("_row_no").alias("_seam"), F.min_by("_carry", "_row_no").alias("_carry")
+        breaks = Lookup(broken.groupBy("_key").agg(*first_break), ["_key"], F.length(F.to_json(F.struct("*"))))
+        proven.append(breaks.join(folded.where(is_own), "left").where(F.col("_seam").isNull() | is_proven))
+        rest = materialize(breaks.join(copies).where(~is_proven))
+        openings = rest.select("_key", "_block", F.col("_carry").alias("_record")).dropDuplicates(["_key", "_block"])
+        pending = stack(rest.select(*copies.columns), openings)
+    remainder = _fold_groups(stack(rest.where(is_own), openings.dropDuplicates(["_key"])), ["_key"], fold)
+    return stack(*proven, remainder.where(is_own)).select(*records.columns)

@@ -11,6 +11,7 @@ from eventlens.folders import Folder
 from eventlens.operators.folds import Fold
 from eventlens.operators.partitioning import SLICE_NO, slice_by_key
 from eventlens.operators.rolling import RollingExtreme
+from eventlens.plans.students.averages import PAIRWISE_AVERAGE
 from eventlens.sinks.tables import AppendTable, write_once
 from eventlens.streaming.keyed import continue_fold, continue_running
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
@@ -18,12 +19,6 @@ from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_st
 CLASS = ("classes",)
 STUDENT_FIELDS = ("student_name", "age", "classes", "grade")
 
-# Each step halves the weight of all that came before, and a double has under 2,200 binary places.
-PAIRWISE_AVERAGE = Fold(
-    lambda so_far, record: {"student_name": None, "age": 0, "grade": (so_far["grade"] + record["grade"]) / 2},
-    warm_up_rows=2200,
-)
-
 
 def write_slices(students: DataFrame, output: Folder, *, keys: Sequence[str] = CLASS, slices: int = 8) -> DataFrame:
     """Write records to a fixed number of folders under ``slices``, so that each key's rows lie in one of them."""

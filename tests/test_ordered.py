@@ -16,7 +16,8 @@ from eventlens.operators.joins import salted_join
 from eventlens.operators.measures import total
 from eventlens.operators.ordered import running, with_previous
 from eventlens.operators.skew import measure_spread
-from eventlens.plans.students.classes import PAIRWISE_AVERAGE, replay_age_extreme
+from eventlens.plans.students.averages import PAIRWISE_AVERAGE
+from eventlens.plans.students.classes import replay_age_extreme
 from eventlens.session import shuffle_partitions
 from eventlens.sources.tables import SCHEMAS
 from tests.support import in_order, rows_of
@@ -111,6 +112,15 @@ def test_fold_in_blocks_is_exact(spark, step, spoiled):
     assert rows_of(fold_by_key(rows, ["key"], ["value"], fold)) == in_order(expected)
 
 
+def test_the_array_form_of_a_fold_equals_its_steps_across_arrow_batches(spark):
+    students = spark.range(25_000).selectExpr(
+        "id AS seq", "'a' AS student_name", "20 AS age", "if(id % 50 = 0, id, 0) AS classes", "rand(1) AS grade"
+    )
+    fields, stepwise = ["student_name", "age", "grade"], replace(PAIRWISE_AVERAGE, scan=None, warm_up_rows=0)
+    in_arrays, in_steps = (fold_by_key(students, ["classes"], fields, fold) for fold in (PAIRWISE_AVERAGE, stepwise))
+    assert rows_of(in_arrays) == rows_of(in_steps)
+
+
 def test_set_up_and_tear_down_run_once_per_task(spark, table):
     opened, closed = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
     fold = replace(Fold(lambda a, b: b), set_up=lambda: opened.add(1), tear_down=lambda: closed.add(1))
