@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.folders import materialize
 from eventlens.operators.joins import salted_join
 from eventlens.operators.measures import greatest
 from eventlens.operators.ordered import PREVIOUS, running, with_previous
@@ -31,7 +32,7 @@ def funnel(rows: DataFrame, group: str, actor: str, time: str, stages: Mapping[s
         .where(F.col(previous).isNotNull())
     )
     for name, condition in middle_stages:
-        steps = salted_join(rows.where(condition).select(*keys, time).distinct(), reached, keys, "right")
+        steps = salted_join(materialize(rows.where(condition).select(*keys, time).distinct()), reached, keys, "right")
         reached = steps.groupBy(*reached.columns).agg(F.min(F.when(when >= F.col(previous), when)).alias(name))
         previous = name
     reached = reached.withColumn(final, F.when(F.col(final) >= F.col(previous), F.col(final)))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlens.folders import materialize
 from eventlens.operators.joins import salted_join
 from eventlens.operators.measures import combine, contributions, row_count, total
 from eventlens.operators.ordered import running
@@ -40,7 +41,7 @@ def apply_to_windows(
     """Run a window function on the ``columns`` of a table's rows, per key or, with no keys, per whole window."""
     groups, copies = [*keys, *columns, *SPAN], {COPIES: row_count()}
     spans = combine(contributions(with_span(rows, time_ms, windows), groups, copies), groups, copies)
-    return apply_to_spans(spans, keys, windows, function)
+    return apply_to_spans(materialize(spans), keys, windows, function)
 
 
 def exact_median(column: str, name: str) -> WindowFunction:
