@@ -10,7 +10,7 @@ from eventlens.functions.time import duration_s
 from eventlens.operators.joins import lacking_key_in
 from eventlens.operators.rows import with_values
 from eventlens.operators.watermark import AFTER_ALL_TIME, BEFORE_ALL_TIME
-from eventlens.sinks.tables import KeyedTable
+from eventlens.sinks.tables import BucketedTable, KeyedTable
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
 
 CREATE, PAY = "create", "pay"
@@ -26,7 +26,8 @@ def track_order_payments(
     event is too late: it corrects the outcome, and takes the order off the problem list if it was paid in time.
     """
     deadline_s = duration_s(deadline)
-    orders, problems = KeyedTable(output / "orders", ["order_id"]), KeyedTable(output / "problem_orders", ["order_id"])
+    orders = KeyedTable(output / "orders", ["order_id"])
+    problems = BucketedTable(output / "problem_orders", ["order_id"])
 
     def handle(batch: MicroBatch) -> None:
         batch.pin(deadline_s=deadline_s)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,19 +13,32 @@ from eventlens.folders import BatchFolders, Folder
 from eventlens.operators.changelog import IS_ADD, as_additions, changes
 from eventlens.operators.joins import having_key_in, lacking_key_in
 from eventlens.operators.rows import stack
+from eventlens.session import shuffle_partitions
 
 BATCH_ID = "batch_id"
 MAX_LISTED_PARTITIONS = 1000
 
 _LAYOUT = "_layout.json"
 _KEYS = "_keys.json"
+_BUCKET = "_bucket"
+_BUCKET_COUNT = "_buckets.json"
 _MERGE_TIERS = 3
 
 
 def write_once(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Publish rows as a plain Parquet folder unless it exists already, and return what it holds."""
-    folder.publish(rows.write.partitionBy(*partition_by).parquet)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+    """Publish rows as a plain Parquet folder and read them back.
+
+    If the folder exists, it stays as it is, and it is an error unless it holds these very rows.
+    """
+    is_new = folder.publish(rows.write.partitionBy(*partition_by).parquet)
+    stored = folder.spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+    if not is_new and _checksum(stored) != _checksum(rows):
+        raise FileExistsError(f"{folder} was built from other input or settings; use a new output")
+    return stored
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))).first()
 
 
 class AppendTable:
@@ -64,7 +77,8 @@ class KeyedTable:
     """A table with one current row per key, which plain Parquet does not offer.
 
     A batch writes only the rows that it changes, and readers take each key's latest version. So that they need not
-    open every batch, each ``merge_every`` batches are also saved merged into one, and so are those in turn.
+    open every batch, each ``merge_every`` batches are also saved merged into one, and so are those in turn. Columns
+    that start with an underscore only place rows in partitions, and readers do not see them.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], partition_by: Sequence[str] = (), merge_every: int = 20):
@@ -83,7 +97,7 @@ class KeyedTable:
     def declare(self, like: DataFrame) -> None:
         """Record the keys and columns, so that the table can be read before its first batch."""
         (self.folder / _KEYS).publish_json(self.keys)
-        self._changes.declare(as_additions(like))
+        self._changes.declare(self._placed(as_additions(like)))
 
     def batch_ids(self) -> list[int]:
         """The batches applied so far."""
@@ -117,7 +131,7 @@ class KeyedTable:
         if later:
             versions = narrow(stack(*later))
             rows = lacking_key_in(rows, versions, self.keys).unionByName(self._greatest_per_key(versions, BATCH_ID))
-        return rows.where(F.col(IS_ADD)).drop(IS_ADD, BATCH_ID)
+        return rows.where(F.col(IS_ADD)).drop(IS_ADD, BATCH_ID, *[name for name in rows.columns if name[0] == "_"])
 
     def lookup(self, wanted: DataFrame, keys: Sequence[str], before: int) -> DataFrame | None:
         """Stored rows that agree with a row of ``wanted`` in some ``keys``; None if no batch precedes ``before``.
@@ -126,14 +140,15 @@ class KeyedTable:
         """
         if not self._changes.batches.ids(before):
             return None
-        in_wanted_partitions = F.lit(True)
-        for name in set(keys).intersection(self._changes.partition_by):
-            partition = F.concat_ws("", F.col(name).cast("string"))
-            touched = wanted.select(partition).distinct().take(MAX_LISTED_PARTITIONS + 1)
-            if len(touched) <= MAX_LISTED_PARTITIONS:
-                in_wanted_partitions &= partition.isin([row[0] for row in touched])
+        placed, in_wanted_partitions = self._placed(wanted.select(*keys)), F.lit(True)
+        for name in set(placed.columns).intersection(self._changes.partition_by):
+            in_wanted_partitions &= _occurs_in(placed, name)
         return self.read(before, lambda rows: having_key_in(rows.where(in_wanted_partitions), wanted, keys))
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add the hidden partition columns, which must follow from the keys."""
+        return rows
+
     def _parts(self, before: int | None) -> list[tuple[AppendTable, list[int]]]:
         """The fewest stored batches that hold all changes, oldest first. A merged one has the id of its last."""
         parts, covered = [], float("-inf")
@@ -149,9 +164,34 @@ class KeyedTable:
 
     def _write(self, changelog: DataFrame, batch_id: int) -> None:
         (self.folder / _KEYS).publish_json(self.keys)
-        self._changes.append(changelog, batch_id)
+        self._changes.append(self._placed(changelog), batch_id)
         for tier, next_tier in pairwise(self._tiers):
             unmerged = dict(self._parts(batch_id + 1)).get(tier, [])
             if len(unmerged) < self._merge_every:
                 break
             next_tier.append(self._greatest_per_key(tier.read_batches(unmerged), BATCH_ID).drop(BATCH_ID), batch_id)
+
+
+class BucketedTable(KeyedTable):
+    """A keyed table split by a hash of the whole key, so that a lookup reads only the buckets of its own keys.
+
+    The first write fixes the number of buckets at the session's shuffle partitions. A bucket is then what one task of
+    an aggregate by the key holds, so a batch adds at most one file to it.
+    """
+
+    def __init__(self, folder: Folder, keys: Sequence[str]):
+        super().__init__(folder, keys, [_BUCKET])
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        count = self.folder / _BUCKET_COUNT
+        count.publish_json(shuffle_partitions(rows.sparkSession))
+        return rows.withColumn(_BUCKET, F.pmod(F.hash(*self.keys), F.lit(count.read_json())))
+
+
+def _occurs_in(wanted: DataFrame, name: str) -> Column:
+    """A filter on a partition column: the wanted values if they are few, and otherwise their range."""
+    partition = F.concat_ws("", F.col(name).cast("string"))
+    touched = wanted.select(partition).distinct().take(MAX_LISTED_PARTITIONS + 1)
+    if len(touched) <= MAX_LISTED_PARTITIONS:
+        return partition.isin([row[0] for row in touched])
+    return F.col(name).between(*wanted.agg(F.min(name), F.max(name)).first()) | F.col(name).isNull()

@@ -8,13 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
+from eventlens.functions.time import DAY_MS
 from eventlens.operators.measures import Measures
 from eventlens.operators.sessions import FIRST_TIME, LAST_TIME, sessionize
-from eventlens.sinks.tables import KeyedTable
+from eventlens.sinks.intervals import IntervalTable
 from eventlens.streaming.microbatch import MicroBatch
 
+_DAY_LENGTHS = {"ms": DAY_MS, "us": 1000 * DAY_MS}
 
-class SessionTable(KeyedTable):
+
+class SessionTable(IntervalTable):
     """One row per key and session, from ``session_start_<unit>`` to ``session_end_<unit>``, a gap after its last row.
 
     Spark's streaming sessions appear only once a watermark closes them and ignore later rows. Here open sessions are
@@ -22,20 +25,17 @@ class SessionTable(KeyedTable):
     """
 
     def __init__(self, folder: Folder, owners: Sequence[str], gap: int, unit: str, measures: Measures):
-        self._owners = list(owners)
+        super().__init__(folder, owners, f"session_start_{unit}", f"session_end_{unit}", _DAY_LENGTHS[unit])
         self._gap = gap
-        self._start, self._end = f"session_start_{unit}", f"session_end_{unit}"
         self._measures = measures
-        super().__init__(folder, [*owners, self._start])
 
     def add(self, batch: MicroBatch, time: Column) -> None:
-        """Merge a batch of rows into the sessions of their keys, writing only the sessions that change."""
+        """Merge a batch of rows into the stored sessions within a gap of them, writing only those that change."""
         batch.pin(gap=self._gap)
-        stored = self.lookup(batch.rows, self._owners, before=batch.id)
-        earlier = None
+        stored, earlier = self.touching(batch.rows, time, time + self._gap, before=batch.id), None
         if stored is not None:
-            bounds = F.col(self._start).alias(FIRST_TIME), (F.col(self._end) - self._gap).alias(LAST_TIME)
-            earlier = stored.select(*self._owners, *bounds, *self._measures)
-        merged = sessionize(batch.rows, self._owners, time, self._gap, self._measures, earlier)
-        bounds = F.col(FIRST_TIME).alias(self._start), (F.col(LAST_TIME) + self._gap).alias(self._end)
-        self.replace(stored, merged.select(*self._owners, *bounds, *self._measures), batch.id)
+            bounds = F.col(self.start).alias(FIRST_TIME), (F.col(self.end) - self._gap).alias(LAST_TIME)
+            earlier = batch.cache(stored).select(*self.owners, *bounds, *self._measures)
+        merged = sessionize(batch.rows, self.owners, time, self._gap, self._measures, earlier)
+        bounds = F.col(FIRST_TIME).alias(self.start), (F.col(LAST_TIME) + self._gap).alias(self.end)
+        self.replace(stored, merged.select(*self.owners, *bounds, *self._measures), batch.id)

@@ -12,6 +12,7 @@ from eventlens.folders import BatchFolders, scratch_folder
 from eventlens.operators.partitioning import SLICE_NO
 from eventlens.operators.reports import ranking_reports
 from eventlens.plans.students.classes import write_slices
+from eventlens.plans.text.words import count_words
 from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.sinks.text import TextFolder
 from eventlens.sources.tables import read_table
@@ -30,6 +31,15 @@ def test_a_failed_write_leaves_nothing_visible(spark, output):
     assert rows_of(spark.read.parquet(table.folder.path)) == [(0, 0), (1, 0), (2, 1)]
 
 
+def test_a_written_result_survives_a_rerun_and_refuses_other_input(landing, output):
+    landing.add("text_lines", [(1, "a b")])
+    for _ in range(2):
+        assert rows_of(count_words(landing.table("text_lines"), output)) == [("a", 1), ("b", 1)]
+    landing.add("text_lines", [(2, "a")])
+    with pytest.raises(FileExistsError, match="other input"):
+        count_words(landing.table("text_lines"), output)
+
+
 def test_only_entries_of_this_run_are_released(output):
     BatchFolders(output).publish_json(0, "from an earlier run")
     batches = BatchFolders(output)
