@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.folders import Folder
+from eventlens.folders import Folder, materialize
 from eventlens.functions.hashing import bitmap_offset
 from eventlens.functions.time import seconds_to_ms, utc_date
 from eventlens.operators.bloom import build_filter, probe_filter
 from eventlens.operators.rows import stack, with_values
 from eventlens.operators.windows import HOURS, WINDOW_END
-from eventlens.sinks.tables import write_once
+from eventlens.sinks.tables import KeyedTable, write_once
 from eventlens.sources.clicks import is_view, views_with
 
 CANDIDATE_SIZES_LOG2 = (6, 12, 18, 24, 29)
@@ -36,10 +36,23 @@ def compare_bitmap_sizes(clicks: DataFrame, sizes_log2: Sequence[int] = CANDIDAT
 
 
 def write_visitor_sketches(clicks: DataFrame, output: Folder, *, size_log2: int = 14) -> DataFrame:
-    """Write a HyperLogLog sketch of each category's viewers per day to ``sketches``; 8 KiB gives about 1% error."""
-    views = views_with(clicks, "user_id", "category_id", "epoch_s")
-    days = views.groupBy("category_id", utc_date(seconds_to_ms()).alias("event_date"))
-    return write_once(days.agg(F.hll_sketch_agg("user_id", size_log2).alias("sketch")), output / "sketches")
+    """Keep a HyperLogLog sketch of each category's viewers per day in ``sketches``; the default errs by about 1%.
+
+    A later run adds its clicks to the stored sketches. It may be given new clicks only, or the old ones again.
+    """
+    keys = ["category_id", "event_date"]
+    table = KeyedTable(output / "sketches", keys, partition_by=["event_date"])
+    load = max(table.batch_ids(), default=-1) + 1
+    views = views_with(clicks, "user_id", "category_id", "epoch_s").withColumn("event_date", utc_date(seconds_to_ms()))
+    sketches = views.groupBy(*keys).agg(F.hll_sketch_agg("user_id", size_log2).alias("sketch"))
+    if load:
+        sketches = materialize(sketches)
+        both = sketches.join(table.lookup(sketches, keys, load).withColumnRenamed("sketch", "stored"), keys, "left")
+        merged = both.withColumn("sketch", F.coalesce(F.hll_union("stored", "sketch"), "sketch"))
+        sketches = merged.where(~F.col("sketch").eqNullSafe(F.hll_union("stored", "stored"))).drop("stored")
+    if not load or not sketches.isEmpty():
+        table.upsert(sketches, load)
+    return table.read()
 
 
 def estimate_visitors(sketches: DataFrame, days: Sequence[date] | None = None) -> DataFrame:

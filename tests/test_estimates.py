@@ -14,6 +14,7 @@ from eventlens.plans.items.popularity import daily_heavy_hitters
 from eventlens.plans.marketing.campaigns import audience_overlap
 from eventlens.plans.spec_sql import EVENT_DATE
 from eventlens.plans.traffic.sketches import estimate_visitors, write_visitor_sketches
+from eventlens.sinks.tables import KeyedTable
 from tests.support import QUERIES, rows_of, run_sql
 
 VIEWS = f"(SELECT *, {EVENT_DATE} AS day FROM user_behavior WHERE behavior = 'pv' AND epoch_s IS NOT NULL)"
@@ -103,6 +104,16 @@ def test_audience_overlap(spark, tables):
         assert max(abs(either - union), abs(both - shared)) <= max(2, 0.03 * union)
 
 
+def test_stored_sketches_take_new_days_and_new_visitors_but_no_repeats(landing, output):
+    def load(*visits):
+        landing.add("user_behavior", [(0, user, 1, 7, "pv", day * 86_400, None) for user, day in visits])
+        sketches = write_visitor_sketches(landing.table("user_behavior"), output)
+        return sketches.count(), rows_of(estimate_visitors(sketches)), KeyedTable.open(output / "sketches").batch_ids()
+
+    assert load((1, 0), (2, 0)) == (1, [(7, 2)], [0])
+    assert load((3, 0), (2, 1), (4, 1)) == load() == (2, [(7, 4)], [0, 1])
+
+
 def test_overlap_of_audiences_larger_than_their_sketches(spark):
     channel, user = "if(id < 600000, 'a', 'b') AS channel", "if(id < 600000, id, id - 100000) AS user_id"
     [(_, _, either, both)] = rows_of(audience_overlap(spark.range(10**6).selectExpr(channel, user, "'CLICK' behavior")))
