@@ -57,11 +57,15 @@ class Folder:
 
     def publish_json(self, value: Any) -> bool:
         """Publish this path as a small JSON file, unless it exists."""
+        return self.publish_bytes(json.dumps(value).encode())
+
+    def publish_bytes(self, content: bytes) -> bool:
+        """Publish this path as a small file, unless it exists."""
 
         def write(path: str) -> None:
             stream = self._files.create(Folder(self.spark, path)._path, False)
             try:
-                stream.write(json.dumps(value).encode())
+                stream.write(content)
             finally:
                 stream.close()
 
