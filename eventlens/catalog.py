@@ -87,6 +87,7 @@ JOBS: Mapping[str, Job] = {
     "province-counts": Job(ads.count_by_province, ad_clicks=AD_CLICKS),
     "ad-blacklist": Job(ads.blacklist_clickers, ad_clicks=AD_CLICKS),
     "sensor-stats": Job(event_windows.publish_window_stats, readings=Input("sensor_readings", ("parquet", "text"))),
+    "sensor-aggregates": Job(event_windows.publish_window_aggregates, readings=READINGS),
     "sensor-medians": Job(event_windows.publish_window_results, readings=READINGS),
     "sensor-recent-stats": Job(arrival_windows.track_recent_stats, readings=READINGS),
     "sensor-connections": Job(arrival_windows.track_connections, readings=READINGS),

@@ -71,6 +71,13 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     for name, source in job.inputs.items():
         place = "file, folder or Kafka bootstrap servers" if "kafka" in source.formats else "file or folder"
@@ -78,11 +85,15 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
         parser.add_argument(f"{_flag(name)}-format", choices=source.formats, default=source.formats[0])
         if "kafka" in source.formats:
             parser.add_argument("--starting-offsets", default="latest", help="where a new subscription begins")
+            about = "a further option of the Kafka source, such as kafka.group.id=reports; may be repeated"
+            parser.add_argument("--kafka-option", action="append", default=[], type=_key_and_value, help=about)
     parser.add_argument("--output", required=True, help="folder for the job's tables; use the same one to resume")
     for name, option in _options(job).items():
         parser.add_argument(_flag(name), help="default: %(default)s", **option)
     if job.streamed:
         parser.add_argument("--files-per-batch", type=int, help="default: all files that have landed")
+        about = "set rows aside that come after a batch with a greater seq, instead of stopping"
+        parser.add_argument("--quarantine-out-of-order", action="store_true", help=about)
         when = parser.add_mutually_exclusive_group()
         when.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch this often")
         when.add_argument("--end-of-input", action="store_true", help="no more input will come; close all windows")
@@ -91,7 +102,8 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
 def _open(spark: SparkSession, name: str, source: Input, arguments: dict[str, Any]) -> DataFrame:
     place, data_format = arguments[name], arguments[f"{name}_format"]
     if data_format == "kafka":
-        return stream_topic(spark, place, arguments["topic"], arguments["starting_offsets"])
+        options = dict(arguments["kafka_option"])
+        return stream_topic(spark, place, arguments["topic"], arguments["starting_offsets"], options)
     if not source.streamed:
         return read_lines(spark, place) if data_format == "text" else read_feed(spark, place, source.feed)
     if data_format == "text":
@@ -103,7 +115,7 @@ def _run_job(spark: SparkSession, job: Job, arguments: dict[str, Any]) -> None:
     inputs = {name: _open(spark, name, source, arguments) for name, source in job.inputs.items()}
     options = {name: arguments[name] for name in _options(job)}
     if job.streamed:
-        options["trigger"] = Trigger(arguments["every"], arguments["end_of_input"])
+        options["trigger"] = Trigger(*[arguments[name] for name in ("every", "end_of_input", "quarantine_out_of_order")])
     job.function(**inputs, output=Folder(spark, arguments["output"]), **options)
 
 

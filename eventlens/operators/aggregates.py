@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby, islice
 from typing import Any, Generic, TypeVar
@@ -21,6 +21,7 @@ ship_with_tasks(__name__)
 
 Accumulator = TypeVar("Accumulator")
 
+ACCUMULATOR = "accumulator"
 MAX_OPEN_GROUPS = 100_000
 _ROWS_PER_BATCH = 10_000
 
@@ -41,10 +42,12 @@ class Aggregate(Generic[Accumulator]):
 
 def aggregate_groups(rows: DataFrame, keys: Sequence[str], value: str, aggregate: Aggregate) -> DataFrame:
     """Aggregate the non-null values of each group. Only accumulators are shuffled, so a hot group costs no more."""
+    return finish_groups(accumulate_groups(rows, keys, value, aggregate), keys, aggregate)
+
+
+def accumulate_groups(rows: DataFrame, keys: Sequence[str], value: str, aggregate: Aggregate) -> DataFrame:
+    """Each task's pickled ``accumulator`` of each group. These can be stored, and merged with later ones."""
     keys = list(keys)
-    key_fields = rows.select(*keys).schema.toNullable().fields
-    partial_schema = StructType([*key_fields]).add("accumulator", "binary")
-    result_schema = StructType([*key_fields, *StructType.fromDDL(aggregate.schema)])
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         open_groups: dict[tuple, Any] = {}
@@ -57,13 +60,27 @@ def aggregate_groups(rows: DataFrame, keys: Sequence[str], value: str, aggregate
                 yield from _drain(open_groups)
         yield from _drain(open_groups)
 
+    schema = rows.select(*keys).schema.toNullable().add(ACCUMULATOR, "binary")
+    return _map_to_rows(rows.select(*keys, value).dropna(subset=[value]), accumulate, schema)
+
+
+def merge_groups(partials: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> DataFrame:
+    """One ``accumulator`` per group from several."""
+    unfinished = replace(aggregate, result=lambda merged: [pickle.dumps(merged)], schema=f"{ACCUMULATOR} binary")
+    return finish_groups(partials, keys, unfinished)
+
+
+def finish_groups(partials: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> DataFrame:
+    """Each group's result from its accumulators."""
+
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        partials = (row for batch in batches for row in _tuples(batch))
-        for key, group in groupby(partials, key=lambda row: row[:-1]):
+        rows = (row for batch in batches for row in _tuples(batch))
+        for key, group in groupby(rows, key=lambda row: row[:-1]):
             yield *key, *aggregate.result(reduce(aggregate.merge, (pickle.loads(row[-1]) for row in group)))
 
-    partials = _map_to_rows(rows.select(*keys, value).dropna(subset=[value]), accumulate, partial_schema)
-    return _map_to_rows(partials.repartition(*keys).sortWithinPartitions(*keys), finish, result_schema)
+    schema = StructType([*partials.select(*keys).schema.toNullable(), *StructType.fromDDL(aggregate.schema)])
+    together = partials.select(*keys, ACCUMULATOR).repartition(*keys).sortWithinPartitions(*keys)
+    return _map_to_rows(together, finish, schema)
 
 
 def _map_to_rows(

@@ -7,8 +7,11 @@ each row looks itself up; beyond that the rows go through a distributed running
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +22,25 @@ from eventlens.operators.rows import evaluate_once
 MAX_VALUES = 200_000
 MAX_STEPS_PER_CELL = 128
 
+SeqRangeCheck = Callable[[int | None, int | None], None]
+
 
-def with_high_water(rows: DataFrame, value: Column, name: str, start: int) -> tuple[DataFrame, int]:
+def with_high_water(
+    rows: DataFrame, value: Column, name: str, start: int, check_seq_range: SeqRangeCheck | None = None
+) -> tuple[DataFrame, int]:
     """Add the greatest integer ``value`` of the rows with a smaller ``seq``, or ``start`` if that is greater.
 
-    Returns the rows and the mark after the last of them.
+    Returns the rows and the mark after the last of them. ``check_seq_range`` is given their least and greatest ``seq``,
+    which the same pass finds.
     """
-    first_seen = rows.where(value > start).groupBy(value.alias("value")).agg(F.min("seq").alias("seq"))
-    marks = first_seen.orderBy(F.desc("value")).limit(MAX_VALUES + 1).toArrow()
+    seq_range = F.min("seq").alias("seq"), F.max("seq").alias("last_seq")
+    per_value = rows.groupBy(F.greatest(value, F.lit(start)).alias("value")).agg(*seq_range)
+    marks = per_value.orderBy(F.desc("value")).limit(MAX_VALUES + 1).toArrow()
+    if check_seq_range and marks.num_rows <= MAX_VALUES:
+        check_seq_range(pc.min(marks["seq"]).as_py(), pc.max(marks["last_seq"]).as_py())
+    elif check_seq_range:
+        check_seq_range(*rows.agg(*seq_range).first())
+    marks = marks.filter(pc.greater(marks["value"], start))
     if not marks.num_rows:
         return rows.withColumn(name, F.lit(start).cast("long")), start
     reached = marks["value"][0].as_py()

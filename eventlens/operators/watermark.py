@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_ms, floor_to
-from eventlens.operators.high_water import with_high_water
+from eventlens.operators.high_water import SeqRangeCheck, with_high_water
 from eventlens.operators.windows import FIRST_END, LAST_END, Windows, has_windows, with_span
 
 FRONTIER = "frontier_ms"
@@ -41,6 +41,7 @@ def with_open_span(
     lateness: Lateness,
     start: int = BEFORE_ALL_TIME,
     tick_ms: int = 0,
+    check_seq_range: SeqRangeCheck | None = None,
 ) -> tuple[DataFrame, int]:
     """Give each timed row the frontier that it met and the span of the windows that still took it.
 
@@ -52,7 +53,7 @@ def with_open_span(
     """
     step_ms = math.gcd(windows.size_ms, windows.slide_ms, lateness.allowed_ms, tick_ms)
     tick = floor_to(time_ms - (lateness.delay_ms - 1), step_ms)
-    stamped, reached = with_high_water(with_span(rows, time_ms, windows), tick, FRONTIER, start)
+    stamped, reached = with_high_water(with_span(rows, time_ms, windows), tick, FRONTIER, start, check_seq_range)
     first_open = windows.first_end(F.col(FRONTIER) - lateness.allowed_ms)
     return stamped.withColumn(FIRST_END, F.greatest(FIRST_END, first_open)), reached
 

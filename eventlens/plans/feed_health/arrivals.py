@@ -32,10 +32,13 @@ def track_throughput(
     keep_for: str | None = None,
     trigger: Trigger = CATCH_UP,
 ) -> KeyedTable:
-    """Keep the number of rows per behavior and window of arrival time in the table ``throughput``."""
-    count = [F.count("*").alias("cnt")]
-    counts = aggregate_windows(clicks, ["behavior"], F.unix_millis("arrived_at"), Windows.of(window), count, keep_for)
-    return keep_current(counts, output, "throughput", ["behavior", WINDOW_END], trigger)
+    """Keep the number of rows per behavior and window of arrival time in the table ``throughput``.
+
+    A window leaves the state once it is ``keep_for`` old and then ignores rows; by default all are kept.
+    """
+    windows, count = Windows.of(window), F.count("*").alias("cnt")
+    counts = aggregate_windows(clicks, ["behavior"], F.unix_millis("arrived_at"), windows, [count], keep_for)
+    return keep_current(counts, output, "throughput", ["behavior", WINDOW_END], trigger, windows=windows, keep_for=keep_for)
 
 
 def trace_watermark(clicks: DataFrame, delay: str = CLICK_DELAY) -> DataFrame:

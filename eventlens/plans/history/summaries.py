@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.folders import Folder, scratch_folder
-from eventlens.functions.time import DAY_MS, floor_div, seconds_to_ms, utc_date
+from eventlens.folders import BatchFolders, Folder, scratch_folder
+from eventlens.functions.time import DAY_MS, DAY_S, floor_div, seconds_to_ms, utc_date
 from eventlens.operators.rows import stack, with_values
 from eventlens.sinks.tables import KeyedTable, write_once
 from eventlens.sources.clicks import BEHAVIOR_COUNTS, count_behaviors
 from eventlens.streaming.microbatch import CATCH_UP, Trigger
 from eventlens.streaming.native import keep_current
 
+# A load's batch id is its arrival day times this, plus the number of earlier loads of that day.
+LOADS_PER_DAY = 100_000
+
 _ITEM_DAY = ["event_date", "item_id"]
 
 
@@ -34,31 +37,82 @@ def track_users(clicks: DataFrame, output: Folder, *, trigger: Trigger = CATCH_U
 
 
 def load_daily_item_counts(clicks: DataFrame, output: Folder, *, until: str | None = None) -> KeyedTable:
-    """Add each whole arrival day that is not loaded yet to the table ``item_days``, which is split by event date.
+    """Add the clicks that are not loaded yet to the table ``item_days``, which is split by event date.
 
-    The arrival day is the batch id, so a day counts once and a rerun resumes with the first unfinished one. Late
-    clicks correct the days on which they happened; other days are neither read nor written. If clicks are still
-    arriving, pass today's date as ``until`` to leave that day for a later run.
+    Each arrival day is one increment, and a rerun resumes with the first unfinished one. The latest loaded day is
+    counted again and only its changes are written, so rows that have come since are added and none counts twice.
+    Earlier arrival days are not read again, and it is an error if they have grown. Late clicks correct the days on
+    which they happened; other days stay as they are. Arrivals from the date ``until`` on are left for a later run.
     """
-    if until is not None:
-        clicks = clicks.where(utc_date(F.unix_millis("arrived_at")) < date.fromisoformat(until))
     table = KeyedTable(output / "item_days", _ITEM_DAY, partition_by=["event_date"])
-    loaded = table.batch_ids()
-    dated = with_values(clicks, "item_id", "epoch_s").withColumns(
-        {"arrival_day": floor_div(F.unix_millis("arrived_at"), DAY_MS), "event_date": utc_date(seconds_to_ms())}
-    )
-    pending = count_behaviors(dated.where(~F.col("arrival_day").isin(loaded)), ["arrival_day", *_ITEM_DAY])
-    stored = table.lookup(pending, _ITEM_DAY, before=loaded[-1] + 1) if loaded else None
+    last_load = max(table.batch_ids(), default=None)
+    open_day = None if last_load is None else last_load // LOADS_PER_DAY
+    arrivals = _Arrivals(clicks, open_day, BatchFolders(output / "_state" / "arrivals"))
+    if last_load is not None:
+        arrivals.check(last_load)
+
+    end_day = None if until is None else (date.fromisoformat(until) - date(1970, 1, 1)).days
+    pending = count_arrivals(clicks, open_day, end_day)
+    stored = None if open_day is None else table.lookup(pending, _ITEM_DAY, before=open_day * LOADS_PER_DAY)
     staging = scratch_folder(output.spark) / "increments"
     increments = write_once(_totals_after_each_day(pending, stored), staging, partition_by=["arrival_day"])
     table.declare(increments.drop("arrival_day"))
     for (day,) in sorted(increments.select("arrival_day").distinct().collect()):
-        if loaded and day < loaded[-1]:
-            raise ValueError(f"arrival day {day} was skipped: the table has already loaded day {loaded[-1]}")
-        table.upsert(increments.where(F.col("arrival_day") == day).drop("arrival_day"), day)
+        rows, load = increments.where(F.col("arrival_day") == day).drop("arrival_day"), day * LOADS_PER_DAY
+        if day == open_day:
+            rows, load = rows.subtract(table.lookup(rows, _ITEM_DAY, before=last_load + 1)), last_load + 1
+            if rows.isEmpty():
+                continue
+        table.upsert(rows, load)
+        arrivals.record(load)
     return table
 
 
+def count_arrivals(clicks: DataFrame, first_day: int | None, end_day: int | None) -> DataFrame:
+    """The behaviors per arrival day, event date and item, of the arrival days in a range of days since 1970."""
+    dated = with_values(_arrived(clicks, first_day, end_day), "item_id", "epoch_s")
+    dated = dated.withColumns({"arrival_day": _arrival_day(), "event_date": utc_date(seconds_to_ms())})
+    return count_behaviors(dated, ["arrival_day", *_ITEM_DAY])
+
+
+def _arrival_day() -> Column:
+    return floor_div(F.unix_millis("arrived_at"), DAY_MS)
+
+
+def _arrived(clicks: DataFrame, first_day: int | None, end_day: int | None = None) -> DataFrame:
+    """Filter on the bare timestamp, so that the scan skips the other days."""
+    if first_day is not None:
+        clicks = clicks.where(F.col("arrived_at") >= F.timestamp_seconds(F.lit(first_day * DAY_S)))
+    if end_day is not None:
+        clicks = clicks.where(F.col("arrived_at") < F.timestamp_seconds(F.lit(end_day * DAY_S)))
+    return with_values(clicks, "arrived_at")
+
+
+class _Arrivals:
+    """How many rows came before a day and on it. Older days are counted from the files' footers alone."""
+
+    def __init__(self, clicks: DataFrame, first_day: int | None, records: BatchFolders):
+        self._total, self._records = clicks.count(), records
+        self._per_day = dict(_arrived(clicks, first_day).groupBy(_arrival_day()).count().collect())
+
+    def record(self, load: int) -> None:
+        self._records.publish_json(load, self._counts(load))
+
+    def check(self, load: int) -> None:
+        """Refuse input that cannot be reconciled with that of the last load."""
+        self.record(load)
+        (earlier, own), (earlier_then, own_then) = self._counts(load), self._records[load].read_json()
+        if earlier > earlier_then:
+            raise ValueError(f"{earlier - earlier_then} rows were skipped: they arrived before the last loaded day")
+        if 0 < own < own_then:
+            raise ValueError(f"the last loaded day had {own_then} rows and now has {own}; give all of its rows or none")
+
+    def _counts(self, load: int) -> tuple[int, int]:
+        day = load // LOADS_PER_DAY
+        since = sum(count for other, count in self._per_day.items() if other >= day)
+        return self._total - since, self._per_day.get(day, 0)
+
+
 def _totals_after_each_day(pending: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The rows that each arrival day upserts, worked out for a whole backlog in one pass."""
     so_far = Window.partitionBy(*_ITEM_DAY).orderBy(F.asc_nulls_first("arrival_day"))

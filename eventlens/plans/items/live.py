@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from eventlens.folders import Folder
 from eventlens.functions.time import seconds_to_ms
 from eventlens.operators.changelog import changes
-from eventlens.operators.measures import row_count
+from eventlens.operators.measures import row_count, total
 from eventlens.operators.ranking import rank_spans
 from eventlens.operators.reports import ranking_reports
 from eventlens.operators.watermark import Lateness
-from eventlens.operators.windows import WINDOW_END, Windows, count_spans
+from eventlens.operators.windows import WINDOW_END, Windows, count_spans, tally
 from eventlens.sinks.tables import AppendTable
 from eventlens.sinks.text import TextFolder
 from eventlens.sources.clicks import CLICK_DELAY, is_view, parse_click_lines, views_with
-from eventlens.sources.views import expose
+from eventlens.sources.views import expose, run_over_view
 from eventlens.streaming.event_time import WindowStep
 from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
-from eventlens.streaming.native import append_closed, rank_per_window
+from eventlens.streaming.native import append_rankings
 from eventlens.streaming.quarantine import screen
 
 WINDOW = "1 hour"
@@ -67,7 +67,8 @@ def publish_hot_items(
         rankings.append(rank_spans(step.newly_fired(spans), "item_id", windows, top), batch.id)
         reports.append_reports(ranking_reports(rankings.read(batch.id), "item_id", labels), batch.id)
 
-    run_stream(parse_click_lines(lines), output, handle, trigger, in_seq_order=True, waits_for_time=True)
+    clicks = parse_click_lines(lines, ["item_id", "behavior", "epoch_s"])
+    run_stream(clicks, output, handle, trigger, waits_for_time=True)
     return rankings
 
 
@@ -83,22 +84,31 @@ def publish_hot_item_changes(
 ) -> AppendTable:
     """Publish the hot item ranking, open windows included, as a ``changelog`` of additions and retractions.
 
-    Apply the log in order of ``batch_id`` and ``is_add``, which puts a batch's retractions before its additions. The
-    stream is the SQL view ``click_stream``, and each batch is ranked in SQL from the view ``item_window_counts``.
+    Apply the log in order of ``batch_id`` and ``is_add``, which puts a batch's retractions before its additions.
+
+    Two SQL views are registered in the caller's session: the watermarked stream ``click_stream``, and
+    ``item_window_counts`` with every count that was ranked, which is brought up to date after each batch.
     """
     windows, lateness = Windows.of(window, slide), Lateness.of(delay)
-    changelog = AppendTable(output / "changelog")
+    changelog, tallies = AppendTable(output / "changelog"), AppendTable(output / "view_tallies")
+
+    def expose_counts() -> None:
+        count_spans(tallies.read(), ["item_id"], windows).createOrReplaceTempView(WINDOW_COUNTS_VIEW)
 
     def handle(batch: MicroBatch) -> None:
-        step = WindowStep(batch, batch.rows, F.unix_millis("ts"), windows, lateness)
-        spans = step.accumulate(views_with(step.accepted, "item_id"), ["item_id"], {"cnt": row_count()})
-        count_spans(spans, ["item_id"], windows).createOrReplaceTempView(WINDOW_COUNTS_VIEW)
-        ranking = batch.cache(spans.sparkSession.sql(RANK_WINDOW_COUNTS, args={"top": top}))
+        step = WindowStep(batch, batch.rows, seconds_to_ms(), windows, lateness)
+        added = batch.cache(tally(views_with(step.accepted, "item_id"), ["item_id"]))
+        tallies.append(added, batch.id)
+        counts = count_spans(step.accumulate(added, ["item_id"], {"cnt": total(F.col("cnt"))}), ["item_id"], windows)
+        ranking = batch.cache(run_over_view(RANK_WINDOW_COUNTS, WINDOW_COUNTS_VIEW, counts, top=top))
         changelog.append(changes(batch.carried("open_rankings"), ranking), batch.id)
         batch.carry("open_rankings", ranking.where(F.col(WINDOW_END) > step.after))
+        expose_counts()
 
-    stream = expose(clicks, CLICK_STREAM_VIEW, ["seq", "item_id", "behavior"])
-    run_stream(stream, output, handle, trigger, in_seq_order=True)
+    expose(clicks, CLICK_STREAM_VIEW, ["item_id", "behavior"], delay)
+    if tallies.batches.ids():
+        expose_counts()
+    run_stream(clicks.select("seq", "item_id", "behavior", "epoch_s"), output, handle, trigger)
     return changelog
 
 
@@ -111,11 +121,10 @@ def append_hot_items(
     top: int = TOP,
     delay: str = CLICK_DELAY,
     trigger: Trigger = CATCH_UP,
-) -> DataFrame:
+) -> AppendTable:
     """Append each closed window's ranking to ``rankings`` on Spark's own watermark, for a feed without arrival order.
 
-    Which late clicks still count then depends on how the batches are cut.
+    Clicks of any kind move the watermark. Which late views still count depends on how the batches are cut.
     """
-    views = views_with(clicks, "item_id")
-    ranking = rank_per_window(views, "item_id", seconds_to_ms(), Windows.of(window, slide), delay, top)
-    return append_closed(ranking, output, "rankings", trigger)
+    viewed = clicks.withColumn("item_id", F.when(is_view(), F.col("item_id")))
+    return append_rankings(viewed, "item_id", seconds_to_ms(), Windows.of(window, slide), delay, top, output, trigger)

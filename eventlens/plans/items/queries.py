@@ -25,7 +25,7 @@ def hot_items_changelog(spark: SparkSession, tables: str) -> DataFrame:
 
 def hot_items_closed_windows(spark: SparkSession, tables: str) -> DataFrame:
     """The hot item rankings of the windows that Spark's own watermark has closed."""
-    return live.append_hot_items(stream_table(spark, tables, "user_behavior"), scratch_folder(spark))
+    return live.append_hot_items(stream_table(spark, tables, "user_behavior"), scratch_folder(spark)).read()
 
 
 def item_view_counts(spark: SparkSession, tables: str) -> DataFrame:

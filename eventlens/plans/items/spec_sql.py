@@ -35,7 +35,7 @@ HOT_ITEMS = f"WITH {CLICK_LINES} {_ranking(_live_counts('landed_clicks'))}"
 HOT_ITEMS_CHANGELOG = f"SELECT item_id, window_end_ms, cnt, rank_no AS row_num FROM ({_LIVE_RANKING})"
 
 HOT_ITEMS_CLOSED_WINDOWS = f"""
-SELECT * FROM ({_COMPLETE_RANKING}) WHERE window_end_ms <= (SELECT max(epoch_s) * 1000 - 200 FROM {_VIEWS})
+SELECT * FROM ({_COMPLETE_RANKING}) WHERE window_end_ms <= (SELECT max(epoch_s) * 1000 - 200 FROM user_behavior)
 """
 
 HOT_ITEMS_SQL = f"SELECT item_id, cnt, window_end_ms, rank_no AS row_num FROM ({_COMPLETE_RANKING})"

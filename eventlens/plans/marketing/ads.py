@@ -30,7 +30,8 @@ def count_by_province(
     """Keep the ad clicks per province and window in ``province_counts``; a late click corrects its windows."""
     windows, count = Windows.of(window, slide), F.count("*").alias("cnt")
     counts = aggregate_windows(ad_clicks, ["province"], seconds_to_ms(), windows, [count], keep_for)
-    return keep_current(counts, output, "province_counts", ["province", WINDOW_END], trigger)
+    keys = ["province", WINDOW_END]
+    return keep_current(counts, output, "province_counts", keys, trigger, windows=windows, keep_for=keep_for)
 
 
 def blacklist_clickers(

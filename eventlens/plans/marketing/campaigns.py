@@ -40,7 +40,7 @@ def count_by_channel(
         counts.append(count_spans(step.newly_fired(spans), keys, windows), batch.id)
 
     stream = events.select("seq", "epoch_ms", *keys)
-    run_stream(stream, output, handle, trigger, in_seq_order=True, waits_for_time=True)
+    run_stream(stream, output, handle, trigger, waits_for_time=True)
     return counts
 
 

@@ -70,7 +70,7 @@ def publish_hot_pages(
         rankings.upsert(ranking, batch.id)
         reports.append_reports(ranking_reports(ranking, "url", labels), batch.id)
 
-    run_stream(parse_access_log(lines), output, handle, trigger, in_seq_order=True, waits_for_time=True)
+    run_stream(parse_access_log(lines), output, handle, trigger, waits_for_time=True)
     return rankings
 
 
@@ -91,7 +91,7 @@ def collect_late_requests(
     def handle(batch: MicroBatch) -> None:
         late.append(_late_page_views(WindowStep(batch, screen(batch), F.col("event_ms"), windows, policy)), batch.id)
 
-    run_stream(parse_access_log(lines), output, handle, trigger, in_seq_order=True)
+    run_stream(parse_access_log(lines), output, handle, trigger)
     return late
 
 
@@ -121,7 +121,7 @@ def publish_count_revisions(
         before = counts_at(unrevised, requests, ["url"], windows)
         revisions.append(running(requests, page_window, ["seq"], {"cnt": row_count()}, seed=before), batch.id)
 
-    run_stream(parse_access_log(lines), output, handle, trigger, in_seq_order=True)
+    run_stream(parse_access_log(lines).drop("ip", "user_id"), output, handle, trigger)
     return revisions
 
 
@@ -159,7 +159,7 @@ def publish_live_board(
         ranked = top_n(counts, [WINDOW_END, AS_OF], "cnt", "url", top)
         board.append(ranked.select(WINDOW_END, AS_OF, RANK, "url", "cnt"), batch.id)
 
-    run_stream(parse_access_log(lines), output, handle, trigger, in_seq_order=True, waits_for_time=True)
+    run_stream(parse_access_log(lines).drop("ip", "user_id"), output, handle, trigger, waits_for_time=True)
     return board
 
 

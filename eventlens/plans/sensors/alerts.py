@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
-from eventlens.functions.time import duration_s, seconds_to_ms
+from eventlens.functions.time import DAY_S, duration_s, seconds_to_ms
+from eventlens.operators.changelog import IS_ADD, changes
 from eventlens.operators.ordered import PREVIOUS, latest_row
-from eventlens.operators.rows import with_values
-from eventlens.plans.sensors.silence import BURST_SCHEMA, SilenceWatch, condense
+from eventlens.operators.rows import stack, with_values
+from eventlens.plans.sensors.silence import BURST_SCHEMA, LATE_BURST, RAISED, SilenceWatch, condense
 from eventlens.plans.sensors.temperature import usable
+from eventlens.sinks.intervals import IntervalTable
 from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.streaming.keyed import continue_running
-from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, run_stream
+from eventlens.streaming.microbatch import CATCH_UP, MicroBatch, Trigger, pin_settings, run_stream
 from eventlens.streaming.native import shifted_clock
 from eventlens.streaming.timers import process_by_key
 
@@ -43,9 +45,40 @@ def alert_on_silence(
     An alert gets its ``resumed_epoch_s`` when the sensor is back, and a late reading corrects or withdraws it.
     """
     limit_s = duration_s(limit)
-    alerts = KeyedTable(output / "alerts", ["sensor_id", "last_epoch_s"])
+    pin_settings(output, limit_s=limit_s)
+    alerts = IntervalTable(output / "alerts", ["sensor_id"], "last_epoch_s", "resumed_epoch_s", DAY_S)
+
+    def handle(batch: MicroBatch) -> None:
+        is_late, pause = F.col("news") == LATE_BURST, {"from_s": alerts.start, "to_s": alerts.end}
+        flagged = batch.rows.where(~is_late).withColumn(IS_ADD, F.col("news") == RAISED)
+        changelog = flagged.withColumnsRenamed(pause).select(IS_ADD, *alerts.keys)
+        late = batch.rows.where(is_late).drop("news")
+        if (stored := alerts.touching(late, F.col("from_s"), F.col("to_s"), before=batch.id)) is not None:
+            changelog = stack(changelog, changes(batch.cache(stored), _remaining_pauses(stored, late, limit_s)))
+        alerts.apply(changelog, batch.id)
+
     times = with_values(readings, "sensor_id", "epoch_s").select("sensor_id", "epoch_s")
     bursts = times.mapInPandas(lambda chunks: (condense(chunk, limit_s) for chunk in chunks), BURST_SCHEMA)
-    changelog = process_by_key(bursts, ["sensor_id"], shifted_clock(seconds_to_ms("last_s")), SilenceWatch(limit_s))
-    run_stream(changelog, output, lambda batch: alerts.apply(batch.rows, batch.id), trigger, stateful=True)
+    news = process_by_key(bursts, ["sensor_id"], shifted_clock(seconds_to_ms("last_s")), SilenceWatch(limit_s))
+    run_stream(news, output, handle, trigger, stateful=True)
     return alerts
+
+
+def _remaining_pauses(alerts: DataFrame, bursts: DataFrame, limit_s: int) -> DataFrame:
+    """The parts of stored pauses that are still too long once late bursts are laid over them.
+
+    Pauses and bursts each lie more than the limit apart, so a sensor has few rows here however much it reports.
+    """
+    timeline = stack(
+        bursts,
+        alerts.selectExpr("sensor_id", "last_epoch_s AS from_s", "last_epoch_s AS to_s", "resumed_epoch_s AS until_s"),
+        alerts.selectExpr("sensor_id", "resumed_epoch_s AS from_s", "resumed_epoch_s AS to_s"),
+    )
+    earlier = Window.partitionBy("sensor_id").orderBy("from_s").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = timeline.select(
+        "sensor_id",
+        F.max("to_s").over(earlier).alias("last_epoch_s"),
+        F.col("from_s").alias("resumed_epoch_s"),
+        (F.col("from_s") <= F.max("until_s").over(earlier)).alias("in_pause"),
+    )
+    return gaps.where(F.col("in_pause") & (F.col("resumed_epoch_s") - F.col("last_epoch_s") > limit_s)).drop("in_pause")

@@ -28,11 +28,14 @@ def track_recent_stats(
     keep_for: str | None = None,
     trigger: Trigger = CATCH_UP,
 ) -> KeyedTable:
-    """Keep each sensor's count and mean temperature per sliding window of arrival time in the table ``stats``."""
+    """Keep each sensor's count and mean temperature per sliding window of arrival time in the table ``stats``.
+
+    A window leaves the state once it is ``keep_for`` old and then ignores readings; by default all are kept.
+    """
     known, windows = with_values(readings, "sensor_id"), Windows.of(window, slide)
     aggregates = [F.count("*").alias("cnt"), F.avg(finite_temperature()).alias("avg_temperature")]
     stats = aggregate_windows(known, ["sensor_id"], F.unix_millis("arrived_at"), windows, aggregates, keep_for)
-    return keep_current(stats, output, "stats", ["sensor_id", WINDOW_END], trigger)
+    return keep_current(stats, output, "stats", ["sensor_id", WINDOW_END], trigger, windows=windows, keep_for=keep_for)
 
 
 def track_connections(

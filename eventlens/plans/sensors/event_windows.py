@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from eventlens.folders import Folder
 from eventlens.functions.time import seconds_to_ms
+from eventlens.operators.aggregates import Aggregate
 from eventlens.operators.changelog import as_additions
 from eventlens.operators.measures import row_count
 from eventlens.operators.rows import with_values
@@ -15,6 +16,7 @@ from eventlens.operators.watermark import Lateness
 from eventlens.operators.window_functions import COPIES, WindowFunction, apply_to_spans, exact_median
 from eventlens.operators.windows import WINDOW_END, Windows, each_window
 from eventlens.plans.sensors.temperature import mean_of_parts, mean_parts, usable
+from eventlens.plans.sensors.trends import COUNT_MEAN_AND_RANGE
 from eventlens.sinks.tables import AppendTable, KeyedTable
 from eventlens.sources.records import accepted
 from eventlens.sources.sensors import READING_FIELDS, parse_sensor_lines
@@ -59,7 +61,7 @@ def publish_window_stats(
 
     stream = parse_sensor_lines(readings) if from_lines else readings.select("seq", *READING_FIELDS)
     expose(accepted(stream) if from_lines else stream, READINGS_VIEW, ["sensor_id", "temperature"], delay)
-    run_stream(stream, output, handle, trigger, in_seq_order=True, waits_for_time=True)
+    run_stream(stream, output, handle, trigger, waits_for_time=True)
     return stats
 
 
@@ -69,6 +71,31 @@ def window_stats_in_sql(readings: DataFrame, window: str = WINDOW, delay: str =
     return run_over_view(SUMMARIZE_READINGS, READINGS_VIEW, view, window=window)
 
 
+def publish_window_aggregates(
+    readings: DataFrame,
+    output: Folder,
+    *,
+    aggregate: Aggregate = COUNT_MEAN_AND_RANGE,
+    window: str = "1 hour",
+    slide: str | None = None,
+    delay: str = DELAY,
+    trigger: Trigger = CATCH_UP,
+) -> AppendTable:
+    """Append a mergeable aggregate of each sensor's temperatures to ``aggregates`` when a window closes.
+
+    The default is their count, mean and range. The accumulators of open windows outlive a restart.
+    """
+    windows, lateness = Windows.of(window, slide), Lateness.of(delay)
+    results = AppendTable(output / "aggregates")
+
+    def handle(batch: MicroBatch) -> None:
+        step = WindowStep(batch, batch.rows, seconds_to_ms(), windows, lateness)
+        results.append(step.aggregate(usable(step.accepted), ["sensor_id"], "temperature", aggregate), batch.id)
+
+    run_stream(readings.select("seq", *READING_FIELDS), output, handle, trigger, waits_for_time=True)
+    return results
+
+
 def publish_window_results(
     readings: DataFrame,
     output: Folder,
@@ -99,5 +126,5 @@ def publish_window_results(
         results.upsert(step.fired_or_revised(computed, taken, keys), batch.id)
 
     stream = readings.select("seq", *READING_FIELDS)
-    run_stream(stream, output, handle, trigger, in_seq_order=True, waits_for_time=True)
+    run_stream(stream, output, handle, trigger, waits_for_time=True)
     return results

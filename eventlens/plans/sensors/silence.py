@@ -1,6 +1,6 @@
 """Noticing that a sensor has stopped reporting. This module runs inside tasks.
 
-A sensor's history is kept as its *bursts*: the first and last second of each run of readings without a long pause.
+Readings travel as *bursts*: the first and last second of each run of readings without a long pause.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ ship_with_tasks(__name__)
 
 BURST_SCHEMA = "sensor_id string, first_s bigint, last_s bigint"
 
-Alert = tuple[int, int | None]
+RAISED, WITHDRAWN, LATE_BURST = "raised", "withdrawn", "late_burst"
 
 
 def condense(readings: pd.DataFrame, limit_s: int) -> pd.DataFrame:
@@ -35,29 +35,43 @@ def condense(readings: pd.DataFrame, limit_s: int) -> pd.DataFrame:
 
 @dataclass(frozen=True)
 class SilenceWatch(KeyedProcess):
-    """Emits a changelog of alerts: one between each two bursts, and one after the last once its timer fires."""
+    """Reports pauses as ``raised``: those between bursts, and the one after the last burst once its timer fires.
+
+    The state is only a sensor's earliest and latest second, so it never grows. A burst between those two may fill a
+    pause that was raised before. It is passed on as a ``late_burst``, for whoever stores the alerts to correct them.
+    """
 
     limit_s: int
 
-    state_schema = "firsts array<bigint>, lasts array<bigint>, silent_now boolean"
-    output_schema = "is_add boolean, sensor_id string, last_epoch_s bigint, resumed_epoch_s bigint"
+    state_schema = "earliest_s bigint, latest_s bigint, silent_now boolean"
+    output_schema = "sensor_id string, news string, from_s bigint, to_s bigint"
 
     def on_rows(self, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        firsts, lasts, silent_now = state.get if state.exists else ([], [], False)
-        old = _alerts(firsts, lasts, silent_now)
+        firsts, lasts, news = [], [], []
         for chunk in chunks:
             firsts, lasts = self._merge([*firsts, *chunk["first_s"]], [*lasts, *chunk["last_s"]])
+        silent_since = None
+        if state.exists:
+            earliest, latest, was_silent = state.get
+            silent_since = latest if was_silent else None
+            news += [(LATE_BURST, *burst) for burst in zip(firsts, lasts) if burst[0] < latest and burst[1] > earliest]
+            firsts, lasts = self._merge([earliest, *firsts], [latest, *lasts])
+        news += [(RAISED, *pause) for pause in zip(lasts, firsts[1:])]
         deadline_ms = CLOCK_SHIFT_MS + (lasts[-1] + self.limit_s) * SECOND_MS
         silent_now = state.getCurrentWatermarkMs() > deadline_ms
+        if silent_since not in (None, lasts[-1]):
+            news.append((WITHDRAWN, silent_since, None))
         if not silent_now:
             state.setTimeoutTimestamp(deadline_ms)
-        state.update((firsts, lasts, silent_now))
-        yield _changelog(key, old, _alerts(firsts, lasts, silent_now))
+        elif silent_since != lasts[-1]:
+            news.append((RAISED, lasts[-1], None))
+        state.update((firsts[0], lasts[-1], silent_now))
+        yield _report(key, news)
 
     def on_timer(self, key: tuple, state: GroupState) -> Iterator[pd.DataFrame]:
-        firsts, lasts, _ = state.get
-        state.update((firsts, lasts, True))
-        yield _changelog(key, set(), {(lasts[-1], None)})
+        earliest, latest, _ = state.get
+        state.update((earliest, latest, True))
+        yield _report(key, [(RAISED, latest, None)])
 
     def _merge(self, firsts: list[int], lasts: list[int]) -> tuple[list[int], list[int]]:
         order = np.argsort(firsts)
@@ -66,10 +80,5 @@ class SilenceWatch(KeyedProcess):
         return starts[opens].tolist(), reach[np.roll(opens, -1)].tolist()
 
 
-def _alerts(firsts: list[int], lasts: list[int], silent_now: bool) -> set[Alert]:
-    return set(zip(lasts, [*firsts[1:], None] if silent_now else firsts[1:]))
-
-
-def _changelog(key: tuple, old: set[Alert], new: set[Alert]) -> pd.DataFrame:
-    rows = [(alert in new, *key, *alert) for alert in old ^ new]
-    return pd.DataFrame(rows, columns=["is_add", "sensor_id", "last_epoch_s", "resumed_epoch_s"], dtype=object)
+def _report(key: tuple, news: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame([(*key, *one) for one in news], columns=["sensor_id", "news", "from_s", "to_s"], dtype=object)

@@ -23,6 +23,8 @@ from eventlens.streaming.quarantine import screen
 
 WINDOW = "1 hour"
 
+_VISIT_FIELDS = ("user_id", "behavior", "epoch_s")
+
 
 def count_page_views(
     lines: DataFrame, output: Folder, *, window: str = WINDOW, delay: str = CLICK_DELAY, trigger: Trigger = CATCH_UP
@@ -36,7 +38,7 @@ def count_page_views(
         spans = step.accumulate(step.accepted.where(is_view()), [], {"cnt": row_count()})
         totals.append(_window_totals(step.newly_fired(spans), windows, "pv"), batch.id)
 
-    run_stream(parse_click_lines(lines), output, handle, trigger, in_seq_order=True, waits_for_time=True)
+    run_stream(parse_click_lines(lines, ["behavior", "epoch_s"]), output, handle, trigger, waits_for_time=True)
     return totals
 
 
@@ -67,7 +69,7 @@ def report_page_views(
         reports.append_reports(totals.read(batch.id), batch.id)
 
     stream = clicks.select("seq", "behavior", "epoch_s")
-    run_stream(stream, output, handle, trigger, in_seq_order=True, waits_for_time=True)
+    run_stream(stream, output, handle, trigger, waits_for_time=True)
     return totals
 
 
@@ -83,7 +85,7 @@ def count_visitors(
         seen = step.accumulate(step.accepted.where(is_view()), ["user_id"], {})
         totals.append(_window_totals(step.newly_fired(seen).withColumn("cnt", F.lit(1)), windows, "uv"), batch.id)
 
-    run_stream(parse_click_lines(lines), output, handle, trigger, in_seq_order=True, waits_for_time=True)
+    run_stream(parse_click_lines(lines, _VISIT_FIELDS), output, handle, trigger, waits_for_time=True)
     return totals
 
 
@@ -92,10 +94,11 @@ def append_visitor_counts(
 ) -> DataFrame:
     """Append each closed window's distinct viewers to ``visitors`` on Spark's own watermark, which needs no ``seq``.
 
-    Which late clicks still count then depends on how the batches are cut.
+    Clicks of any kind move the watermark. Which late views still count depends on how the batches are cut.
     """
-    counts = count_distinct_per_window(clicks.where(is_view()), "user_id", seconds_to_ms(), Windows.of(window), delay)
-    return append_closed(counts.withColumnRenamed("cnt", "uv"), output, "visitors", trigger)
+    windows, viewers = Windows.of(window), clicks.withColumn("user_id", F.when(is_view(), F.col("user_id")))
+    counts = count_distinct_per_window(viewers, "user_id", seconds_to_ms(), windows, delay)
+    return append_closed(counts.withColumnRenamed("cnt", "uv"), output, "visitors", trigger, windows=windows)
 
 
 def count_visitors_in_bitmap(
@@ -124,7 +127,7 @@ def count_visitors_in_bitmap(
         words = step.accumulate(views.withColumn("word", F.shiftright("offset", 6)), ["word"], bits)
         totals.upsert(_window_totals(words.withColumn("cnt", F.bit_count("bits")), windows, "uv"), batch.id)
 
-    run_stream(parse_click_lines(lines), output, handle, trigger, in_seq_order=True)
+    run_stream(parse_click_lines(lines, _VISIT_FIELDS), output, handle, trigger)
     return totals
 
 
@@ -152,7 +155,7 @@ def trace_visitor_count(
         newly_set = bits.where(is_new).select("seq", WINDOW_END)
         trace.append(running(newly_set, [WINDOW_END], ["seq"], {"uv": row_count()}, seed=set_before), batch.id)
 
-    run_stream(clicks.select("seq", "user_id", "behavior", "epoch_s"), output, handle, trigger, in_seq_order=True)
+    run_stream(clicks.select("seq", *_VISIT_FIELDS), output, handle, trigger)
     return trace
 
 

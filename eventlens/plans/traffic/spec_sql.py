@@ -31,7 +31,7 @@ HOURLY_UV = _per_hour_from_lines("count(DISTINCT user_id) AS uv")
 HOURLY_UV_CLOSED_WINDOWS = f"""
 SELECT {HOUR_END} AS window_end_ms, count(DISTINCT user_id) AS uv
 FROM user_behavior WHERE behavior = 'pv' AND user_id IS NOT NULL
-GROUP BY 1 QUALIFY window_end_ms <= max(max(epoch_s)) OVER () * 1000 - 200
+GROUP BY 1 HAVING window_end_ms <= (SELECT max(epoch_s) * 1000 - 200 FROM user_behavior)
 """
 
 HOURLY_UV_BITMAP = _per_hour_from_lines(f"count(DISTINCT {_OFFSET}) AS uv")

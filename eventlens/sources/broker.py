@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,16 @@ _COLUMNS = {
 }
 
 
-def subscription(servers: str, topic: str, starting_offsets: str = "latest") -> dict[str, str]:
-    """Reader options for one topic. ``starting_offsets`` matters only until a job has a checkpoint."""
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
+def subscription(
+    servers: str, topic: str, starting_offsets: str = "latest", options: Mapping[str, str] | None = None
+) -> dict[str, str]:
+    """Reader options for one topic. ``starting_offsets`` matters only until a job has a checkpoint.
+
+    ``options`` are any others of Spark's Kafka source. Consumer properties, such as the group or those for SASL and
+    TLS, start with ``kafka.``.
+    """
+    own = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
+    return {**own, **(options or {})}
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -25,7 +34,13 @@ def as_messages(records: DataFrame) -> DataFrame:
     return records.select(*[F.col(source).alias(name) for name, source in _COLUMNS.items()])
 
 
-def stream_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
-    """Subscribe to a topic. Needs the ``spark-sql-kafka-0-10`` package on the cluster."""
-    options = subscription(servers, topic, starting_offsets)
-    return as_messages(spark.readStream.format("kafka").options(**options).load())
+def stream_topic(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Open a :func:`subscription`. Needs the ``spark-sql-kafka-0-10`` package on the cluster."""
+    reader = spark.readStream.format("kafka").options(**subscription(servers, topic, starting_offsets, options))
+    return as_messages(reader.load())

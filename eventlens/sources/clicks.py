@@ -21,8 +21,11 @@ BUY = "buy"
 BEHAVIOR_COUNTS = {"views": VIEW, "carts": "cart", "favs": "fav", "buys": BUY}
 
 
-def parse_click_lines(lines: DataFrame) -> DataFrame:
-    """Type the five fields of each ``line``, on a table or a stream. Nothing is trimmed; extra fields are ignored."""
+def parse_click_lines(lines: DataFrame, keep: Sequence[str] = CLICK_FIELDS) -> DataFrame:
+    """Type the five fields of each ``line``, on a table or a stream. Nothing is trimmed; extra fields are ignored.
+
+    All five are checked, but only those to ``keep`` are returned, because a job caches its parsed batches.
+    """
     typed = evaluate_once(
         with_fields(lines, F.col("line"), ",", len(CLICK_FIELDS)),
         {
@@ -39,7 +42,7 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
         "bad_id": F.isnull("user_id") | F.isnull("item_id") | F.isnull("category_id"),
         "bad_time": F.isnull("epoch_s"),
     }
-    return with_reason(typed, checks, raw="line")
+    return with_reason(typed, checks, raw="line").drop(*set(CLICK_FIELDS).difference(keep))
 
 
 def is_view() -> Column:

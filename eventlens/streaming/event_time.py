@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.aggregates import Aggregate, accumulate_groups, finish_groups, merge_groups
 from eventlens.operators.measures import Measures, combine, contributions
 from eventlens.operators.rows import stack
 from eventlens.operators.watermark import AFTER_ALL_TIME, BEFORE_ALL_TIME, FRONTIER, Lateness, revising, with_open_span
@@ -20,7 +21,8 @@ class WindowStep:
     """What one micro-batch does to a job's windows.
 
     ``events`` are all rows that move the watermark, so filter ``accepted`` and ``too_late`` rather than the input.
-    The frontier goes from ``before`` to ``after``; windows that end at or before it have fired.
+    They must follow those of earlier batches in ``seq``. The frontier goes from ``before`` to ``after``; windows that
+    end at or before it have fired.
     """
 
     def __init__(
@@ -37,7 +39,8 @@ class WindowStep:
         self.windows = windows
         self.lateness = lateness
         self.before = batch.progress.get(FRONTIER, BEFORE_ALL_TIME)
-        stamped, reached = with_open_span(events, time_ms, windows, lateness, self.before, tick_ms)
+        events = batch.without_out_of_order(events)
+        stamped, reached = with_open_span(events, time_ms, windows, lateness, self.before, tick_ms, batch.check_order)
         self.after = batch.progress[FRONTIER] = AFTER_ALL_TIME if batch.ends_input else reached
         self.accepted = stamped.where(has_windows())
         self.too_late = stamped.where(~has_windows())
@@ -56,6 +59,18 @@ class WindowStep:
             self.batch.carry(OPEN_WINDOWS, self.still_open(spans))
         return spans
 
+    def aggregate(self, rows: DataFrame, keys: Sequence[str], value: str, aggregate: Aggregate) -> DataFrame:
+        """Add accepted rows to a caller's aggregate, and return its result per key for the windows that just fired.
+
+        A value is added once, to the accumulator of its span. Those of overlapping windows are merged as they fire.
+        """
+        self.batch.pin(keys=list(keys), result=aggregate.schema)
+        groups = [*keys, *SPAN]
+        parts = stack(accumulate_groups(rows, groups, value, aggregate), self.batch.carried(OPEN_WINDOWS))
+        spans = self.batch.cache(merge_groups(parts, groups, aggregate))
+        self.batch.carry(OPEN_WINDOWS, self.still_open(spans))
+        return finish_groups(each_window(self.newly_fired(spans), self.windows), [*keys, WINDOW_END], aggregate)
+
     def newly_fired(self, spans: DataFrame) -> DataFrame:
         """Spans narrowed to the windows that fired during this batch."""
         return clip(spans, self.windows, after=self.before, through=self.after)

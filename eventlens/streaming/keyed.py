@@ -1,6 +1,6 @@
 """Per-key operators continued from one micro-batch to the next.
 
-Each keeps a small summary per key in a table and reads only the summaries of the keys in the batch. The batch itself
+Each keeps a small summary per key in a table and reads only the buckets of the keys in the batch. The batch itself
 goes through the same distributed operator as a table would, so a hot key is never one task's alone.
 """
 

@@ -19,17 +19,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventlens.folders import BatchFolders, Folder
 from eventlens.session import setting
-from eventlens.sinks.tables import AppendTable, KeyedTable
+from eventlens.sinks.tables import AppendTable, BucketedTable, KeyedTable
 from eventlens.sources.records import REASON
 from eventlens.sources.text import ORIGIN, number_lines
 
+OUT_OF_ORDER = "quarantine_out_of_order"
+
+# These apply to the stream's private session only.
 _BATCH_SETTINGS = {
     # Spark turns this off for a stateful stream, but the work on one batch is plain batch work.
     "spark.sql.adaptive.enabled": "true",
     # Otherwise a cached result is written as one small file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A cache that lives for one batch does not repay the time spent on compressing it.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 _CHANGED_ROWS_PER_TASK = 50_000
 
@@ -40,10 +41,14 @@ class Trigger:
 
     With an ``interval`` it polls until it is stopped. Without one it takes what has arrived and returns; if that
     ``ends_input``, all windows close and all deadlines pass, and the job takes no more input afterwards.
+
+    A job that depends on arrival order stops at rows that come after a batch with a greater ``seq``. With
+    ``quarantine_out_of_order`` it appends them to the table of that name and goes on.
     """
 
     interval: str | None = None
     ends_input: bool = False
+    quarantine_out_of_order: bool = False
 
     def __post_init__(self) -> None:
         if self.interval and self.ends_input:
@@ -81,8 +86,10 @@ class JobState:
         return self._carried.setdefault(name, AppendTable(self.folder / name))
 
     def keyed(self, name: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> KeyedTable:
-        """A table with a row per key, for state that outlives any window."""
-        return self._keyed.setdefault(name, KeyedTable(self.folder / name, keys, partition_by))
+        """A table with a row per key, for state that outlives any window. By default it is split by the keys' hash."""
+        folder = self.folder / name
+        table = KeyedTable(folder, keys, partition_by) if partition_by else BucketedTable(folder, keys)
+        return self._keyed.setdefault(name, table)
 
     def commit(self, batch_id: int, progress: dict[str, Any]) -> None:
         """Mark a batch as done and let go of the state that only a replay of it would have needed."""
@@ -106,17 +113,33 @@ class MicroBatch:
     progress: dict[str, Any]
     cleanup: ExitStack
     seq_before: int | None
+    trigger: Trigger
 
     def is_new(self, seq: Column) -> Column:
         """Whether a ``seq`` belongs to this batch rather than an earlier one, in a job that runs in ``seq`` order."""
         return F.lit(True) if self.seq_before is None else seq > self.seq_before
 
+    def without_out_of_order(self, rows: DataFrame) -> DataFrame:
+        """Set aside the rows that reach back before the previous batch, if the trigger says so."""
+        if not self.trigger.quarantine_out_of_order or self.seq_before is None or self.ends_input:
+            return rows
+        AppendTable(self.output / OUT_OF_ORDER).append(rows.where(~self.is_new(F.col("seq"))), self.id)
+        return rows.where(self.is_new(F.col("seq")))
+
+    def check_order(self, first_seq: int | None, last_seq: int | None) -> None:
+        """Refuse a range of ``seq`` that does not follow those of the earlier batches."""
+        if first_seq is None:
+            return
+        if self.seq_before is not None and first_seq <= self.seq_before:
+            raise FeedOrderError(
+                f"batch {self.id} starts at seq {first_seq}, but {self.seq_before} was already read; "
+                "resume with quarantine_out_of_order to set such rows aside"
+            )
+        self.progress["last_seq"] = last_seq
+
     def pin(self, **settings: Any) -> None:
         """Refuse to go on if settings that give the state its meaning differ from those of the earlier batches."""
-        pinned = self.progress.setdefault("settings", {})
-        for name, value in settings.items():
-            if pinned.setdefault(name, repr(value)) != repr(value):
-                raise ValueError(f"{self.output} was built with {name} {pinned[name]}; use a new output for {value!r}")
+        _require_same(self.output, self.progress.setdefault("settings", {}), settings)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several outputs need until the batch is done."""
@@ -134,6 +157,13 @@ class MicroBatch:
             self.state.carried(name).append(rows, self.id)
 
 
+def pin_settings(output: Folder, **settings: Any) -> None:
+    """Like :meth:`MicroBatch.pin`, but before the stream starts, for settings that shape Spark's own state store."""
+    record = output / "_state" / "settings.json"
+    record.publish_json({name: repr(value) for name, value in settings.items()})
+    _require_same(output, record.read_json(), settings)
+
+
 def run_stream(
     stream: DataFrame,
     output: Folder,
@@ -147,8 +177,8 @@ def run_stream(
     """Call ``handle`` once for each micro-batch of a stream, resuming where the last run on ``output`` stopped.
 
     A ``stateful`` stream uses Spark's state store, and its batches hold the rows that changed. ``in_seq_order`` makes
-    it an error for a batch to reach back before the previous one. A job that ``waits_for_time`` holds results back,
-    and gets a last, empty batch when the input ends.
+    it an error for a batch to reach back before the previous one; event-time windows check that themselves, in their
+    watermark's pass. A job that ``waits_for_time`` holds results back, and gets a last, empty batch when the input ends.
     """
     state = JobState(output / "_state")
     failures: list[Exception] = []
@@ -161,13 +191,16 @@ def run_stream(
                 return
             raise FeedOrderError(f"the input of {output} has ended; use a new output for further rows")
         with ExitStack() as cleanup:
-            for key, value in _BATCH_SETTINGS.items():
-                cleanup.enter_context(setting(rows.sparkSession, key, value))
-            batch = MicroBatch(batch_id, rows, ends_input, output, state, progress, cleanup, progress.get("last_seq"))
+            if not ends_input:
+                for key, value in _BATCH_SETTINGS.items():
+                    cleanup.enter_context(setting(rows.sparkSession, key, value))
+            seq_before = progress.get("last_seq")
+            batch = MicroBatch(batch_id, rows, ends_input, output, state, progress, cleanup, seq_before, trigger)
             _take_in(batch, stateful)
             if batch_id not in done:
                 if in_seq_order and not ends_input:
-                    _check_order(batch)
+                    batch.rows = batch.without_out_of_order(batch.rows)
+                    batch.check_order(*batch.rows.agg(F.min("seq"), F.max("seq")).first())
                 handle(batch)
                 state.commit(batch_id, {**progress, "input_ended": ends_input})
 
@@ -208,10 +241,7 @@ def _take_in(batch: MicroBatch, stateful: bool) -> None:
         batch.rows = batch.rows.coalesce(1 + batch.rows.count() // _CHANGED_ROWS_PER_TASK)
 
 
-def _check_order(batch: MicroBatch) -> None:
-    first_seq, last_seq = batch.rows.agg(F.min("seq"), F.max("seq")).first()
-    if first_seq is None:
-        return
-    if batch.seq_before is not None and first_seq <= batch.seq_before:
-        raise FeedOrderError(f"batch {batch.id} starts at seq {first_seq}, but {batch.seq_before} was already read")
-    batch.progress["last_seq"] = last_seq
+def _require_same(output: Folder, pinned: dict[str, str], settings: dict[str, Any]) -> None:
+    for name, value in settings.items():
+        if pinned.setdefault(name, repr(value)) != repr(value):
+            raise ValueError(f"{output} was built with {name} {pinned[name]}; use a new output for {value!r}")

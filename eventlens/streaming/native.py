@@ -7,24 +7,25 @@ their late rows. That watermark moves once per micro-batch, so use it where the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
-from eventlens.operators.ranking import RANK
-from eventlens.operators.rows import with_values
-from eventlens.operators.windows import WINDOW_END, Windows
-from eventlens.session import shuffle_partitions
-from eventlens.sinks.tables import KeyedTable
-from eventlens.streaming.microbatch import Trigger, run_stream
+from eventlens.functions.time import duration_ms
+from eventlens.operators.ranking import rank_spans
+from eventlens.operators.rows import stack
+from eventlens.operators.watermark import AFTER_ALL_TIME, BEFORE_ALL_TIME, FRONTIER
+from eventlens.operators.windows import WINDOW_END, Windows, clip, with_span
+from eventlens.sinks.tables import AppendTable, KeyedTable
+from eventlens.streaming.microbatch import MicroBatch, Trigger, pin_settings, run_stream
 
 # Spark's watermark starts at 1970 and so drops rows from clocks that were reset. Its clock runs ahead by this much.
 CLOCK_SHIFT_MS = 10**14
 
-_BUCKETS_PER_TASK = 4
-
 
 def shifted_clock(time_ms: Column) -> Column:
     """Epoch milliseconds as the timestamp to give to Spark's watermark."""
@@ -46,29 +47,41 @@ def aggregate_windows(
 def count_distinct_per_window(
     stream: DataFrame, column: str, time_ms: Column, windows: Windows, delay: str
 ) -> DataFrame:
-    """The number of distinct non-null values per window, as ``cnt``. Streams have no distinct aggregate."""
-    values = _by_window(with_values(stream, column), [column], time_ms, windows, delay).count()
-    return _with_window_end(values.groupBy("window").agg(F.count_if(F.col("count") > 0).alias("cnt")))
-
+    """The number of distinct non-null values per window, as ``cnt``. Streams have no distinct aggregate.
 
-def rank_per_window(stream: DataFrame, key: str, time_ms: Column, windows: Windows, delay: str, n: int) -> DataFrame:
-    """The ``n`` most frequent keys of each window, as chained aggregations because streams have no ``row_number``.
-
-    The best of each hash bucket of keys are picked first, so no task gathers all keys of a window.
+    Rows without a value still move the watermark, so blank the column rather than filter them out.
     """
+    values = _by_window(stream, [column], time_ms, windows, delay).agg(F.count(column).alias("rows"))
+    counts = values.groupBy("window").agg(F.count_if(F.col("rows") > 0).alias("cnt"))
+    return _with_window_end(counts).where(F.col("cnt") > 0)
 
-    def best(entries: Column) -> Column:
-        return F.slice(F.sort_array(entries), 1, n).alias("best")
 
-    buckets = _BUCKETS_PER_TASK * shuffle_partitions(stream.sparkSession)
-    counts = _by_window(stream, [key], time_ms, windows, delay).count()
-    entry = F.struct((-F.col("count")).alias("minus_count"), key)
-    per_bucket = counts.groupBy("window", F.pmod(F.xxhash64(key), F.lit(buckets))).agg(best(F.collect_list(entry)))
-    per_window = per_bucket.groupBy("window").agg(best(F.flatten(F.collect_list("best"))))
-    places = per_window.select("window", F.posexplode("best").alias("index", "entry"))
-    return _with_window_end(places).select(
-        WINDOW_END, (F.col("index") + 1).alias(RANK), f"entry.{key}", (-F.col("entry.minus_count")).alias("cnt")
-    )
+def append_rankings(
+    stream: DataFrame, key: str, time_ms: Column, windows: Windows, delay: str, n: int, output: Folder, trigger: Trigger
+) -> AppendTable:
+    """Append the ``n`` most frequent keys of each window to ``rankings`` once the watermark has passed it.
+
+    Spark's state counts each row once, in a *pane* that divides every window, and ignores rows whose pane has closed.
+    Windows are summed from panes only when they are ranked. Rows with a null key just move the watermark.
+    """
+    pin_settings(output, windows=windows, delay=delay)
+    rankings, pane_ms = AppendTable(output / "rankings"), math.gcd(windows.size_ms, windows.slide_ms)
+    in_pane = F.col(WINDOW_END) - 1
+
+    def handle(batch: MicroBatch) -> None:
+        before = batch.progress.get(FRONTIER, BEFORE_ALL_TIME)
+        [reached] = batch.rows.agg(F.greatest(F.max("latest_ms") - duration_ms(delay), F.lit(before))).first()
+        after = batch.progress[FRONTIER] = AFTER_ALL_TIME if batch.ends_input else reached
+        versions = stack(batch.rows.where(F.col("cnt") > 0), batch.carried("panes"))
+        panes = batch.cache(versions.groupBy(key, WINDOW_END).agg(F.max("cnt").alias("cnt")))
+        batch.carry("panes", panes.where(windows.last_end(in_pane) > after))
+        closed = clip(with_span(panes, in_pane, windows).drop(WINDOW_END), windows, before, after)
+        rankings.append(rank_spans(closed, key, windows, n), batch.id)
+
+    aggregates = [F.count(key).alias("cnt"), F.max(time_ms).alias("latest_ms")]
+    updates = aggregate_windows(stream, [key], time_ms, Windows(pane_ms, pane_ms), aggregates, delay)
+    run_stream(updates, output, handle, trigger, stateful=True, waits_for_time=True)
+    return rankings
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
@@ -81,20 +94,28 @@ def first_copies(stream: DataFrame) -> DataFrame:
     return sightings.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
-def append_closed(results: DataFrame, output: Folder, name: str, trigger: Trigger) -> DataFrame:
+def append_closed(results: DataFrame, output: Folder, name: str, trigger: Trigger, **settings: Any) -> DataFrame:
     """Append each window's results to the Parquet table ``name`` once the watermark has passed it, and read it back.
 
-    Spark's watermark knows no end of input, so the latest windows stay open until later rows come.
+    Spark's watermark knows no end of input, so the latest windows stay open until later rows come. The job refuses to
+    resume with other ``settings``.
     """
     if trigger.ends_input:
         raise ValueError("a job on Spark's own watermark cannot close its windows at the end of the input")
+    pin_settings(output, **settings)
     table = (output / name).path
     trigger.run(results.writeStream.format("parquet").outputMode("append").option("path", table), output)
     return output.spark.read.schema(results.schema).parquet(table)
 
 
-def keep_current(updates: DataFrame, output: Folder, name: str, keys: Sequence[str], trigger: Trigger) -> KeyedTable:
-    """Run a streaming aggregate and upsert the rows that each batch changes into the table ``name``."""
+def keep_current(
+    updates: DataFrame, output: Folder, name: str, keys: Sequence[str], trigger: Trigger, **settings: Any
+) -> KeyedTable:
+    """Run a streaming aggregate and upsert the rows that each batch changes into the table ``name``.
+
+    The job refuses to resume with other ``settings``.
+    """
+    pin_settings(output, **settings)
     table = KeyedTable(output / name, keys)
     run_stream(updates, output, lambda batch: table.upsert(batch.rows, batch.id), trigger, stateful=True)
     return table

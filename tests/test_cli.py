@@ -31,6 +31,12 @@ def test_every_job_needs_only_its_inputs_and_an_output():
     assert "hot-items" in parser.format_help()
 
 
+def test_kafka_options_may_be_repeated_and_hold_equals_signs():
+    options = ["--kafka-option", "kafka.group.id=reports", "--kafka-option", "kafka.client.id=a=b"]
+    parsed = build_parser().parse_args(["tail-topic", "--messages=broker:9092", "--output=out", *options])
+    assert dict(parsed.kafka_option) == {"kafka.group.id": "reports", "kafka.client.id": "a=b"}
+
+
 def test_every_query_and_job_is_documented():
     documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert not [name for name in (*QUERIES, *JOBS) if f"`{name}`" not in documented]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
@@ -10,27 +11,41 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import HOUR_MS
+from eventlens.operators.aggregates import Aggregate
 from eventlens.operators.changelog import IS_ADD
 from eventlens.operators.windows import FIRST_END, WINDOW_END
 from eventlens.plans.history.clicks import merge_into_history
-from eventlens.plans.history.summaries import load_daily_item_counts
+from eventlens.plans.history.summaries import LOADS_PER_DAY, load_daily_item_counts
 from eventlens.plans.ingest.topics import tail_topic
 from eventlens.plans.items import backfill
-from eventlens.plans.items.live import CLICK_STREAM_VIEW, publish_hot_item_changes, publish_hot_items
+from eventlens.plans.items.live import (
+    CLICK_STREAM_VIEW,
+    WINDOW_COUNTS_VIEW,
+    append_hot_items,
+    publish_hot_item_changes,
+    publish_hot_items,
+)
+from eventlens.plans.marketing.ads import count_by_province
 from eventlens.plans.pages.live import LATE_REQUESTS, publish_hot_pages
 from eventlens.plans.risk.accounts import alert_on_failed_logins
 from eventlens.plans.risk.orders import track_order_payments
 from eventlens.plans.risk.payments import reconcile_payments
 from eventlens.plans.sensors.alerts import alert_on_silence
-from eventlens.plans.sensors.event_windows import publish_window_results, window_stats_in_sql
+from eventlens.plans.sensors.event_windows import (
+    publish_window_aggregates,
+    publish_window_results,
+    publish_window_stats,
+    window_stats_in_sql,
+)
 from eventlens.plans.students.wall_clock import track_class_activity
 from eventlens.plans.text.words import trace_word_counts
-from eventlens.plans.traffic.live import count_visitors
+from eventlens.plans.traffic.live import append_visitor_counts, count_visitors
 from eventlens.sinks.tables import BATCH_ID, AppendTable, KeyedTable
 from eventlens.sinks.text import TextFolder
 from eventlens.sources.tables import read_table, stream_feed
+from eventlens.sources.text import stream_lines
 from eventlens.streaming.event_time import OPEN_WINDOWS
-from eventlens.streaming.microbatch import CATCH_UP, TO_THE_END, FeedOrderError, Trigger
+from eventlens.streaming.microbatch import CATCH_UP, OUT_OF_ORDER, TO_THE_END, FeedOrderError, Trigger, run_stream
 from eventlens.streaming.native import append_closed
 from eventlens.streaming.quarantine import QUARANTINE
 from tests.support import QUERIES, rows_of
@@ -70,6 +85,86 @@ def test_a_batch_that_reaches_back_is_refused(landing, output):
         trace_word_counts(lines, output)
 
 
+def test_rows_out_of_order_stop_a_job_until_it_may_quarantine_them(landing, output):
+    def run(trigger):
+        return rows_of(count_visitors(landing.stream("behavior_lines"), output, trigger=trigger).read())
+
+    landing.add("behavior_lines", [(5, "first.csv", "1,7,1,pv,9")])
+    run(CATCH_UP)
+    landing.add("behavior_lines", [(4, "stray.csv", "2,7,1,pv,9"), (6, "stray.csv", "3,7,1,pv,9")])
+    with pytest.raises(FeedOrderError, match="seq 4"):
+        run(CATCH_UP)
+    assert run(Trigger(ends_input=True, quarantine_out_of_order=True)) == [(HOUR_MS, 2)]
+    set_aside = AppendTable(output / OUT_OF_ORDER).read()
+    assert rows_of(set_aside.select("file_name", "seq", "user_id")) == [("stray.csv", 4, 2)]
+
+
+def test_no_batch_changes_the_callers_session(landing, output):
+    landing.add("text_lines", [(1, "a")])
+    settings, seen = landing.spark.conf.getAll, []
+
+    def handle(batch):
+        seen.append(landing.spark.conf.getAll)
+
+    run_stream(landing.stream("text_lines"), output, handle, TO_THE_END, waits_for_time=True)
+    assert seen == [settings, settings]
+
+
+def test_a_job_on_sparks_state_does_not_resume_with_other_settings(landing, output):
+    landing.add("ad_click_log", [(1, 1, "north", None, 10)] * 5)
+    count_by_province(landing.stream("ad_click_log"), output, slide="1 hour")
+    landing.add("ad_click_log", [(1, 1, "north", None, 10)])
+    with pytest.raises(ValueError, match="windows"):
+        count_by_province(landing.stream("ad_click_log"), output, window="2 hours", slide="1 hour")
+    counts = count_by_province(landing.stream("ad_click_log"), output, slide="1 hour")
+    assert rows_of(counts.read()) == [("north", HOUR_MS, 6)]
+
+
+def test_any_click_closes_the_unordered_rankings_and_late_views_are_ignored(landing, output):
+    def arrive(*clicks, trigger=CATCH_UP):
+        landing.add("user_behavior", [(0, 1, item, 1, behavior, at, None) for item, behavior, at in clicks])
+        options = {"window": "20 seconds", "slide": "10 seconds", "top": 1, "trigger": trigger}
+        return rows_of(append_hot_items(landing.stream("user_behavior"), output, **options).read())
+
+    closed = [(10_000, 1, 7, 1), (20_000, 1, 8, 2), (30_000, 1, 8, 2), (60_000, 1, 9, 1), (70_000, 1, 9, 1)]
+    assert arrive((7, "pv", 9), (8, "pv", 15)) == closed[:1]
+    assert arrive((7, "pv", 8), (8, "pv", 11), (1, "cart", 50)) == closed[:3]
+    assert arrive((8, "pv", 12), (9, "pv", 51), trigger=TO_THE_END) == closed
+
+
+def test_any_click_closes_the_unordered_visitor_count_and_late_views_are_ignored(landing, output):
+    def arrive(*clicks):
+        landing.add("user_behavior", [(0, user, 7, 1, behavior, at, None) for user, behavior, at in clicks])
+        return rows_of(append_visitor_counts(landing.stream("user_behavior"), output))
+
+    assert arrive((1, "pv", 10)) == []
+    assert arrive((1, "pv", 5), (2, "pv", 5), (3, "cart", 50_000)) == [(HOUR_MS, 2)]
+    assert arrive((4, "pv", 20), (3, "cart", 90_000)) == [(HOUR_MS, 2)]
+
+
+def test_sensor_lines_and_typed_readings_give_the_same_statistics(landing, output, tmp_path):
+    readings = [("p", 1, 20.0), ("p", 2, math.nan), ("p", 3, None), (None, 50, 1.0), ("p", 4, 40.0)]
+    landing.add("sensor_readings", [(seq, *reading, None) for seq, reading in enumerate(readings)])
+    (tmp_path / "readings.csv").write_text("p,1,20.0\np,2,NaN\np,3,\n,50,1.0\np,4,40.0\n")
+    feeds = {"typed": landing.stream("sensor_readings"), "csv": stream_lines(landing.spark, f"{tmp_path}/readings.csv")}
+    for name, feed in feeds.items():
+        assert rows_of(publish_window_stats(feed, output / name, trigger=TO_THE_END).read()) == [("p", 10_000, 3, 20.0)]
+
+
+def test_a_callers_aggregate_runs_on_sliding_windows_across_restarts(landing, output):
+    distinct = Aggregate(set, lambda seen, values: seen | set(values), set.union, lambda seen: [len(seen)], "n long")
+
+    def arrive(*readings, trigger=CATCH_UP):
+        landing.add("sensor_readings", [(seq, "p", at, degrees, None) for seq, at, degrees in readings])
+        options = {"aggregate": distinct, "window": "20 seconds", "slide": "10 seconds", "trigger": trigger}
+        results = publish_window_aggregates(landing.stream("sensor_readings"), output, **options)
+        return rows_of(results.read().drop("sensor_id"))
+
+    assert arrive((1, 1, 1.0), (2, 2, 2.0), (3, 11, 2.0)) == []
+    assert arrive((4, 3, 3.0), (5, 12, 4.0)) == [(10_000, 3)]
+    assert arrive((6, 4, 5.0), trigger=TO_THE_END) == [(10_000, 3), (20_000, 5), (30_000, 2)]
+
+
 def test_a_job_does_not_resume_with_other_windows(landing, output):
     landing.add("behavior_lines", [(1, "clicks.csv", "1,7,1,pv,9")])
     count_visitors(landing.stream("behavior_lines"), output)
@@ -117,6 +212,20 @@ def test_a_silence_alert_is_raised_by_its_timer_then_completed_then_withdrawn(la
     assert arrive(("a", 150)) == []
 
 
+def test_a_sensors_state_stays_one_small_row_and_late_readings_still_correct_old_alerts(landing, output):
+    def arrive(*times):
+        landing.add("sensor_readings", [(0, "a", at, None, None) for at in times])
+        return [alert[1:] for alert in rows_of(alert_on_silence(landing.stream("sensor_readings"), output).read())]
+
+    pauses = [(at, at + 200) for at in range(1000, 201_000, 200)]
+    assert arrive(*range(1000, 201_001, 200)) == pauses
+    assert arrive(0, 1100, 1250, 1300, 1350, 1400) == [(0, 1000), (1000, 1100), (1100, 1200), *pauses[2:]]
+    state = landing.spark.read.format("statestore").load(f"{output}/_checkpoint")
+    assert rows_of(state.select("value.groupState.*")) == [(0, 201_000, False)]
+    with pytest.raises(ValueError, match="limit"):
+        alert_on_silence(landing.stream("sensor_readings"), output, limit="2 minutes")
+
+
 def test_a_late_success_withdraws_a_login_alert(landing, output):
     def arrive(*attempts):
         landing.add("login_log", [(seq, 7, None, outcome, at) for seq, outcome, at in attempts])
@@ -168,11 +277,25 @@ def test_an_arrival_day_is_loaded_once_and_touches_only_its_own_days(landing, ou
     assert load(2, 1, until="1970-01-03") == []
     load(2, 2)
     assert load(4, 2) == load(4) == [(date(1970, 1, 2), 1), (date(1970, 1, 3), 2)]
-    assert [name for name in (output / "item_days/batch_id=4").names() if "=" in name] == ["event_date=1970-01-03"]
+    written = (output / f"item_days/batch_id={4 * LOADS_PER_DAY}").names()
+    assert [name for name in written if "=" in name] == ["event_date=1970-01-03"]
     with pytest.raises(ValueError, match="skipped"):
         load(3, 3)
 
 
+def test_rows_that_land_for_a_loaded_arrival_day_are_added_once(landing, output):
+    def load(*arrival_days):
+        arrivals = [datetime(1970, 1, 1 + day, tzinfo=UTC) for day in arrival_days]
+        landing.add("user_behavior", [(0, 1, 7, 1, "pv", 0, arrived) for arrived in arrivals])
+        counts = load_daily_item_counts(landing.table("user_behavior"), output)
+        return rows_of(counts.read().select("views")), len(counts.batch_ids())
+
+    assert load(2) == ([(1,)], 1)
+    assert load(2, 2) == load() == ([(3,)], 2)
+    assert load(2, 3) == ([(5,)], 4)
+    assert load(3) == ([(6,)], 5)
+
+
 def test_corrections_repair_the_stored_ranking_and_a_second_repair_is_empty(spark, odd_tables, output):
     clicks = read_table(spark, str(odd_tables), "user_behavior")
     published, log = KeyedTable(output / "rankings", backfill.RANKING_KEY), AppendTable(output / "corrections")
@@ -198,6 +321,16 @@ def test_the_changelog_retracts_only_rows_that_are_present(landing, output):
     assert landing.spark.table(CLICK_STREAM_VIEW).isStreaming
 
 
+def test_the_callers_session_can_query_the_clicks_and_the_window_counts(landing, output):
+    for clicks in ([(1, 7, 9), (2, 8, 12)], [(3, 7, 8), (4, 8, 35)]):
+        landing.add("user_behavior", [(seq, 1, item, 1, "pv", at, None) for seq, item, at in clicks])
+        publish_hot_item_changes(landing.stream("user_behavior"), output, window="20 seconds", slide="10 seconds")
+    counts = landing.spark.sql(f"SELECT item_id, window_end_ms div 1000, cnt FROM {WINDOW_COUNTS_VIEW}")
+    assert rows_of(counts) == [(7, 10, 1), (7, 20, 2), (8, 20, 1), (8, 30, 1), (8, 40, 1), (8, 50, 1)]
+    statement = f"SELECT item_id, count(*) AS cnt FROM {CLICK_STREAM_VIEW} GROUP BY item_id, window(ts, '10 seconds')"
+    assert rows_of(append_closed(landing.spark.sql(statement), output / "own", "counts", CATCH_UP)) == [(7, 2), (8, 1)]
+
+
 def test_sql_over_a_stream_appends_the_windows_that_the_watermark_closes(landing, output):
     def arrive(*times):
         landing.add("sensor_readings", [(0, "p", at, 20.0, None) for at in times])

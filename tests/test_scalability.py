@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import seconds_to_ms
+from eventlens.folders import Folder
+from eventlens.functions.time import DAY_S, seconds_to_ms
+from eventlens.operators.folds import fold_by_key
 from eventlens.operators.joins import salted_join
 from eventlens.operators.ordered import with_row_number
 from eventlens.operators.watermark import Lateness, with_open_span
 from eventlens.operators.windows import HOURS
+from eventlens.plans.items import popularity
 from eventlens.plans.items.backfill import rank_items
+from eventlens.plans.risk.payments import match_records
+from eventlens.plans.students.averages import PAIRWISE_AVERAGE
+from eventlens.plans.text.words import trace_word_counts
+from eventlens.plans.traffic.live import count_page_views
+from eventlens.plans.traffic.sessions import track_user_sessions
 from eventlens.session import setting
+from eventlens.sinks import intervals, tables
+from eventlens.sinks.tables import KeyedTable
 from eventlens.sources.tables import read_table
-from tests.support import QUERIES
+from eventlens.streaming.microbatch import MicroBatch
+from tests.support import QUERIES, rows_of
 
 ROWS = 90_000
 
@@ -29,6 +43,14 @@ def largest_task_share(result: DataFrame, column: str) -> float:
     return max(sizes) / sum(sizes)
 
 
+def spoil_files(folder: Folder, but: str) -> None:
+    """Overwrite a table's files with made-up bytes, except those in one partition, so that reading one fails."""
+    others = [path for path in Path(folder.path).rglob("*.parquet") if f"/{but}/" not in str(path)]
+    assert others
+    for path in others:
+        path.write_bytes(b"unreadable")
+
+
 @pytest.fixture
 def hot_key_rows(spark):
     """A third of the rows share one key and one time. Tasks are neither merged nor spared by a broadcast."""
@@ -50,6 +72,78 @@ def test_no_task_joins_a_whole_hot_key(hot_key_rows):
     assert largest_task_share(salted_join(hot_key_rows, sizes, ["key"]), "sum") < 0.15
 
 
+def test_no_task_pairs_all_payments_of_a_placeholder_in_one_second(hot_key_rows):
+    payments = hot_key_rows.selectExpr("string(key) AS tx_id", "seq AS order_id", "time AS epoch_s", "true is_payment")
+    receipts = hot_key_rows.where("seq < 4").selectExpr(
+        "'0' AS tx_id", "string(seq) AS pay_channel", "9L AS epoch_s", "false AS is_payment"
+    )
+    outcomes = match_records(payments.unionByName(receipts, allowMissingColumns=True), within_s=5)
+    assert rows_of(outcomes.groupBy("outcome").count()) == [("matched", 4 * ROWS // 3), ("no_receipt", 2 * ROWS // 3)]
+    assert largest_task_share(outcomes, "pay_channel") < 0.15
+
+
+def test_a_hot_class_with_a_nan_grade_is_still_folded_in_parallel(hot_key_rows):
+    grade = "CASE seq WHEN 300 THEN double('inf') WHEN 9000 THEN double('nan') ELSE 8D END AS grade"
+    students = hot_key_rows.where("key = 0").selectExpr("key", "seq", "'a' AS student_name", "20 AS age", grade)
+    fold = replace(PAIRWISE_AVERAGE, warm_up_rows=100, block_rows=500)
+    steps = fold_by_key(students, ["key"], ["student_name", "age", "grade"], fold, keep=lambda rows: rows)
+    runs = steps.groupBy(F.col("grade").cast("string")).agg(F.min("seq"), F.count("*"))
+    assert rows_of(runs) == [("8.0", 0, 100), ("Infinity", 300, 2900), ("NaN", 9000, 27_000)]
+    assert largest_task_share(steps, "grade") < 0.15
+
+
+def test_a_batch_of_one_word_reads_only_that_words_bucket(landing, output):
+    landing.add("text_lines", [(1, " ".join(f"w{number}" for number in range(100)))])
+    trace_word_counts(landing.stream("text_lines"), output)
+    state = output / "_state" / "running_totals"
+    [(bucket,)] = rows_of(landing.spark.read.parquet(state.path).where("word = 'w7'").select("_bucket"))
+    spoil_files(state, but=f"_bucket={bucket}")
+    landing.add("text_lines", [(2, "w7")])
+    assert rows_of(trace_word_counts(landing.stream("text_lines"), output).read(1)) == [(2, 1, "w7", 2)]
+
+
+@pytest.mark.parametrize("listed", [1000, 0], ids=["listed days", "range of days"])
+def test_a_click_reads_only_the_sessions_that_touch_its_day(landing, output, monkeypatch, listed):
+    monkeypatch.setattr(intervals, "MAX_LISTED_PARTITIONS", listed)
+    times = [5000, DAY_S + 5000, 2 * DAY_S - 100, 2 * DAY_S + 400, 2 * DAY_S + 9000, 3 * DAY_S + 5000]
+    landing.add("user_behavior", [(0, 1, 7, 1, "pv", at, None) for at in times])
+    track_user_sessions(landing.stream("user_behavior"), output)
+    spoil_files(output / "sessions", but="_last_day=2")
+    landing.add("user_behavior", [(0, 1, 7, 1, "pv", 2 * DAY_S + 1000, None)])
+    track_user_sessions(landing.stream("user_behavior"), output)
+    written = landing.spark.read.parquet(f"{output}/sessions/batch_id=1")
+    assert rows_of(written.select("is_add", "event_count")) == [(False, 2), (True, 3)]
+
+
+def test_a_lookup_of_many_partitions_reads_their_range(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LISTED_PARTITIONS", 0)
+    table = KeyedTable(output, ["id"], partition_by=["id"])
+    table.upsert(spark.range(5), 0)
+    spoil_files(output, but="id=3")
+    assert rows_of(table.lookup(spark.range(3, 4), ["id"], before=1)) == [(3,)]
+
+
+def test_a_long_list_of_weights_is_joined_to_the_same_result(spark, odd_tables, monkeypatch):
+    clicks = read_table(spark, str(odd_tables), "user_behavior")
+    broadcast = rows_of(popularity.weighted_popularity(clicks))
+    monkeypatch.setattr(popularity, "MAX_BROADCAST_WEIGHTS", 0)
+    assert rows_of(popularity.weighted_popularity(clicks)) == broadcast
+
+
+def test_a_batch_is_cached_compressed_and_without_unused_fields(landing, output, monkeypatch):
+    cached = []
+
+    def cache(batch, rows):
+        cached.append((set(rows.columns), rows.sparkSession.conf.get("spark.sql.inMemoryColumnarStorage.compressed")))
+        return rows
+
+    monkeypatch.setattr(MicroBatch, "cache", cache)
+    landing.add("behavior_lines", [(1, "clicks.csv", "1,7,1,pv,9")])
+    count_page_views(landing.stream("behavior_lines"), output)
+    columns, compressed = cached[0]
+    assert "epoch_s" in columns and not columns & {"user_id", "item_id", "category_id"} and compressed == "true"
+
+
 def test_a_ranking_reads_three_columns_and_limits_groups_before_the_shuffle(spark, sample_tables, capsys):
     plan = plan_of(rank_items(read_table(spark, str(sample_tables), "user_behavior")), capsys)
     assert "EqualTo(behavior,pv)" in plan

@@ -64,6 +64,11 @@ def test_a_subscription_starts_at_the_latest_offset():
     assert subscription("broker:9092", "sensor") == expected
 
 
+def test_a_subscription_passes_consumer_options_on():
+    options = {"kafka.group.id": "reports", "kafka.security.protocol": "SASL_SSL"}
+    assert subscription("broker:9092", "sensor", options=options) == subscription("broker:9092", "sensor") | options
+
+
 def test_each_invalid_payload_gets_its_reason(spark):
     # Deliberately broken payloads, made up for the test.
     reasons = {
