@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card numbers and international phone numbers are
 *seeds*, together with any known values that the caller adds. Every identifier-like token and the words around it then
 form a graph of *values* and lexical *patterns*, which is scored in turns, as in Snowball and Espresso:
 
-- a pattern is trusted if most of the distinct values that it surrounds are known to be personal;
+- a pattern is trusted if it often surrounds an identifier at all, and most of its distinct values are personal;
 - a value becomes known if a fair share of its patterns are trusted, and can then vouch for further patterns.
 
 So "call me on" is learned from international numbers and finds local ones, which no format rule could tell from an
@@ -14,6 +14,7 @@ order number. Confidence shrinks with every step away from the seeds, which limi
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -69,6 +70,7 @@ def find_personal_data(
     *,
     min_confidence: float = 0.7,
     min_support: int = 3,
+    min_density: float = 0.05,
     iterations: int = 3,
     name: str = "personal_data",
 ) -> DataFrame:
@@ -76,10 +78,11 @@ def find_personal_data(
 
     ``seeds`` has further known identifiers, as ``value`` and ``kind``. A pattern is trusted if at least ``min_support``
     of its values are known and their confidences, averaged over all its values and one more, reach ``min_confidence``.
-    A discovered value has its pattern's prevailing kind, or ``identifier``. Candidates have at least six characters,
+    It must also hold a candidate in ``min_density`` of all its occurrences, which rules out words such as "the". A
+    discovered value has its pattern's prevailing kind, or ``identifier``. Candidates have at least six characters,
     with three digits or an ``@``, and lie outside the matches by format, which may overlap one another.
 
-    A null or empty text has no spans, and a long one is searched whole. Ids play no part, and repeated texts are
+    A null or empty text has no spans, and a long one is searched whole. Ids play no part, and a repeated value is
     evidence only once. Other columns pass unchanged, but for one called ``name``; no rows give no rows. Scratch space
     holds only hashes of the values and patterns.
     """
@@ -90,9 +93,12 @@ def find_personal_data(
         known = stack(known, seeds.dropna(subset=["value", "kind"]).select(_value_key(), certain))
     edges = materialize(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
     values = _best_per_value(known)
+    telling = _telling_patterns(docs, mentions, min_support, min_density).join(edges)
     for _ in range(iterations):
-        discovered = _vouched_values(edges, _trusted_patterns(edges, values, min_confidence, min_support))
-        known_before, values = values.count, _best_per_value(stack(values.rows, discovered))
+        trusted = _trusted_patterns(telling, values, min_confidence, min_support)
+        if not trusted.count:
+            break
+        known_before, values = values.count, _best_per_value(stack(values.rows, _vouched_values(edges, trusted)))
         if values.count == known_before:
             break
 
@@ -124,17 +130,21 @@ def _value_key() -> Column:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """Every match by format, with its ``kind``, and every other candidate, with the ``patterns`` around it."""
+    """Every match by format, with its ``kind``, and every other candidate, with the ``patterns`` around it.
+
+    A task searches the ``copies`` of a text that it holds together only once.
+    """
     layout = pa.schema(
-        {"digest": pa.binary(), "start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "value": pa.string()}
-    ).append(pa.field("patterns", pa.list_(pa.string())))
+        {"digest": pa.binary(), "copies": pa.int32(), "start": pa.int32(), "end": pa.int32(), "kind": pa.string()}
+        | {"value": pa.string(), "patterns": pa.list_(pa.string())}
+    )
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches, _SLICE_BYTES):
             rows = [
-                dict(zip(layout.names, (digest, start, end, kind, text[start:end], _patterns(text, start, end))))
-                for digest, text in dict(zip(part["digest"].to_pylist(), part["text"].to_pylist())).items()
-                for start, end, kind in _candidates(text)
+                dict(zip(layout.names, (digest, copies, *span, kind, text[slice(*span)], _patterns(text, *span))))
+                for (digest, text), copies in Counter(zip(part["digest"].to_pylist(), part["text"].to_pylist())).items()
+                for *span, kind in _candidates(text)
             ]
             yield pa.RecordBatch.from_pylist(rows, layout)
 
@@ -166,11 +176,25 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return [pattern for pattern in patterns if any(map(str.isalpha, pattern))]
 
 
+def _telling_patterns(docs: DataFrame, mentions: DataFrame, min_support: int, min_density: float) -> Lookup:
+    """The patterns that often enough hold a candidate, against the count of the same contexts around every word."""
+    filled = mentions.select(F.explode("patterns").alias("pattern"), "copies").groupBy("pattern")
+    frequent = Lookup(filled.agg(F.sum("copies").alias("filled")).where(F.col("filled") > min_support), ["pattern"])
+    padded = F.concat(F.lit("\n\n"), F.lower(whole_text()), F.lit("\n"))
+    words = docs.select(F.regexp_extract_all(padded, F.lit(f"(?U){_CONTEXT_WORD.pattern}"), 0).alias("words"))
+    shifted = [F.slice("words", first, F.size("words") - 3) for first in (1, 2, 4)]
+    places = words.select(F.inline_outer(F.arrays_zip(*shifted)).alias("farther", "before", "after"))
+    slot = F.concat("before", F.lit("*"))
+    patterns = slot, F.concat("farther", slot), F.concat(slot, F.rtrim("after"))
+    counted = frequent.count_matches(places.select(F.explode(F.array(*map(F.xxhash64, patterns))).alias("pattern")))
+    return Lookup(counted.where(F.col("filled") >= min_density * F.col("count")).select("pattern"), ["pattern"])
+
+
 def _best_per_value(known: DataFrame) -> Lookup:
     return Lookup(known.groupBy("value").agg(F.max("known").alias("known")), ["value"], F.octet_length("known.kind"))
 
 
-def _trusted_patterns(edges: DataFrame, values: Lookup, min_confidence: float, min_support: int) -> DataFrame:
+def _trusted_patterns(edges: DataFrame, values: Lookup, min_confidence: float, min_support: int) -> Lookup:
     """Score each pattern by the values that it surrounds. Sums are decimal, so no result depends on their order."""
     per_kind = values.join(edges, "left").groupBy("pattern", F.col("known.kind").alias("kind"))
     per_kind = per_kind.agg(
@@ -183,12 +207,11 @@ def _trusted_patterns(edges: DataFrame, values: Lookup, min_confidence: float, m
     known = F.struct(confidence.alias("confidence"), prevailing.alias("kind"))
     is_trusted = (confidence >= min_confidence) & (F.sum("support") >= min_support)
     scored = per_kind.groupBy("pattern").agg(known.alias("known"), is_trusted.alias("is_trusted"))
-    return scored.where("is_trusted").drop("is_trusted")
+    return Lookup(scored.where("is_trusted").drop("is_trusted"), ["pattern"], F.octet_length("known.kind"))
 
 
-def _vouched_values(edges: DataFrame, patterns: DataFrame) -> DataFrame:
+def _vouched_values(edges: DataFrame, trusted: Lookup) -> DataFrame:
     """Score each value by its best pattern. One that mostly stands in other contexts, such as a date, is left out."""
-    trusted = Lookup(patterns, ["pattern"], F.octet_length("known.kind"))
     share = F.count("known") / F.count("*")
     scored = trusted.join(edges, "left").groupBy("value").agg(F.max("known").alias("known"), share.alias("share"))
     return scored.where(F.col("share") >= _MIN_TRUSTED_SHARE).drop("share")
