@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.arrays import in_slices
+from eventlens.llm.shipping import ship_library
 from eventlens.operators.joins import Lookup
 from eventlens.operators.rows import unused_name
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str = "documents") -> DataFrame:
-    """The table ``<name>.parquet`` in a folder of tables, with whatever columns it has."""
+    """The table ``<name>.parquet`` in a folder of tables, with whatever columns it has, ready for the operators."""
+    ship_library(spark)
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
