@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
+from eventlens.operators.bloom import build_filter, probe_filter
 from eventlens.operators.rows import unused_name
 from eventlens.operators.skew import key_hash, measure_spread
 from eventlens.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 << 20
+# A Bloom filter of this many keys takes 20 MB.
+MAX_SCREENED_KEYS = 16_000_000
 
+_BITS_PER_KEY = 10
 _ROW_BYTES = 96
 
 
@@ -59,7 +63,8 @@ class Lookup:
     """The smaller side of inner and left joins, saved to scratch space and weighed.
 
     It is broadcast if its rows, with their ``extra_bytes`` of text or lists, take at most ``MAX_BROADCAST_BYTES``.
-    Otherwise both sides are shuffled, with the hot keys of the larger one spread over all tasks.
+    Otherwise both sides are shuffled, with the hot keys of the larger one spread over all tasks. Before that, up to
+    ``MAX_SCREENED_KEYS``, a Bloom filter keeps most rows without a partner out of an inner join's shuffle.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], extra_bytes: Column | int = 0):
@@ -70,6 +75,8 @@ class Lookup:
     def join(self, many: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
         if self._fits:
             return many.join(F.broadcast(self.rows), self._keys, how)
+        if how == "inner" and self.count <= MAX_SCREENED_KEYS:
+            many = materialize(self._screen(many))
         return SaltedSide(many, self._keys, spread_by).join(self.rows, how)
 
     def count_matches(self, many: DataFrame) -> DataFrame:
@@ -78,6 +85,12 @@ class Lookup:
             return self.join(many.select(*self._keys)).groupBy(*self.rows.columns).count()
         return self.rows.join(many.groupBy(*self._keys).count(), self._keys)
 
+    def _screen(self, many: DataFrame) -> DataFrame:
+        key = F.xxhash64(*[F.col(name).cast(self.rows.schema[name].dataType) for name in self._keys]).alias("key")
+        blocks = F.broadcast(materialize(build_filter(self.rows.select(key), "key", _BITS_PER_KEY)))
+        probed = probe_filter(many.select(key, F.struct("*").alias("row")), "key", blocks, "passes")
+        return probed.where("passes").select("row.*")
+
 
 def _join_on_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys]).distinct()
