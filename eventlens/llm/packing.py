@@ -39,31 +39,33 @@ def pack_documents(
     end_id: int = 0,
     weights: Mapping[str, float] | None = None,
     seed: int = 0,
+    sequences_per_round: int = 1,
 ) -> DataFrame:
     """Cut each document's ids, followed by ``end_id``, into pieces that fill sequences of ``length`` tokens.
 
     ``weights`` gives some sources their fraction of every sequence; the others divide the rest by their size. By
     default each sequence thus mirrors the corpus. When a queue runs dry the others take over its room, so every token
     is used once and only the last sequence is short. Within a queue, ``seed`` decides the order of the documents.
+    With more ``sequences_per_round`` the mixture holds over that many together, and pieces are that much longer.
 
     Returns a row per piece: ``doc_id``, ``source``, its ``start`` among the ``doc_tokens`` ids of the document, its
     ``length``, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit integers.
 
-    Sources too small for ``MIN_QUANTUM`` tokens per sequence share one queue with the null source. A null text is
+    Sources too small for ``MIN_QUANTUM`` tokens per round share one queue with the null source. A null text is
     empty, so it has just the end id. Repeated rows and null ids are packed like any other row, and a long text simply
     has many pieces. Other columns are ignored, and no rows give no rows.
     """
     weights = dict(weights or {})
-    if length < 1 or min(weights.values(), default=1) <= 0 or sum(weights.values()) > 1 + 1e-9:
-        raise ValueError("length and weights must be positive, and the weights must add up to at most 1")
+    if min(length, sequences_per_round, *weights.values()) <= 0 or sum(weights.values()) > 1 + 1e-9:
+        raise ValueError("sizes and weights must be positive, and the weights must add up to at most 1")
     encoded = materialize(_encode(docs, tokenizer_file, end_id, seed))
-    sources, rounds = _plan_rounds(encoded, length, weights)
+    sources, quanta, sizes = _plan_queues(encoded, length * sequences_per_round, weights)
     own_queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     queued = encoded.withColumn("queue", F.when(own_queue > 0, own_queue - 1).otherwise(len(sources)))
     queued = running(queued, ["queue"], ["draw", "row"], {"queue_end": total(F.col("doc_tokens"))})
     document = "doc_id long, source string, doc_tokens long"
     piece = "start long, length long, sequence_id long, offset long, ids binary"
-    return queued.mapInArrow(rounds.cut, f"{document}, {piece}")
+    return queued.mapInArrow(_Rounds(quanta, sizes, length).cut, f"{document}, {piece}")
 
 
 def assemble_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -102,22 +104,24 @@ def _encode(docs: DataFrame, tokenizer_file: str, end_id: int, seed: int) -> Dat
     return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
-def _plan_rounds(encoded: DataFrame, length: int, weights: dict[str, float]) -> tuple[list[str], _Rounds]:
-    """The sources with a queue of their own, and the rounds over those queues and the shared one.
+def _plan_queues(
+    encoded: DataFrame, per_round: int, weights: dict[str, float]
+) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The sources with a queue of their own, and the quanta and sizes of those queues and the shared one.
 
-    Beside the weighted ones, at most ``length / MIN_QUANTUM`` sources qualify, however many there are.
+    Beside the weighted ones, at most ``per_round / MIN_QUANTUM`` sources qualify, however many there are.
     """
     tokens = encoded.agg(F.sum("doc_tokens")).first()[0] or 0
     per_source = encoded.where(F.col("source").isNotNull()).groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    qualifies = F.col("source").isin(list(weights)) | (F.col("tokens") >= tokens * MIN_QUANTUM / length)
+    qualifies = F.col("source").isin(list(weights)) | (F.col("tokens") >= tokens * MIN_QUANTUM / per_round)
     sizes = dict(sorted(per_source.where(qualifies).collect(), key=lambda row: (-row.tokens, row.source)))
     sources = list(sizes)
     sizes[None] = tokens - sum(sizes.values())
     unweighted = max(1, sum(size for source, size in sizes.items() if source not in weights))
     rest = max(0.0, 1 - sum(weights.values()))
     shares = np.array([weights.get(source, rest * size / unweighted) for source, size in sizes.items()])
-    quanta = np.maximum(1, length * shares / (shares.sum() or 1))
-    return sources, _Rounds(quanta, np.array(list(sizes.values())), length)
+    quanta = np.maximum(1, per_round * shares / (shares.sum() or 1))
+    return sources, quanta, np.array(list(sizes.values()))
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ import pytest
 
 from eventlens.llm.darts import WeightedSets
 from eventlens.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
+from eventlens.operators import joins
 from tests.llm.support import ODD_TEXTS, by_id, prose, table, texts_table, words
 from tests.support import rows_of
 
@@ -51,7 +52,10 @@ def edited(original: list[str], edits: int, rng: random.Random) -> list[str]:
     return [f"w{rng.random()}".replace(".", "") if at in places else word for at, word in enumerate(original)]
 
 
-def test_families_around_the_threshold_and_odd_texts(spark):
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_families_around_the_threshold_and_odd_texts(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "MAX_SCREENED_KEYS", 200)
     rng = random.Random(3)
     texts = [" ".join(edited(words(family, 150), rng.randint(0, 5), rng)) for family in range(8) for _ in range(12)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, texts[0].upper(), "one two", "One, two!", prose(50, 30_000), prose(50, 29_000)]

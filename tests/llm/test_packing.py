@@ -68,11 +68,12 @@ def test_each_sequence_mirrors_the_corpus(spark, path, rows):
         assert all(abs(counts[source] - LENGTH * size / in_all.total()) <= 3 for source, size in in_all.items())
 
 
-def test_weighted_queues_are_served_as_by_one_sequential_loop(spark, path, rows):
+@pytest.mark.parametrize("per_round", [1, 8])
+def test_weighted_queues_are_served_as_by_one_sequential_loop(spark, path, rows, per_round):
     quanta = {"web": 32.25, "books": 31.25, "code": 64.5}
     weights = {source: quantum / LENGTH for source, quantum in quanta.items()}
     docs = table(spark, [row for row in rows if row[2]], LAYOUT, 8)
-    pieces = in_packed_order(pack_documents(docs, path, LENGTH, weights=weights))
+    pieces = in_packed_order(pack_documents(docs, path, LENGTH // per_round, 0, weights, sequences_per_round=per_round))
     served = [piece["source"] for piece in pieces for _ in range(piece["length"])]
     assert served == sources_by_deficit_round_robin(quanta, dict(Counter(served).most_common()))
 
