@@ -8,7 +8,7 @@ them. Each hit is then extended word by word, which rejects hash collisions and
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from eventlens.operators.rows import stack, unused_name
 # A word is a run of digits, lower-case letters and non-ASCII characters.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_IN_ANY_CASE = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-_POSITION_BITS = 2**31 - 1
+_STEP_BITS = 0xFF
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -55,41 +55,30 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
 
 @dataclass(frozen=True)
 class _Winnowing:
-    """Fingerprints of the column ``words`` that guarantee to find shared spans of ``span`` words."""
+    """Fingerprints of ``gram`` words that guarantee to find shared spans of ``span`` words."""
 
     span: int
     gram: int
 
-    def ranks(self) -> Column:
-        """Each k-gram's hash, with its position in the low bits so that a minimum also tells where it is."""
-        return _at_each_start(self.gram, lambda at: self._hash(at).bitwiseAND(~_POSITION_BITS).bitwiseOR(at))
-
-    def fingerprints(self, ranks: Column) -> Column:
-        def smallest(at: Column) -> Column:
-            if self.span == self.gram:
-                return at
-            inside = [ranks[at + step] for step in range(self.span - self.gram + 1)]
-            return F.least(*inside).bitwiseAND(_POSITION_BITS).cast("int")
-
-        chosen = F.array_distinct(_at_each_start(self.span, smallest))
-        return F.transform(chosen, lambda at: F.struct(at.alias("position"), self._hash(at).alias("fingerprint")))
-
-    def _hash(self, at: Column) -> Column:
-        return F.xxhash64(*[F.col("words")[at + step] for step in range(self.gram)])
+    def smallest(self, word_hashes: Sequence[str]) -> Column:
+        """The least k-gram hash of a window, whose low bits are replaced by where in the window that k-gram starts."""
+        grams = [F.xxhash64(*word_hashes[at : at + self.gram]) for at in range(self.span - self.gram + 1)]
+        ranks = [gram.bitwiseAND(~_STEP_BITS).bitwiseOR(at) for at, gram in enumerate(grams)]
+        return F.least(*ranks) if len(ranks) > 1 else ranks[0]
 
 
 def _attach_leaks(docs: DataFrame, benchmark: DataFrame, window: int, gram: int, name: str) -> DataFrame:
-    if not 1 <= gram <= window:
-        raise ValueError(f"gram must be between 1 and window, got {gram} and {window}")
-    items = benchmark.select("item_id", _words()).withColumn("needed", F.least(F.size("words"), F.lit(window)))
+    if not 1 <= gram <= window <= _STEP_BITS:
+        raise ValueError(f"expected 1 <= gram <= window <= {_STEP_BITS}, got {gram} and {window}")
+    digest = digest_of(whole_text()).alias("digest")
+    items = benchmark.select("item_id", digest, "text", _words()).withColumn("size", F.size("words"))
+    items = items.withColumn("needed", F.least("size", F.lit(window)))
     schemes = _schemes([row.needed for row in items.select("needed").distinct().collect()], window, gram)
     anchors = Lookup(_item_anchors(items, schemes, window, gram), ["fingerprint"], _bytes_of_words("expected"))
 
-    texts = docs.select(digest_of(whole_text()).alias("digest"), "doc_id", "text")
-    prints = _with_fingerprints(texts.select("digest", "doc_id", _words()), schemes)
-    prints = prints.select("digest", "doc_id", F.inline_outer("fingerprints"))
-    hits = Lookup(anchors.rows.select("fingerprint").distinct(), ["fingerprint"]).join(prints)
-    hits = hits.groupBy("digest").agg(F.collect_set(F.struct("position", "fingerprint")).alias("fingerprints"))
+    texts = docs.select(digest, "doc_id", "text")
+    wanted = Lookup(anchors.rows.select("fingerprint").distinct(), ["fingerprint"])
+    hits = _per_text(wanted.join(_winnow(texts, schemes, "doc_id")))
 
     suspects = Lookup(hits, ["digest"], 32 * F.size("fingerprints")).join(texts, spread_by=["doc_id"])
     found = suspects.select("digest", "doc_id", "fingerprints", _words())
@@ -107,8 +96,14 @@ def _schemes(lengths: Sequence[int], window: int, gram: int) -> list[_Winnowing]
 
 def _item_anchors(items: DataFrame, schemes: Sequence[_Winnowing], window: int, gram: int) -> DataFrame:
     """Each item's fingerprints under its own scheme, with the words ``expected`` around them."""
-    parts = [_with_fingerprints(items.where(F.least("needed", F.lit(gram)) == each.gram), [each]) for each in schemes]
-    anchors = stack(*parts).select("item_id", "needed", _surroundings(window, gram, "expected"))
+    parts = [
+        _winnow(items.where(F.least("needed", F.lit(gram)) == scheme.gram), [scheme], "size").where(
+            F.col("window_start") + scheme.span <= F.col("size")
+        )
+        for scheme in schemes
+    ]
+    anchors = items.join(_per_text(stack(*parts)), "digest")
+    anchors = anchors.select("item_id", "needed", _surroundings(window, gram, "expected"))
     return anchors.drop("position").distinct()
 
 
@@ -117,17 +112,27 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 
-def _at_each_start(length: int, value: Callable[[Column], Column]) -> Column:
-    """The value at every position where ``length`` of the ``words`` start."""
-    last = F.size("words") - length
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), value)).otherwise(F.array())
+def _winnow(texts: DataFrame, schemes: Sequence[_Winnowing], also: str) -> DataFrame:
+    """The ``fingerprint`` that each scheme picks in the window from each word on, and its ``position`` in the text.
 
-
-def _with_fingerprints(rows: DataFrame, schemes: Sequence[_Winnowing]) -> DataFrame:
-    ranks = {f"ranks_{scheme.gram}": scheme for scheme in schemes}
-    ranked = rows.withColumns({name: scheme.ranks() for name, scheme in ranks.items()})
-    fingerprints = F.concat(*[scheme.fingerprints(F.col(name)) for name, scheme in ranks.items()])
-    return ranked.withColumn("fingerprints", fingerprints).drop(*ranks)
+    Windows are rows, because Spark compiles row expressions but interprets lambdas over arrays. Hashes ignore the case
+    of all letters, which is much cheaper than folding just A to Z and only adds hits that the extension rejects.
+    """
+    folded = F.collate(F.upper(F.collate(whole_text(), "UNICODE")), "UTF8_BINARY")
+    words = texts.select("digest", also, F.regexp_extract_all(folded, F.lit(_WORD_IN_ANY_CASE), 0).alias("words"))
+    names = [f"word_{at}" for at in range(max(scheme.span for scheme in schemes))]
+    shifted = [F.slice("words", at + 1, F.size("words")).alias(name) for at, name in enumerate(names)]
+    windows = words.select("digest", also, F.posexplode(F.arrays_zip(*shifted)).alias("window_start", "window"))
+    kept = "digest", also, "window_start"
+    hashed = windows.select(*kept, *[F.xxhash64(F.col("window")[name]).alias(name) for name in names])
+    ranks = F.array(*[scheme.smallest(names) for scheme in schemes])
+    least = hashed.select(*kept, F.explode(ranks).alias("rank"))
+    position = F.col("window_start") + F.col("rank").bitwiseAND(_STEP_BITS).cast("int")
+    return least.select(*kept, position.alias("position"), F.col("rank").bitwiseAND(~_STEP_BITS).alias("fingerprint"))
+
+
+def _per_text(prints: DataFrame) -> DataFrame:
+    return prints.groupBy("digest").agg(F.collect_set(F.struct("position", "fingerprint")).alias("fingerprints"))
 
 
 def _surroundings(window: int, gram: int, name: str) -> Column:
