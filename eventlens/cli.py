@@ -115,7 +115,7 @@ def _run_job(spark: SparkSession, job: Job, arguments: dict[str, Any]) -> None:
     inputs = {name: _open(spark, name, source, arguments) for name, source in job.inputs.items()}
     options = {name: arguments[name] for name in _options(job)}
     if job.streamed:
-        options["trigger"] = Trigger(*[arguments[name] for name in ("every", "end_of_input", "quarantine_out_of_order")])
+        options["trigger"] = Trigger(*map(arguments.get, ("every", "end_of_input", "quarantine_out_of_order")))
     job.function(**inputs, output=Folder(spark, arguments["output"]), **options)
 
 

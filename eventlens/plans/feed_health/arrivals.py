@@ -38,7 +38,8 @@ def track_throughput(
     """
     windows, count = Windows.of(window), F.count("*").alias("cnt")
     counts = aggregate_windows(clicks, ["behavior"], F.unix_millis("arrived_at"), windows, [count], keep_for)
-    return keep_current(counts, output, "throughput", ["behavior", WINDOW_END], trigger, windows=windows, keep_for=keep_for)
+    keys = ["behavior", WINDOW_END]
+    return keep_current(counts, output, "throughput", keys, trigger, windows=windows, keep_for=keep_for)
 
 
 def trace_watermark(clicks: DataFrame, delay: str = CLICK_DELAY) -> DataFrame:

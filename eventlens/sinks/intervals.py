@@ -26,7 +26,7 @@ class IntervalTable(KeyedTable):
         self._day_length = day_length
 
     def touching(self, rows: DataFrame, low: Column, high: Column, before: int) -> DataFrame | None:
-        """The stored periods that meet the range ``low`` to ``high`` of a row of their owner; None if there can be none.
+        """The stored periods that meet the range ``low`` to ``high`` of a row of their owner; None if none can.
 
         An owner's rows of one day are taken as one range, so periods between them are returned too.
         """

@@ -178,7 +178,7 @@ def run_stream(
 
     A ``stateful`` stream uses Spark's state store, and its batches hold the rows that changed. ``in_seq_order`` makes
     it an error for a batch to reach back before the previous one; event-time windows check that themselves, in their
-    watermark's pass. A job that ``waits_for_time`` holds results back, and gets a last, empty batch when the input ends.
+    watermark's pass. A job that ``waits_for_time`` holds results back, and gets a last, empty batch at the end.
     """
     state = JobState(output / "_state")
     failures: list[Exception] = []
