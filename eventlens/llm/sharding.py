@@ -54,7 +54,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0, bucket_
         return pa.table({"row": scattered["row"].take(order), "shard": shard.astype(np.int32), "slot": slot})
 
     layout = rows.select("row", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot")).schema.toNullable()
-    buckets = rows.select(bucket, "draw", "row").groupBy("bucket").cogroup(ends.select("bucket", "end").groupBy("bucket"))
+    buckets = rows.select(bucket, "draw", "row").groupBy("bucket")
+    buckets = buckets.cogroup(ends.select("bucket", "end").groupBy("bucket"))
     return buckets.applyInArrow(shuffle_bucket, layout).select("row.*", "shard", "slot")
 
 

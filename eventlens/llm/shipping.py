@@ -17,7 +17,7 @@ _lock = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's sources to the executors, once per application, unless it was itself loaded from an archive."""
+    """Send the library's sources to the executors, once per application, unless it was loaded from an archive."""
     package = Path(eventlens.__file__).parent
     with _lock:
         if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):

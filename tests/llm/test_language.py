@@ -57,7 +57,8 @@ def test_a_stronger_l1_penalty_leaves_fewer_weights(spark, model):
 
 def test_calibration_lowers_confidence_where_labels_are_noisy(spark):
     noisy = [(prose(seed, 30, lang), lang) for lang in ("aa", "bb") for seed in range(300)]
-    noisy += [(prose(seed, 30, lang), wrong) for lang, wrong in (("aa", "bb"), ("bb", "aa")) for seed in range(300, 400)]
+    swaps = [("aa", "bb"), ("bb", "aa")]
+    noisy += [(prose(seed, 30, lang), wrong) for lang, wrong in swaps for seed in range(300, 400)]
     found = predictions(spark, fit_language_model(table(spark, noisy, LAYOUT)), [prose(-at, 10) for at in range(1, 99)])
     assert np.mean([score for _, score in found]) == pytest.approx(0.75, abs=0.12)
 
