@@ -4,7 +4,8 @@
 2. Nodes that agree in a band share a bucket. A bucket is never expanded into all its pairs: each member is compared
    with its *pivot*, the member that has the most company in all its buckets.
 3. That settles a bucket if all its other members end up in one class. The members of the remaining buckets go through
-   an exact prefix filter, which ignores shingles inside one class and passes over boilerplate.
+   an exact prefix filter, which ignores shingles inside one class and passes over boilerplate. Where it still
+   leaves many candidates, they come in growing waves, and a text that has joined their class skips the later ones.
 4. Classes are the connected components of the links whose exact similarity reaches the threshold.
 """
 
@@ -12,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
@@ -28,6 +30,8 @@ from eventlens.operators.rows import spread_out, stack, unused_name
 
 _SLICE_BYTES = 1 << 19
 _ROUNDING = 1e-9
+_WAVE_GROWTH = 4.0
+_FEW_MEETINGS = 16
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,11 @@ class Likeness:
         if self.weighting not in WEIGHTINGS:
             raise ValueError(f"weighting must be one of {list(WEIGHTINGS)}, got {self.weighting!r}")
 
+    @property
+    def overlap_share(self) -> float:
+        """The part of their two total weights that linked texts must have in common (Xiao et al., 2008)."""
+        return self.threshold / (1 + self.threshold) - _ROUNDING
+
     def sets(self, texts: pa.Array) -> WeightedSets:
         return WeightedSets.of(texts, self.words, self.weighting)
 
@@ -95,7 +104,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     stars = followers.select(F.col("node").alias("source"), F.col("pivot").alias("target"))
     components = materialize(connected_components(texts.select("node"), _links(stars, texts, likeness)))
     unsettled = texts.join(_unsettled(followers.join(components, "node")), "node")
-    components = _merge(components, _links(_prefix_candidates(unsettled, likeness), texts, likeness))
+    components = _settle(_prefix_entries(unsettled, likeness), components, texts, likeness)
 
     rows = nodes.join(components, "node", "left").where(F.col("component").isNotNull() | (F.col("copies") > 1))
     rows = rows.select("digest", "copies", "first", F.coalesce("component", "node").alias("component"))
@@ -161,12 +170,12 @@ def _unsettled(followers: DataFrame) -> DataFrame:
     return Lookup(spans.where("is_mixed"), ["bucket"]).join(followers).select("node", "component").distinct()
 
 
-def _prefix_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs of nodes from different components, among which is every such pair that reaches the threshold.
+def _prefix_entries(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Some shingles of each node, such that any two from different components that reach the threshold share one.
 
     Order all shingles from rare to frequent. If a shingle is the rarest that two texts share, they have at most the
-    weight from it onwards in common, which is the ``reach`` of each at that shingle. A link needs an overlap of
-    ``t / (1 + t)`` of their two totals (Xiao et al., 2008), and frequent shingles seldom have that reach.
+    weight from it onwards in common, which is the ``reach`` of each at that shingle. Frequent shingles seldom have the
+    reach that a link needs. A shingle's ``crowd`` is the component in which it is most frequent.
     """
 
     def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,8 +185,7 @@ def _prefix_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
             columns |= {"total": sets.totals[sets.owners], "shingle": sets.shingles.view(np.int64)}
             yield pa.record_batch(columns | {"weight": sets.weights})
 
-    threshold = likeness.threshold - _ROUNDING
-    share = threshold / (1 + threshold)
+    threshold, share = likeness.threshold - _ROUNDING, likeness.overlap_share
     layout = "node long, component long, total double, shingle long, weight double"
     shingles = materialize(spread_out(texts, "node").mapInArrow(list_shingles, layout))
     holders = shingles.groupBy("shingle", "component").agg(F.count("*").alias("texts"), F.min("total").alias("total"))
@@ -185,31 +193,58 @@ def _prefix_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
         F.count("*").alias("components"),
         F.sum("texts").alias("frequency"),
         F.min("total").alias("lightest"),
-        F.max_by("component", "texts").alias("largest"),
+        F.max_by("component", "texts").alias("crowd"),
     )
     entries = Lookup(crossing.where(F.col("components") > 1).drop("components"), ["shingle"]).join(shingles)
     onwards = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
     needed = F.greatest(threshold * F.col("total"), share * (F.col("total") + F.col("lightest")))
-    entries = materialize(entries.withColumn("reach", F.sum("weight").over(onwards)).where(F.col("reach") >= needed))
-
-    # Every pair has an end outside the shingle's largest component, so that component never meets itself.
-    columns = [F.col(name).alias(f"other_{name}") for name in ("node", "component", "total", "reach")]
-    outsiders = entries.where(F.col("component") != F.col("largest")).select("shingle", *columns)
-    meetings = Lookup(outsiders, ["shingle"]).join(spread_out(entries, "node"))
-    once = (F.col("component") == F.col("largest")) | (F.col("component") < F.col("other_component"))
-    possible = F.least("reach", "other_reach") >= share * (F.col("total") + F.col("other_total"))
-    return meetings.where(once & possible).select(F.col("node").alias("source"), F.col("other_node").alias("target"))
-
-
-def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``component`` of each node once further links between nodes are added."""
-    for end in ("source", "target"):
-        links = links.join(components.withColumnRenamed("node", end), end).withColumn(end, F.col("component"))
-        links = links.drop("component")
-    links = materialize(links.distinct())
-    if links.isEmpty():
-        return components
-    ends = stack(*[links.select(F.col(end).alias("node")) for end in ("source", "target")]).distinct()
-    merged = connected_components(ends, links).toDF("component", "merged")
-    relabelled = Lookup(merged, ["component"]).join(components, "left")
-    return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
+    entries = entries.withColumn("reach", F.sum("weight").over(onwards)).where(F.col("reach") >= needed)
+    place = F.pmod(F.xxhash64("node"), F.lit(2**52)) / 2**52 * F.col("frequency")
+    return materialize(entries.withColumn("wave", F.floor(F.log(_WAVE_GROWTH, 1 + place / _FEW_MEETINGS))))
+
+
+def _settle(entries: DataFrame, components: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``component`` of each node once every link between the holders of a prefix entry is added."""
+    for wave in count():
+        is_due = F.col("wave") >= wave
+        is_last = _has_few_meetings(entries, is_due)
+        links = _links(_meetings(entries, is_due if is_last else F.col("wave") == wave, likeness), texts, likeness)
+        for end in ("source", "target"):
+            links = links.join(components.withColumnRenamed("node", end), end).withColumn(end, F.col("component"))
+            links = links.drop("component")
+        links = materialize(links.distinct())
+        if not links.isEmpty():
+            ends = stack(*[links.select(F.col(end).alias("node")) for end in ("source", "target")]).distinct()
+            merges = materialize(connected_components(ends, links))
+            components = _relabelled(components, merges, "component")
+            entries = entries if is_last else _relabelled(entries, merges, "component", "crowd")
+        if is_last:
+            return components
+
+
+def _has_few_meetings(entries: DataFrame, is_due: Column) -> bool:
+    meetings = F.count_if(F.col("component") != F.col("crowd")).cast("double") * F.count_if(is_due)
+    excess = entries.groupBy("shingle").agg((meetings - _FEW_MEETINGS * F.count("*")).alias("excess"))
+    return (excess.agg(F.sum("excess")).first()[0] or 0) <= 0
+
+
+def _meetings(entries: DataFrame, is_due: Column, likeness: Likeness) -> DataFrame:
+    """The entries that are due, each paired with the other holders of its shingle that are still outside the crowd.
+
+    Of two nodes that stay apart, one never joins the crowd, so they meet in some wave. The crowd never meets itself.
+    """
+    in_crowd = F.col("component") == F.col("crowd")
+    columns = [F.col(name).alias(f"other_{name}") for name in ("node", "component", "total", "reach", "wave")]
+    outsiders = Lookup(entries.where(~in_crowd).select("shingle", *columns), ["shingle"])
+    meetings = outsiders.join(spread_out(entries.where(is_due), "node"))
+    once = in_crowd | (F.array("wave", "node") < F.array("other_wave", "other_node"))
+    apart = F.col("component") != F.col("other_component")
+    possible = F.least("reach", "other_reach") >= likeness.overlap_share * (F.col("total") + F.col("other_total"))
+    return meetings.where(once & apart & possible).select("other_node", "node").toDF("source", "target")
+
+
+def _relabelled(rows: DataFrame, merges: DataFrame, *labels: str) -> DataFrame:
+    for label in labels:
+        rows = Lookup(merges.toDF(label, "merged"), [label]).join(rows, "left").select(*rows.columns, "merged")
+        rows = rows.withColumn(label, F.coalesce("merged", label)).drop("merged")
+    return materialize(rows)

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from eventlens.llm import near_duplicates
 from eventlens.llm.darts import WeightedSets
 from eventlens.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from eventlens.operators import joins
@@ -23,12 +24,13 @@ WEIGHTS = {"log": lambda count: 1 + math.log(count), "count": float, "binary": b
 
 def shingles_of(text: str | None, weighting: str) -> Counter:
     found = re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
-    counts = Counter(tuple(found[at : at + 5]) for at in range(max(len(found) - 4, bool(found))))
+    counts = Counter(" ".join(found[at : at + 5]) for at in range(max(len(found) - 4, bool(found))))
     return Counter({shingle: WEIGHTS[weighting](count) for shingle, count in counts.items()})
 
 
 def jaccard(left: Counter, right: Counter) -> float:
-    return (left & right).total() / ((left | right).total() or 1)
+    shared = sum(min(left[shingle], right[shingle]) for shingle in left.keys() & right.keys())
+    return shared / (left.total() + right.total() - shared or 1)
 
 
 def classes_by_brute_force(texts: list[str | None], likeness: Likeness) -> list[int]:
@@ -74,6 +76,18 @@ def test_common_boilerplate_links_nothing_but_hides_no_link(spark):
     assert len(set(assert_exact(spark, texts))) == 49
 
 
+def test_a_cloud_just_below_the_threshold_is_exact_without_comparing_most_pairs(spark, monkeypatch):
+    rng, compared, find_links = random.Random(9), [], near_duplicates._links
+
+    def counting(candidates, *others):
+        compared.append(candidates.distinct().count())
+        return find_links(candidates, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    assert_exact(spark, [" ".join(edited(words(0, 200), 3, rng)) for _ in range(700)])
+    assert len(compared) > 2 and sum(compared) < math.comb(700, 2) / 2
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     long, other = words(0, 104), words(1, 104)
     texts = [" ".join(part) for part in (long, long[:84], other, other[:83])]
