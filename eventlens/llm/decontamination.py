@@ -2,7 +2,8 @@
 
 Both sides hash every k-gram of words and keep the smallest hash of each sliding window as a fingerprint. A shared span
 that is as long as such a window has the same smallest hash on both sides, so joining fingerprints finds every one of
-them. Each hit is then extended word by word, which rejects hash collisions and gives the exact extent.
+them. Each hit is then extended in both directions, and the words of those extensions are joined to the items. That
+rejects hash collisions, and never pairs a text with the many items that merely share a stock phrase with it.
 """
 
 from __future__ import annotations
@@ -70,41 +71,47 @@ class _Winnowing:
 def _attach_leaks(docs: DataFrame, benchmark: DataFrame, window: int, gram: int, name: str) -> DataFrame:
     if not 1 <= gram <= window <= _STEP_BITS:
         raise ValueError(f"expected 1 <= gram <= window <= {_STEP_BITS}, got {gram} and {window}")
-    digest = digest_of(whole_text()).alias("digest")
-    items = benchmark.select("item_id", digest, "text", _words()).withColumn("size", F.size("words"))
-    items = items.withColumn("needed", F.least("size", F.lit(window)))
-    schemes = _schemes([row.needed for row in items.select("needed").distinct().collect()], window, gram)
-    anchors = Lookup(_item_anchors(items, schemes, window, gram), ["fingerprint"], _bytes_of_words("expected"))
-
-    texts = docs.select(digest, "doc_id", "text")
-    wanted = Lookup(anchors.rows.select("fingerprint").distinct(), ["fingerprint"])
-    hits = _per_text(wanted.join(_winnow(texts, schemes, "doc_id")))
-
-    suspects = Lookup(hits, ["digest"], 32 * F.size("fingerprints")).join(texts, spread_by=["doc_id"])
-    found = suspects.select("digest", "doc_id", "fingerprints", _words())
-    found = found.select("digest", "doc_id", _surroundings(window, gram, "found"))
-    leaks = _summarize(_extend(anchors.join(found), window, gram)).withColumnRenamed("leak", name)
+    items = benchmark.select("item_id", "text", _words()).withColumn("size", F.size("words"))
+    items = items.where(F.col("size") > 0).withColumn("needed", F.least("size", F.lit(window)))
+    lengths = sorted(row.needed for row in items.select("needed").distinct().collect()) or [window]
+    schemes = _schemes(lengths, window, gram)
+
+    texts = docs.select(digest_of(whole_text()).alias("digest"), "doc_id", "text")
+    hits = Lookup(_item_fingerprints(items, schemes, gram), ["fingerprint"]).join(_winnow(texts, schemes))
+    hits = hits.groupBy("digest").agg(F.collect_set("position").alias("hits"))
+    suspects = Lookup(hits, ["digest"], 8 * F.size("hits")).join(texts, spread_by=["doc_id"])
+    extended = _extend(suspects.select("digest", "doc_id", "hits", _words()), lengths, gram)
+    quoted = Lookup(_item_windows(items), ["phrase"], F.octet_length("phrase")).join(extended)
+    leaks = _summarize(quoted).withColumnRenamed("leak", name)
     return attach_findings(docs, leaks, name, 32 * (F.size(F.col(name)["spans"]) + F.size(F.col(name)["item_ids"])))
 
 
 def _schemes(lengths: Sequence[int], window: int, gram: int) -> list[_Winnowing]:
     """One scheme for all items of at least ``gram`` words, and one for each shorter length that occurs."""
     shortest = min((length for length in lengths if length >= gram), default=window)
-    shorter = [_Winnowing(length, length) for length in sorted(lengths) if 0 < length < gram]
+    shorter = [_Winnowing(length, length) for length in lengths if length < gram]
     return [_Winnowing(shortest, gram), *shorter]
 
 
-def _item_anchors(items: DataFrame, schemes: Sequence[_Winnowing], window: int, gram: int) -> DataFrame:
-    """Each item's fingerprints under its own scheme, with the words ``expected`` around them."""
-    parts = [
-        _winnow(items.where(F.least("needed", F.lit(gram)) == scheme.gram), [scheme], "size").where(
-            F.col("window_start") + scheme.span <= F.col("size")
-        )
-        for scheme in schemes
-    ]
-    anchors = items.join(_per_text(stack(*parts)), "digest")
-    anchors = anchors.select("item_id", "needed", _surroundings(window, gram, "expected"))
-    return anchors.drop("position").distinct()
+def _item_fingerprints(items: DataFrame, schemes: Sequence[_Winnowing], gram: int) -> DataFrame:
+    """The fingerprints of each item's whole windows under its own scheme."""
+
+    def under(scheme: _Winnowing) -> DataFrame:
+        own = items.where(F.least("needed", F.lit(gram)) == scheme.gram).select("size", "text")
+        return _winnow(own, [scheme]).where(F.col("window_start") + scheme.span <= F.col("size"))
+
+    return stack(*map(under, schemes)).select("fingerprint").distinct()
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    starts = F.sequence(F.lit(0), F.col("size") - F.col("needed"))
+    spans = F.transform(starts, lambda start: _span(start, start + F.col("needed")))
+    return items.select("item_id", F.explode(spans["phrase"]).alias("phrase")).distinct()
+
+
+def _span(start: Column, end: Column) -> Column:
+    phrase = F.array_join(F.slice("words", start + 1, end - start), " ")
+    return F.struct(start.alias("start"), end.alias("end"), phrase.alias("phrase"))
 
 
 def _words() -> Column:
@@ -112,18 +119,19 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 
-def _winnow(texts: DataFrame, schemes: Sequence[_Winnowing], also: str) -> DataFrame:
+def _winnow(texts: DataFrame, schemes: Sequence[_Winnowing]) -> DataFrame:
     """The ``fingerprint`` that each scheme picks in the window from each word on, and its ``position`` in the text.
 
     Windows are rows, because Spark compiles row expressions but interprets lambdas over arrays. Hashes ignore the case
     of all letters, which is much cheaper than folding just A to Z and only adds hits that the extension rejects.
     """
     folded = F.collate(F.upper(F.collate(whole_text(), "UNICODE")), "UTF8_BINARY")
-    words = texts.select("digest", also, F.regexp_extract_all(folded, F.lit(_WORD_IN_ANY_CASE), 0).alias("words"))
+    kept = texts.drop("text").columns
+    words = texts.select(*kept, F.regexp_extract_all(folded, F.lit(_WORD_IN_ANY_CASE), 0).alias("words"))
     names = [f"word_{at}" for at in range(max(scheme.span for scheme in schemes))]
     shifted = [F.slice("words", at + 1, F.size("words")).alias(name) for at, name in enumerate(names)]
-    windows = words.select("digest", also, F.posexplode(F.arrays_zip(*shifted)).alias("window_start", "window"))
-    kept = "digest", also, "window_start"
+    windows = words.select(*kept, F.posexplode(F.arrays_zip(*shifted)).alias("window_start", "window"))
+    kept.append("window_start")
     hashed = windows.select(*kept, *[F.xxhash64(F.col("window")[name]).alias(name) for name in names])
     ranks = F.array(*[scheme.smallest(names) for scheme in schemes])
     least = hashed.select(*kept, F.explode(ranks).alias("rank"))
@@ -131,39 +139,15 @@ def _winnow(texts: DataFrame, schemes: Sequence[_Winnowing], also: str) -> DataF
     return least.select(*kept, position.alias("position"), F.col("rank").bitwiseAND(~_STEP_BITS).alias("fingerprint"))
 
 
-def _per_text(prints: DataFrame) -> DataFrame:
-    return prints.groupBy("digest").agg(F.collect_set(F.struct("position", "fingerprint")).alias("fingerprints"))
-
-
-def _surroundings(window: int, gram: int, name: str) -> Column:
-    """A row per fingerprint with the words that a window around it may reach; null beyond the ends of the text."""
+def _extend(suspects: DataFrame, lengths: Sequence[int], gram: int) -> DataFrame:
+    """Every way to grow a text's ``hits`` to one of the ``lengths``: the ``start``, ``end`` and ``phrase``."""
 
-    def surround(chosen: Column) -> Column:
-        words = [F.get("words", chosen["position"] + step) for step in range(gram - window, window)]
-        return chosen.withField(name, F.array(*words))
+    def grown_to(length: int) -> Column:
+        starts = F.transform("hits", lambda hit: F.sequence(hit - max(length - gram, 0), hit))
+        inside = F.filter(F.array_distinct(F.flatten(starts)), lambda start: start.between(0, F.size("words") - length))
+        return F.transform(inside, lambda start: _span(start, start + length))
 
-    return F.inline(F.transform("fingerprints", surround))
-
-
-def _bytes_of_words(name: str) -> Column:
-    return F.octet_length(F.array_join(name, "")) + 16 * F.size(name)
-
-
-def _extend(hits: DataFrame, window: int, gram: int) -> DataFrame:
-    """Grow each hit while the words agree, and keep the spans that are as long as their item requires."""
-
-    def agreeing(indices: range) -> Column:
-        agrees = [F.coalesce(F.col("found")[at] == F.col("expected")[at], F.lit(False)) for at in indices]
-        return F.array_position(F.array(*agrees, F.lit(False)), False).cast("int") - 1
-
-    anchor = window - gram
-    spans = hits.withColumns(
-        {
-            "start": F.col("position") - agreeing(range(anchor - 1, -1, -1)),
-            "end": F.col("position") + agreeing(range(anchor, anchor + window)),
-        }
-    )
-    return spans.where(F.col("end") - F.col("start") >= F.col("needed"))
+    return suspects.select("digest", "doc_id", F.inline(F.concat(*map(grown_to, lengths))))
 
 
 def _summarize(spans: DataFrame) -> DataFrame:

@@ -66,6 +66,12 @@ def test_spans_are_the_maximal_runs_of_hit_words(spark):
     assert row["spans"] == [{"start": 2, "end": 14}, {"start": 15, "end": 39}]
 
 
+def test_a_stock_phrase_of_many_items_is_no_quote_and_only_a_to_z_are_folded(spark):
+    items = [(item, f"{prose(0, 9)} é{item} {prose(item, 5)}") for item in range(1, 200)]
+    rows = assert_exact(spark, [f"{prose(0, 9)} {word}" for word in ("other", "é7", "É7")], items)
+    assert [row["item_ids"] for row in rows] == [[], [7], []]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert_exact(spark, [prose(0, 20), None], [])
 
