@@ -6,13 +6,16 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 _log = logging.getLogger(__name__)
+_short_lived: ContextVar[list[Folder]] = ContextVar("short_lived")
 
 
 class Folder:
@@ -124,8 +127,11 @@ class BatchFolders:
             entry._files.delete(entry._path, True)
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder under ``spark.checkpoint.dir`` that every executor can reach. It goes when the application ends."""
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> Folder:
+    """A new folder under ``spark.checkpoint.dir`` that every executor can reach.
+
+    It goes when the application ends or, unless it is ``lasting``, with the :func:`releasing_scratch` around it.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -136,15 +142,31 @@ def scratch_folder(spark: SparkSession) -> Folder:
     folder = Folder(spark, shared) / f"eventlens-{uuid.uuid4().hex}"
     folder._files.mkdirs(folder._path)
     folder._files.deleteOnExit(folder._path)
+    if not lasting:
+        _short_lived.get([]).append(folder)
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch space and read them back.
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside a ``with`` block as soon as the block ends."""
+    made: list[Folder] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made:
+            folder._files.delete(folder._path, True)
+            folder._files.cancelDeleteOnExit(folder._path)
+
+
+def materialize(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
+    """Write rows to an empty scratch folder, by default a new one, and read them back.
 
     This cuts the lineage in a way that survives the loss of any executor, and tells the optimizer their real size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{scratch or scratch_folder(spark)}/rows"
     rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

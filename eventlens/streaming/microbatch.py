@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventlens.folders import BatchFolders, Folder
+from eventlens.folders import BatchFolders, Folder, releasing_scratch
 from eventlens.session import setting
 from eventlens.sinks.tables import AppendTable, BucketedTable, KeyedTable
 from eventlens.sources.records import REASON
@@ -190,7 +190,7 @@ def run_stream(
             if ends_input:
                 return
             raise FeedOrderError(f"the input of {output} has ended; use a new output for further rows")
-        with ExitStack() as cleanup:
+        with releasing_scratch(), ExitStack() as cleanup:
             if not ends_input:
                 for key, value in _BATCH_SETTINGS.items():
                     cleanup.enter_context(setting(rows.sparkSession, key, value))
