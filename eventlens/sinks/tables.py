@@ -32,13 +32,16 @@ def write_once(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()
     """
     is_new = folder.publish(rows.write.partitionBy(*partition_by).parquet)
     stored = folder.spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
-    if not is_new and _checksum(stored) != _checksum(rows):
-        raise FileExistsError(f"{folder} was built from other input or settings; use a new output")
+    if not is_new:
+        require_same_rows(folder, stored, rows)
     return stored
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    return rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))).first()
+def require_same_rows(folder: Folder, stored: DataFrame, rows: DataFrame) -> None:
+    """Refuse a rerun whose ``rows`` differ, by count and checksum, from those ``stored`` in a folder."""
+    checksum = F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))
+    if stored.agg(*checksum).first() != rows.toDF(*stored.columns).agg(*checksum).first():
+        raise FileExistsError(f"{folder} was built from other input or settings; use a new output")
 
 
 class AppendTable:

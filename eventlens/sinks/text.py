@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.folders import BatchFolders, Folder
 from eventlens.functions.text import one_line
 from eventlens.operators.windows import WINDOW_END
+from eventlens.sinks.tables import require_same_rows
 
 
 class TextFolder:
@@ -19,8 +20,13 @@ class TextFolder:
 
     def append_rows(self, rows: DataFrame, batch_id: int, label: str | None = None) -> None:
         """Write each row as one line of comma-separated values after an optional label."""
-        lines = rows.select(one_line([rows[index] for index in range(len(rows.columns))], label))
-        self._batches.publish(batch_id, lines.write.text)
+        self._batches.publish(batch_id, _as_lines(rows, label).write.text)
+
+    def write_once(self, rows: DataFrame, label: str | None = None) -> None:
+        """Write a whole table as the only batch. It is an error if the folder already holds other lines."""
+        if self._batches.ids():
+            require_same_rows(self.folder, self.read(), _as_lines(rows, label))
+        self.append_rows(rows, 0, label)
 
     def append_reports(self, reports: DataFrame, batch_id: int) -> None:
         """Write the ``report`` blocks so that the files, taken by name, list them in window order."""
@@ -31,3 +37,7 @@ class TextFolder:
         """Every written line, as the column ``line``."""
         files = self.folder.spark.read.option("recursiveFileLookup", "true").text(self.folder.path)
         return files.select(F.col("value").alias("line"))
+
+
+def _as_lines(rows: DataFrame, label: str | None) -> DataFrame:
+    return rows.select(one_line([rows[index] for index in range(len(rows.columns))], label))

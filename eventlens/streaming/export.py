@@ -17,5 +17,5 @@ def export_text(
     if rows.isStreaming:
         run_stream(rows, output, lambda batch: lines.append_rows(batch.rows, batch.id, label), trigger)
     else:
-        lines.append_rows(rows, 0, label)
+        lines.write_once(rows, label)
     return lines

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from eventlens.folders import BatchFolders, scratch_folder
+from eventlens.folders import BatchFolders, releasing_scratch, scratch_folder
 from eventlens.operators.partitioning import SLICE_NO
 from eventlens.operators.reports import ranking_reports
 from eventlens.plans.students.classes import write_slices
@@ -53,6 +53,13 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert Path(scratch_folder(spark).path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_scratch_folders_made_inside_a_block_go_at_its_end(spark):
+    earlier = scratch_folder(spark)
+    with releasing_scratch():
+        working, lasting = scratch_folder(spark), scratch_folder(spark, lasting=True)
+    assert [folder.exists() for folder in (earlier, working, lasting)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -87,6 +94,8 @@ def test_text_export_of_a_table_is_not_doubled_by_a_rerun(spark, output):
     for _ in range(2):
         lines = export_text(spark.range(2), output, label="n")
     assert rows_of(lines.read()) == [("n> 0",), ("n> 1",)]
+    with pytest.raises(FileExistsError, match="other input"):
+        export_text(spark.range(3), output, label="n")
 
 
 def test_reports_are_written_in_window_order_with_any_labels(spark, output):
