@@ -45,7 +45,7 @@ class Fold:
     step: Callable[[Record, Record], Record]
     set_up: Callable[[], None] = lambda: None
     tear_down: Callable[[], None] = lambda: None
-    warm_up_rows: int = 0
+    warm_up_rows: int = 2000
     block_rows: int = 20_000
     scan: Scan | None = None
 

@@ -57,7 +57,7 @@ def reconcile_payments(
 
     def handle(batch: MicroBatch) -> None:
         nearby = earlier_neighbours(batch, batch.rows.where(_can_match("epoch_s")), ["tx_id"], within_s)
-        known = None if nearby is None else match_records(nearby, within_s)
+        known = None if nearby is None else match_records(batch.cache(nearby), within_s)
         news = batch.cache(changes(known, match_records(stack(batch.rows, nearby), within_s)))
         tables.matches.append(news.where(F.col("outcome") == MATCHED).drop(IS_ADD), batch.id)
         tables.unmatched_payments.apply(news.where(F.col("outcome") == NO_RECEIPT), batch.id)
