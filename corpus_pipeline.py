@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.folders import materialize
+from eventlens.folders import materialize, releasing_scratch, scratch_folder
 from eventlens.llm.corpus import read_corpus_table
 from eventlens.llm.decontamination import drop_contaminated
 from eventlens.llm.language import fit_language_model, keep_languages
@@ -54,8 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to shared scratch space and read again."""
+    """Apply the stages to the table ``documents``. Each result is written to shared scratch space and read again.
+
+    A stage's working tables are removed once its result is written.
+    """
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = scratch_folder(spark)
+        with releasing_scratch():
+            docs = materialize(stage(spark, docs, sf_dir), result)
     return docs

@@ -26,6 +26,6 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        shared = scratch_folder(spark) / _ARCHIVE
+        shared = scratch_folder(spark, lasting=True) / _ARCHIVE
         shared.publish_bytes(content.getvalue())
         spark.sparkContext.addPyFile(shared.path)
