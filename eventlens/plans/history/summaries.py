@@ -43,17 +43,18 @@ def load_daily_item_counts(clicks: DataFrame, output: Folder, *, until: str | No
     counted again and only its changes are written, so rows that have come since are added and none counts twice.
     Earlier arrival days are not read again, and it is an error if they have grown. Late clicks correct the days on
     which they happened; other days stay as they are. Arrivals from the date ``until`` on are left for a later run.
+
+    ``clicks`` may be the whole history or just some arrival days, but all rows so far of each of those.
     """
     table = KeyedTable(output / "item_days", _ITEM_DAY, partition_by=["event_date"])
     last_load = max(table.batch_ids(), default=None)
     open_day = None if last_load is None else last_load // LOADS_PER_DAY
-    arrivals = _Arrivals(clicks, open_day, BatchFolders(output / "_state" / "arrivals"))
-    if last_load is not None:
-        arrivals.check(last_load)
+    given_days = _check_arrivals(clicks, open_day, BatchFolders(output / "_state" / "arrivals"))
 
     end_day = None if until is None else (date.fromisoformat(until) - date(1970, 1, 1)).days
-    pending = count_arrivals(clicks, open_day, end_day)
-    stored = None if open_day is None else table.lookup(pending, _ITEM_DAY, before=open_day * LOADS_PER_DAY)
+    pending, stored = count_arrivals(clicks, open_day, end_day), None
+    if open_day is not None:
+        stored = table.lookup(pending, _ITEM_DAY, open_day * LOADS_PER_DAY if open_day in given_days else last_load + 1)
     staging = scratch_folder(output.spark) / "increments"
     increments = write_once(_totals_after_each_day(pending, stored), staging, partition_by=["arrival_day"])
     table.declare(increments.drop("arrival_day"))
@@ -64,7 +65,6 @@ def load_daily_item_counts(clicks: DataFrame, output: Folder, *, until: str | No
             if rows.isEmpty():
                 continue
         table.upsert(rows, load)
-        arrivals.record(load)
     return table
 
 
@@ -79,7 +79,7 @@ def _arrival_day() -> Column:
     return floor_div(F.unix_millis("arrived_at"), DAY_MS)
 
 
-def _arrived(clicks: DataFrame, first_day: int | None, end_day: int | None = None) -> DataFrame:
+def _arrived(clicks: DataFrame, first_day: int | None, end_day: int | None) -> DataFrame:
     """Filter on the bare timestamp, so that the scan skips the other days."""
     if first_day is not None:
         clicks = clicks.where(F.col("arrived_at") >= F.timestamp_seconds(F.lit(first_day * DAY_S)))
@@ -88,29 +88,27 @@ def _arrived(clicks: DataFrame, first_day: int | None, end_day: int | None = Non
     return with_values(clicks, "arrived_at")
 
 
-class _Arrivals:
-    """How many rows came before a day and on it. Older days are counted from the files' footers alone."""
-
-    def __init__(self, clicks: DataFrame, first_day: int | None, records: BatchFolders):
-        self._total, self._records = clicks.count(), records
-        self._per_day = dict(_arrived(clicks, first_day).groupBy(_arrival_day()).count().collect())
+def _check_arrivals(clicks: DataFrame, open_day: int | None, ledger: BatchFolders) -> set[int]:
+    """Refuse rows that cannot be added, by a ledger of each arrival day's size; return the days from ``open_day`` on.
 
-    def record(self, load: int) -> None:
-        self._records.publish_json(load, self._counts(load))
-
-    def check(self, load: int) -> None:
-        """Refuse input that cannot be reconciled with that of the last load."""
-        self.record(load)
-        (earlier, own), (earlier_then, own_then) = self._counts(load), self._records[load].read_json()
-        if earlier > earlier_then:
-            raise ValueError(f"{earlier - earlier_then} rows were skipped: they arrived before the last loaded day")
-        if 0 < own < own_then:
-            raise ValueError(f"the last loaded day had {own_then} rows and now has {own}; give all of its rows or none")
+    Earlier days are counted from the files' footers alone, unless that total has changed.
+    """
 
-    def _counts(self, load: int) -> tuple[int, int]:
-        day = load // LOADS_PER_DAY
-        since = sum(count for other, count in self._per_day.items() if other >= day)
-        return self._total - since, self._per_day.get(day, 0)
+    def sizes(first_day: int | None, end_day: int | None) -> dict[int, int]:
+        return dict(_arrived(clicks, first_day, end_day).groupBy(_arrival_day()).count().collect())
+
+    versions, recent = ledger.ids(), sizes(open_day, None)
+    known = dict(ledger[versions[-1]].read_json()) if versions else {}
+    if open_day is not None:
+        if clicks.count() - sum(recent.values()) != sum(size for day, size in known.items() if day < open_day):
+            for day, size in sizes(None, open_day).items():
+                if size > known.get(day, 0):
+                    raise ValueError(f"rows of arrival day {day} were skipped: day {open_day} is already loaded")
+        if 0 < recent.get(open_day, 0) < known.get(open_day, 0):
+            raise ValueError(f"arrival day {open_day} has fewer rows than were loaded; give all of them or none")
+    if known | recent != known:
+        ledger.publish_json(len(versions), sorted((known | recent).items()))
+    return set(recent)
 
 
 def _totals_after_each_day(pending: DataFrame, stored: DataFrame | None) -> DataFrame:

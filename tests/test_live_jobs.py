@@ -296,6 +296,20 @@ def test_rows_that_land_for_a_loaded_arrival_day_are_added_once(landing, output)
     assert load(3) == ([(6,)], 5)
 
 
+def test_arrival_days_may_be_given_one_at_a_time_and_again(landing, output):
+    days = [2, 2, 2, 3, 3]
+    arrivals = [datetime(1970, 1, 1 + day, tzinfo=UTC) for day in days]
+    landing.add("user_behavior", [(seq, 1, 7, 1, "pv", 0, arrived) for seq, arrived in enumerate(arrivals)])
+
+    def load(condition):
+        counts = load_daily_item_counts(landing.table("user_behavior").where(condition), output)
+        return counts.read().first().views
+
+    assert [load(condition) for condition in ("seq < 3", "seq >= 3", "seq < 3", "true")] == [3, 5, 5, 5]
+    with pytest.raises(ValueError, match="fewer rows"):
+        load("seq = 4")
+
+
 def test_corrections_repair_the_stored_ranking_and_a_second_repair_is_empty(spark, odd_tables, output):
     clicks = read_table(spark, str(odd_tables), "user_behavior")
     published, log = KeyedTable(output / "rankings", backfill.RANKING_KEY), AppendTable(output / "corrections")

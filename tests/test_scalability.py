@@ -16,6 +16,7 @@ from eventlens.operators.joins import salted_join
 from eventlens.operators.ordered import with_row_number
 from eventlens.operators.watermark import Lateness, with_open_span
 from eventlens.operators.windows import HOURS
+from eventlens.plans.history.summaries import count_arrivals
 from eventlens.plans.items import popularity
 from eventlens.plans.items.backfill import rank_items
 from eventlens.plans.risk.payments import match_records
@@ -151,6 +152,11 @@ def test_a_ranking_reads_three_columns_and_limits_groups_before_the_shuffle(spar
     assert "row_number(), 5, Partial" in plan and "Expand" not in plan
 
 
+def test_a_daily_load_pushes_its_arrival_range_into_the_scan(spark, sample_tables, capsys):
+    plan = plan_of(count_arrivals(read_table(spark, str(sample_tables), "user_behavior"), 19_790, 19_791), capsys)
+    assert "GreaterThanOrEqual(arrived_at," in plan and "LessThan(arrived_at," in plan
+
+
 def test_the_watermark_is_attached_without_a_shuffle(spark, sample_tables, capsys):
     clicks = read_table(spark, str(sample_tables), "user_behavior")
     stamped, _ = with_open_span(clicks, seconds_to_ms(), HOURS, Lateness(200))
