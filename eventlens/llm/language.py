@@ -2,7 +2,7 @@
 
 Document frequencies are counted over all labelled documents. The weights are fitted to a bounded sample of them by
 FTRL-Proximal with elastic-net penalties (McMahan et al., 2013): in each epoch several tasks go on from the same state
-through their own examples, and Spark adds up what they learned. A temperature, chosen on examples that were kept out
+through their own examples, and Spark averages what they learned. A temperature, chosen on examples that were kept out
 of training, then turns the scores into probabilities (Guo et al., 2017).
 """
 
@@ -175,7 +175,9 @@ def _sample(rows: DataFrame, counts: dict[str, int], limit: int) -> DataFrame:
     candidates = drawn.where(F.col("draw") < cutoffs[F.col("label")]).distinct()
     numbered = candidates.withColumn("number", F.row_number().over(Window.partitionBy("label").orderBy("draw")) - 1)
     task = F.col("number") % (_TRAINING_TASKS + _CALIBRATION_TASKS)
-    return materialize(numbered.where(F.col("number") < limit).select(task.alias("task"), "draw", "label", "text"))
+    # The more common a language is, the smaller are the draws that got in, so the order of training needs new ones.
+    redrawn = F.xxhash64("draw").alias("draw")
+    return materialize(numbered.where(F.col("number") < limit).select(task.alias("task"), redrawn, "label", "text"))
 
 
 def _views(examples: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, int]]:
@@ -190,8 +192,11 @@ def _views(examples: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, int]]:
 
 
 def _train(examples: DataFrame, model: LanguageModel, training: Training) -> np.ndarray:
-    """The weights after all epochs. The state is FTRL's two sums per weight, to which every task only adds."""
-    context = examples.sparkSession.sparkContext
+    """The weights after all epochs. The state is FTRL's two sums per weight.
+
+    Tasks correct much the same errors, so their gains are averaged (McDonald et al., 2010); a sum would overshoot.
+    """
+    context, tasks = examples.sparkSession.sparkContext, examples.select("task").distinct().count()
     shared_model, state = context.broadcast(model), np.zeros((2, *model.weights.shape), np.float32)
     for _ in range(training.epochs):
         shared_state = context.broadcast(state)
@@ -206,7 +211,7 @@ def _train(examples: DataFrame, model: LanguageModel, training: Training) -> np.
         exact_sum = F.sum(F.col("gain").cast("decimal(18, 8)")).cast("float")
         learned = examples.groupBy("task").applyInArrow(learn, "cell long, gain double").groupBy("cell").agg(exact_sum)
         cells, gains = learned.toArrow().columns
-        state.ravel()[cells.to_numpy()] += gains.to_numpy()
+        state.ravel()[cells.to_numpy()] += gains.to_numpy() / tasks
         shared_state.unpersist()
     return _weights(*state, training)
 

@@ -50,6 +50,19 @@ def test_the_model_does_not_depend_on_partitions_or_row_order(spark, model):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_a_sample_of_very_uneven_and_partly_mixed_languages_favours_none(spark):
+    sizes, languages = {"aa": 6000, "bb": 1200, "cc": 400}, list(SYLLABLES)
+
+    def text(seed: int, lang: str) -> str:
+        return f"{prose(seed, 30, lang)} {prose(seed, 10 * (seed % 5 == 0), languages[seed % 3])}"
+
+    labelled = [(text(seed, lang), lang) for lang, size in sizes.items() for seed in range(size)]
+    sampled = fit_language_model(table(spark, labelled, LAYOUT), Training(examples_per_language=400))
+    held_out = [(text(-seed, lang), lang) for lang in sizes for seed in range(1, 60)]
+    found = predictions(spark, sampled, [text for text, _ in held_out])
+    assert [lang for lang, _ in found] == [lang for _, lang in held_out] and min(score for _, score in found) > 0.5
+
+
 def test_a_stronger_l1_penalty_leaves_fewer_weights(spark, model):
     sparse = fit_language_model(table(spark, LABELLED, LAYOUT), Training(l1=0.5))
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights)
