@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 import pytest
 from tokenizers import Tokenizer
 
+from eventlens.folders import materialize
+from eventlens.llm import packing
 from eventlens.llm.packing import assemble_sequences, pack_documents
 from eventlens.llm.tokenizer import tokenizer_path
 from tests.llm.support import ODD_TEXTS, prose, table
@@ -59,6 +61,18 @@ def test_every_id_lies_in_one_piece_and_only_the_last_sequence_is_short(spark, p
     assert all(piece["doc_tokens"] == len(ids[piece["doc_id"]]) for piece in pieces)
 
 
+@pytest.mark.parametrize("end_id, stored_bytes", [(0, 2), (70_000, 4)])
+def test_ids_travel_no_wider_than_needed_and_come_back_in_32_bits(spark, path, rows, monkeypatch, end_id, stored_bytes):
+    stored = []
+    monkeypatch.setattr(packing, "materialize", lambda encoded: stored.append(materialize(encoded)) or stored[-1])
+    pieces, ids = pack_documents(table(spark, rows, LAYOUT), path, LENGTH, end_id), defaultdict(list)
+    for doc_id, _, own in rows_of(pieces.select("doc_id", "start", "ids")):
+        ids[doc_id] += memoryview(own).cast("I").tolist()
+    tokenizer = Tokenizer.from_file(path)
+    assert ids == {at: [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for at, text, _ in rows}
+    assert sum(len(row.ids) for row in stored[0].collect()) == stored_bytes * sum(map(len, ids.values()))
+
+
 def test_each_sequence_mirrors_the_corpus(spark, path, rows):
     in_all, per_sequence = Counter(), defaultdict(Counter)
     for piece in in_packed_order(pack_documents(table(spark, rows, LAYOUT), path, LENGTH)):
