@@ -1,5 +1,6 @@
 """Graph algorithms as loops of joins. Every pass is written to scratch space, so a lost executor repeats one pass.
 
+The joins of a loop are shuffled, since a broadcast would send a whole table through the driver at every step.
 Edges have the columns ``source`` and ``target``, and nodes the column ``node``.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.folders import BatchFolders, materialize, scratch_folder
-from eventlens.operators.joins import SaltedSide, salted_join
+from eventlens.operators.joins import SaltedSide, salted_join, shuffled
 from eventlens.operators.rows import stack
 
 _STEPS_PER_PASS = 6
@@ -50,7 +51,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     sent = F.col("target").alias("node"), (damping * F.col("share") * F.col("score")).alias("score")
 
     def flows(scores: DataFrame) -> DataFrame:
-        return links.join(scores).select(*sent)
+        return links.join(shuffled(scores)).select(*sent)
 
     # Scores are scaled so that every node gains 1 from jumps. Each pass restores that scale, which speeds it up.
     scores, passes = jumps, _Passes(nodes.sparkSession)
@@ -85,7 +86,7 @@ def hops_from(nodes: DataFrame, edges: DataFrame, start: Any) -> DataFrame:
             break
         if level == _LEVELS_BEFORE_LEAPS:
             links, frontier = SaltedSide(materialize(_leaps(edges, start)), ["node"]), reached
-        offers = links.join(frontier).selectExpr("target AS node", "hops + length AS offer")
+        offers = links.join(shuffled(frontier)).selectExpr("target AS node", "hops + length AS offer")
         best = F.least(F.min("hops"), F.min("offer"))
         improved = ~best.eqNullSafe(F.min("hops"))
         state = stack(state, offers).groupBy("node").agg(best.alias("hops"), improved.alias("improved"))
@@ -109,10 +110,10 @@ def _leaps(edges: DataFrame, start: Any) -> DataFrame:
             break
         moving_before = moving
         onward = chains.selectExpr("node AS head", "head AS next_head", "length AS extra")
-        chains = salted_join(chains, onward, ["head"], "left").selectExpr(
+        chains = salted_join(chains, shuffled(onward), ["head"], "left").selectExpr(
             "node", "coalesce(next_head, head) AS head", "length + zeroifnull(extra) AS length", "extra > 0 AS moved"
         )
-    joined = salted_join(edges, chains, ["node"], "left")
+    joined = salted_join(edges, shuffled(chains), ["node"], "left")
     return joined.selectExpr("coalesce(head, node) AS node", "target", "zeroifnull(length) + 1 AS length")
 
 
@@ -137,13 +138,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     smallest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    joined = salted_join(links, smallest, ["low"], "left")
+    joined = salted_join(links, shuffled(smallest), ["low"], "left")
     return _relink(joined, F.col("high"), F.coalesce("smallest", "low"), moved=F.col("smallest").isNotNull())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
-    joined = salted_join(links, links.groupBy("high").agg(F.min("low").alias("smallest")), ["high"])
+    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    joined = salted_join(links, shuffled(smallest), ["high"])
     moved = F.col("low") != F.col("smallest")
     return _relink(joined, F.when(moved, F.col("low")).otherwise(F.col("high")), F.col("smallest"), moved)
 

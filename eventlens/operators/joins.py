@@ -59,6 +59,14 @@ def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str =
     return SaltedSide(many, keys).join(one, how)
 
 
+def shuffled(one: DataFrame) -> DataFrame:
+    """Make the next join of a side with one row per key shuffle both sides, however small either looks.
+
+    A broadcast side passes through the driver whole. Here each task hashes only its own share of the keys.
+    """
+    return one.hint("shuffle_hash")
+
+
 class Lookup:
     """The smaller side of inner and left joins, saved to scratch space and weighed.
 

@@ -10,7 +10,7 @@ from eventlens.functions.time import SECOND_MS, duration_ms, floor_div
 from eventlens.functions.urls import site_section
 from eventlens.operators.callbacks import Transform
 from eventlens.operators.graph import hops_from, page_rank
-from eventlens.operators.joins import salted_join
+from eventlens.operators.joins import salted_join, shuffled
 from eventlens.operators.measures import least, row_count
 from eventlens.operators.sequences import moves
 from eventlens.operators.sessions import FIRST_TIME, LAST_TIME, sessionize
@@ -52,7 +52,7 @@ def navigation_graph(views: DataFrame, gap: str = VISIT_GAP) -> DataFrame:
     edges = materialize(_page_moves(views, gap).groupBy("source", "target").agg(F.count("*").alias("moves")))
     leaving = edges.groupBy("source").agg(F.sum("moves").alias("leaving"))
     share = F.col("moves") / F.col("leaving")
-    return salted_join(edges, leaving, ["source"]).select("source", "target", "moves", share.alias("share"))
+    return salted_join(edges, shuffled(leaving), ["source"]).select("source", "target", "moves", share.alias("share"))
 
 
 def importance(views: DataFrame, gap: str = VISIT_GAP) -> DataFrame:

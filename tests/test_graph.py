@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
+import pytest
 
 from eventlens.operators import graph
 from eventlens.operators.graph import connected_components, hops_from, page_rank
 from eventlens.operators.itemsets import frequent_itemsets
 from eventlens.plans.pages.queries import page_importance
+from eventlens.plans.pages.site import navigation_graph
 from eventlens.plans.pages.spec_sql import PAGE_CLICK_DEPTH, PAGE_TRANSITIONS
 from tests.support import in_order, rows_of, run_sql
 
@@ -40,6 +43,31 @@ def test_page_rank_with_a_hub_a_trap_a_dead_end_and_an_island(spark):
     np.testing.assert_allclose([score for _, score in rows_of(ranks)], exact_page_rank(range(62), edges), rtol=1e-3)
 
 
+@pytest.mark.parametrize(
+    "algorithm", [page_rank, partial(hops_from, start=0), connected_components], ids=["rank", "hops", "components"]
+)
+def test_no_pass_broadcasts_a_table(spark, monkeypatch, capsys, algorithm):
+    save = graph._Passes.save
+
+    def explain_and_save(passes, rows):
+        rows.explain()
+        return save(passes, rows)
+
+    monkeypatch.setattr(graph._Passes, "save", explain_and_save)
+    monkeypatch.setattr(graph, "_LEVELS_BEFORE_LEAPS", 1)
+    algorithm(spark.range(3).toDF("node"), spark.range(2).selectExpr("id AS source", "id + 1 AS target", "1D AS share"))
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
+def test_the_navigation_graph_is_built_without_a_broadcast(spark, capsys):
+    views = [(seq, "visitor", 1000 * seq, url) for seq, url in enumerate(["/", "/a", "/", "/b"])]
+    edges = navigation_graph(spark.createDataFrame(views, ["seq", "ip", "event_ms", "url"]))
+    assert sorted(edges.collect()) == [("/", "/a", 1, 0.5), ("/", "/b", 1, 0.5), ("/a", "/", 1, 1.0)]
+    edges.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     chain = random.Random(1).sample(range(500), 500)
     edges = [*pairwise(chain), *((2000, leaf) for leaf in range(1000, 1400)), (3000, 3000)]
