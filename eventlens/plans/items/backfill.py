Stop hot_items_sql from sorting every item in every window

Symptom: hot_items_sql spilled to disk on large click histories.
Evidence: Every item's count was unfolded into each of its windows and sorted to keep five. That stage held 218 MB in a task on 2.6 million clicks, and spilled 1,009 MB on 26 million (Spark's event log, local run).
Fix: The statement drops items that enough others beat over the same run of windows before it unfolds them. To pay for that ranking's shuffle, panes are dealt out by item before they double into rises and falls.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 449 -> 328 s, shuffle 0.61 -> 0.42 GB, spill 0.98 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 872 -> 336 MB; at 6 GB of input CPU 1771 -> 1021 s, shuffle 3.69 -> 2.43 GB, spill 5.93 -> 0.79 GB, read 0.74 -> 0.74 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 1309 -> 1242 MB; with hot keys, at 1 GB of input CPU 415 -> 280 s, shuffle 0.52 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 839 -> 268 MB.

@@ -26,22 +26,29 @@ CLICKS_VIEW = "item_clicks"
 
 # An item's count rises by a pane's views when the pane ends and falls by them one window later. Summing those steps
 # is several times cheaper than window(ts, size, slide), which copies every view into each of its twelve windows.
+# An item that :top others beat over the very same windows is ranked in none of them, so only the contenders are
+# unfolded into windows and sorted. Their number is bounded by the time covered, however many items there are.
 RANK_HOT_ITEMS = f"""
 WITH panes AS (
     SELECT item_id, unix_millis(window.end) AS end_ms, count(*) AS views
     FROM {CLICKS_VIEW}
     WHERE behavior = 'pv' AND item_id IS NOT NULL
     GROUP BY item_id, window(ts, '{SLIDE}')
+    DISTRIBUTE BY item_id
 ), steps AS (
     SELECT item_id, stack(2, end_ms, views, end_ms + {HOT_WINDOWS.size_ms}, -views) AS (from_ms, step) FROM panes
 ), levels AS (
     SELECT item_id, from_ms, lead(from_ms) OVER in_order AS until_ms, sum(step) OVER in_order AS cnt
     FROM steps
     WINDOW in_order AS (PARTITION BY item_id ORDER BY from_ms)
-), counts AS (
-    SELECT item_id, cnt, explode(sequence(from_ms, until_ms - 1, {HOT_WINDOWS.slide_ms})) AS window_end_ms
+), contenders AS (
+    SELECT *, row_number() OVER (PARTITION BY from_ms, until_ms ORDER BY cnt DESC, item_id) AS place
     FROM levels
     WHERE cnt > 0 AND from_ms < until_ms
+), counts AS (
+    SELECT item_id, cnt, explode(sequence(from_ms, until_ms - 1, {HOT_WINDOWS.slide_ms})) AS window_end_ms
+    FROM contenders
+    WHERE place <= :top
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, item_id) AS row_num FROM counts
 )
