Keep the long tail of items out of the hot item repair

Symptom: hot_items_late_corrections shuffled three times the size of its input.
Evidence: The live and the complete ranking each sent every viewed item through three large shuffles (15, 33 and 13 MB on 2.6 million clicks) to keep five items per window.
Fix: One count per item and half hour proves which views cannot reach either ranking, and both rankings run on the rest plus the clicks that close windows. The list is broadcast only while it weighs at most 32 MB.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 514 -> 371 s, shuffle 1.70 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.65 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1686 -> 764 s, shuffle 8.68 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 3.86 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 470 -> 398 s, shuffle 1.46 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.66 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -7,17 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.folders import Folder
+from eventlens.folders import Folder, materialize, releasing_scratch
 from eventlens.functions.time import seconds_to_ms
 from eventlens.operators.changelog import changes
 from eventlens.operators.ranking import RANK, rank_spans
 from eventlens.operators.reports import ranking_reports
-from eventlens.operators.watermark import Lateness, with_open_span
+from eventlens.operators.shortlist import Shortlist
+from eventlens.operators.watermark import FRONTIER, Lateness, with_open_span
 from eventlens.operators.windows import WINDOW_END, Windows, count_per_window, has_windows, tally, with_span
 from eventlens.plans.items.live import LABELS, SLIDE, TOP, WINDOW
 from eventlens.sinks.tables import AppendTable, KeyedTable, write_once
 from eventlens.sinks.text import TextFolder
-from eventlens.sources.clicks import CLICK_DELAY, views_with
+from eventlens.sources.clicks import CLICK_DELAY, is_view, views_with
 from eventlens.sources.views import expose, run_over_view
 
 HOT_WINDOWS = Windows.of(WINDOW, SLIDE)
@@ -100,9 +101,25 @@ def repair_hot_items(clicks: DataFrame, output: Folder, *, live: DataFrame | Non
     Each run corrects it by whatever has arrived since the last.
     """
     published = KeyedTable(output / "rankings", RANKING_KEY)
-    if not published.batch_ids():
-        published.upsert(rank_items_as_live(clicks, top=top) if live is None else live, batch_id=0)
-    return correct_rankings(clicks, published, AppendTable(output / "corrections"), top)
+    with releasing_scratch():
+        decisive = materialize(decisive_clicks(clicks, top))
+        if not published.batch_ids():
+            published.upsert(rank_items_as_live(decisive, top=top) if live is None else live, batch_id=0)
+        return correct_rankings(decisive, published, AppendTable(output / "corrections"), top)
+
+
+def decisive_clicks(clicks: DataFrame, top: int = TOP) -> DataFrame:
+    """Fewer clicks with the same live and complete rankings, so that neither has to shuffle the long tail of items.
+
+    They are the views of items that may be ranked, and the clicks of any kind that may close a window.
+    """
+    columns = ["seq", "item_id", "behavior", "epoch_s"]
+    time_ms, frontier = seconds_to_ms(), F.col(FRONTIER)
+    stamped, _ = with_open_span(clicks.select(*columns), time_ms, HOT_WINDOWS, Lateness.of(CLICK_DELAY))
+    shortlist = Shortlist(views_with(stamped, "item_id"), "item_id", time_ms, HOT_WINDOWS, top, time_ms >= frontier)
+    may_close_a_window = time_ms >= HOT_WINDOWS.first_end(frontier)
+    marked = shortlist.mark(stamped, "may_rank")
+    return marked.where((is_view() & F.col("may_rank")) | may_close_a_window).select(*columns)
 
 
 def correct_rankings(clicks: DataFrame, published: KeyedTable, log: AppendTable, top: int = TOP) -> DataFrame:

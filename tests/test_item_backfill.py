@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from typing import Any
 
 import pytest
 from pyspark.sql import DataFrame
 
+from eventlens.operators import joins
+from eventlens.operators.ranking import rank_spans
 from eventlens.plans.items import backfill
+from eventlens.sinks.tables import KeyedTable
 from tests.support import QUERIES, assert_matches_sql, rows_of, spec_of
 
 ITEMS = 2000
@@ -59,3 +63,60 @@ def test_the_sql_ranking_has_as_many_places_as_asked_for(landing, top):
     landing.add("user_behavior", as_clicks([(item, "pv", 10) for item in range(9)]))
     places = backfill.rank_items_in_sql(landing.table("user_behavior"), top).groupBy("row_num", "item_id").count()
     assert rows_of(places) == [(item + 1, item, 12) for item in range(min(top, 9))]
+
+
+def leading_views(per_item: int = 12) -> list[tuple]:
+    """Three hours in each half of which items 101 to 105 are viewed equally often."""
+    return [(item, "pv", at) for at in range(900, 10_800, 1800) for item in range(101, 106)] * per_item
+
+
+def in_time_order(rows: list[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda row: row[2])
+
+
+def assert_repair_is_exact(landing, output) -> int:
+    """Check the corrections and the stored rankings before and after them, and return the number of corrections."""
+    corrections = backfill.repair_hot_items(landing.table("user_behavior"), output)
+    stored = KeyedTable.open(output / "rankings")
+    live = stored.read(before=1).selectExpr("item_id", "window_end_ms", "cnt", "rank_no AS row_num")
+    complete = stored.read().selectExpr("item_id", "cnt", "window_end_ms", "rank_no AS row_num")
+    assert_matches_sql(live, spec_of("hot_items_changelog"), landing.folder)
+    assert_matches_sql(complete, spec_of("hot_items_sql"), landing.folder)
+    return assert_matches_sql(corrections, spec_of("hot_items_late_corrections"), landing.folder)
+
+
+def test_a_repair_keeps_the_long_tail_out_of_both_rankings(landing, output, monkeypatch):
+    ranked_items = []
+
+    def count_and_rank(spans, *settings):
+        ranked_items.append(spans.select("item_id").distinct().count())
+        return rank_spans(spans, *settings)
+
+    monkeypatch.setattr(backfill, "rank_spans", count_and_rank)
+    tail = [(1000 + item, "pv", 4000 + item) for item in range(ITEMS)]
+    landing.add("user_behavior", as_clicks([*in_time_order(leading_views() + tail), (105, "pv", 5000)]))
+    assert assert_repair_is_exact(landing, output) > 0
+    assert len(ranked_items) == 2 and max(ranked_items) < ITEMS / 50
+    assert backfill.repair_hot_items(landing.table("user_behavior"), output).isEmpty()
+
+
+def test_a_repair_keeps_the_clicks_that_only_just_matter(landing, output):
+    a_third_in_each_half_hour = [(1, "pv", at) for at in (3599, 4000, 5400)] * 4
+    close_windows = [(2, "pv", 6601), (None, "buy", 6901), (3, "pv", 7200)]
+    clicks = in_time_order(leading_views() + a_third_in_each_half_hour + close_windows)
+    for closing in close_windows:
+        clicks.insert(clicks.index(closing) + 1, (105, "pv", closing[2] - 10))
+    late_leaders = [(item + 100, behavior, at) for item, behavior, at in leading_views(per_item=50)]
+    landing.add("user_behavior", as_clicks([*clicks, (4, "cart", 20_000), *late_leaders]))
+    assert assert_repair_is_exact(landing, output) > 0
+
+
+@pytest.mark.parametrize("max_bytes", [joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_a_repair_of_odd_and_late_clicks_in_busy_and_quiet_hours(landing, output, monkeypatch, max_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    draw = random.Random(7)
+    times = [*range(-9000, 3000), *range(3000, 9000, 200), *range(14_000, 24_000, 2)]
+    views = [(int(draw.paretovariate(0.4)), "pv", at - draw.choice([0] * 8 + [200, 5000])) for at in times]
+    clicks = as_clicks(views + ODD_CLICKS)
+    landing.add("user_behavior", clicks + clicks[::7])
+    assert assert_repair_is_exact(landing, output) > 0
